@@ -1,0 +1,289 @@
+"""The command line: ``python -m keystrand JOB [options]``. Without a job it runs ``fan-out``."""
+
+import argparse
+import dataclasses
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from keystrand.connectors.aws import AwsConnection
+from keystrand.connectors.dynamodb import DynamoTable
+from keystrand.connectors.jdbc import JdbcTable
+from keystrand.connectors.kafka import KafkaTopic, TopicFolder
+from keystrand.connectors.kinesis import KinesisStream, OutputShardFolder, Position, ShardedStream, ShardFolder
+from keystrand.jobs import alerts, lookups, shards, tables, topics, totals
+from keystrand.jobs.uploads import ReadingStore
+from keystrand.operators.alerts import JumpRule
+from keystrand.operators.items import ITEM_ATTRIBUTES, ITEM_KEY
+from keystrand.operators.messages import Dialect
+from keystrand.operators.shards import SHARD_ORDER
+from keystrand.session import get_session
+from keystrand.sinks import Sink
+from keystrand.sinks.catalog import CatalogTable
+from keystrand.sinks.console import PrintSink
+from keystrand.sinks.folders import AppendTable, TextFolder, UpsertTable
+from keystrand.sources.literals import from_rows
+from keystrand.sources.tables import read_as, stream_as
+from keystrand.sources.uploads import UploadFolder
+from keystrand.streaming.runner import StreamOptions
+from keystrand.streaming.snapshots import Snapshot
+from keystrand.workspace import new_folder
+
+_FOLDER = "folder:"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args((sys.argv[1:] if arguments is None else arguments) or ["fan-out"])
+    args.run(get_session(f"keystrand {args.job}"), args)
+
+
+def fan_out(spark: SparkSession, args: Namespace) -> None:
+    """Copy one table into two declared sink tables in one submission."""
+    if args.input:
+        source = read_as(spark, args.input, "source_rows").toDF("id", "data")
+    else:
+        source = from_rows(spark, [(1, "Hi"), (2, "Hello")], ["id", "data"])
+    folder = args.output or new_folder(spark, "fan-out")
+    sinks = [CatalogTable.declare(spark, name, tables.SINK_SCHEMA, f"{folder}/{name}") for name in args.tables]
+    print(tables.run_fan_out(source, *sinks).treeString())
+    if not args.output:
+        for sink in sinks:
+            PrintSink().write(sink.read())
+
+
+def file_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Turn a folder of JSON array files into reading lines and jump alert lines."""
+    sink = _sink(spark, args.sink, alerts.FILE_LINE_ORDER)
+    alerts.run_file_alerts(UploadFolder(spark, args.input), sink, _sink(spark, args.quarantine), _rule(args))
+
+
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load the JSON array files of a folder that a store of readings does not have yet."""
+    ReadingStore(spark, args.store).load(UploadFolder(spark, args.input))
+
+
+def alert_stream(spark: SparkSession, args: Namespace) -> None:
+    """Raise jump alerts on a growing folder of readings."""
+    readings = stream_as(spark, args.input, "sensor_readings")
+    sink, restore = _sink(spark, args.sink, ["seq", "emit_idx"]), _snapshot(spark, args.restore, alerts.ALERT_STATE)
+    alerts.start_alerts(readings, sink, _options(args), _rule(args), restore).awaitTermination()
+
+
+def alert_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Save the previous readings of a stopped alert stream as a named snapshot."""
+    _snapshot(spark, args.snapshot, alerts.ALERT_STATE).save(alerts.saved_readings(spark, args.checkpoint))
+
+
+def running_total(spark: SparkSession, args: Namespace) -> None:
+    """Give every amount its key's total so far. With a checkpoint, follow the input as a stream."""
+    sink, snapshot = _sink(spark, args.sink, ["seq"]), _snapshot(spark, args.handover, totals.TOTALS_STATE)
+    if args.checkpoint:
+        amounts = stream_as(spark, args.input, "keyed_amounts")
+        totals.start_totals(amounts, sink, _options(args), snapshot).awaitTermination()
+    else:
+        totals.run_totals(read_as(spark, args.input, "keyed_amounts"), sink, snapshot)
+
+
+def tag_lookup(spark: SparkSession, args: Namespace) -> None:
+    """Answer probes from each sender's lookup table. With a checkpoint, follow the input as a stream."""
+    sink, dialect = _sink(spark, args.sink, ["seq"]), _from_fields(Dialect, args)
+    if args.checkpoint:
+        messages = stream_as(spark, args.input, "tagged_messages")
+        lookups.start_lookups(messages, sink, _options(args), dialect).awaitTermination()
+    else:
+        lookups.run_lookups(read_as(spark, args.input, "tagged_messages"), sink, _sink(spark, args.quarantine), dialect)
+
+
+def topic_relay(spark: SparkSession, args: Namespace) -> None:
+    """Relay the values of one Kafka topic to another."""
+    source, sink = _topic(spark, args, args.topic), _topic(spark, args, args.output_topic)
+    topics.start_relay(source, sink, _options(args), args.group).awaitTermination()
+
+
+def topic_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Upsert a Kafka topic's messages for some recipients, with their lookups, into a relational table."""
+    if args.database.startswith(_FOLDER):
+        table = UpsertTable(spark, _under(args.database, args.table), lookups.RECORD_KEY, ["record_offset"])
+    else:
+        table = JdbcTable(spark, args.database, args.table, lookups.RECORD_KEY, "record_offset")
+    topic, quarantine = _topic(spark, args, args.topic), _sink(spark, args.quarantine)
+    dialect = _from_fields(Dialect, args)
+    lookups.start_topic_to_database(topic, args.recipients, table, quarantine, _options(args), dialect).awaitTermination()
+
+
+def shard_relay(spark: SparkSession, args: Namespace) -> None:
+    """Relay the records of one Kinesis stream to another."""
+    if args.endpoint.startswith(_FOLDER):
+        sink = OutputShardFolder(spark, _under(args.endpoint, args.output_stream), args.output_stream)
+    else:
+        sink = KinesisStream(spark, args.output_stream, _from_fields(AwsConnection, args))
+    shards.start_relay(_sharded_stream(spark, args), sink, _options(args)).awaitTermination()
+
+
+def shard_to_items(spark: SparkSession, args: Namespace) -> None:
+    """Put the JSON readings of a Kinesis stream into a DynamoDB table keyed by id and timestamp."""
+    endpoint = args.endpoint if args.table_endpoint is None else args.table_endpoint
+    if endpoint.startswith(_FOLDER):
+        table = UpsertTable(spark, _under(endpoint, args.table), ITEM_KEY, SHARD_ORDER)
+    else:
+        connection = dataclasses.replace(_from_fields(AwsConnection, args), endpoint=endpoint)
+        table = DynamoTable(args.table, ITEM_KEY, SHARD_ORDER, ITEM_ATTRIBUTES, connection)
+    quarantine = _sink(spark, args.quarantine)
+    tables.start_shard_to_items(_sharded_stream(spark, args), table, quarantine, _options(args)).awaitTermination()
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(
+        prog="keystrand",
+        epilog="A SINK is print, text:FOLDER or table:FOLDER. In place of brokers, an endpoint or a database, "
+        "folder:FOLDER uses one subfolder of Parquet files for each topic, stream or table.",
+    )
+    jobs = parser.add_subparsers(dest="job", required=True)
+
+    def job(run: Callable[[SparkSession, Namespace], None], *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = jobs.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=parser.epilog,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        for add_group in groups:
+            add_group(command)
+        return command
+
+    command = job(fan_out)
+    command.add_argument("--input", help="Parquet with row_id and row_data; without it, two example rows")
+    command.add_argument("--output", help="where new tables are kept; without it, their rows are printed")
+    command.add_argument("--tables", nargs=2, default=tables.SINK_TABLES, help="the two sink tables")
+
+    job(file_alerts, _add_input, _add_sink, _add_quarantine, _add_rule)
+    job(load_files, _add_input).add_argument("--store", required=True, help="the folder of loaded readings")
+
+    command = job(alert_stream, _add_input, _add_sink, _add_rule, _add_stream)
+    command.add_argument("--restore", metavar="FOLDER/NAME", help="a snapshot to start from")
+
+    command = job(alert_snapshot)
+    command.add_argument("--checkpoint", required=True, help="the stopped stream's checkpoint")
+    command.add_argument("--snapshot", required=True, metavar="FOLDER/NAME", help="the snapshot to create")
+
+    command = job(running_total, _add_input, _add_sink, _add_optional_stream)
+    command.add_argument("--handover", metavar="FOLDER/NAME", help="totals that a batch saves and a stream starts from")
+
+    job(tag_lookup, _add_input, _add_sink, _add_quarantine, _add_dialect, _add_optional_stream)
+
+    command = job(topic_relay, _add_kafka, _add_stream)
+    command.add_argument("--output-topic", default=topics.OUTPUT_TOPIC, help="the topic to write")
+    command.add_argument("--group", default=topics.RELAY_GROUP, help="the consumer group")
+
+    command = job(topic_to_database, _add_kafka, _add_quarantine, _add_dialect, _add_stream)
+    command.add_argument("--recipients", nargs="+", required=True, help="whose messages to keep")
+    command.add_argument("--database", required=True, help="a JDBC URL")
+    command.add_argument("--table", required=True, help="the table to upsert into")
+
+    command = job(shard_relay, _add_kinesis, _add_stream)
+    command.add_argument("--output-stream", default=shards.OUTPUT_STREAM, help="the stream to write")
+
+    command = job(shard_to_items, _add_kinesis, _add_quarantine, _add_stream)
+    command.add_argument("--table", required=True, help="the table to put items into")
+    command.add_argument("--table-endpoint", help="the table's endpoint, if it is not the stream's")
+    return parser
+
+
+def _add_input(command: ArgumentParser) -> None:
+    command.add_argument("--input", required=True, help="the folder to read")
+
+
+def _add_sink(command: ArgumentParser) -> None:
+    command.add_argument("--sink", default="print", metavar="SINK", help="where results go")
+
+
+def _add_quarantine(command: ArgumentParser) -> None:
+    command.add_argument("--quarantine", default="print", metavar="SINK", help="where unusable input goes")
+
+
+def _add_rule(command: ArgumentParser) -> None:
+    command.add_argument("--threshold", type=float, default=JumpRule.threshold, help="the largest silent step")
+    command.add_argument("--zero-counts", action="store_true", help="compare with a previous reading of zero too")
+
+
+def _add_dialect(command: ArgumentParser) -> None:
+    _add_fields(command, Dialect)
+
+
+def _add_stream(command: ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--checkpoint", required=required, help="a shared folder; reuse it to resume")
+    command.add_argument("--drain", action="store_true", help="stop after the input that is there now")
+    command.add_argument("--interval", default="5 seconds", help="the least time between micro-batches")
+    command.add_argument("--state-partitions", type=int, help="the parallelism of the state")
+    command.add_argument("--state-groups", type=int, help="keep keys in this many groups of state")
+
+
+def _add_optional_stream(command: ArgumentParser) -> None:
+    _add_stream(command, required=False)
+
+
+def _add_kafka(command: ArgumentParser) -> None:
+    command.add_argument("--brokers", default=KafkaTopic.brokers, help="the bootstrap servers")
+    command.add_argument("--topic", default=topics.INPUT_TOPIC, help="the topic to read")
+    command.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="for Spark's connector")
+
+
+def _add_kinesis(command: ArgumentParser) -> None:
+    command.add_argument("--stream", default=shards.INPUT_STREAM, help="the stream to read")
+    command.add_argument("--position", type=Position, choices=list(Position), default=Position.LATEST, help="where to attach")
+    _add_fields(command, AwsConnection)
+
+
+def _add_fields(command: ArgumentParser, settings: type) -> None:
+    for field in dataclasses.fields(settings):
+        command.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help=field.name.replace("_", " "))
+
+
+def _from_fields[Settings](settings: type[Settings], args: Namespace) -> Settings:
+    return settings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(settings)})
+
+
+def _options(args: Namespace) -> StreamOptions:
+    return _from_fields(StreamOptions, args)
+
+
+def _rule(args: Namespace) -> JumpRule:
+    return JumpRule(args.threshold, zero_is_missing=not args.zero_counts)
+
+
+def _sink(spark: SparkSession, address: str, order: Sequence[str] = ()) -> Sink:
+    match address.split(":", 1):
+        case ["print"]:
+            return PrintSink(order)
+        case ["text", folder]:
+            return TextFolder(folder, order)
+        case ["table", folder]:
+            return AppendTable(spark, folder)
+    raise SystemExit(f"a sink is print, text:FOLDER or table:FOLDER, not {address!r}")
+
+
+def _snapshot(spark: SparkSession, path: str | None, schema: str) -> Snapshot | None:
+    if path is None:
+        return None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return Snapshot(spark, folder or ".", name, schema)
+
+
+def _topic(spark: SparkSession, args: Namespace, name: str) -> KafkaTopic | TopicFolder:
+    if args.brokers.startswith(_FOLDER):
+        return TopicFolder(spark, _under(args.brokers, name), name)
+    return KafkaTopic(spark, name, args.brokers, dict(option.split("=", 1) for option in args.kafka_option))
+
+
+def _sharded_stream(spark: SparkSession, args: Namespace) -> ShardedStream:
+    if args.endpoint.startswith(_FOLDER):
+        return ShardFolder(spark, _under(args.endpoint, args.stream), args.position)
+    return KinesisStream(spark, args.stream, _from_fields(AwsConnection, args), args.position)
+
+
+def _under(address: str, name: str) -> str:
+    return f"{address.removeprefix(_FOLDER)}/{name}"
