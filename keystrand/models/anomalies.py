@@ -18,8 +18,6 @@ from keystrand.workspace import materialize
 
 # History further than this many interquartile ranges from its median is left out of the fit.
 _FENCE = 4.0
-# Added to the variance of the sine and cosine, so that a history of a few hours gets no wild daily wave.
-_RIDGE = 0.02
 # Deviations count up to this many standard deviations, so that a peer's own anomaly explains little.
 _CLIP = 3.0
 
@@ -33,10 +31,12 @@ def fit_cycles(history: DataFrame, min_readings: int = 20) -> DataFrame:
         F.abs(reading - quartiles[1]) <= _FENCE * (quartiles[2] - quartiles[0])
     )
     sin, cos = _daily_wave()
-    ss, cc, sc = F.var_pop(sin) + _RIDGE, F.var_pop(cos) + _RIDGE, F.covar_pop(sin, cos)
+    # This penalty keeps a short history from getting a wild daily wave, and fades as the history grows.
+    ridge = 1 / F.count("*")
+    ss, cc, sc = F.var_pop(sin) + ridge, F.var_pop(cos) + ridge, F.covar_pop(sin, cos)
     sy, cy = F.covar_pop(sin, reading), F.covar_pop(cos, reading)
     sine, cosine = (sy * cc - cy * sc) / (ss * cc - sc * sc), (cy * ss - sy * sc) / (ss * cc - sc * sc)
-    unexplained = F.var_pop(reading) - sine * sy - cosine * cy - _RIDGE * (sine * sine + cosine * cosine)
+    unexplained = F.var_pop(reading) - sine * sy - cosine * cy - ridge * (sine * sine + cosine * cosine)
     # A series that never moved still needs a scale to measure its first move against.
     least_spread = F.greatest(F.abs(F.avg(reading)) * 1e-4, F.lit(1e-9))
     return (
@@ -78,11 +78,12 @@ def fit_couplings(history: DataFrame, prior_readings: int = 20) -> DataFrame:
     """
     own, peer = F.col("deviation"), F.col("peer_deviation")
     coupling = F.sum(own * peer) / (F.sum(peer * peer) + prior_readings)
-    explained = coupling * F.sum(own * peer) / (F.sum(own * own) + prior_readings)
+    residual = F.sum(own * own) - 2 * coupling * F.sum(own * peer) + coupling * coupling * F.sum(peer * peer)
+    spread_left = F.sqrt((residual + prior_readings) / (F.sum(own * own) + prior_readings))
     return (
         history.where((F.abs(own) <= _CLIP) & (F.abs(peer) <= _CLIP))
         .groupBy(*SERIES, "peer_kind")
-        .agg(coupling.alias("coupling"), F.sqrt(1 - explained).alias("spread_left"))
+        .agg(coupling.alias("coupling"), spread_left.alias("spread_left"))
     )
 
 

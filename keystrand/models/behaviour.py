@@ -35,8 +35,9 @@ def profiles(readings: DataFrame, jump: float = 1.0, min_steps: int = 20) -> Dat
 
 def find_centres(series: DataFrame, clusters: int = 4, seed: int = 7) -> list[Centre]:
     """Up to ``clusters`` k-means centres of the profiles, from the calmest to the jumpiest."""
-    if series.isEmpty():
-        return []
+    distinct = series.select(*SHARES).distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return sorted(map(tuple, distinct))
     points = series.select(array_to_vector(F.array(*SHARES)).alias("features"))
     fitted = KMeans(k=clusters, seed=seed, tol=1e-3).fit(points)
     return sorted(tuple(centre.tolist()) for centre in fitted.clusterCenters())

@@ -88,18 +88,20 @@ def alerts_and_readings(readings: DataFrame, rule: JumpRule = JumpRule(), order:
     """
     emitted = F.explode(F.when(rule.fires(), F.lit([0, 1])).otherwise(F.lit([1])))
     is_alert = F.col("emit_idx") == 0
+    others = [name for name in readings.columns if name not in READING_FIELDS.values()]
     return (
         with_previous(readings, order)
         .withColumn("emit_idx", emitted)
-        .withColumns(
-            {
-                "kind": F.when(~is_alert, F.col("kind")),
-                "event_ms": F.when(~is_alert, F.col("event_ms")),
-                "message": F.when(is_alert, ALERT_MESSAGE),
-                "delta": F.when(is_alert, step()),
-            }
+        .select(
+            *others,
+            "emit_idx",
+            "sensor_id",
+            F.when(~is_alert, F.col("kind")).alias("kind"),
+            "reading",
+            F.when(~is_alert, F.col("event_ms")).alias("event_ms"),
+            F.when(is_alert, ALERT_MESSAGE).alias("message"),
+            F.when(is_alert, step()).alias("delta"),
         )
-        .drop("prev_reading")
     )
 
 

@@ -67,17 +67,13 @@ def to_values(column: pa.Array) -> list:
 def to_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Dicts or tuples as batches of ``schema``. A record that does not fit raises ``TypeError``."""
     for some in itertools.batched(records, _OUTPUT_BATCH_ROWS):
-        columns = _columns(some, schema.names)
-        yield pa.record_batch([to_array(values, field) for values, field in zip(columns, schema)], schema=schema)
+        yield pa.record_batch(list(map(_to_array, _columns(some, schema.names), schema)), schema=schema)
 
 
-def to_array(values: Sequence, field: pa.Field) -> pa.Array:
-    """Python values as a column of the field's type. A value that does not fit raises ``TypeError``."""
-    _check(values, field)
-    try:
-        return pa.array(values, field.type)
-    except (pa.ArrowException, OverflowError) as error:
-        raise TypeError(f"a value of {field.name!r} does not fit {field.type}: {error}") from error
+def check_records(records: Sequence[Record], schema: pa.Schema) -> None:
+    """Raise ``TypeError`` unless every record fits ``schema``."""
+    for values, field in zip(_columns(records, schema.names), schema):
+        _to_array(values, field)
 
 
 def as_tuple(record: Record, names: Sequence[str]) -> tuple:
@@ -93,6 +89,14 @@ def _columns(records: Sequence[Record], names: Sequence[str]) -> Iterator[tuple]
     return zip(*[as_tuple(record, names) for record in records])
 
 
+def _to_array(values: Sequence, field: pa.Field) -> pa.Array:
+    _check(values, field)
+    try:
+        return pa.array(values, field.type)
+    except (pa.ArrowException, OverflowError) as error:
+        raise TypeError(f"a value of {field.name!r} does not fit {field.type}: {error}") from error
+
+
 def _check(values: Sequence, field: pa.Field) -> None:
     accepted = next((types for matches, types in _ACCEPTED_TYPES if matches(field.type)), (object,))
     for found in set(map(type, values)):

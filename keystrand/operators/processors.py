@@ -67,7 +67,9 @@ class KeyedProcessor(abc.ABC):
 
     @abc.abstractmethod
     def setup(self, state: KeyState) -> None:
-        """Declare state and prepare resources. Runs once per task, before any record."""
+        """Declare state and prepare resources. Runs in every task before any record, and for a stream
+        also once beforehand, to learn the types of the state.
+        """
 
     @abc.abstractmethod
     def process(self, record: dict) -> Iterable[Record]:

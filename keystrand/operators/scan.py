@@ -145,10 +145,14 @@ def cumulative(
 
     The aggregate must accept its own results as input, and ``combine`` must do the same for two of them.
     """
+
+    def of_earlier_slices(summary: Column, slices: WindowSpec) -> Column:
+        return F.when(F.row_number().over(slices) > 1, aggregate(summary).over(slices.rowsBetween(*_BEFORE)))
+
     return Running(
         within=lambda rows: aggregate(value).over(rows.rowsBetween(*_SO_FAR)),
         summary=lambda _, place: aggregate(value),
-        across=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(*_BEFORE)),
+        across=of_earlier_slices,
         merge=lambda own, rest: F.coalesce(combine(own, rest), own, rest),
     )
 

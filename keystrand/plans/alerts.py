@@ -71,7 +71,7 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=3)
     sink = new_table(spark, "alerts")
     replay.run(lambda: start_alerts(replay.stream(), sink, replay.options))
-    return sink.read().select("seq", "emit_idx", *SERIES, "reading", "event_ms", "message", "delta")
+    return sink.read()
 
 
 def sensor_state_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Running a caller's ``KeyedProcessor`` on a stream, with its maps in Spark's state store."""
 
+import copy
+import itertools
 import operator
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming.stateful_processor import MapState, TimerValues
 from pyspark.sql.types import StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import as_tuple, declared, to_array
+from keystrand.operators.batches import as_tuple, check_records, declared
 from keystrand.operators.processors import KeyedProcessor, KeyState
 
 
@@ -28,11 +30,17 @@ def process_keyed_stream(
 
 
 class _Adapter(StatefulProcessor):
-    """Loads a key's maps once per micro-batch and saves only the entries that changed."""
+    """Loads a key's maps once per micro-batch, and checks and saves only the entries that changed."""
 
     def __init__(self, processor: KeyedProcessor, columns: list[str], order: Sequence[str], schema: StructType):
         self._processor, self._columns, self._order = processor, columns, order
         _, self._result_type = declared(schema)
+        declarations = KeyState()
+        copy.copy(processor).setup(declarations)
+        self._entry_types = {
+            name: declared(f"key {key_type}, value {value_type}")[1]
+            for name, (key_type, value_type) in declarations.types.items()
+        }
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._state = KeyState()
@@ -43,26 +51,39 @@ class _Adapter(StatefulProcessor):
         }
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        saved = {name: {k[0]: v[0] for k, v in store.iterator()} for name, store in self._stores.items()}
-        self._state.switch_to(saved)
+        self._state.switch_to({name: _entries(store) for name, store in self._stores.items()})
+        before = {name: {k: repr(v) for k, v in entries.items()} for name, entries in self._state.maps.items()}
         records = sorted((dict(zip(self._columns, row)) for row in rows), key=operator.itemgetter(*self._order))
         names = self._result_type.names
         results = [as_tuple(result, names) for record in records for result in self._processor.process(record)]
-        for values, field in zip(zip(*results), self._result_type):
-            to_array(values, field)
-        for name in saved:
-            self._save(name, saved[name])
-        result_row = Row(*names)
-        return (result_row(*values) for values in results)
+        check_records(results, self._result_type)
+        for name, texts in before.items():
+            self._save(name, texts)
+        return itertools.starmap(Row(*names), results)
 
     def _save(self, name: str, before: dict) -> None:
         store, entries = self._stores[name], self._state.maps[name]
+        changed = [(key, value) for key, value in entries.items() if before.get(key) != repr(value)]
+        check_records(changed, self._entry_types[name])
         for key in before.keys() - entries.keys():
             store.removeKey((key,))
-        for key, value in entries.items():
-            is_untouched = isinstance(value, (str, bytes, int, float)) and before.get(key) is value
-            if not is_untouched:
-                store.updateValue((key,), (value,))
+        for key, value in changed:
+            store.updateValue((key,), (value,))
 
     def close(self) -> None:
         pass
+
+
+def _entries(store: MapState) -> Iterator[tuple]:
+    return ((_plain(key), _plain(value)) for (key,), (value,) in store.iterator())
+
+
+def _plain(value: object) -> object:
+    """A saved value with its structs as tuples, the only form in which Spark can save them again."""
+    if isinstance(value, tuple):
+        return tuple(map(_plain, value))
+    if isinstance(value, list):
+        return list(map(_plain, value))
+    if isinstance(value, dict):
+        return {key: _plain(item) for key, item in value.items()}
+    return value
