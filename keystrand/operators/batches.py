@@ -86,7 +86,8 @@ def as_tuple(record: Record, names: Sequence[str]) -> tuple:
 
 
 def _columns(records: Sequence[Record], names: Sequence[str]) -> Iterator[tuple]:
-    return zip(*[as_tuple(record, names) for record in records])
+    are_tuples = set(map(type, records)) == {tuple} and set(map(len, records)) == {len(names)}
+    return zip(*(records if are_tuples else [as_tuple(record, names) for record in records]))
 
 
 def _to_array(values: Sequence, field: pa.Field) -> pa.Array:

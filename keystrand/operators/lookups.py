@@ -15,7 +15,7 @@ from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
 from keystrand.operators.processors import KeyedProcessor, KeyState, process_keyed
 from keystrand.operators.scan import latest_before, scan
-from keystrand.operators.skew import Order, hot_key_slices, same_key
+from keystrand.operators.skew import SLICE, Order, same_key, slice_hot_keys
 from keystrand.workspace import materialize
 
 
@@ -101,10 +101,9 @@ def tables_at_probes(messages: DataFrame, dialect: Dialect = Dialect()) -> DataF
         "table-events",
     )
     keys = ["sender"]
-    slices = hot_key_slices(events, keys, ["seq"])
-    if slices is not None:
-        events = events.withColumn("slice", slices)
-        events, keys = events.unionByName(_entries_in_force(events)), ["sender", "slice"]
+    sliced = slice_hot_keys(events, keys, ["seq"])
+    if sliced is not None:
+        events, keys = sliced.unionByName(_entries_in_force(sliced)), ["sender", SLICE]
     return process_keyed(
         events.select(*keys, "seq", "entries.tag", "entries.val"),
         keys,
@@ -114,22 +113,22 @@ def tables_at_probes(messages: DataFrame, dialect: Dialect = Dialect()) -> DataF
     )
 
 
-def _entries_in_force(events: DataFrame) -> DataFrame:
+def _entries_in_force(sliced: DataFrame) -> DataFrame:
     """For every slice of a hot sender, the last earlier write of each tag as an update of its own."""
-    hot = events.where(F.col("slice").isNotNull())
-    last_slices = hot.groupBy("sender").agg(F.max("slice").alias("last_slice"))
-    writes = last_per_key(hot.select("sender", "slice", "seq", F.inline("entries")), ["sender", "tag", "slice"], ["seq"])
-    overwritten_in = F.lead("slice").over(Window.partitionBy("sender", "tag").orderBy("slice"))
+    hot = sliced.where(F.col(SLICE).isNotNull())
+    last_slices = hot.groupBy("sender").agg(F.max(SLICE).alias("last_slice"))
+    writes = last_per_key(hot.select("sender", SLICE, "seq", F.inline("entries")), ["sender", "tag", SLICE], ["seq"])
+    overwritten_in = F.lead(SLICE).over(Window.partitionBy("sender", "tag").orderBy(SLICE))
     # Every hot sender has at least one of a bounded number of slices to itself, so there are few of them.
     return (
         same_key(writes, ["sender"], F.broadcast(last_slices))
         .withColumn("until", F.coalesce(overwritten_in, "last_slice"))
-        .where(F.col("slice") < F.col("until"))
+        .where(F.col(SLICE) < F.col("until"))
         .select(
             "sender",
             "seq",
             F.array(F.struct("tag", "val")).alias("entries"),
-            F.explode(F.sequence(F.col("slice") + 1, "until")).alias("slice"),
+            F.explode(F.sequence(F.col(SLICE) + 1, "until")).alias(SLICE),
         )
     )
 

@@ -8,15 +8,18 @@ import pickle
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keystrand.functions.text import key_text
 from keystrand.operators.batches import Record, as_tuple, declared, to_batches, to_records, to_values
-from keystrand.operators.skew import hot_key_slices
+from keystrand.operators.skew import SLICE, slice_hot_keys
 from keystrand.workspace import materialize
 
+_KEY, _STATE = "_key", "_state"
+_BOOKKEEPING = StructType().add(_KEY, "string").add(SLICE, "integer").add(_STATE, "binary")
+
 
 class Value:
     """A single piece of state for the current key; None until it is set."""
@@ -67,15 +70,20 @@ class KeyedProcessor(abc.ABC):
 
     @abc.abstractmethod
     def setup(self, state: KeyState) -> None:
-        """Declare state and prepare resources. Runs in every task before any record, and for a stream
-        also once beforehand, to learn the types of the state.
-        """
+        """Declare the state. Runs on every copy of the processor before it sees a record, so keep it cheap."""
 
     @abc.abstractmethod
     def process(self, record: dict) -> Iterable[Record]:
         """Handle the current key's next record and yield any number of results."""
 
 
+def set_up(processor: KeyedProcessor) -> tuple[KeyedProcessor, KeyState]:
+    """A copy of ``processor`` that is ready for records, and its empty state."""
+    ready, state = copy.copy(processor), KeyState()
+    ready.setup(state)
+    return ready, state
+
+
 def process_keyed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
 ) -> DataFrame:
@@ -86,15 +94,10 @@ def process_keyed(
     key be shared among tasks.
     """
     runner = _Runner(processor, schema, order)
-    slices = hot_key_slices(rows, keys, order) if processor.forgets else None
-    work = rows.withColumns(
-        {
-            "_key": key_text(keys),
-            "_slice": F.lit(None).cast("int") if slices is None else slices,
-            "_state": F.lit(None).cast("binary"),
-        }
-    )
-    return (runner.run(work) if slices is None else _run_speculatively(runner, work)).drop(*_BOOKKEEPING.names)
+    rows = rows.withColumns({_KEY: key_text(keys), _STATE: F.lit(None).cast("binary")})
+    sliced = slice_hot_keys(rows, keys, order) if processor.forgets else None
+    results = runner.run(_in_one_piece(rows)) if sliced is None else _run_speculatively(runner, sliced)
+    return results.drop(*_BOOKKEEPING.names)
 
 
 def _run_speculatively(runner: "_Runner", work: DataFrame) -> DataFrame:
@@ -104,60 +107,57 @@ def _run_speculatively(runner: "_Runner", work: DataFrame) -> DataFrame:
     trial left the slice before. As long as slices end as they did in the trial, every guess was right. After
     the first that does not, the rest of that key is run again in one piece from its true state.
     """
-    is_state, slice_no = F.col("_state").isNotNull(), F.col("_slice")
+    is_state, slice_no = F.col(_STATE).isNotNull(), F.col(SLICE)
     trial = runner.run(work.where(slice_no.isNotNull())).where(is_state).select(*_BOOKKEEPING.names)
-    next_slice = F.lead(slice_no).over(Window.partitionBy("_key").orderBy(slice_no))
-    guesses = materialize(trial.withColumn("next", next_slice).where(F.col("next").isNotNull()), "guessed-states")
+    next_slice = F.lead(slice_no).over(Window.partitionBy(_KEY).orderBy(slice_no))
+    guesses = materialize(trial.withColumn("next", next_slice).dropna(), "guessed-states")
 
-    openings = guesses.select("_key", F.col("next").alias("_slice"), "_state")
+    openings = guesses.select(_KEY, F.col("next").alias(SLICE), _STATE)
     outcome = materialize(runner.run(work.unionByName(openings, allowMissingColumns=True)), "processed")
     surprises = (
         outcome.where(is_state)
         .select(*_BOOKKEEPING.names)
-        .join(guesses.withColumnRenamed("_state", "guess"), ["_key", "_slice"])
-        .where(F.col("_state") != F.col("guess"))
+        .join(guesses.withColumnRenamed(_STATE, "guess"), [_KEY, SLICE])
+        .where(F.col(_STATE) != F.col("guess"))
     )
     if surprises.isEmpty():
         return outcome.where(~is_state)
 
-    first = surprises.groupBy("_key").agg(F.min(slice_no).alias("_last_good"), F.min_by("_state", slice_no).alias("_state"))
+    restarts = surprises.groupBy(_KEY).agg(F.min(SLICE).alias("_last_good"), F.min_by(_STATE, SLICE).alias(_STATE))
     # One short row per hot key, and the number of slices bounds those.
-    limits = F.broadcast(first.select("_key", "_last_good"))
-    is_spoiled: Column = F.coalesce(slice_no > F.col("_last_good"), F.lit(False))
-    kept = outcome.join(limits, "_key", "left").where(~is_state & ~is_spoiled).drop("_last_good")
-    rest = work.join(limits, "_key").where(is_spoiled).withColumn("_slice", F.lit(None).cast("int"))
-    return kept.unionByName(runner.run(rest.unionByName(first, allowMissingColumns=True).drop("_last_good")))
+    limits = F.broadcast(restarts.drop(_STATE))
+    is_spoiled = F.coalesce(slice_no > F.col("_last_good"), F.lit(False))
+    kept = outcome.join(limits, _KEY, "left").where(~is_state & ~is_spoiled)
+    rest = _in_one_piece(work.join(limits, _KEY).where(is_spoiled)).unionByName(restarts, allowMissingColumns=True)
+    return kept.drop("_last_good").unionByName(runner.run(rest.drop("_last_good")))
 
 
-_BOOKKEEPING = StructType().add("_key", "string").add("_slice", "integer").add("_state", "binary")
+def _in_one_piece(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
 
 class _Runner:
-    """Runs a processor over each ``_key`` and ``_slice``.
+    """Runs a processor over each key and slice.
 
-    An input row with a ``_state`` is no record but the state to start from. After each slice of a hot key
-    comes an output row with the state that it ended in.
+    An input row with a state is no record but the state to start from. After each slice of a hot key comes an
+    output row with the state that it ended in.
     """
 
     def __init__(self, processor: KeyedProcessor, schema: StructType | str, order: Sequence[str]):
         own_type, _ = declared(schema)
         self._processor, self._order, self._names = processor, order, own_type.names
-        self._result_type, self._arrow_type = declared(StructType([*own_type.toNullable(), *_BOOKKEEPING]))
+        self._spark_type, self._arrow_type = declared(StructType([*own_type.toNullable(), *_BOOKKEEPING]))
 
     def run(self, work: DataFrame) -> DataFrame:
         return (
-            work.repartition("_key", "_slice")
-            .sortWithinPartitions(F.xxhash64("_key"), "_key", "_slice", F.col("_state").isNull(), *self._order)
-            .mapInArrow(lambda batches: to_batches(self._results(batches), self._arrow_type), self._result_type)
+            work.repartition(_KEY, SLICE)
+            .sortWithinPartitions(F.xxhash64(_KEY, SLICE), _KEY, SLICE, F.col(_STATE).isNull(), *self._order)
+            .mapInArrow(lambda batches: to_batches(self._results(batches), self._arrow_type), self._spark_type)
         )
 
     def _results(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        processor, state = copy.copy(self._processor), KeyState()
-        processor.setup(state)
-        rows = itertools.chain.from_iterable(
-            zip(*[to_values(batch[name]) for name in _BOOKKEEPING.names], to_records(batch.drop_columns(_BOOKKEEPING.names)))
-            for batch in batches
-        )
+        processor, state = set_up(self._processor)
+        rows = itertools.chain.from_iterable(map(_with_bookkeeping, batches))
         for (key, slice_no), group in itertools.groupby(rows, key=operator.itemgetter(0, 1)):
             origin = (None, None, None) if slice_no is None else (key, slice_no, None)
             state.switch_to({})
@@ -169,3 +169,8 @@ class _Runner:
                     yield as_tuple(result, self._names) + origin
             if slice_no is not None:
                 yield (None,) * len(self._names) + (key, slice_no, pickle.dumps(state.maps))
+
+
+def _with_bookkeeping(batch: pa.RecordBatch) -> Iterator[tuple]:
+    names = _BOOKKEEPING.names
+    return zip(*[to_values(batch[name]) for name in names], to_records(batch.drop_columns(names)))

@@ -11,9 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keystrand.operators.skew import Order, hot_key_slices, position, same_key
-
-SLICE = "_slice"
+from keystrand.operators.skew import SLICE, Order, position, same_key, slice_hot_keys
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -44,16 +42,15 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[st
     Each pass maps new column names to functions from this module, and may use the columns of earlier passes.
     Null keys form one group. With no keys, all rows do.
     """
-    slices = hot_key_slices(rows, keys, order)
-    if slices is None:
+    sliced = slice_hot_keys(rows, keys, order)
+    if sliced is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         for columns in passes:
             rows = rows.withColumns({name: fn.finish(fn.within(window)) for name, fn in columns.items()})
         return rows
-    rows = rows.withColumn(SLICE, slices)
     for columns in passes:
-        rows = _scan_slices(rows, keys, order, columns)
-    return rows.drop(SLICE)
+        sliced = _scan_slices(sliced, keys, order, columns)
+    return sliced.drop(SLICE)
 
 
 def _scan_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]) -> DataFrame:
@@ -66,7 +63,7 @@ def _scan_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: Ma
     # Catalyst drops the window from this branch unless a summary reads its result.
     corrections = (
         local.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
+        .groupBy(SLICE, *keys)
         .agg(*[fn.summary(F.col(own[name]), position(order)).alias(rest[name]) for name, fn in columns.items()])
         .withColumns({rest[name]: fn.across(F.col(rest[name]), of_slices) for name, fn in columns.items()})
     )

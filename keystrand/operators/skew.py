@@ -22,6 +22,8 @@ SAMPLES_PER_SLICE = 32
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 << 20
 
+SLICE = "_slice"
+
 Order = Sequence[str | Column]
 
 
@@ -31,33 +33,32 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def position(order: Order) -> Column:
-    """The order columns as one value that compares as they sort."""
+    """The order columns as one value that compares as they sort. It is never null."""
     columns = [F.col(column) if isinstance(column, str) else column for column in order]
     return F.struct(*[column.alias(f"by{i}") for i, column in enumerate(columns)])
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Column | None:
-    """A column that cuts each hot key's rows into consecutive slices, or None if no key is hot.
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame | None:
+    """Add ``SLICE``, which cuts each hot key's rows into consecutive slices. Returns None if no key is hot.
 
-    Within a hot key the slice number never falls as ``order`` rises. It is null for all other keys, and
-    there are at most ``MAX_SLICES`` slices however large the input.
+    Within a hot key the slice number never falls as ``order`` rises, and for all other keys it is null. There
+    are at most ``MAX_SLICES`` slices, however large the input.
     """
     place = position([key_hash(keys), *order])
     cuts = _cuts_of_hot_keys(rows, place)
     if not cuts:
         return None
     in_order = list(itertools.chain.from_iterable(cuts.values()))
-    return F.when(key_hash(keys).isin(list(cuts)), _cuts_passed(rows, place, in_order))
+    return _count_cuts_passed(rows, F.when(key_hash(keys).isin(list(cuts)), place), in_order, SLICE)
 
 
-def even_ranges(rows: DataFrame, order: Order, ranges: int, row_count: int) -> Column:
-    """A column that numbers up to ``ranges`` consecutive, about equally large ranges of ``order`` from 0."""
-    if ranges == 1:
-        return F.lit(0)
-    place = position(order)
-    size = min(ranges, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = _draw(rows, place, size, rate=min(1.0, 4 * size / max(row_count, 1)))
-    return _cuts_passed(rows, place, _even_cuts(sample.places, min(ranges, len(sample.places))))
+def with_range_number(rows: DataFrame, order: Order, ranges: int, row_count: int, name: str) -> DataFrame:
+    """Add ``name``, which numbers up to ``ranges`` consecutive, about equally large ranges of ``order`` from 0."""
+    place, size, cuts = position(order), min(ranges, MAX_SLICES) * SAMPLES_PER_SLICE, []
+    if ranges > 1:
+        sample = _draw(rows, place, size, rate=min(1.0, 4 * size / max(row_count, 1)))
+        cuts = _even_cuts(sample.places, min(ranges, len(sample.places)))
+    return _count_cuts_passed(rows, place, cuts, name)
 
 
 def same_key(left: DataFrame, keys: Sequence[str], right: DataFrame, how: str = "left") -> DataFrame:
@@ -131,14 +132,14 @@ def _even_cuts(places: list[str], pieces: int) -> list[str]:
     return [places[i * len(places) // pieces] for i in range(1, pieces)]
 
 
-def _cuts_passed(rows: DataFrame, place: Column, cuts: list[str]) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``place``, by binary search in a constant array."""
-    if not cuts:
-        return F.lit(0)
-    constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(place).schema[0].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(constant, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _count_cuts_passed(rows: DataFrame, place: Column, cuts: list[str], name: str) -> DataFrame:
+    """Add ``name``: how many of the sorted ``cuts`` lie at or before ``place``; null where that is null."""
+    rows = rows.withColumn("_place", place).withColumn("_passed", F.when(F.col("_place").isNotNull(), 0))
+    constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema["_place"].dataType))
+    passed = F.col("_passed")
+    # A binary search with one projection per step compiles, and is several times faster than a lambda's loop.
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_beyond = F.get(constant, passed + (2**bit - 1)) <= F.col("_place")
+        rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    # The generator stops Catalyst from inlining all steps into a filter, which would double with each step.
+    return rows.withColumn(name, F.explode(F.array(passed))).drop("_place", "_passed")

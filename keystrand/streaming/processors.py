@@ -1,85 +1,81 @@
 """Running a caller's ``KeyedProcessor`` on a stream, with its maps in Spark's state store."""
 
-import copy
+import heapq
 import itertools
 import operator
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import MapState, TimerValues
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import as_tuple, check_records, declared
-from keystrand.operators.processors import KeyedProcessor, KeyState
+from keystrand.operators.batches import check_records, declared, in_blocks, to_batches, to_values
+from keystrand.operators.processors import KeyedProcessor, set_up
+
+_BLOCK_ROWS = 200_000
 
 
 def process_keyed_stream(
     stream: DataFrame, keys: Sequence[str], order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
 ) -> DataFrame:
-    """Hand ``processor`` each key's records, batch after batch and in ``order`` within a batch.
+    """Hand ``processor`` each key's records, batch after batch and in non-null ``order`` within a batch.
 
-    Its state survives restarts and never expires. A key's share of one micro-batch is sorted in memory, so
-    give the source a rate limit such as ``maxOffsetsPerTrigger``.
+    Its state survives restarts and never expires. Arbitrary code must see a key's records one after another,
+    so that task is left as little as possible: the reading tasks sort and pack each key's records into runs,
+    which it only has to merge. It holds a key's share of one micro-batch, so give the source a rate limit.
     """
-    result_type, _ = declared(schema)
-    adapter = _Adapter(processor, stream.columns, order, result_type)
-    keyed = stream.withColumn("_key", key_text(keys)).groupBy("_key")
-    return keyed.transformWithState(adapter, result_type, outputMode="update", timeMode="none")
-
-
-class _Adapter(StatefulProcessor):
-    """Loads a key's maps once per micro-batch, and checks and saves only the entries that changed."""
-
-    def __init__(self, processor: KeyedProcessor, columns: list[str], order: Sequence[str], schema: StructType):
-        self._processor, self._columns, self._order = processor, columns, order
-        _, self._result_type = declared(schema)
-        declarations = KeyState()
-        copy.copy(processor).setup(declarations)
-        self._entry_types = {
-            name: declared(f"key {key_type}, value {value_type}")[1]
-            for name, (key_type, value_type) in declarations.types.items()
-        }
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = KeyState()
-        self._processor.setup(self._state)
-        self._stores = {
-            name: handle.getMapState(name, f"key {key_type}", f"value {value_type}")
-            for name, (key_type, value_type) in self._state.types.items()
-        }
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        self._state.switch_to({name: _entries(store) for name, store in self._stores.items()})
-        before = {name: {k: repr(v) for k, v in entries.items()} for name, entries in self._state.maps.items()}
-        records = sorted((dict(zip(self._columns, row)) for row in rows), key=operator.itemgetter(*self._order))
-        names = self._result_type.names
-        results = [as_tuple(result, names) for record in records for result in self._processor.process(record)]
-        check_records(results, self._result_type)
-        for name, texts in before.items():
-            self._save(name, texts)
-        return itertools.starmap(Row(*names), results)
-
-    def _save(self, name: str, before: dict) -> None:
-        store, entries = self._stores[name], self._state.maps[name]
-        changed = [(key, value) for key, value in entries.items() if before.get(key) != repr(value)]
-        check_records(changed, self._entry_types[name])
-        for key in before.keys() - entries.keys():
-            store.removeKey((key,))
-        for key, value in changed:
-            store.updateValue((key,), (value,))
-
-    def close(self) -> None:
-        pass
-
-
-def _entries(store: MapState) -> Iterator[tuple]:
-    return ((_plain(key), _plain(value)) for (key,), (value,) in store.iterator())
+    result_type, arrow_type = declared(schema)
+    state_type, arrow_state_type = declared(
+        ", ".join(
+            f"`{name}` array<struct<key: {key_type}, value: {value_type}>>"
+            for name, (key_type, value_type) in set_up(processor)[1].types.items()
+        )
+    )
+    names = stream.columns
+    in_order = operator.itemgetter(*map(names.index, order))
+
+    def process(_: tuple, chunks: Iterable[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+        ready, state = set_up(processor)
+        if saved.exists:
+            state.switch_to(dict(zip(state_type.names, _plain(saved.get))))
+        rows = heapq.merge(*[pickle.loads(run) for chunk in chunks for run in chunk["run"]], key=in_order)
+        results = (result for row in rows for result in ready.process(dict(zip(names, row))))
+        for some in itertools.batched(results, _BLOCK_ROWS):
+            yield pd.DataFrame({"results": [pickle.dumps(some)]})
+        entries = tuple(list(entries.items()) for entries in state.maps.values())
+        check_records([entries], arrow_state_type)
+        saved.update(entries)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs = (pack for batch in batches for pack in to_values(batch["results"]))
+        return to_batches(itertools.chain.from_iterable(map(pickle.loads, packs)), arrow_type)
+
+    return (
+        stream.withColumn("_key", key_text(keys))
+        .mapInArrow(lambda batches: _pack_runs(batches, order), "key string, run binary")
+        .groupBy("key")
+        .applyInPandasWithState(process, "results binary", state_type, "update", GroupStateTimeout.NoTimeout)
+        .mapInArrow(unpack, result_type)
+    )
+
+
+def _pack_runs(batches: Iterator[pa.RecordBatch], order: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Each key's records in a block as one sorted list, which also takes them through pandas unchanged."""
+    for block in in_blocks(batches, _BLOCK_ROWS):
+        runs: dict[str, list[tuple]] = {}
+        for batch in block.sort_by([(name, "ascending") for name in order]).to_batches():
+            *columns, keys = map(to_values, batch.columns)
+            for key, row in zip(keys, zip(*columns)):
+                runs.setdefault(key, []).append(row)
+        yield pa.record_batch({"key": list(runs), "run": list(map(pickle.dumps, runs.values()))})
 
 
 def _plain(value: object) -> object:
-    """A saved value with its structs as tuples, the only form in which Spark can save them again."""
+    """A saved value with its structs as plain tuples, as they are in a batch job."""
     if isinstance(value, tuple):
         return tuple(map(_plain, value))
     if isinstance(value, list):

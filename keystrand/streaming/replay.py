@@ -4,11 +4,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keystrand.operators.skew import Order, even_ranges
+from keystrand.operators.skew import Order, with_range_number
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions
 from keystrand.workspace import Folder, new_folder
@@ -16,6 +16,8 @@ from keystrand.workspace import Folder, new_folder
 BATCH_ROWS_PER_CORE = 500_000
 ROWS_PER_STATE_GROUP = 10_000
 
+_PART = "replay_part"
+
 
 class PlannedFailure(Exception):
     """The failure that ``FailOnce`` raises."""
@@ -55,8 +57,10 @@ class Replay:
             state_groups=max(4 * cores, row_count // ROWS_PER_STATE_GROUP),
         )
         batches = max(min_batches, math.ceil(row_count / (batch_rows or cores * BATCH_ROWS_PER_CORE)))
-        part = even_ranges(rows, order, batches, row_count) if order else F.monotonically_increasing_id() % batches
-        self._pending = self._stage(part)
+        if order:
+            self._pending = self._stage(with_range_number(rows, order, batches, row_count, _PART))
+        else:
+            self._pending = self._stage(rows.withColumn(_PART, F.monotonically_increasing_id() % batches))
 
     def stream(self) -> DataFrame:
         """The stream of the rows that arrive."""
@@ -83,11 +87,11 @@ class Replay:
         finally:
             query.stop()
 
-    def _stage(self, part: Column) -> list[Folder]:
+    def _stage(self, numbered: DataFrame) -> list[Folder]:
         pending = f"{self.folder}/pending"
-        self._rows.withColumn("replay_part", part).write.partitionBy("replay_part").parquet(pending)
+        numbered.write.partitionBy(_PART).parquet(pending)
         Folder(self._spark, self.inbox).create()
-        names = sorted(Folder(self._spark, pending).names("replay_part="), key=lambda name: (len(name), name))
+        names = sorted(Folder(self._spark, pending).names(_PART), key=lambda name: (len(name), name))
         if not names:
             # An empty table still makes one micro-batch, so that the job creates its state and its sinks.
             names = ["empty"]

@@ -78,12 +78,19 @@ def a_third_is_hot(spark):
 
 
 def test_a_hot_key_is_cut_evenly_and_no_other_key_is_cut(a_third_is_hot):
-    slices = skew.hot_key_slices(a_third_is_hot, ["key"], ["seq"])
-    sizes = tuples(a_third_is_hot.where(slices.isNotNull()).groupBy("key", slices).count())
+    sliced = skew.slice_hot_keys(a_third_is_hot, ["key"], ["seq"])
+    sizes = tuples(sliced.dropna().groupBy("key", skew.SLICE).count())
     assert {key for key, _, _ in sizes} == {-1}
     assert max(size for *_, size in sizes) < 0.04 * 900_000
 
 
+def test_as_many_slices_as_a_large_cluster_needs_can_be_planned(spark, tiny_slices):
+    with overriding(spark, {"spark.sql.shuffle.partitions": 4000}):
+        sliced = skew.slice_hot_keys(spark.range(60_000), [], ["id"])
+    numbers = [number for _, number in sorted(tuples(sliced.dropna()))]
+    assert numbers == sorted(numbers) and len(set(numbers)) > 25_000
+
+
 def test_rows_are_shuffled_once_even_with_a_hot_key(a_third_is_hot, capsys):
     scan(a_third_is_hot, ["key"], ["seq"], {"previous": running.previous(F.col("seq"))}).explain()
     rows_branch, corrections_branch = capsys.readouterr().out.split("BroadcastExchange")

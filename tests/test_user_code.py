@@ -19,7 +19,7 @@ class Jumps(KeyedProcessor):
         self.last = state.map("last", "string", "double")
 
     def process(self, record):
-        kind, value = repr(record["kind"]), record["reading"]
+        kind, value = record["kind"], record["reading"]
         before, self.last[kind] = self.last.get(kind), value
         if before and value is not None and abs(before - value) > 1:
             yield {"seq": record["seq"], "delta": abs(before - value)}
@@ -108,6 +108,12 @@ def test_struct_state_survives_a_restart(spark, odd_dir):
     assert_rows(streamed(readings, SERIES, DriftDetector(), DriftDetector.result), expected)
 
 
+def test_state_that_does_not_fit_its_declaration_fails_the_stream(spark):
+    changes = from_rows(spark, [(2**40, 1, "a", None)], "seq bigint, key int, add string, remove string")
+    with pytest.raises(Exception, match="TypeError"):
+        streamed(changes, ["key"], Basket(), "seq bigint, items string")
+
+
 def test_removed_entries_stay_removed_after_a_restart(spark):
     changes = from_sequence(spark, [("abc", None), ("d", "a"), ("", "b")], "add string, remove string")
     found = streamed(changes.withColumn("key", F.lit(1)), ["key"], Basket(), "seq bigint, items string")
