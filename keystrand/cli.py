@@ -2,11 +2,14 @@
 
 import argparse
 import dataclasses
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.connectors.aws import AwsConnection
 from keystrand.connectors.dynamodb import DynamoTable
@@ -29,6 +32,7 @@ from keystrand.sources.tables import read_as, stream_as
 from keystrand.sources.uploads import UploadFolder
 from keystrand.streaming.runner import StreamOptions
 from keystrand.streaming.snapshots import Snapshot
+from keystrand.streaming.supervisor import Supervisor
 from keystrand.workspace import new_folder
 
 _FOLDER = "folder:"
@@ -36,6 +40,8 @@ _FOLDER = "folder:"
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args((sys.argv[1:] if arguments is None else arguments) or ["fan-out"])
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("keystrand").setLevel(logging.INFO)
     args.run(get_session(f"keystrand {args.job}"), args)
 
 
@@ -47,7 +53,7 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
         source = from_rows(spark, [(1, "Hi"), (2, "Hello")], ["id", "data"])
     folder = args.output or new_folder(spark, "fan-out")
     sinks = [CatalogTable.declare(spark, name, tables.SINK_SCHEMA, f"{folder}/{name}") for name in args.tables]
-    print(tables.run_fan_out(source, *sinks).treeString())
+    tables.run_fan_out(source, *sinks)
     if not args.output:
         for sink in sinks:
             PrintSink().write(sink.read())
@@ -68,7 +74,7 @@ def alert_stream(spark: SparkSession, args: Namespace) -> None:
     """Raise jump alerts on a growing folder of readings."""
     readings = stream_as(spark, args.input, "sensor_readings")
     sink, restore = _sink(spark, args.sink, ["seq", "emit_idx"]), _snapshot(spark, args.restore, alerts.ALERT_STATE)
-    alerts.start_alerts(readings, sink, _options(args), _rule(args), restore).awaitTermination()
+    _supervise(args, lambda options: alerts.start_alerts(readings, sink, options, _rule(args), restore))
 
 
 def alert_snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +87,7 @@ def running_total(spark: SparkSession, args: Namespace) -> None:
     sink, snapshot = _sink(spark, args.sink, ["seq"]), _snapshot(spark, args.handover, totals.TOTALS_STATE)
     if args.checkpoint:
         amounts = stream_as(spark, args.input, "keyed_amounts")
-        totals.start_totals(amounts, sink, _options(args), snapshot).awaitTermination()
+        _supervise(args, lambda options: totals.start_totals(amounts, sink, options, snapshot))
     else:
         totals.run_totals(read_as(spark, args.input, "keyed_amounts"), sink, snapshot)
 
@@ -91,7 +97,7 @@ def tag_lookup(spark: SparkSession, args: Namespace) -> None:
     sink, dialect = _sink(spark, args.sink, ["seq"]), _from_fields(Dialect, args)
     if args.checkpoint:
         messages = stream_as(spark, args.input, "tagged_messages")
-        lookups.start_lookups(messages, sink, _options(args), dialect).awaitTermination()
+        _supervise(args, lambda options: lookups.start_lookups(messages, sink, options, dialect))
     else:
         lookups.run_lookups(read_as(spark, args.input, "tagged_messages"), sink, _sink(spark, args.quarantine), dialect)
 
@@ -99,7 +105,7 @@ def tag_lookup(spark: SparkSession, args: Namespace) -> None:
 def topic_relay(spark: SparkSession, args: Namespace) -> None:
     """Relay the values of one Kafka topic to another."""
     source, sink = _topic(spark, args, args.topic), _topic(spark, args, args.output_topic)
-    topics.start_relay(source, sink, _options(args), args.group).awaitTermination()
+    _supervise(args, lambda options: topics.start_relay(source, sink, options, args.group))
 
 
 def topic_to_database(spark: SparkSession, args: Namespace) -> None:
@@ -109,8 +115,8 @@ def topic_to_database(spark: SparkSession, args: Namespace) -> None:
     else:
         table = JdbcTable(spark, args.database, args.table, lookups.RECORD_KEY, "record_offset")
     topic, quarantine = _topic(spark, args, args.topic), _sink(spark, args.quarantine)
-    dialect = _from_fields(Dialect, args)
-    lookups.start_topic_to_database(topic, args.recipients, table, quarantine, _options(args), dialect).awaitTermination()
+    start = partial(lookups.start_topic_to_database, topic, args.recipients, table, quarantine)
+    _supervise(args, lambda options: start(options, _from_fields(Dialect, args)))
 
 
 def shard_relay(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +125,7 @@ def shard_relay(spark: SparkSession, args: Namespace) -> None:
         sink = OutputShardFolder(spark, _under(args.endpoint, args.output_stream), args.output_stream)
     else:
         sink = KinesisStream(spark, args.output_stream, _from_fields(AwsConnection, args))
-    shards.start_relay(_sharded_stream(spark, args), sink, _options(args)).awaitTermination()
+    _supervise(args, lambda options: shards.start_relay(_sharded_stream(spark, args), sink, options))
 
 
 def shard_to_items(spark: SparkSession, args: Namespace) -> None:
@@ -130,8 +136,8 @@ def shard_to_items(spark: SparkSession, args: Namespace) -> None:
     else:
         connection = dataclasses.replace(_from_fields(AwsConnection, args), endpoint=endpoint)
         table = DynamoTable(args.table, ITEM_KEY, SHARD_ORDER, ITEM_ATTRIBUTES, connection)
-    quarantine = _sink(spark, args.quarantine)
-    tables.start_shard_to_items(_sharded_stream(spark, args), table, quarantine, _options(args)).awaitTermination()
+    source, quarantine = _sharded_stream(spark, args), _sink(spark, args.quarantine)
+    _supervise(args, lambda options: tables.start_shard_to_items(source, table, quarantine, options))
 
 
 def build_parser() -> ArgumentParser:
@@ -142,7 +148,9 @@ def build_parser() -> ArgumentParser:
     )
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def job(run: Callable[[SparkSession, Namespace], None], *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def job(
+        run: Callable[[SparkSession, Namespace], None], *groups: Callable[[ArgumentParser], None]
+    ) -> ArgumentParser:
         command = jobs.add_parser(
             run.__name__.replace("_", "-"),
             help=run.__doc__,
@@ -218,6 +226,7 @@ def _add_stream(command: ArgumentParser, required: bool = True) -> None:
     command.add_argument("--checkpoint", required=required, help="a shared folder; reuse it to resume")
     command.add_argument("--drain", action="store_true", help="stop after the input that is there now")
     command.add_argument("--interval", default="5 seconds", help="the least time between micro-batches")
+    command.add_argument("--restarts", type=int, default=5, help="how often in a row to restart after a failure")
     command.add_argument("--state-partitions", type=int, help="the parallelism of the state")
     command.add_argument("--state-groups", type=int, help="keep keys in this many groups of state")
 
@@ -229,26 +238,27 @@ def _add_optional_stream(command: ArgumentParser) -> None:
 def _add_kafka(command: ArgumentParser) -> None:
     command.add_argument("--brokers", default=KafkaTopic.brokers, help="the bootstrap servers")
     command.add_argument("--topic", default=topics.INPUT_TOPIC, help="the topic to read")
-    command.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="for Spark's connector")
+    command.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="passed to Spark")
 
 
 def _add_kinesis(command: ArgumentParser) -> None:
     command.add_argument("--stream", default=shards.INPUT_STREAM, help="the stream to read")
-    command.add_argument("--position", type=Position, choices=list(Position), default=Position.LATEST, help="where to attach")
+    command.add_argument("--position", type=Position, default=Position.LATEST, help=" or ".join(Position))
     _add_fields(command, AwsConnection)
 
 
 def _add_fields(command: ArgumentParser, settings: type) -> None:
     for field in dataclasses.fields(settings):
-        command.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help=field.name.replace("_", " "))
+        words = field.name.split("_")
+        command.add_argument("--" + "-".join(words), default=field.default, help="the " + " ".join(words))
 
 
 def _from_fields[Settings](settings: type[Settings], args: Namespace) -> Settings:
     return settings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(settings)})
 
 
-def _options(args: Namespace) -> StreamOptions:
-    return _from_fields(StreamOptions, args)
+def _supervise(args: Namespace, start: Callable[[StreamOptions], StreamingQuery]) -> None:
+    Supervisor(lambda: start(_from_fields(StreamOptions, args)), args.restarts).run()
 
 
 def _rule(args: Namespace) -> JumpRule:

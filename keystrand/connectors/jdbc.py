@@ -50,9 +50,6 @@ class JdbcTable:
             with suppress(Py4JJavaError):
                 self.execute(f"DROP TABLE {staging}")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
-
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
         java = self.spark._jvm.java

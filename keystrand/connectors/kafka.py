@@ -5,8 +5,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from keystrand.operators.skew import lookup_join
 from keystrand.sources.tables import read_as, stream_as
@@ -56,14 +57,15 @@ class KafkaTopic:
             "startingTimestamp": str(round(instant.timestamp() * 1000)),
             "startingOffsetsByTimestampStrategy": "latest",
         }
-        return self._load(self.spark.readStream, settings), start_offsets(self._load(self.spark.read, settings), instant)
+        starts = start_offsets(self._load(self.spark.read, settings), instant)
+        return self._load(self.spark.readStream, settings), starts
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         settings = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all", **self.options}
         values = rows.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").options(**settings).mode("append").save()
 
-    def _load(self, reader, settings: Mapping[str, str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, settings: Mapping[str, str]) -> DataFrame:
         common = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "maxOffsetsPerTrigger": "10000000"}
         records = reader.format("kafka").options(**{**common, **settings, **self.options}).load()
         return records.select(*[F.col(theirs).alias(ours) for theirs, ours in _RECORD_COLUMNS.items()])

@@ -110,7 +110,7 @@ class OutputShardFolder:
     """Parquet files in place of an output stream.
 
     To rehearse throttling, set ``refuse_every``: records then go through ``put_all`` like those for the
-    service, every so-manieth is refused on its first attempt, and the folder holds what was accepted.
+    service, one in that many is refused on its first attempt, and the folder holds what was accepted.
     """
 
     spark: SparkSession

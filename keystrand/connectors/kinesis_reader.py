@@ -55,7 +55,12 @@ class ShardReader(DataSourceStreamReader):
             elif shard_id not in self._drained and "EndingSequenceNumber" in shard["SequenceNumberRange"]:
                 if next(self._records_since(client, shard_id, until_ms), None) is None:
                     self._drained.add(shard_id)
-        return {"origin_ms": self._origin_ms, "until_ms": until_ms, "held": sorted(held), "drained": sorted(self._drained)}
+        return {
+            "origin_ms": self._origin_ms,
+            "until_ms": until_ms,
+            "held": sorted(held),
+            "drained": sorted(self._drained),
+        }
 
     def partitions(self, start: dict, end: dict) -> list[ShardRange]:
         shards = self._list_shards(self._connection.client("kinesis"))

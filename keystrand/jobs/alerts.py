@@ -42,6 +42,22 @@ def run_file_alerts(uploads: Uploads, sink: Sink, quarantine: Sink, rule: JumpRu
     return lines
 
 
+def start_file_alerts(
+    uploads: DataFrame, sink: Sink, quarantine: Sink, options: StreamOptions, rule: JumpRule = JumpRule()
+) -> StreamingQuery:
+    """The same as ``run_file_alerts`` for a stream of uploaded files."""
+    order, is_reading = ["file_id", "pos"], F.col("problem").isNull()
+
+    def deliver(batch: DataFrame, label: str) -> None:
+        events = alerts_and_readings(batch.where(is_reading), rule, carried_first(order)).where(IS_NEW)
+        lines = with_line(events).select(*FILE_LINE_ORDER, "line")
+        write_all([(sink, lines), (quarantine, batch.where(~is_reading).drop(IS_NEW, *READING_COLUMNS))], label)
+
+    parsed = parse_uploads(uploads)
+    carried = carry_latest(parsed, SERIES, order, ["reading"], stores=is_reading, groups=options.state_groups)
+    return start_stream(carried, deliver, options, cache=True)
+
+
 def start_alerts(
     readings: DataFrame,
     sink: Sink,
@@ -77,7 +93,7 @@ def start_shard_alerts(
 
     Payloads that are no JSON objects go to ``quarantine``.
     """
-    order = ["generation", *SHARD_ORDER]
+    order, is_reading = ["generation", *SHARD_ORDER], F.col("is_reading")
     records = parse_payloads(source.read_stream(options.checkpoint)).select(
         "generation",
         "shard_id",
@@ -86,15 +102,15 @@ def start_shard_alerts(
         "is_reading",
         *SERIES,
         "reading",
-        F.when(~F.col("is_reading"), F.col("payload")).alias("payload"),
+        F.when(~is_reading, F.col("payload")).alias("payload"),
     )
 
     def deliver(batch: DataFrame, label: str) -> None:
-        is_unreadable = F.col(IS_NEW) & ~F.col("is_reading")
+        is_unreadable = F.col(IS_NEW) & ~is_reading
         alerts = jump_alerts(batch.where(~is_unreadable), rule, carried_first(order))
         lines = alerts.select(record_line(alerts.schema, ALERT_FIELDS).alias("payload"))
         unreadable = batch.where(is_unreadable).select("shard_id", "sequence_number", "payload")
         write_all([(sink, lines), (quarantine, unreadable)], label)
 
-    carried = carry_latest(records, SERIES, order, ["reading"], stores=F.col("is_reading"), groups=options.state_groups)
+    carried = carry_latest(records, SERIES, order, ["reading"], stores=is_reading, groups=options.state_groups)
     return start_stream(carried, deliver, options, cache=True)

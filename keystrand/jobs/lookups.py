@@ -13,7 +13,6 @@ from keystrand.connectors.kafka import Topic
 from keystrand.operators.lookups import answer_probes
 from keystrand.operators.messages import (
     Dialect,
-    addressed_to,
     complete_messages,
     explode_lines,
     from_line,
@@ -44,7 +43,9 @@ def run_lookups(messages: DataFrame, sink: Sink, quarantine: Sink, dialect: Dial
     return answered
 
 
-def start_lookups(messages: DataFrame, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()) -> StreamingQuery:
+def start_lookups(
+    messages: DataFrame, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()
+) -> StreamingQuery:
     """Deliver every complete message of a stream, and for probes the ``lookup`` and its ``update_seq``."""
 
     def deliver(batch: DataFrame, label: str) -> None:
@@ -67,30 +68,34 @@ def start_topic_to_database(
 
     Messages for others change nothing. Payloads that are null or not UTF-8 go to ``quarantine``.
     """
-    keys = ["partition_no", "sender"]
+    keys, is_undecodable = ["partition_no", "sender"], F.col("line").isNull()
     lines = with_payload_line(topic.read_stream())
-    kept = with_header(addressed_to(lines, recipients, dialect, from_line), dialect, from_line)
-    kept = kept.select(*RECORD_KEY, "sender", "msg_type", "stores", "line")
-    undecodable = lines.where(F.col("line").isNull()).select(*RECORD_KEY, "payload")
+    kept = lines.where(is_undecodable | from_line(dialect.recipient_tag).isin(list(recipients)))
+    records = with_header(kept, dialect, from_line).select(
+        *RECORD_KEY, "sender", "msg_type", "stores", "line", F.when(is_undecodable, F.col("payload")).alias("payload")
+    )
 
     def deliver(batch: DataFrame, label: str) -> None:
-        is_undecodable = F.col(IS_NEW).isNull()
-        answered = answer_probes(batch.where(~is_undecodable), dialect, keys, carried_first(["record_offset"]))
+        is_set_aside = F.col(IS_NEW) & is_undecodable
+        answered = answer_probes(batch.where(~is_set_aside), dialect, keys, carried_first(["record_offset"]))
         messages = answered.where(IS_NEW).select(*RECORD_KEY, "sender", "msg_type", "lookup", "line")
-        write_all([(table, messages), (quarantine, batch.where(is_undecodable).select(*undecodable.columns))], label)
+        write_all([(table, messages), (quarantine, batch.where(is_set_aside).select(*RECORD_KEY, "payload"))], label)
 
-    carried = _carry_lookups(kept, keys, "record_offset", dialect, options)
-    return start_stream(carried.unionByName(undecodable, allowMissingColumns=True), deliver, options, cache=True)
+    return start_stream(_carry_lookups(records, keys, "record_offset", dialect, options), deliver, options, cache=True)
 
 
-def start_sender_tables(topic: Topic, table: Sink, options: StreamOptions, dialect: Dialect = Dialect()) -> StreamingQuery:
+def start_sender_tables(
+    topic: Topic, table: Sink, options: StreamOptions, dialect: Dialect = Dialect()
+) -> StreamingQuery:
     """Upsert every tag of every update into a table keyed by ``SENDER_TABLE_KEY`` and versioned by offset."""
     updates = with_header(with_payload_line(topic.read_stream()), dialect, from_line).where(dialect.is_update())
     writes = explode_lines(updates, [*RECORD_KEY, "sender"]).select(*SENDER_TABLE_KEY, "val", "record_offset")
     return start_stream(writes, table.write, options)
 
 
-def _carry_lookups(headers: DataFrame, keys: Sequence[str], order: str, dialect: Dialect, options: StreamOptions) -> DataFrame:
+def _carry_lookups(
+    headers: DataFrame, keys: Sequence[str], order: str, dialect: Dialect, options: StreamOptions
+) -> DataFrame:
     return carry_latest(
         headers,
         keys,

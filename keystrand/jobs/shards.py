@@ -15,8 +15,12 @@ INPUT_STREAM, OUTPUT_STREAM = "input_stream", "output_stream"
 
 
 def start_relay(source: ShardedStream, sink: Sink, options: StreamOptions) -> StreamingQuery:
-    """Send on every payload, bytes unchanged and at least once, without a shuffle."""
-    return start_stream(source.read_stream(options.checkpoint).select("payload"), sink.write, options)
+    """Send on every payload, bytes unchanged and at least once. Each task keeps its records' order."""
+
+    def deliver(batch: DataFrame, label: str) -> None:
+        sink.write(batch.sortWithinPartitions("generation", sequence_key()).select("payload"), label)
+
+    return start_stream(source.read_stream(options.checkpoint), deliver, options)
 
 
 def start_ordered_read(source: ShardedStream, sink: Sink, options: StreamOptions) -> StreamingQuery:

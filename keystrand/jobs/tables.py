@@ -1,5 +1,6 @@
 """Filling sink tables: copies of one source, typed orders, encoded lines and keyed items."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,14 +26,18 @@ SINK_TABLES = ("first_sink_table", "second_sink_table")
 SINK_SCHEMA = "id bigint, data string"
 ORDER_SCHEMA = "seq bigint, sender string, quantity bigint, price decimal(12,2)"
 
+log = logging.getLogger(__name__)
+
 
 def run_fan_out(source: DataFrame, first: CatalogTable, second: CatalogTable) -> StructType:
     """Append ``source`` to two tables at once, as a DataFrame and by SQL, and return the view's schema."""
     spark = source.sparkSession
     source.createOrReplaceTempView(SOURCE_VIEW)
+    schema = spark.table(SOURCE_VIEW).schema
+    log.info("%s has the schema %s", SOURCE_VIEW, schema.simpleString())
     insert = f"INSERT INTO IDENTIFIER(:sink) BY NAME SELECT * FROM {SOURCE_VIEW}"
     together(spark, [lambda: first.write(source), lambda: spark.sql(insert, {"sink": second.name})])
-    return spark.table(SOURCE_VIEW).schema
+    return schema
 
 
 def start_fan_out(rows: DataFrame, sinks: Sequence[Sink], options: StreamOptions) -> StreamingQuery:
@@ -72,7 +77,9 @@ def run_reading_upsert(readings: DataFrame, table: Sink, quarantine: Sink) -> No
     write_all([(table, writes.select(*ITEM_COLUMNS, "seq")), (quarantine, keyed.where(~has_item_key()).drop("ts_key"))])
 
 
-def start_shard_to_items(source: ShardedStream, table: Sink, quarantine: Sink, options: StreamOptions) -> StreamingQuery:
+def start_shard_to_items(
+    source: ShardedStream, table: Sink, quarantine: Sink, options: StreamOptions
+) -> StreamingQuery:
     """Put JSON readings into a table keyed by ``ITEM_KEY`` and versioned by ``SHARD_ORDER``.
 
     Records that are no JSON objects, or lack an id or a timestamp, go to ``quarantine``.
@@ -83,5 +90,5 @@ def start_shard_to_items(source: ShardedStream, table: Sink, quarantine: Sink, o
         invalid = batch.where(~has_item_key()).select("shard_id", "sequence_number", "payload")
         write_all([(table, items), (quarantine, invalid)], label)
 
-    records = parse_payloads(source.read_stream(options.checkpoint))
-    return start_stream(records.select("shard_id", "sequence_number", "payload", *ITEM_COLUMNS), deliver, options, cache=True)
+    records = source.read_stream(options.checkpoint).select("shard_id", "sequence_number", "payload")
+    return start_stream(parse_payloads(records), deliver, options, cache=True)

@@ -28,14 +28,18 @@ def start_relay(source: Topic, sink: Sink, options: StreamOptions, group: str =
     return start_stream(values, sink.write, replace(options, checkpoint=f"{options.checkpoint}/{group}"))
 
 
-def start_replay_since(source: Topic, instant: datetime, sink: Sink, report: Sink, options: StreamOptions) -> StreamingQuery:
+def start_replay_since(
+    source: Topic, instant: datetime, sink: Sink, report: Sink, options: StreamOptions
+) -> StreamingQuery:
     """Deliver a topic again from a point in time, and ``report`` the offset at which each partition starts."""
     records, starts = source.read_stream_since(instant)
     report.write(starts)
     return start_stream(records, sink.write, options)
 
 
-def start_routing(source: Topic, sinks: Mapping[str, Sink], options: StreamOptions, dialect: Dialect = Dialect()) -> StreamingQuery:
+def start_routing(
+    source: Topic, sinks: Mapping[str, Sink], options: StreamOptions, dialect: Dialect = Dialect()
+) -> StreamingQuery:
     """Deliver each record, unchanged, to the one of the ``ROUTES`` that its message type calls for.
 
     Dead letters are the payloads that are null, not UTF-8 or without any ``=``.

@@ -47,7 +47,9 @@ def start_totals(
     return start_stream(carry_totals(amounts, keys, value, initial), deliver, options, cache=True)
 
 
-def start_quantity_totals(topic: Topic, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()) -> StreamingQuery:
+def start_quantity_totals(
+    topic: Topic, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()
+) -> StreamingQuery:
     """Deliver each sender's running quantity per symbol for every order message on a topic.
 
     Offsets order records only within a partition, so each partition has totals of its own.

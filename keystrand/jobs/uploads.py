@@ -33,8 +33,9 @@ class ReadingStore:
         parsed = materialize(parse_uploads(files), "parsed-uploads")
         is_reading = F.col("problem").isNull()
         numbered = scan(parsed.where(is_reading), [], ["file_id", "pos"], {"number": row_number()})
+        seq = F.col("number") - 1 + first_seq
         parts = {
-            "readings": numbered.select("file_id", "pos", (F.col("number") - 1 + first_seq).alias("seq"), *READING_COLUMNS),
+            "readings": numbered.select("file_id", "pos", seq.alias("seq"), *READING_COLUMNS),
             "quarantine": parsed.where(~is_reading).drop(*READING_COLUMNS),
             "files": files.select("file_id", "file_name"),
         }

@@ -44,11 +44,11 @@ def train(history: DataFrame, min_examples: int = 200) -> DataFrame:
     scored = [
         F.struct(
             F.avg(_loss(_forecast(F.lit(gate), F.lit(weight)))).alias("loss"),
-            F.lit(preference).alias("preference"),
+            F.lit(tie_break).alias("tie_break"),
             F.lit(gate).alias("gate"),
             F.lit(weight).alias("weight"),
         )
-        for preference, (gate, weight) in enumerate(CANDIDATES)
+        for tie_break, (gate, weight) in enumerate(CANDIDATES)
     ]
     return (
         history.rollup("kind")
@@ -67,7 +67,8 @@ def predict(cases: DataFrame, model: DataFrame) -> DataFrame:
     gate, weight = model.where("is_fallback").select("gate", "weight").first() or CANDIDATES[0]
     by_kind = model.where(~F.col("is_fallback")).select("kind", "gate", "weight")
     predicted = _forecast(F.coalesce("gate", F.lit(gate)), F.coalesce("weight", F.lit(weight)))
-    return lookup_join(cases, ["kind"], by_kind, "seq").select("seq", "reading", "previous", predicted.alias("predicted"))
+    matched = lookup_join(cases, ["kind"], by_kind, spread_by="seq")
+    return matched.select("seq", "reading", "previous", predicted.alias("predicted"))
 
 
 def mean_losses(forecasts: DataFrame) -> DataFrame:

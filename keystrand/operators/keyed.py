@@ -10,6 +10,8 @@ from keystrand.functions.numbers import narrow, widen
 from keystrand.operators.scan import following, latest_before, previous, row_number, scan, sum_so_far
 from keystrand.operators.skew import Order, position
 
+_SKETCH_GROUPS = 256
+
 
 class Summand:
     """A column to be totalled. Integers are summed wide, so that only a total itself can overflow."""
@@ -90,9 +92,16 @@ def dominant_keys(rows: DataFrame, key: str, share: float = 0.015) -> DataFrame:
     """
     # A prefix leaves the empty string free to stand for null.
     item = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
-    top = F.call_function("approx_top_k", item, F.lit(int(2 / share)), F.lit(int(40 / share)))
+    tracked = F.lit(int(40 / share))
+    sketch = F.call_function("approx_top_k_accumulate", item, tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("total_rows"))
+        # Merging in two steps spares one task the sketches of all others.
+        rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top"), "total_rows")
         .where(F.col("count") >= share * F.col("total_rows"))
         .select(

@@ -15,7 +15,7 @@ from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
 from keystrand.operators.processors import KeyedProcessor, KeyState, process_keyed
 from keystrand.operators.scan import latest_before, scan
-from keystrand.operators.skew import SLICE, Order, same_key, slice_hot_keys
+from keystrand.operators.skew import SLICE, same_key, slice_hot_keys
 from keystrand.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def answer_probes(
     messages: DataFrame,
     dialect: Dialect = Dialect(),
     keys: Sequence[str] = ("sender",),
-    order: Order = ("seq",),
+    order: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """Add ``lookup`` to messages that have their header, and the ``update_seq`` that it came from.
 

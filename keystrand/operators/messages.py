@@ -69,14 +69,9 @@ def with_header(
     ).withColumn("stores", F.when(dialect.is_update(), value_of(dialect.lookup_tag)))
 
 
-def addressed_to(
-    messages: DataFrame,
-    recipients: Sequence[str],
-    dialect: Dialect = Dialect(),
-    value_of: Callable[[str], Column] = from_list,
-) -> DataFrame:
+def addressed_to(messages: DataFrame, recipients: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
     """The messages whose ``recipient`` is exactly one of ``recipients``."""
-    addressed = messages.withColumn("recipient", value_of(dialect.recipient_tag))
+    addressed = messages.withColumn("recipient", from_list(dialect.recipient_tag))
     return addressed.where(F.col("recipient").isin(list(recipients)))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from keystrand.functions import strict_json as sj
 from keystrand.functions.text import utf8_text
 from keystrand.operators.scan import cumulative, scan
-from keystrand.session import use_all_cores
 from keystrand.workspace import materialize
 
 READING_COLUMNS = ("sensor_id", "kind", "reading", "event_ms")
@@ -26,8 +25,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     nodes = F.col("nodes")
     problem = F.when(~sj.is_object(F.col("node")), "not_object")
     return (
-        use_all_cores(uploads)
-        .withColumn("nodes", sj.array_nodes(F.col("body")))
+        uploads.withColumn("nodes", sj.array_nodes(F.col("body")))
         .select("file_id", "file_name", nodes, F.when(nodes.isNull(), sj.why_not_array(F.col("body"))).alias("fault"))
         .select("file_id", "file_name", "fault", F.posexplode_outer(nodes).alias("pos", "node"))
         .where(F.col("pos").isNotNull() | F.col("fault").isNotNull())
@@ -65,8 +63,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     nodes = F.col("nodes")
     objects = F.transform(nodes, lambda node: sj.object_fields(node, _JSON_FIELDS))
     checked = (
-        use_all_cores(uploads)
-        .withColumn("nodes", sj.array_nodes(F.col("body")))
+        uploads.withColumn("nodes", sj.array_nodes(F.col("body")))
         .select(
             "file_id",
             F.when(nodes.isNull(), sj.why_not_array(F.col("body"))).otherwise("array").alias("status"),

@@ -18,7 +18,19 @@ def delivery_counts(sent: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def delivery_faults(sent: DataFrame, delivered: DataFrame) -> DataFrame:
     """The payloads whose counts differ, with the ``verdict`` ``unexpected``, ``lost`` or ``doubled``."""
-    verdict = (
-        F.when(F.col("sent") == 0, "unexpected").when(F.col("delivered") < F.col("sent"), "lost").otherwise("doubled")
-    )
-    return delivery_counts(sent, delivered).where(F.col("sent") != F.col("delivered")).withColumn("verdict", verdict)
+    put_in, came_out = F.col("sent"), F.col("delivered")
+    verdict = F.when(put_in == 0, "unexpected").when(came_out < put_in, "lost").otherwise("doubled")
+    return delivery_counts(sent, delivered).where(put_in != came_out).withColumn("verdict", verdict)
+
+
+def delivery_summary(sent: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One row with the number of records ``sent``, ``delivered``, ``lost``, ``repeated`` and ``unexpected``."""
+    put_in, came_out = F.col("sent"), F.col("delivered")
+    counts = {
+        "sent": put_in,
+        "delivered": came_out,
+        "lost": F.when(came_out < put_in, put_in - came_out),
+        "repeated": F.when((came_out > put_in) & (put_in > 0), came_out - put_in),
+        "unexpected": F.when(put_in == 0, came_out),
+    }
+    return delivery_counts(sent, delivered).agg(*[F.sum(n).alias(name) for name, n in counts.items()]).fillna(0)

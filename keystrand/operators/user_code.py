@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from keystrand.operators.batches import Record, as_tuple, declared, to_batches, to_records
-from keystrand.session import use_all_cores
 
 
 def map_records(rows: DataFrame, function: Callable[[dict], Record], schema: StructType | str) -> DataFrame:
@@ -21,7 +20,7 @@ def map_records(rows: DataFrame, function: Callable[[dict], Record], schema: Str
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches((function(record) for batch in batches for record in to_records(batch)), arrow_type)
 
-    return use_all_cores(rows).mapInArrow(apply, result_type)
+    return rows.mapInArrow(apply, result_type)
 
 
 def flat_map_records(
@@ -41,4 +40,4 @@ def flat_map_records(
         )
         return to_batches(results, arrow_type)
 
-    return use_all_cores(rows).mapInArrow(apply, result_type)
+    return rows.mapInArrow(apply, result_type)

@@ -1,18 +1,19 @@
 """Jump alerts over files, history and streams, and reports on them."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystrand.jobs.alerts import ALERT_STATE, FILE_LINE_ORDER, run_file_alerts, saved_readings, start_alerts
+from keystrand.jobs import alerts as jobs
 from keystrand.operators import alert_reports
 from keystrand.operators.alerts import ARRIVAL, SERIES, JumpRule, jump_alerts, jump_alerts_by_kind, with_baseline
 from keystrand.operators.keyed import midpoint
-from keystrand.plans.common import labelled_union, new_table
+from keystrand.plans.common import new_table
 from keystrand.sinks.folders import ReplaceTable, TextFolder
 from keystrand.sources.literals import from_rows
-from keystrand.sources.tables import load
+from keystrand.sources.tables import load, load_spread
 from keystrand.sources.uploads import UploadTable
 from keystrand.streaming.replay import Replay
 from keystrand.streaming.snapshots import Snapshot
@@ -23,9 +24,9 @@ KIND_THRESHOLDS = (("temperature", 1.5), ("humidity", 4.0), ("pressure", 2.0), (
 
 def sensor_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A text line for every reading in the uploaded JSON files, preceded by an alert line if it jumps."""
-    uploads = UploadTable(load(spark, data_dir, "sensor_files"))
-    sink = TextFolder(new_folder(spark, "alert-lines"), FILE_LINE_ORDER)
-    return run_file_alerts(uploads, sink, new_table(spark, "quarantine"))
+    uploads = UploadTable(load_spread(spark, data_dir, "sensor_files"))
+    sink = TextFolder(new_folder(spark, "alert-lines"), jobs.FILE_LINE_ORDER)
+    return jobs.run_file_alerts(uploads, sink, new_table(spark, "quarantine"))
 
 
 def sensor_alert_backfill(spark: SparkSession, data_dir: str, alert_table: str | None = None) -> DataFrame:
@@ -70,7 +71,15 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and alerts that the alert stream emits over several batches and a restart."""
     replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=3)
     sink = new_table(spark, "alerts")
-    replay.run(lambda: start_alerts(replay.stream(), sink, replay.options))
+    replay.run(lambda: jobs.start_alerts(replay.stream(), sink, replay.options))
+    return sink.read()
+
+
+def sensor_file_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ``sensor_alert_job`` as a stream emits them while files keep arriving, across a restart."""
+    replay = Replay(load(spark, data_dir, "sensor_files"), ["file_id"])
+    sink, quarantine = new_table(spark, "alert-lines"), new_table(spark, "quarantine")
+    replay.run(lambda: jobs.start_file_alerts(replay.stream(), sink, quarantine, replay.options))
     return sink.read()
 
 
@@ -78,24 +87,24 @@ def sensor_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the alert stream remembers after all readings, taken from the checkpoint that it leaves."""
     replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=1)
     sink = new_table(spark, "alerts")
-    replay.run(lambda: start_alerts(replay.stream(), sink, replay.options), restart=False)
-    return saved_readings(spark, replay.options.checkpoint).withColumnRenamed("reading", "last_reading")
+    replay.run(lambda: jobs.start_alerts(replay.stream(), sink, replay.options), restart=False)
+    return jobs.saved_readings(spark, replay.options.checkpoint).withColumnRenamed("reading", "last_reading")
 
 
 def sensor_alert_snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts before and after a redeployment halfway, which raises the threshold and adds parallelism."""
     readings = load(spark, data_dir, "sensor_readings")
     is_early = F.col("seq") <= midpoint(readings, "seq")
-    snapshot = Snapshot(spark, new_folder(spark, "snapshots"), "before-redeployment", ALERT_STATE)
+    snapshot = Snapshot(spark, new_folder(spark, "snapshots"), "before-redeployment", jobs.ALERT_STATE)
 
-    def deploy(rows: DataFrame, threshold: float, parallelism: int, restore: Snapshot | None) -> tuple[DataFrame, str]:
-        replay, sink = Replay(rows, ARRIVAL, min_batches=1), new_table(spark, "alerts")
-        options, rule = replace(replay.options, state_partitions=parallelism), JumpRule(threshold)
-        replay.run(lambda: start_alerts(replay.stream(), sink, options, rule, restore, only_alerts=True), restart=False)
-        return sink.read().withColumn("threshold", F.lit(threshold)), options.checkpoint
+    def deploy(replay: Replay, threshold: float, parallelism: int, restore: Snapshot | None) -> DataFrame:
+        sink, options = new_table(spark, "alerts"), replace(replay.options, state_partitions=parallelism)
+        start = partial(jobs.start_alerts, replay.stream(), sink, options, JumpRule(threshold), restore)
+        replay.run(lambda: start(only_alerts=True), restart=False)
+        return sink.read().select("seq", *SERIES, "delta", F.lit(threshold).alias("threshold"))
 
     cores = spark.sparkContext.defaultParallelism
-    before, checkpoint = deploy(readings.where(is_early), 1.0, max(cores // 2, 1), restore=None)
-    snapshot.save(saved_readings(spark, checkpoint))
-    after, _ = deploy(readings.where(~is_early), 2.5, max(cores, 2), restore=snapshot)
-    return before.unionByName(after).select("seq", *SERIES, "delta", "threshold")
+    early, late = (Replay(readings.where(half), ARRIVAL, min_batches=1) for half in (is_early, ~is_early))
+    before = deploy(early, threshold=1.0, parallelism=max(cores // 2, 1), restore=None)
+    snapshot.save(jobs.saved_readings(spark, early.options.checkpoint))
+    return before.unionByName(deploy(late, threshold=2.5, parallelism=max(cores, 2), restore=snapshot))

@@ -23,6 +23,6 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def labelled_union(column: str, parts: Mapping[object, DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, each with its part's label in ``column``."""
-    labelled = [rows.withColumn(column, F.lit(label)) for label, rows in parts.items()]
+    """The rows of all ``parts``, each led by its part's label as ``column``."""
+    labelled = [rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)

@@ -10,7 +10,7 @@ from keystrand.operators.keyed import dominant_keys
 from keystrand.operators.readings import validate_uploads
 from keystrand.plans.common import labelled_union, stored
 from keystrand.sinks.folders import UpsertTable
-from keystrand.sources.tables import load
+from keystrand.sources.tables import load, load_spread
 from keystrand.sources.uploads import UploadTable
 from keystrand.streaming.replay import Replay
 from keystrand.streaming.runner import start_stream
@@ -23,13 +23,13 @@ TABLE_KEYS = {"sensor_readings": "sensor_id", "keyed_amounts": "amount_key", "sh
 def sensor_files_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The typed readings of the uploaded files in arrival order. A rerun on a store adds only new files."""
     store = ReadingStore(spark, store_dir or new_folder(spark, "readings"))
-    store.load(UploadTable(load(spark, data_dir, "sensor_files")))
+    store.load(UploadTable(load_spread(spark, data_dir, "sensor_files")))
     return store.readings()
 
 
 def sensor_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored report on every uploaded file: whether it parses, what is wrong in it, and what it copies."""
-    return stored(validate_uploads(load(spark, data_dir, "sensor_files")), "validation-report")
+    return stored(validate_uploads(load_spread(spark, data_dir, "sensor_files")), "validation-report")
 
 
 def encode_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def state_growth_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate each keyed table, with their estimated number of rows."""
     found = {table: dominant_keys(load(spark, data_dir, table), key) for table, key in TABLE_KEYS.items()}
-    return labelled_union("source", found).select("source", "hot_key", "estimate", "total_rows")
+    return labelled_union("source", found)
 
 
 def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ ATTACH_AT = datetime(2025, 3, 6, 12, tzinfo=UTC)
 
 def shard_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output stream after a relay that attached before the first record, with a stop and restart."""
-    replay = _in_sequence(spark, data_dir)
+    replay = replay_in_sequence(spark, data_dir)
     source = ShardFolder(spark, replay.inbox, Position.LATEST, load(spark, data_dir, "stream_shards"))
     output = OutputShardFolder(spark, new_folder(spark, "stream"), jobs.OUTPUT_STREAM)
     replay.run(lambda: jobs.start_relay(source, output, replay.options))
@@ -37,17 +37,15 @@ def shard_read_from_latest(spark: SparkSession, data_dir: str, attach_at: dateti
     records, is_retained = load(spark, data_dir, "shard_records"), F.col("arrived_at") < F.lit(attach_at)
     replay = Replay(records.where(~is_retained), ["arrived_at"])
     records.where(is_retained).write.parquet(f"{replay.inbox}/retained")
-    source, sink, options = ShardFolder(spark, replay.inbox, Position.LATEST), new_table(spark, "records"), replay.options
-    replay.run(lambda: start_stream(source.read_stream(options.checkpoint), sink.write, options))
+    source, sink = ShardFolder(spark, replay.inbox, Position.LATEST), new_table(spark, "records")
+    replay.run(lambda: start_stream(source.read_stream(replay.options.checkpoint), sink.write, replay.options))
     return sink.read().select("shard_id", "sequence_number", "payload")
 
 
 def shard_read_across_resharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its shard's generation and its place within its key, read ancestors first."""
-    shards = load(spark, data_dir, "stream_shards")
-    records = with_generation(load(spark, data_dir, "shard_records"), shards)
-    replay = Replay(records, ["generation", sequence_key(), "shard_id"])
-    source, sink = ShardFolder(spark, replay.inbox, Position.TRIM_HORIZON, shards), new_table(spark, "records")
+    replay, sink = replay_by_lineage(spark, data_dir), new_table(spark, "records")
+    source = ShardFolder(spark, replay.inbox, Position.TRIM_HORIZON, load(spark, data_dir, "stream_shards"))
     replay.run(lambda: jobs.start_ordered_read(source, sink, replay.options), restart=False)
     return sink.read().select("shard_id", "sequence_number", "partition_key", "generation", "key_pos")
 
@@ -65,7 +63,7 @@ def shard_to_item_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = UpsertTable(spark, new_folder(spark, "items"), ITEM_KEY, version=SHARD_ORDER)
     no_version = {name: F.lit(None).cast("string") for name in SHARD_ORDER}
     table.write(load(spark, data_dir, "stored_readings").withColumns(no_version))
-    replay = _in_sequence(spark, data_dir)
+    replay = replay_in_sequence(spark, data_dir)
     source, quarantine = ShardFolder(spark, replay.inbox, Position.TRIM_HORIZON), new_table(spark, "quarantine")
     replay.run(lambda: start_shard_to_items(source, table, quarantine, replay.options))
     return table.read().select(*ITEM_COLUMNS)
@@ -73,12 +71,19 @@ def shard_to_item_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert lines on the output topic after a stream has read all JSON readings, with a stop and restart."""
-    replay = _in_sequence(spark, data_dir)
+    replay = replay_in_sequence(spark, data_dir)
     source, quarantine = ShardFolder(spark, replay.inbox, Position.TRIM_HORIZON), new_table(spark, "quarantine")
     output = TopicFolder(spark, new_folder(spark, "topic"), OUTPUT_TOPIC)
     replay.run(lambda: start_shard_alerts(source, output, quarantine, replay.options))
     return output.read().select("topic", F.col("payload").cast("string").alias("line"))
 
 
-def _in_sequence(spark: SparkSession, data_dir: str) -> Replay:
+def replay_in_sequence(spark: SparkSession, data_dir: str) -> Replay:
+    """A replay of the stored records in the order of their sequence numbers."""
     return Replay(load(spark, data_dir, "shard_records"), [sequence_key(), "shard_id"])
+
+
+def replay_by_lineage(spark: SparkSession, data_dir: str, min_batches: int = 2) -> Replay:
+    """A replay of the stored records in which no shard's arrive before those of its ancestors."""
+    records = with_generation(load(spark, data_dir, "shard_records"), load(spark, data_dir, "stream_shards"))
+    return Replay(records, ["generation", sequence_key(), "shard_id"], min_batches)

@@ -25,7 +25,7 @@ def table_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
             for name in jobs.SINK_TABLES
         }
         jobs.run_fan_out(_source(spark, data_dir), *sinks.values())
-        return labelled_union("sink", {name: sink.read() for name, sink in sinks.items()}).select("sink", "id", "data")
+        return labelled_union("sink", {name: sink.read() for name, sink in sinks.items()})
     finally:
         # The tables are external, so this forgets the names made above and keeps the rows.
         spark.sql(f"DROP DATABASE {database} CASCADE")
@@ -38,7 +38,7 @@ def table_fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = sinks.values()
     failing = FailOnce(second, after_write=False)
     replay.run(lambda: jobs.start_fan_out(replay.stream(), [first, failing], replay.options), restart=False)
-    return labelled_union("sink", {name: sink.read() for name, sink in sinks.items()}).select("sink", "id", "data")
+    return labelled_union("sink", {name: sink.read() for name, sink in sinks.items()})
 
 
 def typed_sink_insert(spark: SparkSession, data_dir: str) -> DataFrame:

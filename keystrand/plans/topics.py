@@ -10,12 +10,11 @@ from keystrand.jobs import topics as jobs
 from keystrand.jobs.lookups import RECORD_KEY, SENDER_TABLE_KEY, start_sender_tables, start_topic_to_database
 from keystrand.jobs.totals import start_quantity_totals
 from keystrand.operators.messages import explode_lines, inspect_payloads
-from keystrand.operators.reconcile import delivery_counts
 from keystrand.plans.common import labelled_union, new_table
 from keystrand.plans.messages import RECIPIENTS
 from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.tables import as_glob, load
-from keystrand.streaming.replay import FailOnce, Replay
+from keystrand.streaming.replay import Replay
 from keystrand.streaming.runner import StreamOptions
 from keystrand.workspace import new_folder
 
@@ -36,21 +35,12 @@ def decode_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output topic after the relay has sent on every value, with a stop and restart on the way."""
-    replay, topic = _arriving(spark, data_dir)
+    replay, topic = replay_topic(spark, data_dir)
     output = TopicFolder(spark, new_folder(spark, "topic"), jobs.OUTPUT_TOPIC)
     replay.run(lambda: jobs.start_relay(topic, output, replay.options))
     return output.read().select("topic", "record_key", "payload")
 
 
-def topic_relay_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each value arrives if the relay once fails after delivering a batch and before saving offsets."""
-    replay, topic = _arriving(spark, data_dir, min_batches=3)
-    output = TopicFolder(spark, new_folder(spark, "topic"), jobs.OUTPUT_TOPIC)
-    failing = FailOnce(output, after_write=True)
-    replay.run(lambda: jobs.start_relay(topic, failing, replay.options), restart=False)
-    return delivery_counts(topic.read(), output.read())
-
-
 def topic_replay_from_time(spark: SparkSession, data_dir: str, since: datetime = REPLAY_SINCE) -> DataFrame:
     """The records that a consumer gets when it goes back to ``since``. The start offsets are stored."""
     topic = TopicFolder(spark, as_glob(data_dir, "topic_records"), jobs.INPUT_TOPIC)
@@ -61,7 +51,7 @@ def topic_replay_from_time(spark: SparkSession, data_dir: str, since: datetime =
 
 def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the archive that a stream has made of all topics, with a stop and restart on the way."""
-    replay, topics = _arriving(spark, data_dir, topic=None)
+    replay, topics = replay_topic(spark, data_dir, topic=None)
     archive = new_folder(spark, "archive")
     replay.run(lambda: jobs.start_archive(topics, archive, replay.options))
     return jobs.archive_summary(jobs.read_archive(spark, archive))
@@ -69,7 +59,7 @@ def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with the one sink that it was routed to: updates, probes, others or dead letters."""
-    replay, topic = _arriving(spark, data_dir)
+    replay, topic = replay_topic(spark, data_dir)
     sinks = {name: new_table(spark, name) for name in jobs.ROUTES}
     replay.run(lambda: jobs.start_routing(topic, sinks, replay.options))
     routed = labelled_union("sink", {name: sink.read() for name, sink in sinks.items()})
@@ -78,7 +68,7 @@ def topic_route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without the copies that producer retries have left in it."""
-    replay, topic = _arriving(spark, data_dir)
+    replay, topic = replay_topic(spark, data_dir)
     sink = new_table(spark, "first-copies")
     replay.run(lambda: jobs.start_deduplication(topic, sink, replay.options))
     return sink.read().select(*RECORD_KEY, "payload")
@@ -86,7 +76,7 @@ def topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_running_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's running quantity per symbol and partition after every order message."""
-    replay, topic = _arriving(spark, data_dir)
+    replay, topic = replay_topic(spark, data_dir)
     sink = new_table(spark, "quantities")
     replay.run(lambda: start_quantity_totals(topic, sink, replay.options))
     return sink.read()
@@ -94,7 +84,7 @@ def topic_running_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of the messages for ``RECIPIENTS``, with the answer to each probe."""
-    replay, topic = _arriving(spark, data_dir)
+    replay, topic = replay_topic(spark, data_dir)
     table = UpsertTable(spark, new_folder(spark, "messages"), RECORD_KEY, version=["record_offset"])
     quarantine = new_table(spark, "quarantine")
     replay.run(lambda: start_topic_to_database(topic, RECIPIENTS, table, quarantine, replay.options))
@@ -103,13 +93,13 @@ def topic_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table that a stream keeps of every sender's current tags in each partition."""
-    replay, topic = _arriving(spark, data_dir, min_batches=3)
+    replay, topic = replay_topic(spark, data_dir, min_batches=3)
     table = UpsertTable(spark, new_folder(spark, "sender-tables"), SENDER_TABLE_KEY, version=["record_offset"])
     replay.run(lambda: start_sender_tables(topic, table, replay.options))
     return table.read()
 
 
-def _arriving(
+def replay_topic(
     spark: SparkSession, data_dir: str, topic: str | None = jobs.INPUT_TOPIC, min_batches: int = 2
 ) -> tuple[Replay, TopicFolder]:
     """A replay of the stored records in offset order, and a subscription to the folder that they arrive in."""

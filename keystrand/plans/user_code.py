@@ -1,51 +1,48 @@
 """The extension points, each applied to the readings with code from ``keystrand.examples``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.examples import CONVERTED, FINDING, DriftDetector, LatestOfEachKind, convert_units, find_faults
 from keystrand.operators.alerts import ARRIVAL, SERIES
 from keystrand.operators.processors import process_keyed
 from keystrand.operators.user_code import flat_map_records, map_records
 from keystrand.plans.common import new_table
-from keystrand.sources.tables import load
+from keystrand.sources.tables import load, load_spread
 from keystrand.streaming.processors import process_keyed_stream
 from keystrand.streaming.replay import Replay
 from keystrand.streaming.runner import start_stream
 
-# A processor sorts a key's share of a micro-batch in memory, so batches must not grow with the cluster.
+# A processor holds a key's share of a micro-batch in memory, so batches must not grow with the cluster.
 PROCESSOR_BATCH_ROWS = 2_000_000
 
 
 def user_map_convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading after a one-to-one function has converted its unit."""
-    return map_records(_untimed_readings(spark, data_dir), convert_units, CONVERTED)
+    return map_records(_untimed(load_spread(spark, data_dir, "sensor_readings")), convert_units, CONVERTED)
 
 
 def user_flat_map_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of a one-to-many function that checks each field of every reading."""
-    findings = flat_map_records(load(spark, data_dir, "sensor_readings"), find_faults, FINDING)
+    findings = flat_map_records(load_spread(spark, data_dir, "sensor_readings"), find_faults, FINDING)
     return findings.select("seq", "emit_idx", "finding")
 
 
 def user_keyed_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slow drift that a stateful processor finds in each series."""
-    return process_keyed(_untimed_readings(spark, data_dir), SERIES, ARRIVAL, DriftDetector(), DriftDetector.result)
+    readings = _untimed(load(spark, data_dir, "sensor_readings"))
+    return process_keyed(readings, SERIES, ARRIVAL, DriftDetector(), DriftDetector.result)
 
 
 def user_map_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest value of every kind, from a streaming processor whose maps survive a restart."""
-    replay = Replay(_untimed_readings(spark, data_dir), ARRIVAL, min_batches=3, batch_rows=PROCESSOR_BATCH_ROWS)
+    readings, processor = _untimed(load(spark, data_dir, "sensor_readings")), LatestOfEachKind()
+    replay = Replay(readings, ARRIVAL, min_batches=3, batch_rows=PROCESSOR_BATCH_ROWS)
+    shown = process_keyed_stream(replay.stream(), ["sensor_id"], ARRIVAL, processor, processor.result)
     sink = new_table(spark, "latest-values")
-
-    def start() -> StreamingQuery:
-        shown = process_keyed_stream(replay.stream(), ["sensor_id"], ARRIVAL, LatestOfEachKind(), LatestOfEachKind.result)
-        return start_stream(shown, sink.write, replay.options)
-
-    replay.run(start)
+    replay.run(lambda: start_stream(shown, sink.write, replay.options))
     return sink.read()
 
 
-def _untimed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _untimed(readings: DataFrame) -> DataFrame:
     # Spark cannot see which fields Python reads, so unused ones have to be dropped by hand.
-    return load(spark, data_dir, "sensor_readings").drop("event_ms")
+    return readings.drop("event_ms")

@@ -28,6 +28,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``load`` for CPU-heavy work: a table with too few splits to keep the cores busy is dealt out to all."""
+    rows, cores = load(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def as_glob(data_dir: str, table: str) -> str:
     """The same path as a glob. That is the only way in which a stream accepts a single file."""
     return f"{data_dir}/{{{table}}}.parquet"

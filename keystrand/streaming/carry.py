@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,7 +27,11 @@ IS_NEW = "is_new"
 _RESTORES, _READS, _STORES = 0, 1, 2
 _BLOCK_ROWS = 500_000
 _STATE = "keys array<string>, rows array<string>"
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def carried_first(order: Sequence[str]) -> list[str]:
@@ -60,7 +65,9 @@ def carry_latest(
         packed = F.to_json(F.struct(*keys, *values), _EXACT_JSON)
         return rows.select(key_text(keys).alias("key"), packed.alias("row"), role.alias("role"), *more)
 
-    role = F.when(F.lit(True) if stores is None else stores, _STORES).when(F.lit(False) if reads is None else reads, _READS)
+    role = F.when(F.lit(True) if stores is None else stores, _STORES)
+    if reads is not None:
+        role = role.when(reads, _READS)
     summaries = summary(stream, role, *[F.col(name).alias(rank) for name, rank in zip(order, ranks)])
     summaries = summaries.where(F.col("role").isNotNull())
     summaries = summaries.mapInArrow(_last_of_each_key, summaries.schema.toNullable())
@@ -118,7 +125,7 @@ def carry_first_seen(stream: DataFrame, identity: Sequence[str], order: str) ->
     State holds a SHA-256 digest per distinct value rather than the value, and copies are merged in each task
     before the shuffle.
     """
-    digested = stream.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*identity), _EXACT_JSON | {"timeZone": "UTC"}), 256)))
+    digested = stream.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*identity), _EXACT_JSON), 256)))
     return _with_carried(digested, digested.groupBy("_digest").agg(F.min(order).alias(order)))
 
 
@@ -141,10 +148,12 @@ def _unpack(packed: DataFrame, schema: StructType | str) -> DataFrame:
 def _last_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pre-aggregate within a task, which a stream cannot do with ``groupBy`` short of keeping state."""
     for block in in_blocks(batches, _BLOCK_ROWS):
-        _, *others = names = block.column_names
-        ranked = block.sort_by([(name, "ascending") for name in others[1:]], null_placement="at_start")
-        last = ranked.group_by("key", use_threads=False).aggregate([(name, "last") for name in others])
-        yield from last.select(["key", *[f"{name}_last" for name in others]]).rename_columns(names).to_batches()
+        ranks = block.drop_columns(["key", "row"])
+        in_order = pc.sort_indices(ranks, [(name, "ascending") for name in ranks.column_names])
+        keys = block["key"].combine_chunks().dictionary_encode().indices
+        places = pa.table({"key": keys.take(in_order), "at": in_order})
+        last = places.group_by("key", use_threads=False).aggregate([("at", "last")])
+        yield from block.take(last["at_last"]).to_batches()
 
 
 def _swap_rows(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

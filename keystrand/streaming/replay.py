@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keystrand.operators.skew import Order, with_range_number
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions
+from keystrand.streaming.supervisor import Supervisor
 from keystrand.workspace import Folder, new_folder
 
 BATCH_ROWS_PER_CORE = 500_000
@@ -66,26 +66,23 @@ class Replay:
         """The stream of the rows that arrive."""
         return self._spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
-    def run(self, start: Callable[[], StreamingQuery], restart: bool = True) -> None:
+    def run(self, start: Callable[[], StreamingQuery], restart: bool = True) -> int:
         """Let all rows arrive at the job that ``start`` starts, and then stop it.
 
         With ``restart``, the job is stopped halfway and started again after more rows have arrived. It is also
-        started again after a ``PlannedFailure``.
+        started again after every ``PlannedFailure``, and the number of those is returned.
         """
-        halfway = len(self._pending) // 2
-        query = start()
+        job = Supervisor(start, first_pause_s=0, is_transient=lambda error: PlannedFailure.__name__ in str(error))
+        job.start()
         try:
             for number, part in enumerate(self._pending):
-                is_paused = restart and number == halfway
-                if is_paused:
-                    query.stop()
+                if restart and number == len(self._pending) // 2:
+                    job.stop()
                 part.move_to(Folder(self._spark, f"{self.inbox}/part-{number}"))
-                if is_paused:
-                    query = start()
-                while not _catch_up(query):
-                    query = start()
+                job.catch_up()
         finally:
-            query.stop()
+            job.stop()
+        return job.failures
 
     def _stage(self, numbered: DataFrame) -> list[Folder]:
         pending = f"{self.folder}/pending"
@@ -97,15 +94,3 @@ class Replay:
             names = ["empty"]
             self._rows.write.parquet(f"{pending}/empty")
         return [Folder(self._spark, f"{pending}/{name}") for name in names]
-
-
-def _catch_up(query: StreamingQuery) -> bool:
-    """Wait until the query has processed all input. False if a planned failure ended it first."""
-    try:
-        query.processAllAvailable()
-    except StreamingQueryException as error:
-        if PlannedFailure.__name__ not in str(error):
-            raise
-        query.stop()
-        return False
-    return True

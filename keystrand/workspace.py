@@ -1,6 +1,7 @@
 """Folders that every executor can reach, and the few file operations that jobs need on them."""
 
 import functools
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder on any file system that Spark is configured for."""
@@ -47,8 +50,10 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the session's shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in the session's shared folder, and log it."""
+    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    log.info("%s goes to %s", purpose, path)
+    return path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -12,7 +12,7 @@ from keystrand.operators.batches import declared
 from keystrand.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
-KEYS = ["hot"] * 6 + [None, "", "Hot", "hot ", "a|b=c", "é", "é", "\U0001f600", "￮", "null"]
+KEYS = ["hot"] * 6 + [None, "", "Hot", "hot ", "a|b=c", "\u00e9", "e\u0301", "\U0001f600", "\uffee", "null"]
 KINDS = ["temperature"] * 4 + ["humidity", "pressure", None, "", "hot"]
 READINGS = [10.0, 10.75, 11.0, 11.5, 1.2, 2.2, 99.0] * 3 + [None, 0.0, -0.0, NAN, INF, -INF, 5e-5, 2e23, 4e9]
 CLOCKS = [None, 0, -1, -86_400_001, 2**61 + 1, 2**61 + 21_600_001, 2**61 + 43_200_002] + [
@@ -25,7 +25,7 @@ TAG_VALUES = {
     "141": ["green", "green", "amber", "", "a=b", "x|141=injected", "two\nlines"],
     "11": list("abcdef"),
     "41": list("abcdefz"),
-    "38": ["5", "-7", "+3", "007", "5\n", " 5", "1.0", "", "٣", "9007199254740993", "1" * 19],
+    "38": ["5", "-7", "+3", "007", "5\n", " 5", "1.0", "", "\u0663", "9007199254740993", "1" * 19],
     "44": ["1", "1.5", "-0.25", "+9999999999.99", "1.", ".5", "1.234", "12345678901"],
     "55": ["A", "A", "B", ""],
     "": ["no tag"],
@@ -61,9 +61,10 @@ BROKEN_JSON = [
     '[{"value": 01}]',
     '{"id": "a\\x", "timestamp": 1}',
     '{"id": "raw\nbreak", "timestamp": 1}',
-    '﻿[{"id": "a"}]',
+    '\ufeff[{"id": "a"}]',
     '{"id": "bare", "timestamp": 1}',
 ]
+TOPICS = ["input_topic"] * 9 + ["Input_Topic", "007", "", "a/b=c"]
 NOT_UTF8 = [b"35=X|49=\xff", b"\xc0\x80", b"\xed\xa0\x80", b'{"id": "\xe2\x82"}']
 NOON = datetime(2025, 3, 6, 12, tzinfo=UTC)
 
@@ -131,7 +132,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
             for seq in positions(400)
         ],
         "topic_records": [
-            (pick.choice(["input_topic"] * 9 + ["Input_Topic", "007", "", "a/b=c"]), pick.randint(0, 1), offset, *record, 0)
+            (pick.choice(TOPICS), pick.randint(0, 1), offset, *record, 0)
             for offset, record in zip(positions(400), sent + pick.choices(sent[::10], k=100))
         ],
         "shard_records": [

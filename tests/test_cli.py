@@ -30,10 +30,11 @@ def run(command):
 
 def test_without_arguments_two_rows_are_printed_by_both_sinks(tmp_path, monkeypatch):
     monkeypatch.setenv("PYTHONPATH", str(Path(__file__).parent.parent), prepend=":")
-    done = subprocess.run([sys.executable, "-m", "keystrand"], cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    command = [sys.executable, "-m", "keystrand"]
+    done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
     printed = done.stdout + done.stderr
     assert done.returncode == 0, printed
-    assert "id: long" in printed
+    assert "struct<id:bigint,data:string>" in printed
     assert printed.count("id=1|data=Hi\n") == printed.count("id=2|data=Hello\n") == 2
 
 
@@ -43,7 +44,8 @@ def test_file_alerts_keep_arrival_order_with_each_alert_before_its_reading(spark
     for name, readings in files.items():
         objects = [{"id": sensor, "kind": "temp", "value": value, "timestamp": at} for sensor, value, at in readings]
         (tmp_path / "in" / name).write_text(json.dumps([*objects, "no object"], indent=2))
-    run(f"file-alerts --input {tmp_path}/in --sink text:{tmp_path}/out --quarantine table:{tmp_path}/bad --threshold 2.5")
+    sinks = f"--sink text:{tmp_path}/out --quarantine table:{tmp_path}/bad"
+    run(f"file-alerts --input {tmp_path}/in {sinks} --threshold 2.5")
     (output,) = tmp_path.glob("out/batch-*/part-*")
     assert output.read_text().splitlines() == [
         "id=a|kind=temp|value=90.5|timestamp=9",

@@ -116,7 +116,8 @@ def test_running_out_of_retries_fails_rather_than_drops():
 
 def test_connection_options_override_the_defaults():
     assert AwsConnection().client_arguments()["region_name"] == "us-east-1"
-    assert list(AwsConnection("eu-west-1", endpoint=None).client_arguments().values()) == ["eu-west-1", None, None, None]
+    real = AwsConnection("eu-west-1", endpoint=None)
+    assert list(real.client_arguments().values()) == ["eu-west-1", None, None, None]
     # These credentials are made up for the test.
     connection = AwsConnection(access_key_id="made-up", secret_access_key="hidden")
     assert connection.client_arguments()["aws_secret_access_key"] == "hidden"
@@ -185,11 +186,11 @@ def test_jdbc_upsert_keeps_the_greatest_version_and_matches_null_keys(spark):
     for rows in old, from_rows(spark, [("a", "mid", 2), ("a", None, 3), (None, "new", 2)], schema), old:
         table.write(rows)
     content = [("kept", "x", None), ("a", None, 3), (None, "new", 2)]
-    assert_rows(table.read(), content)
+    assert_rows(spark.read.jdbc(table.url, table.name), content)
 
     with pytest.raises(Exception, match="truncation"):
         table.write(from_rows(spark, [("a", "far too long a value", 9)], schema))
-    assert_rows(table.read(), content)
+    assert_rows(spark.read.jdbc(table.url, table.name), content)
     catalog = spark.read.jdbc(table.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names")
     assert_rows(catalog, [("TARGET",)])
 
@@ -198,7 +199,7 @@ def test_jdbc_upsert_without_a_stored_version(spark):
     table = derby_table(spark, {"key": "INT", "val": "INT"}, ["key"], "seq", stores_version=False)
     for rows in [(1, 10, 5)], [(1, 20, 1), (1, 30, 2)]:
         table.write(from_rows(spark, rows, "key int, val int, seq int"))
-    assert_rows(table.read(), [(1, 30)])
+    assert_rows(spark.read.jdbc(table.url, table.name), [(1, 30)])
 
 
 def test_topic_to_a_real_table_survives_a_repeated_batch(spark, odd_dir):
@@ -208,7 +209,7 @@ def test_topic_to_a_real_table_survives_a_repeated_batch(spark, odd_dir):
     topic, sink = TopicFolder(spark, replay.inbox, "input_topic"), FailOnce(table, after_write=True)
     quarantine = new_table(spark, "quarantine")
     replay.run(lambda: start_topic_to_database(topic, RECIPIENTS, sink, quarantine, replay.options))
-    assert_rows(table.read(), tuples(run_sql(topics_sql.MESSAGES_WITH_LOOKUPS, odd_dir)))
+    assert_rows(spark.read.jdbc(table.url, table.name), tuples(run_sql(topics_sql.MESSAGES_WITH_LOOKUPS, odd_dir)))
     undecodable = (
         f"SELECT partition_no, record_offset, wire FROM ({topics_sql.PAYLOAD_TEXTS}) "
         "WHERE topic = 'input_topic' AND text IS NULL"

@@ -6,9 +6,13 @@ import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from keystrand.functions.numbers import DAY_MS
-from keystrand.plans import alerts, learning, sensors, shards, topics, user_code
+from keystrand.jobs.alerts import run_file_alerts
+from keystrand.plans import alerts, learning, recovery, sensors, shards, user_code
+from keystrand.plans.common import new_table
+from keystrand.sources.uploads import UploadFolder
 from tests.sequential import UNREADABLE, alert_lines, file_readings, parse, series_of, shard_objects, typed
 from tests.support import assert_rows, table_rows, tuples
 
@@ -22,8 +26,17 @@ def history_end(data_dir):
     return (min(positions) + max(positions)) // 2
 
 
-def test_file_alert_lines(spark, data_dir):
-    assert_rows(alerts.sensor_alert_job(spark, data_dir), alert_lines(file_readings(data_dir)))
+@pytest.mark.parametrize("query", [alerts.sensor_alert_job, alerts.sensor_file_alert_stream])
+def test_file_alert_lines(spark, data_dir, query):
+    assert_rows(query(spark, data_dir), alert_lines(file_readings(data_dir)))
+
+
+def test_loose_files_give_the_same_lines_as_a_table_of_them(spark, odd_dir, tiny_slices, tmp_path):
+    for number, file in enumerate(sorted(table_rows(odd_dir, "sensor_files"), key=lambda file: file["file_id"])):
+        (tmp_path / f"{number:03}.json").write_bytes(file["body"].encode())
+    sink = new_table(spark, "lines")
+    run_file_alerts(UploadFolder(spark, str(tmp_path)), sink, new_table(spark, "quarantine"))
+    assert [row[1:] for row in sorted(tuples(sink.read()))] == [row[1:] for row in alert_lines(file_readings(odd_dir))]
 
 
 def test_loaded_files(spark, data_dir):
@@ -78,7 +91,7 @@ def test_throttling_neither_loses_nor_doubles(spark, data_dir):
 
 
 def test_crashed_relay_repeats_only_one_batch(spark, data_dir):
-    counts = tuples(topics.topic_relay_crash_recovery(spark, data_dir))
+    counts = tuples(recovery.topic_relay_crash_recovery(spark, data_dir))
     records = [record for record in table_rows(data_dir, "topic_records") if record["topic"] == "input_topic"]
     values = Counter(record["payload"] for record in records if record["payload"] is not None)
     assert {payload: sent for payload, sent, _ in counts} == values
@@ -87,6 +100,16 @@ def test_crashed_relay_repeats_only_one_batch(spark, data_dir):
         assert 0 < sum(delivered - sent for _, sent, delivered in counts) < 0.6 * values.total()
 
 
+def test_supervised_relays_lose_nothing(spark, data_dir):
+    topic_values = [r["payload"] for r in table_rows(data_dir, "topic_records") if r["topic"] == "input_topic"]
+    inputs = [len(topic_values) - topic_values.count(None), len(table_rows(data_dir, "shard_records"))]
+    report = sorted(recovery.live_service_relay(spark, data_dir).collect())
+    assert [(row.relay, row.sent) for row in report] == list(zip(["kafka", "kinesis"], inputs))
+    for row in report:
+        assert (row.lost, row.unexpected, row.delivered) == (0, 0, row.sent + row.repeated)
+        assert not row.sent or (row.failures == 2 and 0 < row.repeated < 0.6 * row.sent)
+
+
 def test_drift_alerts(spark, data_dir):
     expected = []
     for key, rows in series_of(data_dir).items():

@@ -81,7 +81,7 @@ def test_an_unencodable_update_is_set_aside_and_stores_nothing(spark):
 
 
 def test_fan_out_appends_to_both_tables_and_reports_the_schema(spark, tmp_path):
-    sinks = [CatalogTable.declare(spark, name, SINK_SCHEMA, str(tmp_path / name)) for name in ("left_sink", "right_sink")]
+    sinks = [CatalogTable.declare(spark, name, SINK_SCHEMA, str(tmp_path / name)) for name in ("sink_a", "sink_b")]
     source = from_rows(spark, [("Hi", 1), ("Hello", 2)], ["data", "id"])
     for _ in range(2):
         assert run_fan_out(source, *sinks).simpleString() == "struct<data:string,id:bigint>"

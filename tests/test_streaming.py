@@ -9,7 +9,11 @@ from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.jobs.tables import start_fan_out
 from keystrand.jobs.totals import start_totals
 from keystrand.operators.alerts import JumpRule
+from keystrand.plans.alerts import sensor_alert_stream
+from keystrand.plans.alerts_sql import ALERTS_AND_READINGS
 from keystrand.plans.common import new_table
+from keystrand.plans.totals import running_total_stream
+from keystrand.plans.totals_sql import RUNNING_TOTALS
 from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.literals import from_rows
 from keystrand.sources.tables import SCHEMAS, stream_as
@@ -17,8 +21,9 @@ from keystrand.streaming.replay import FailOnce, Replay
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.silences import SILENCE_KEY, silence_changes
 from keystrand.streaming.snapshots import Snapshot
+from keystrand.streaming.supervisor import Supervisor
 from keystrand.workspace import new_folder
-from tests.support import assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, tuples
 
 NAN = float("nan")
 
@@ -106,7 +111,9 @@ def test_a_failure_between_two_sinks_is_made_good(spark):
 def test_late_readings_split_shorten_and_remove_silences(spark):
     table = UpsertTable(spark, new_folder(spark, "silences"), SILENCE_KEY, ["revision"], "withdrawn")
     sink = FailOnce(table, after_write=True)
-    inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_stream(silence_changes(rows, 10), sink.write, options))
+    inbox = Inbox(
+        spark, "sensor_readings", lambda rows, options: start_stream(silence_changes(rows, 10), sink.write, options)
+    )
 
     def silences_after(*clocks):
         inbox.feed(*[(0, "s", "k", 1.0, clock) for clock in clocks])
@@ -119,6 +126,30 @@ def test_late_readings_split_shorten_and_remove_silences(spark):
     assert silences_after(10, 25) == [(25, 95)]
 
 
+def test_a_supervisor_gives_up_on_a_stream_that_makes_no_progress(spark, tmp_path):
+    attempts = []
+
+    def deliver(rows, label):
+        attempts.append(label)
+        raise ConnectionError("destination is down")
+
+    spark.range(1).write.parquet(str(tmp_path / "in"))
+    rows, options = stream_as(spark, str(tmp_path / "in"), "source_rows"), StreamOptions(str(tmp_path / "job"))
+    with pytest.raises(Exception, match="destination is down"):
+        Supervisor(lambda: start_stream(rows, deliver, options), restarts=2, first_pause_s=0).run()
+    assert attempts == attempts[:1] * 3
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(sensor_alert_stream, ALERTS_AND_READINGS), (running_total_stream, RUNNING_TOTALS)],
+    ids=["alerts", "totals"],
+)
+def test_a_micro_batch_may_be_computed_again_as_after_losing_an_executor(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
 def test_a_replay_delivers_bounded_batches_in_order_around_a_restart(spark):
     replay, batches, starts = Replay(spark.range(1000).repartition(5), ["id"], batch_rows=90), [], []
 
