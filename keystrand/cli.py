@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import logging
+import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -140,6 +141,17 @@ def shard_to_items(spark: SparkSession, args: Namespace) -> None:
     _supervise(args, lambda options: tables.start_shard_to_items(source, table, quarantine, options))
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries on a folder of the standard tables."""
+    try:
+        plan = pkgutil.resolve_name(f"keystrand.plans.{args.name}")
+    except (ImportError, AttributeError, ValueError):
+        plan = None
+    if not callable(plan):
+        raise SystemExit(f"there is no query {args.name!r}; name one as in alerts.alert_episodes")
+    _sink(spark, args.sink).write(plan(spark, args.input))
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="keystrand",
@@ -198,6 +210,8 @@ def build_parser() -> ArgumentParser:
     command = job(shard_to_items, _add_kinesis, _add_quarantine, _add_stream)
     command.add_argument("--table", required=True, help="the table to put items into")
     command.add_argument("--table-endpoint", help="the table's endpoint, if it is not the stream's")
+
+    job(query, _add_input, _add_sink).add_argument("name", metavar="MODULE.QUERY", help="a query in keystrand.plans")
     return parser
 
 

@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from keystrand.connectors.aws import AwsConnection, Retry
-from keystrand.connectors.kinesis_reader import ShardReader
+from keystrand.connectors.kinesis_reader import RECORD_TYPE, ShardReader
 from keystrand.operators.batches import to_batches, to_records
 from keystrand.operators.shards import sequence_key, with_generation
 from keystrand.operators.skew import lookup_join
-from keystrand.sources.tables import SCHEMAS, read_as, stream_as
+from keystrand.sources.tables import read_as, stream_as
 from keystrand.streaming.snapshots import Snapshot
 
 # The service's limits on one PutRecords request.
@@ -57,8 +58,8 @@ class KinesisStream:
             def name(cls) -> str:
                 return source_name
 
-            def schema(self) -> str:
-                return f"{SCHEMAS['shard_records']}, generation int"
+            def schema(self) -> StructType:
+                return from_arrow_schema(RECORD_TYPE)
 
             def streamReader(self, schema: StructType) -> ShardReader:
                 return ShardReader(*arguments)

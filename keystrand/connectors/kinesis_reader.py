@@ -6,17 +6,31 @@ cover each shard in sequence order, without gap or overlap, and a repeated batch
 """
 
 import itertools
+import operator
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
 
 from keystrand.connectors.aws import AwsConnection
+from keystrand.operators.batches import to_batches
 from keystrand.operators.shards import generations
 
+RECORD_TYPE = pa.schema(
+    {
+        "shard_id": pa.string(),
+        "sequence_number": pa.string(),
+        "partition_key": pa.string(),
+        "payload": pa.binary(),
+        "arrived_at": pa.timestamp("us", "UTC"),
+        "generation": pa.int32(),
+    }
+)
+
 
 @dataclass
 class ShardRange(InputPartition):
@@ -72,17 +86,11 @@ class ShardReader(DataSourceStreamReader):
             if shard_id not in skipped
         ]
 
-    def read(self, partition: ShardRange) -> Iterator[tuple]:
+    def read(self, partition: ShardRange) -> Iterator[pa.RecordBatch]:
         records = self._records_since(self._connection.client("kinesis"), partition.shard_id, partition.since_ms)
-        for record in itertools.takewhile(lambda record: _arrived_ms(record) < partition.until_ms, records):
-            yield (
-                partition.shard_id,
-                record["SequenceNumber"],
-                record["PartitionKey"],
-                record["Data"],
-                record["ApproximateArrivalTimestamp"],
-                partition.generation,
-            )
+        in_range = itertools.takewhile(lambda record: _arrived_ms(record) < partition.until_ms, records)
+        fields = operator.itemgetter("SequenceNumber", "PartitionKey", "Data", "ApproximateArrivalTimestamp")
+        return to_batches(((partition.shard_id, *fields(r), partition.generation) for r in in_range), RECORD_TYPE)
 
     def _settled_ms(self) -> int:
         return int(time.time()) * 1000 - self._settle_ms

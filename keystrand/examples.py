@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 
-from keystrand.operators.processors import KeyedProcessor, KeyState
+from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor
 
 CONVERTED = "seq bigint, sensor_id string, converted double, unit string"
 FINDING = "seq bigint, finding string"
@@ -57,7 +57,7 @@ class DriftDetector(KeyedProcessor):
                 yield record["seq"], record["sensor_id"], record["kind"], reading, *anchor
 
 
-class LatestOfEachKind(KeyedProcessor):
+class LatestOfEachKind(LookupProcessor):
     """Keeps a sensor's latest finite reading of every kind, and shows that map after each record."""
 
     result = "seq bigint, sensor_id string, n_kinds int, temperature double, humidity double"
@@ -65,8 +65,12 @@ class LatestOfEachKind(KeyedProcessor):
     def setup(self, state: KeyState) -> None:
         self._latest = state.map("latest", "string", "double")
 
-    def process(self, record: dict) -> Iterator[tuple]:
-        kind, reading, latest = record["kind"], record["reading"], self._latest
+    def store(self, record: dict) -> None:
+        kind, reading = record["kind"], record["reading"]
         if kind is not None and reading is not None and math.isfinite(reading):
-            latest[kind] = reading
+            self._latest[kind] = reading
+
+    def process(self, record: dict) -> Iterator[tuple]:
+        self.store(record)
+        latest = self._latest
         yield record["seq"], record["sensor_id"], len(latest), latest.get("temperature"), latest.get("humidity")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from keystrand.functions.tags import effective_entries
 from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
-from keystrand.operators.processors import KeyedProcessor, KeyState, process_keyed
+from keystrand.operators.processors import KeyedProcessor, KeyState
 from keystrand.operators.scan import latest_before, scan
 from keystrand.operators.skew import SLICE, same_key, slice_hot_keys
+from keystrand.operators.user_code import process_keyed
 from keystrand.workspace import materialize
 
 

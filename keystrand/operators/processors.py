@@ -1,24 +1,10 @@
-"""Running a caller's stateful Python over each key's records in order."""
+"""What a caller implements to run stateful Python over each key's records, in batch or on a stream."""
 
 import abc
 import copy
-import itertools
-import operator
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from keystrand.functions.text import key_text
-from keystrand.operators.batches import Record, as_tuple, declared, to_batches, to_records, to_values
-from keystrand.operators.skew import SLICE, slice_hot_keys
-from keystrand.workspace import materialize
-
-_KEY, _STATE = "_key", "_state"
-_BOOKKEEPING = StructType().add(_KEY, "string").add(SLICE, "integer").add(_STATE, "binary")
+from keystrand.operators.batches import Record
 
 
 class Value:
@@ -62,8 +48,8 @@ class KeyState:
 class KeyedProcessor(abc.ABC):
     """Stateful record code. All that it remembers must be kept in the state declared in ``setup``.
 
-    Set ``forgets`` if the state after many records hardly ever depends on the state before them, as with a
-    last seen value and unlike a count. Hot keys are then processed in parallel, with the same result.
+    Set ``forgets`` if what it has put after many records hardly ever depends on the state before them, as with a
+    last seen value and unlike a count. A batch then shares hot keys among tasks. The flag never changes a result.
     """
 
     forgets = False
@@ -77,100 +63,22 @@ class KeyedProcessor(abc.ABC):
         """Handle the current key's next record and yield any number of results."""
 
 
-def set_up(processor: KeyedProcessor) -> tuple[KeyedProcessor, KeyState]:
-    """A copy of ``processor`` that is ready for records, and its empty state."""
-    ready, state = copy.copy(processor), KeyState()
-    ready.setup(state)
-    return ready, state
-
-
-def process_keyed(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
-) -> DataFrame:
-    """Hand ``processor`` each key's records in ``order`` and return all it yields, typed as ``schema``.
+class LookupProcessor(KeyedProcessor):
+    """A processor whose maps are lookup tables: a record overwrites entries whatever they held.
 
-    Spark sorts the records and they pass through Python a batch at a time, so no key has to fit in memory.
-    Arbitrary code must see a key's records one after another. Only for a processor that ``forgets`` can a hot
-    key be shared among tasks.
+    That is what lets a stream, too, share hot keys among tasks. ``process`` may read the maps freely. It must
+    call ``store`` once, before or after reading, and change them in no other way.
     """
-    runner = _Runner(processor, schema, order)
-    rows = rows.withColumns({_KEY: key_text(keys), _STATE: F.lit(None).cast("binary")})
-    sliced = slice_hot_keys(rows, keys, order) if processor.forgets else None
-    results = runner.run(_in_one_piece(rows)) if sliced is None else _run_speculatively(runner, sliced)
-    return results.drop(*_BOOKKEEPING.names)
 
+    forgets = True
 
-def _run_speculatively(runner: "_Runner", work: DataFrame) -> DataFrame:
-    """Run the slices of hot keys side by side from guessed states, and redo whatever a wrong guess touched.
+    @abc.abstractmethod
+    def store(self, record: dict) -> None:
+        """Put none, one or many entries, chosen from the record alone. Neither read nor remove any."""
 
-    A trial runs every slice from an empty state. The real run starts each slice from the state in which the
-    trial left the slice before. As long as slices end as they did in the trial, every guess was right. After
-    the first that does not, the rest of that key is run again in one piece from its true state.
-    """
-    is_state, slice_no = F.col(_STATE).isNotNull(), F.col(SLICE)
-    trial = runner.run(work.where(slice_no.isNotNull())).where(is_state).select(*_BOOKKEEPING.names)
-    next_slice = F.lead(slice_no).over(Window.partitionBy(_KEY).orderBy(slice_no))
-    guesses = materialize(trial.withColumn("next", next_slice).dropna(), "guessed-states")
-
-    openings = guesses.select(_KEY, F.col("next").alias(SLICE), _STATE)
-    outcome = materialize(runner.run(work.unionByName(openings, allowMissingColumns=True)), "processed")
-    surprises = (
-        outcome.where(is_state)
-        .select(*_BOOKKEEPING.names)
-        .join(guesses.withColumnRenamed(_STATE, "guess"), [_KEY, SLICE])
-        .where(F.col(_STATE) != F.col("guess"))
-    )
-    if surprises.isEmpty():
-        return outcome.where(~is_state)
-
-    restarts = surprises.groupBy(_KEY).agg(F.min(SLICE).alias("_last_good"), F.min_by(_STATE, SLICE).alias(_STATE))
-    # One short row per hot key, and the number of slices bounds those.
-    limits = F.broadcast(restarts.drop(_STATE))
-    is_spoiled = F.coalesce(slice_no > F.col("_last_good"), F.lit(False))
-    kept = outcome.join(limits, _KEY, "left").where(~is_state & ~is_spoiled)
-    rest = _in_one_piece(work.join(limits, _KEY).where(is_spoiled)).unionByName(restarts, allowMissingColumns=True)
-    return kept.drop("_last_good").unionByName(runner.run(rest.drop("_last_good")))
-
-
-def _in_one_piece(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SLICE, F.lit(None).cast("int"))
-
-
-class _Runner:
-    """Runs a processor over each key and slice.
-
-    An input row with a state is no record but the state to start from. After each slice of a hot key comes an
-    output row with the state that it ended in.
-    """
 
-    def __init__(self, processor: KeyedProcessor, schema: StructType | str, order: Sequence[str]):
-        own_type, _ = declared(schema)
-        self._processor, self._order, self._names = processor, order, own_type.names
-        self._spark_type, self._arrow_type = declared(StructType([*own_type.toNullable(), *_BOOKKEEPING]))
-
-    def run(self, work: DataFrame) -> DataFrame:
-        return (
-            work.repartition(_KEY, SLICE)
-            .sortWithinPartitions(F.xxhash64(_KEY, SLICE), _KEY, SLICE, F.col(_STATE).isNull(), *self._order)
-            .mapInArrow(lambda batches: to_batches(self._results(batches), self._arrow_type), self._spark_type)
-        )
-
-    def _results(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        processor, state = set_up(self._processor)
-        rows = itertools.chain.from_iterable(map(_with_bookkeeping, batches))
-        for (key, slice_no), group in itertools.groupby(rows, key=operator.itemgetter(0, 1)):
-            origin = (None, None, None) if slice_no is None else (key, slice_no, None)
-            state.switch_to({})
-            for _, _, opening, record in group:
-                if opening is not None:
-                    state.switch_to(pickle.loads(opening))
-                    continue
-                for result in processor.process(record):
-                    yield as_tuple(result, self._names) + origin
-            if slice_no is not None:
-                yield (None,) * len(self._names) + (key, slice_no, pickle.dumps(state.maps))
-
-
-def _with_bookkeeping(batch: pa.RecordBatch) -> Iterator[tuple]:
-    names = _BOOKKEEPING.names
-    return zip(*[to_values(batch[name]) for name in names], to_records(batch.drop_columns(names)))
+def set_up(processor: KeyedProcessor) -> tuple[KeyedProcessor, KeyState]:
+    """A copy of ``processor`` that is ready for records, and its empty state."""
+    ready, state = copy.copy(processor), KeyState()
+    ready.setup(state)
+    return ready, state

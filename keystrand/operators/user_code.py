@@ -4,13 +4,17 @@ Use column expressions where they suffice; these are for logic that only exists
 record as a dict and returns dicts or tuples. Results that do not fit the declared type fail the job.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from keystrand.functions.text import key_text
 from keystrand.operators.batches import Record, as_tuple, declared, to_batches, to_records
+from keystrand.operators.processor_runs import KEY, STATE, ProcessorRun
+from keystrand.operators.processors import KeyedProcessor
 
 
 def map_records(rows: DataFrame, function: Callable[[dict], Record], schema: StructType | str) -> DataFrame:
@@ -41,3 +45,15 @@ def flat_map_records(
         return to_batches(results, arrow_type)
 
     return rows.mapInArrow(apply, result_type)
+
+
+def process_keyed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
+) -> DataFrame:
+    """Hand ``processor`` each key's records in ``order`` and return all that it yields.
+
+    Spark sorts the records and they pass through Python a few at a time, so no key has to fit in memory. For a
+    stream, use ``streaming.processors.start_processor``.
+    """
+    keyed = rows.withColumns({KEY: key_text(keys), STATE: F.lit(None).cast("binary")})
+    return ProcessorRun(processor, order, schema).results(keyed)

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keystrand.examples import CONVERTED, FINDING, DriftDetector, LatestOfEachKind, convert_units, find_faults
 from keystrand.operators.alerts import ARRIVAL, SERIES
-from keystrand.operators.processors import process_keyed
-from keystrand.operators.user_code import flat_map_records, map_records
+from keystrand.operators.user_code import flat_map_records, map_records, process_keyed
 from keystrand.plans.common import new_table
 from keystrand.sources.tables import load, load_spread
-from keystrand.streaming.processors import process_keyed_stream
+from keystrand.streaming.processors import start_processor
 from keystrand.streaming.replay import Replay
-from keystrand.streaming.runner import start_stream
-
-# A processor holds a key's share of a micro-batch in memory, so batches must not grow with the cluster.
-PROCESSOR_BATCH_ROWS = 2_000_000
 
 
 def user_map_convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +30,9 @@ def user_keyed_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_map_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest value of every kind, from a streaming processor whose maps survive a restart."""
-    readings, processor = _untimed(load(spark, data_dir, "sensor_readings")), LatestOfEachKind()
-    replay = Replay(readings, ARRIVAL, min_batches=3, batch_rows=PROCESSOR_BATCH_ROWS)
-    shown = process_keyed_stream(replay.stream(), ["sensor_id"], ARRIVAL, processor, processor.result)
-    sink = new_table(spark, "latest-values")
-    replay.run(lambda: start_stream(shown, sink.write, replay.options))
+    replay = Replay(_untimed(load(spark, data_dir, "sensor_readings")), ARRIVAL, min_batches=3)
+    stream, latest, sink = replay.stream(), LatestOfEachKind(), new_table(spark, "latest-values")
+    replay.run(lambda: start_processor(stream, ["sensor_id"], ARRIVAL, latest, latest.result, sink, replay.options))
     return sink.read()
 
 

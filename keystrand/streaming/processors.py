@@ -4,76 +4,133 @@ import heapq
 import itertools
 import operator
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import check_records, declared, in_blocks, to_batches, to_values
-from keystrand.operators.processors import KeyedProcessor, set_up
+from keystrand.operators.batches import check_records, declared, in_blocks, to_batches, to_records, to_values
+from keystrand.operators.processor_runs import KEY, STATE, ProcessorRun
+from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor, set_up
+from keystrand.sinks import Sink
+from keystrand.streaming.runner import StreamOptions, start_stream
 
-_BLOCK_ROWS = 200_000
+_BLOCK_ROWS = 100_000
 
 
-def process_keyed_stream(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
-) -> DataFrame:
+def start_processor(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    processor: KeyedProcessor,
+    schema: StructType | str,
+    sink: Sink,
+    options: StreamOptions,
+) -> StreamingQuery:
     """Hand ``processor`` each key's records, batch after batch and in non-null ``order`` within a batch.
 
-    Its state survives restarts and never expires. Arbitrary code must see a key's records one after another,
-    so that task is left as little as possible: the reading tasks sort and pack each key's records into runs,
-    which it only has to merge. It holds a key's share of one micro-batch, so give the source a rate limit.
+    What it yields goes to ``sink``, typed as ``schema``. Its state survives restarts and never expires.
+
+    A ``LookupProcessor`` shares hot keys among tasks. Any other must see a key's records one after another, so
+    one task holds the key's share of a micro-batch; give its source a rate limit.
     """
+    keyed = stream.withColumn(KEY, key_text(keys))
+    if not isinstance(processor, LookupProcessor):
+        return start_stream(_process_in_turn(keyed, order, processor, schema), sink.write, options)
+    run = ProcessorRun(processor, order, schema)
+    carried = keyed.unionByName(_opening_maps(keyed, order, processor), allowMissingColumns=True)
+    return start_stream(carried, lambda batch, label: sink.write(run.results(batch), label), options, cache=True)
+
+
+def _opening_maps(keyed: DataFrame, order: Sequence[str], processor: LookupProcessor) -> DataFrame:
+    """Each key's maps as they were before the micro-batch. Only the last put of each entry is shuffled."""
+    rank_of = operator.itemgetter(*order)
+
+    def last_puts(ready: LookupProcessor, state: KeyState, records: list[dict]) -> list[tuple]:
+        puts = {}
+        for record in records:
+            ready.store(record)
+            for name, entries in state.maps.items():
+                while entries:
+                    key, value = entries.popitem()
+                    puts[name, key] = rank_of(record), name, key, value
+        return list(puts.values())
+
+    def apply_puts(_: LookupProcessor, state: KeyState, parts: list[list[tuple]]) -> Iterator[dict]:
+        yield state.maps
+        for _, name, key, value in sorted(itertools.chain.from_iterable(parts), key=operator.itemgetter(0)):
+            state.maps[name][key] = value
+
+    return _through_state(keyed, order, processor, last_puts, apply_puts).toDF(KEY, STATE)
+
+
+def _process_in_turn(
+    keyed: DataFrame, order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
+) -> DataFrame:
+    """The results of any processor. Its task only has to merge records that the reading tasks have sorted."""
     result_type, arrow_type = declared(schema)
+
+    def process(ready: KeyedProcessor, _: KeyState, parts: list[list[dict]]) -> Iterator[tuple]:
+        records = heapq.merge(*parts, key=operator.itemgetter(*order))
+        return itertools.batched((result for record in records for result in ready.process(record)), _BLOCK_ROWS)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs = (pickle.loads(pack) for batch in batches for pack in to_values(batch["packed"]))
+        return to_batches(itertools.chain.from_iterable(packs), arrow_type)
+
+    packed = _through_state(keyed, order, processor, lambda ready, state, records: records, process)
+    return packed.mapInArrow(unpack, result_type)
+
+
+def _through_state(
+    keyed: DataFrame, order: Sequence[str], processor: KeyedProcessor, condense: Callable, advance: Callable
+) -> DataFrame:
+    """Bring each key's records to its saved state in two steps, both given a ready processor and its state.
+
+    ``condense`` runs before the shuffle and makes a *part* of some of a key's records, sorted. ``advance`` gets
+    all the key's parts with the saved state loaded, and what it yields is returned pickled as ``packed``.
+    Pickling also keeps pandas from merging null with NaN or widening integers.
+    """
+    packed_type = "key string, packed binary"
     state_type, arrow_state_type = declared(
         ", ".join(
             f"`{name}` array<struct<key: {key_type}, value: {value_type}>>"
             for name, (key_type, value_type) in set_up(processor)[1].types.items()
         )
     )
-    names = stream.columns
-    in_order = operator.itemgetter(*map(names.index, order))
 
-    def process(_: tuple, chunks: Iterable[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, state = set_up(processor)
+        for block in in_blocks(batches, _BLOCK_ROWS):
+            by_key: dict[str, list[dict]] = {}
+            for batch in block.sort_by([(name, "ascending") for name in order]).to_batches():
+                for key, record in zip(to_values(batch[KEY]), to_records(batch.drop_columns(KEY))):
+                    by_key.setdefault(key, []).append(record)
+            parts = [pickle.dumps(condense(ready, state, records)) for records in by_key.values()]
+            yield pa.record_batch({"key": list(by_key), "packed": parts})
+
+    def with_state(key: tuple, chunks: Iterable[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
         ready, state = set_up(processor)
         if saved.exists:
             state.switch_to(dict(zip(state_type.names, _plain(saved.get))))
-        rows = heapq.merge(*[pickle.loads(run) for chunk in chunks for run in chunk["run"]], key=in_order)
-        results = (result for row in rows for result in ready.process(dict(zip(names, row))))
-        for some in itertools.batched(results, _BLOCK_ROWS):
-            yield pd.DataFrame({"results": [pickle.dumps(some)]})
+        for result in advance(ready, state, [pickle.loads(part) for chunk in chunks for part in chunk["packed"]]):
+            yield pd.DataFrame({"key": key, "packed": [pickle.dumps(result)]})
         entries = tuple(list(entries.items()) for entries in state.maps.values())
         check_records([entries], arrow_state_type)
         saved.update(entries)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packs = (pack for batch in batches for pack in to_values(batch["results"]))
-        return to_batches(itertools.chain.from_iterable(map(pickle.loads, packs)), arrow_type)
-
     return (
-        stream.withColumn("_key", key_text(keys))
-        .mapInArrow(lambda batches: _pack_runs(batches, order), "key string, run binary")
+        keyed.mapInArrow(before_shuffle, packed_type)
         .groupBy("key")
-        .applyInPandasWithState(process, "results binary", state_type, "update", GroupStateTimeout.NoTimeout)
-        .mapInArrow(unpack, result_type)
+        .applyInPandasWithState(with_state, packed_type, state_type, "update", GroupStateTimeout.NoTimeout)
     )
 
 
-def _pack_runs(batches: Iterator[pa.RecordBatch], order: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Each key's records in a block as one sorted list, which also takes them through pandas unchanged."""
-    for block in in_blocks(batches, _BLOCK_ROWS):
-        runs: dict[str, list[tuple]] = {}
-        for batch in block.sort_by([(name, "ascending") for name in order]).to_batches():
-            *columns, keys = map(to_values, batch.columns)
-            for key, row in zip(keys, zip(*columns)):
-                runs.setdefault(key, []).append(row)
-        yield pa.record_batch({"key": list(runs), "run": list(map(pickle.dumps, runs.values()))})
-
-
 def _plain(value: object) -> object:
     """A saved value with its structs as plain tuples, as they are in a batch job."""
     if isinstance(value, tuple):

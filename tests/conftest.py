@@ -1,9 +1,12 @@
+import contextlib
 import os
 from collections.abc import Iterator
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import tests
 from keystrand.operators.skew import MIN_SLICE_ROWS_SETTING
 from keystrand.session import get_session, overriding
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -15,15 +18,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = get_session("keystrand tests", settings)
+    # Started elsewhere, Spark's Python workers cannot import this repository, just as on a cluster.
+    cloudpickle.register_pickle_by_value(tests)
+    with contextlib.chdir(folder):
+        session = get_session("keystrand tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

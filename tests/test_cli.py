@@ -110,3 +110,10 @@ def test_shard_jobs_attach_at_the_latest_record_unless_told_otherwise(spark, odd
 
     run(f"shard-to-items {common} --checkpoint {tmp_path}/job --position TRIM_HORIZON --table items")
     assert not AppendTable(spark, f"{tmp_path}/items").read().isEmpty()
+
+
+def test_a_ready_made_query_by_name(spark, odd_dir, tmp_path):
+    run(f"query alerts.alert_episodes --input {odd_dir} --sink table:{tmp_path}")
+    assert_matches_sql(AppendTable(spark, str(tmp_path)).read(), alerts_sql.EPISODES, odd_dir)
+    with pytest.raises(SystemExit, match="no query"):
+        run(f"query alerts --input {odd_dir}")

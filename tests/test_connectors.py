@@ -49,7 +49,8 @@ def clock(monkeypatch):
 
 
 def read_batch(reader, start, end):
-    return [row[3].decode() for part in reader.partitions(start, end) for row in reader.read(part)]
+    batches = [batch for part in reader.partitions(start, end) for batch in reader.read(part)]
+    return [payload.decode() for batch in batches for payload in batch["payload"].to_pylist()]
 
 
 def test_a_child_shard_waits_for_its_ancestors(aws, clock):

@@ -2,15 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from keystrand.examples import DriftDetector
+from keystrand.operators import processor_runs
 from keystrand.operators.alerts import SERIES, jump_alerts
-from keystrand.operators.processors import KeyedProcessor, process_keyed
-from keystrand.operators.user_code import flat_map_records, map_records
+from keystrand.operators.processors import KeyedProcessor, LookupProcessor
+from keystrand.operators.user_code import flat_map_records, map_records, process_keyed
 from keystrand.plans.common import new_table
 from keystrand.sources.literals import from_rows, from_sequence
 from keystrand.sources.tables import load
-from keystrand.streaming.processors import process_keyed_stream
+from keystrand.streaming.processors import start_processor
 from keystrand.streaming.replay import Replay
-from keystrand.streaming.runner import start_stream
 from tests.support import assert_rows, tuples
 
 
@@ -18,13 +18,20 @@ class Jumps(KeyedProcessor):
     def setup(self, state):
         self.last = state.map("last", "string", "double")
 
+    def store(self, record):
+        self.last[record["kind"]] = record["reading"]
+
     def process(self, record):
-        kind, value = record["kind"], record["reading"]
-        before, self.last[kind] = self.last.get(kind), value
+        before, value = self.last.get(record["kind"]), record["reading"]
+        self.store(record)
         if before and value is not None and abs(before - value) > 1:
             yield {"seq": record["seq"], "delta": abs(before - value)}
 
 
+class ParallelJumps(Jumps, LookupProcessor):
+    pass
+
+
 class Counter(KeyedProcessor):
     """Claims to forget but never does, so that every guess about a slice's first state is wrong."""
 
@@ -50,8 +57,7 @@ class Basket(KeyedProcessor):
 
 def streamed(rows, keys, processor, schema):
     replay, sink = Replay(rows, ["seq"], min_batches=3), new_table(rows.sparkSession, "results")
-    results = process_keyed_stream(replay.stream(), keys, ["seq"], processor, schema)
-    replay.run(lambda: start_stream(results, sink.write, replay.options))
+    replay.run(lambda: start_processor(replay.stream(), keys, ["seq"], processor, schema, sink, replay.options))
     return sink.read()
 
 
@@ -88,11 +94,12 @@ def test_flat_map_numbers_the_results_of_each_record(spark):
     assert_rows(repeated, [(1, 0), (2, 0), (2, 1)])
 
 
-def test_a_user_processor_reproduces_the_jump_rule_in_batch_and_on_a_stream(spark, odd_dir, tiny_slices):
+@pytest.mark.parametrize("jumps", [Jumps, ParallelJumps])
+def test_a_user_processor_reproduces_the_jump_rule_in_batch_and_on_a_stream(spark, odd_dir, tiny_slices, jumps):
     readings, schema = load(spark, odd_dir, "sensor_readings"), "seq bigint, delta double"
     expected = tuples(jump_alerts(readings).select("seq", "delta"))
-    assert_rows(process_keyed(readings, ["sensor_id"], ["seq"], Jumps(), schema), expected)
-    assert_rows(streamed(readings, ["sensor_id"], Jumps(), schema), expected)
+    assert_rows(process_keyed(readings, ["sensor_id"], ["seq"], jumps(), schema), expected)
+    assert_rows(streamed(readings, ["sensor_id"], jumps(), schema), expected)
 
 
 def test_wrong_guesses_about_slices_are_repaired(spark, tiny_slices):
@@ -102,6 +109,14 @@ def test_wrong_guesses_about_slices_are_repaired(spark, tiny_slices):
     assert_rows(process_keyed(rows, ["key"], ["seq"], Counter(), "seq bigint, count bigint"), expected)
 
 
+def test_a_hot_series_that_stays_quiet_for_many_slices_is_still_shared(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(processor_runs, "_in_one_piece", None)
+    values = [10.0, 10.25] * 20 + [None] * 10 + [11.5] + [11.25] * 40 + [9.0]
+    rows = from_sequence(spark, [("s", "k", v) for v in values], "sensor_id string, kind string, reading double")
+    found = process_keyed(rows, SERIES, ["seq"], DriftDetector(), DriftDetector.result)
+    assert_rows(found.select("seq", "anchor_seq"), [(50, 0), (91, 50)])
+
+
 def test_struct_state_survives_a_restart(spark, odd_dir):
     readings = load(spark, odd_dir, "sensor_readings")
     expected = tuples(process_keyed(readings, SERIES, ["seq"], DriftDetector(), DriftDetector.result))
