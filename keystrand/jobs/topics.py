@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,16 +74,19 @@ def start_deduplication(source: Topic, sink: Sink, options: StreamOptions) -> St
 
 def start_archive(source: Topic, folder: str, options: StreamOptions) -> StreamingQuery:
     """Store every record exactly once under its ``topic`` and ``day``, the UTC date of its own timestamp."""
-    records = source.read_stream().withColumn("day", utc_date(F.col("record_ts")))
+    records = source.read_stream().withColumns(
+        {"exact_topic": F.col("topic"), "topic": _folder_name(F.col("topic")), "day": utc_date(F.col("record_ts"))}
+    )
     writer = records.writeStream.format("parquet").partitionBy("topic", "day").option("path", folder)
     return start_writer(records, writer, options)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived records. Filters on ``day`` read only that day's folders."""
-    records = spark.read.schema(f"{SCHEMAS['topic_records']}, day date").parquet(folder)
-    # Spark reads an empty folder value back as null, and a topic is never null.
-    return records.fillna({"topic": ""})
+def read_archive(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """The archived records. Naming a ``topic``, or filtering on ``day``, skips all other folders."""
+    records = spark.read.schema(f"{SCHEMAS['topic_records']}, exact_topic string, day date").parquet(folder)
+    if topic is not None:
+        records = records.where(F.col("topic") == _folder_name(F.lit(topic)))
+    return records.drop("topic").withColumnRenamed("exact_topic", "topic")
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:
@@ -94,3 +97,8 @@ def archive_summary(archive: DataFrame) -> DataFrame:
         F.min("record_offset").alias("first_offset"),
         F.max("record_offset").alias("last_offset"),
     )
+
+
+def _folder_name(topic: Column) -> Column:
+    """The topic's name if every file system can hold it; otherwise its digest."""
+    return F.when(topic.rlike(r"\A[A-Za-z0-9._-]{1,200}\z"), topic).otherwise(F.sha2(topic, 256))

@@ -17,7 +17,7 @@ from keystrand.session import shuffle_width
 MIN_SLICE_ROWS_SETTING = "spark.keystrand.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 32_768
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 16
 SAMPLES_PER_SLICE = 32
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 << 20
@@ -70,9 +70,8 @@ def same_key(left: DataFrame, keys: Sequence[str], right: DataFrame, how: str =
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough, in rows and in bytes, to send to every executor."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    row_count, byte_count = table.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), size).first()
-    return row_count <= MAX_BROADCAST_ROWS and (byte_count or 0) <= MAX_BROADCAST_BYTES
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(MAX_BROADCAST_ROWS + 1)
+    return len(sizes) <= MAX_BROADCAST_ROWS and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_by: str) -> DataFrame:
@@ -113,18 +112,21 @@ def _draw(rows: DataFrame, place: Column, size: int, rate: float) -> _Sample:
 
 
 def _cuts_of_hot_keys(rows: DataFrame, place: Column) -> dict[int, list[str]]:
-    """Where to cut each key that fills two slices or more, by the key's hash, with which ``place`` starts."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(shuffle_width(spark) * SLICES_PER_TASK, MAX_SLICES)
+    """Where to cut each hot key, by the key's hash, with which ``place`` starts.
+
+    A key is hot if it holds over half of one task's fair share of the rows, and fills at least two slices.
+    """
+    tasks = shuffle_width(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    slices = min(tasks * SLICES_PER_TASK, MAX_SLICES)
     sample = _draw(rows, place, slices * SAMPLES_PER_SLICE, rate=min(1.0, SAMPLES_PER_SLICE / min_rows))
     slices = min(slices, sample.row_count / min_rows)
     cuts = {}
     for hashed, group in itertools.groupby(sample.places, key=lambda text: json.loads(text)["by0"]):
         places = list(group)
-        pieces = int(slices * len(places) / len(sample.places))
-        if pieces > 1:
-            cuts[hashed] = _even_cuts(places, pieces)
+        share = len(places) / len(sample.places)
+        if share > 0.5 / tasks and share * slices >= 2:
+            cuts[hashed] = _even_cuts(places, int(share * slices))
     return cuts
 
 

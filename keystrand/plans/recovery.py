@@ -9,7 +9,7 @@ from keystrand.jobs import shards, topics
 from keystrand.operators.reconcile import delivery_counts, delivery_summary
 from keystrand.plans.common import labelled_union
 from keystrand.plans.shards import replay_by_lineage
-from keystrand.plans.topics import replay_topic
+from keystrand.plans.topics import input_records, replay_topic
 from keystrand.sources.tables import load
 from keystrand.streaming.replay import FailOnce
 from keystrand.workspace import new_folder
@@ -21,7 +21,7 @@ def topic_relay_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     output = TopicFolder(spark, new_folder(spark, "topic"), topics.OUTPUT_TOPIC)
     failing = FailOnce(output, after_write=True)
     replay.run(lambda: topics.start_relay(topic, failing, replay.options), restart=False)
-    return delivery_counts(topic.read(), output.read())
+    return delivery_counts(input_records(spark, data_dir), output.read())
 
 
 def live_service_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _troubled_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     output = TopicFolder(spark, new_folder(spark, "topic"), topics.OUTPUT_TOPIC)
     troubled = FailOnce(FailOnce(output, after_write=True), after_write=False)
     failures = replay.run(lambda: topics.start_relay(topic, troubled, replay.options), restart=False)
-    return delivery_summary(topic.read(), output.read()).withColumn("failures", F.lit(failures))
+    return delivery_summary(input_records(spark, data_dir), output.read()).withColumn("failures", F.lit(failures))
 
 
 def _troubled_shard_relay(spark: SparkSession, data_dir: str) -> DataFrame:

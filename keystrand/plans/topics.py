@@ -29,8 +29,7 @@ def payload_text_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags of every line on the input topic, one row each."""
-    records = load(spark, data_dir, "topic_records")
-    return explode_lines(records.where(F.col("topic") == jobs.INPUT_TOPIC), RECORD_KEY)
+    return explode_lines(input_records(spark, data_dir), RECORD_KEY)
 
 
 def topic_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +98,11 @@ def sender_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def input_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored records of the input topic."""
+    return load(spark, data_dir, "topic_records").where(F.col("topic") == jobs.INPUT_TOPIC)
+
+
 def replay_topic(
     spark: SparkSession, data_dir: str, topic: str | None = jobs.INPUT_TOPIC, min_batches: int = 2
 ) -> tuple[Replay, TopicFolder]:

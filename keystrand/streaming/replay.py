@@ -11,7 +11,7 @@ from keystrand.operators.skew import Order, with_range_number
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions
 from keystrand.streaming.supervisor import Supervisor
-from keystrand.workspace import Folder, new_folder
+from keystrand.workspace import Folder, Scratch, new_folder
 
 BATCH_ROWS_PER_CORE = 500_000
 ROWS_PER_STATE_GROUP = 10_000
@@ -48,11 +48,11 @@ class Replay:
 
     def __init__(self, rows: DataFrame, order: Order = (), min_batches: int = 2, batch_rows: int | None = None):
         self._spark, self._rows = rows.sparkSession, rows
-        self.folder = new_folder(self._spark, "replay")
-        self.inbox = f"{self.folder}/inbox"
+        self._scratch = Scratch(self._spark, "replay")
+        self.inbox = f"{self._scratch.path}/inbox"
         cores, row_count = self._spark.sparkContext.defaultParallelism, rows.count()
         self.options = StreamOptions(
-            f"{self.folder}/checkpoint",
+            new_folder(self._spark, "checkpoint"),
             state_partitions=cores,
             state_groups=max(4 * cores, row_count // ROWS_PER_STATE_GROUP),
         )
@@ -67,14 +67,14 @@ class Replay:
         return self._spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
     def run(self, start: Callable[[], StreamingQuery], restart: bool = True) -> int:
-        """Let all rows arrive at the job that ``start`` starts, and then stop it.
+        """Let all rows arrive at the job that ``start`` starts, then stop it and discard the replay's copy.
 
         With ``restart``, the job is stopped halfway and started again after more rows have arrived. It is also
         started again after every ``PlannedFailure``, and the number of those is returned.
         """
         job = Supervisor(start, first_pause_s=0, is_transient=lambda error: PlannedFailure.__name__ in str(error))
-        job.start()
         try:
+            job.start()
             for number, part in enumerate(self._pending):
                 if restart and number == len(self._pending) // 2:
                     job.stop()
@@ -82,10 +82,11 @@ class Replay:
                 job.catch_up()
         finally:
             job.stop()
+            self._scratch.remove()
         return job.failures
 
     def _stage(self, numbered: DataFrame) -> list[Folder]:
-        pending = f"{self.folder}/pending"
+        pending = f"{self._scratch.path}/pending"
         numbered.write.partitionBy(_PART).parquet(pending)
         Folder(self._spark, self.inbox).create()
         names = sorted(Folder(self._spark, pending).names(_PART), key=lambda name: (len(name), name))

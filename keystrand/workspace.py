@@ -41,6 +41,17 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+class Scratch(Folder):
+    """A new folder of its own in the shared folder. It is the only kind of folder that can be removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden folder to write to, which becomes ``parent/name`` once the block has succeeded."""

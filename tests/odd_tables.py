@@ -64,7 +64,7 @@ BROKEN_JSON = [
     '\ufeff[{"id": "a"}]',
     '{"id": "bare", "timestamp": 1}',
 ]
-TOPICS = ["input_topic"] * 9 + ["Input_Topic", "007", "", "a/b=c"]
+TOPICS = ["input_topic"] * 9 + ["Input_Topic", "007", "", "a/b=\u00e9" * 90]
 NOT_UTF8 = [b"35=X|49=\xff", b"\xc0\x80", b"\xed\xa0\x80", b'{"id": "\xe2\x82"}']
 NOON = datetime(2025, 3, 6, 12, tzinfo=UTC)
 

@@ -1,12 +1,16 @@
 """Streams driven by hand: each ``feed`` adds a file, starts the job, lets it drain and stops it."""
 
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
+from keystrand.connectors.kafka import TopicFolder
 from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.jobs.tables import start_fan_out
+from keystrand.jobs.topics import read_archive, start_archive
 from keystrand.jobs.totals import start_totals
 from keystrand.operators.alerts import JumpRule
 from keystrand.plans.alerts import sensor_alert_stream
@@ -126,6 +130,19 @@ def test_late_readings_split_shorten_and_remove_silences(spark):
     assert silences_after(10, 25) == [(25, 95)]
 
 
+def test_the_archive_keeps_records_unchanged_under_their_own_utc_day(spark, tmp_path):
+    inbox = Inbox(
+        spark, "topic_records", lambda _, options: start_archive(TopicFolder(spark, inbox.folder), archive, options)
+    )
+    archive, midnight = str(tmp_path), datetime(2025, 3, 4, tzinfo=UTC)
+    records = [("t", 0, 1, b"k", b"\xff", midnight, 0), ("t", 0, 2, None, None, midnight - timedelta.resolution, 1)]
+    inbox.feed(records[0], ("other", *records[0][1:]))
+    inbox.feed(records[1])
+    assert sorted(path.name for path in tmp_path.glob("topic=t/*")) == ["day=2025-03-03", "day=2025-03-04"]
+    columns = StructType.fromDDL(SCHEMAS["topic_records"]).names
+    assert_rows(read_archive(spark, archive, "t").select(*columns), records)
+
+
 def test_a_supervisor_gives_up_on_a_stream_that_makes_no_progress(spark, tmp_path):
     attempts = []
 
