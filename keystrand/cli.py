@@ -57,7 +57,7 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
     tables.run_fan_out(source, *sinks)
     if not args.output:
         for sink in sinks:
-            PrintSink().write(sink.read())
+            PrintSink(schema=tables.SINK_SCHEMA).write(sink.read())
 
 
 def file_alerts(spark: SparkSession, args: Namespace) -> None:

@@ -6,6 +6,7 @@ text is a JSON string exactly if it starts with the marker. And the document is
 unmarked string, which the parser reaches only if the document is one complete value.
 
 A *node* is a JSON value in that marked text form. In an object, the last value of a repeated field counts.
+Documents beyond the limits of Spark's parser, such as 1,000 levels of nesting, count as malformed.
 """
 
 from collections.abc import Sequence

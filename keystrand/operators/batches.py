@@ -61,6 +61,9 @@ def to_values(column: pa.Array) -> list:
         values = column.fill_null(0).to_numpy().astype(object)
         values[column.is_null().to_numpy(zero_copy_only=False)] = None
         return values.tolist()
+    if pa.types.is_list(column.type):
+        items = iter(to_values(column.flatten()))
+        return [None if n is None else list(itertools.islice(items, n)) for n in to_values(column.value_lengths())]
     return column.to_pylist(maps_as_pydicts="strict")
 
 

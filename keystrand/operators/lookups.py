@@ -15,7 +15,7 @@ from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
 from keystrand.operators.processors import KeyedProcessor, KeyState
 from keystrand.operators.scan import latest_before, scan
-from keystrand.operators.skew import SLICE, same_key, slice_hot_keys
+from keystrand.operators.skew import SLICE, null_safe_join, slice_hot_keys
 from keystrand.operators.user_code import process_keyed
 from keystrand.workspace import materialize
 
@@ -122,7 +122,7 @@ def _entries_in_force(sliced: DataFrame) -> DataFrame:
     overwritten_in = F.lead(SLICE).over(Window.partitionBy("sender", "tag").orderBy(SLICE))
     # Every hot sender has at least one of a bounded number of slices to itself, so there are few of them.
     return (
-        same_key(writes, ["sender"], F.broadcast(last_slices))
+        null_safe_join(writes, ["sender"], F.broadcast(last_slices))
         .withColumn("until", F.coalesce(overwritten_in, "last_slice"))
         .where(F.col(SLICE) < F.col("until"))
         .select(

@@ -76,7 +76,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     original = {"original": cumulative(F.col("file_id"), F.min, F.least)}
     return (
         scan(materialize(checked, "checked-uploads"), ["digest"], ["file_id"], original)
-        .withColumn("copy_of", F.nullif(F.col("original"), F.col("file_id")))
+        .withColumn("copy_of", F.when(F.col("digest").isNotNull(), F.nullif("original", "file_id")))
         .drop("digest", "original")
     )
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keystrand.operators.skew import SLICE, Order, position, same_key, slice_hot_keys
+from keystrand.operators.skew import SLICE, Order, null_safe_join, position, slice_hot_keys
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -69,7 +69,7 @@ def _scan_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: Ma
     )
     # There is one correction per slice, and MAX_SLICES bounds the slices.
     return (
-        same_key(local, [*keys, SLICE], F.broadcast(corrections))
+        null_safe_join(local, [*keys, SLICE], F.broadcast(corrections))
         .withColumns(
             {name: fn.finish(fn.merge(F.col(own[name]), F.col(rest[name]))) for name, fn in columns.items()}
         )

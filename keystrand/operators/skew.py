@@ -61,11 +61,11 @@ def with_range_number(rows: DataFrame, order: Order, ranges: int, row_count: int
     return _count_cuts_passed(rows, place, cuts, name)
 
 
-def same_key(left: DataFrame, keys: Sequence[str], right: DataFrame, how: str = "left") -> DataFrame:
-    """Join on equally named key columns, with null matching null, and keep the keys of ``left``."""
+def null_safe_join(left: DataFrame, keys: Sequence[str], right: DataFrame) -> DataFrame:
+    """Left-join on equally named key columns, with null matching null, and keep the keys of ``left``."""
     others = {key: f"_other_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
+    return left.join(right.withColumnsRenamed(others), condition, "left").drop(*others.values())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -81,14 +81,14 @@ def lookup_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_b
     their ``spread_by`` column, and only the table rows of those keys are repeated.
     """
     if fits_broadcast(table):
-        return same_key(rows, keys, F.broadcast(table))
+        return null_safe_join(rows, keys, F.broadcast(table))
     cuts = {} if rows.isStreaming else _cuts_of_hot_keys(rows, position([key_hash(keys)]))
     if not cuts:
-        return same_key(rows, keys, table)
+        return null_safe_join(rows, keys, table)
     salts = F.when(key_hash(keys).isin(list(cuts)), max(map(len, cuts.values())) + 1).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return same_key(salted, [*keys, "_salt"], repeated).drop("_salt")
+    return null_safe_join(salted, [*keys, "_salt"], repeated).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -137,11 +137,11 @@ def _even_cuts(places: list[str], pieces: int) -> list[str]:
 def _count_cuts_passed(rows: DataFrame, place: Column, cuts: list[str], name: str) -> DataFrame:
     """Add ``name``: how many of the sorted ``cuts`` lie at or before ``place``; null where that is null."""
     rows = rows.withColumn("_place", place).withColumn("_passed", F.when(F.col("_place").isNotNull(), 0))
-    constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema["_place"].dataType))
-    passed = F.col("_passed")
-    # A binary search with one projection per step compiles, and is several times faster than a lambda's loop.
+    array_type, passed = ArrayType(rows.schema["_place"].dataType), F.col("_passed")
+    # A binary search with one projection per bit compiles, and is several times faster than a lambda's loop.
     for bit in reversed(range(len(cuts).bit_length())):
-        is_beyond = F.get(constant, passed + (2**bit - 1)) <= F.col("_place")
-        rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), array_type)
+        is_beyond = F.get(midpoints, passed) <= F.col("_place")
+        rows = rows.withColumn("_passed", 2 * passed + F.when(is_beyond, 1).otherwise(0))
     # The generator stops Catalyst from inlining all steps into a filter, which would double with each step.
     return rows.withColumn(name, F.explode(F.array(passed))).drop("_place", "_passed")

@@ -10,7 +10,10 @@ from keystrand.workspace import Folder
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A catalog table to append to. Columns match by name, and values that do not fit fail the write."""
+    """A catalog table to append to. Columns match by name, and values that do not fit fail the write.
+
+    A repeated batch is appended again, so a stream that must not double rows needs an ``AppendTable``.
+    """
 
     spark: SparkSession
     name: str

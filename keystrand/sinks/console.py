@@ -5,18 +5,24 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from keystrand.functions.text import record_line
 
 
 @dataclass(frozen=True)
 class PrintSink:
-    """Prints every row to the log of the task that holds it, which on a single machine is the terminal."""
+    """Prints every row to the log of the task that holds it, which on a single machine is the terminal.
+
+    With a ``schema``, rows are first made to fit it, as they would be for a declared table.
+    """
 
     order: Sequence[str] = ()
+    schema: str | None = None
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
-        as_lines(rows, self.order).foreachPartition(_print)
+        typed = rows if self.schema is None else rows.to(StructType.fromDDL(self.schema))
+        as_lines(typed, self.order).foreachPartition(_print)
 
 
 def as_lines(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystrand.functions.text import utf8_text
 from keystrand.operators.scan import row_number, scan
 
 
@@ -28,7 +29,7 @@ class UploadTable:
 class UploadFolder:
     """Loose files under a folder. New files are numbered in the order of their paths, after the loaded ones.
 
-    Files of zero bytes count as not yet uploaded.
+    Files of zero bytes count as not yet uploaded. One that is not UTF-8 has a null body, and so is malformed.
     """
 
     spark: SparkSession
@@ -40,7 +41,7 @@ class UploadFolder:
             self.spark.read.format("binaryFile")
             .options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
             .load(self.path)
-            .select(F.col("path").alias("file_name"), F.col("content").cast("string").alias("body"))
+            .select(F.col("path").alias("file_name"), utf8_text(F.col("content")).alias("body"))
         )
         names, last_id = files.select("file_name"), 0
         if loaded is not None:

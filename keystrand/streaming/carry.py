@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from keystrand.functions.text import key_text
 from keystrand.operators.batches import in_blocks
@@ -52,6 +52,7 @@ def carry_latest(
 ) -> DataFrame:
     """Add to each micro-batch, for each of its keys, the keys and ``values`` of the last row stored before.
 
+    order: non-null columns that order a key's rows within a micro-batch.
     stores: which rows are remembered; by default all.
     reads: which other rows need their key's carried row; by default none.
     initial: a stream of one row per key to start from, all of which arrives in the first micro-batch.
@@ -92,6 +93,8 @@ def carry_totals(stream: DataFrame, keys: Sequence[str], value: str, initial: Da
 
     initial: a stream of each key's ``value`` so far, all of which arrives in the first micro-batch.
     """
+    if not isinstance(stream.schema[value].dataType, (IntegralType, DecimalType)):
+        raise TypeError(f"{value} must be an integer or a decimal, or its totals would depend on batch boundaries")
     counted = stream.select(*keys, value)
     if initial is not None:
         counted = counted.unionByName(initial.select(*keys, value))

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keystrand.session import overriding
+from keystrand.workspace import Folder
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,6 +59,7 @@ def start_stream(
 
 def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a configured writer of ``stream`` with ``options``."""
+    _keep_state_groups(stream.sparkSession, options)
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
     settings = dict(_STATE_STORE)
     if options.state_partitions:
@@ -65,3 +67,13 @@ def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOpt
     # A stream copies the session's settings as it starts.
     with overriding(stream.sparkSession, settings):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
+
+
+def _keep_state_groups(spark: SparkSession, options: StreamOptions) -> None:
+    """Record the grouping in a new checkpoint and refuse another one later, under which no key would be found."""
+    wanted = f"state-groups-{options.state_groups or 'none'}"
+    recorded = Folder(spark, options.checkpoint).names("state-groups-")
+    if not recorded:
+        Folder(spark, f"{options.checkpoint}/{wanted}").create()
+    elif recorded != [wanted]:
+        raise ValueError(f"{options.checkpoint} was started with {recorded[0]} and cannot resume with {wanted}")

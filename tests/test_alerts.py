@@ -4,7 +4,7 @@ from keystrand.operators.alert_reports import episodes, spikes_and_shifts
 from keystrand.operators.alerts import JumpRule, alerts_and_readings, jump_alerts, with_line
 from keystrand.sources.literals import from_sequence
 from keystrand.sources.tables import load
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 NAN, INF = float("nan"), float("inf")
 READING = "sensor_id string, kind string, reading double, event_ms bigint"
@@ -33,6 +33,35 @@ def test_jump_rule(spark, values, rule, alerts):
     assert_rows(jump_alerts(series(spark, values), rule).select("seq", "delta"), alerts)
 
 
+def test_worked_example_with_clocks_out_of_order(spark):
+    sent = [
+        ("123", 90.5, 1722960137000),
+        ("456", 91.2, 1722930000000),
+        ("123", 101.2, 1722920123901),
+        ("456", 38.5, 1722980000000),
+        ("123", 90.5, 1722970137908),
+        ("789", 55.1, 1722970137901),
+        ("789", 55.4, 1722960191904),
+        ("789", 50.99, 1722950115203),
+    ]
+    readings = from_sequence(spark, [(sensor, "temp", value, clock) for sensor, value, clock in sent], READING)
+    lines = with_line(alerts_and_readings(readings)).orderBy("seq", "emit_idx").select("line")
+    assert [line for (line,) in tuples(lines)] == [
+        "id=123|kind=temp|value=90.5|timestamp=1722960137000",
+        "id=456|kind=temp|value=91.2|timestamp=1722930000000",
+        "id=123|value=101.2|message=Sensor offset alert!|delta=10.700000000000003",
+        "id=123|kind=temp|value=101.2|timestamp=1722920123901",
+        "id=456|value=38.5|message=Sensor offset alert!|delta=52.7",
+        "id=456|kind=temp|value=38.5|timestamp=1722980000000",
+        "id=123|value=90.5|message=Sensor offset alert!|delta=10.700000000000003",
+        "id=123|kind=temp|value=90.5|timestamp=1722970137908",
+        "id=789|kind=temp|value=55.1|timestamp=1722970137901",
+        "id=789|kind=temp|value=55.4|timestamp=1722960191904",
+        "id=789|value=50.99|message=Sensor offset alert!|delta=4.409999999999997",
+        "id=789|kind=temp|value=50.99|timestamp=1722950115203",
+    ]
+
+
 def test_kinds_of_one_sensor_are_separate_series(spark):
     readings = [("s", "temp", 10, 0), ("s", "humidity", 80, 0), ("s", "temp", 10.5, 0)]
     assert jump_alerts(from_sequence(spark, readings, READING)).isEmpty()

@@ -17,6 +17,7 @@ from keystrand.connectors.jdbc import JdbcTable
 from keystrand.connectors.kafka import KafkaTopic, TopicFolder
 from keystrand.connectors.kinesis import KinesisStream, Position, put_all
 from keystrand.connectors.kinesis_reader import ShardReader
+from keystrand.jobs.alerts import start_shard_alerts
 from keystrand.jobs.lookups import RECORD_KEY, start_topic_to_database
 from keystrand.jobs.shards import start_relay
 from keystrand.jobs.tables import start_shard_to_items
@@ -97,6 +98,18 @@ def test_kinesis_relay_resumes_through_a_split_and_throttling(spark, aws, tmp_pa
     assert {key for key, _ in aws.accepted()} == {"writer-0", "writer-1"}
 
 
+def test_alerts_from_kinesis_follow_a_series_into_a_child_shard(spark, aws, tmp_path):
+    def records(*values):
+        return [(json.dumps({"id": "s", "value": value}), 10) for value in values]
+
+    parent, child = {"closed": True, "records": records(1, 2, 3)}, {"parents": ["z"], "records": records(9)}
+    aws.set_shards({"z": parent, "a": child})
+    source, sink = KinesisStream(spark, "in", aws, Position.TRIM_HORIZON), new_table(spark, "alerts")
+    options = StreamOptions(str(tmp_path / "job"), drain=True)
+    start_shard_alerts(source, sink, new_table(spark, "quarantine"), options).awaitTermination()
+    assert_rows(sink.read(), [("id=s|value=9.0|message=Sensor offset alert!|delta=6.0",)])
+
+
 def test_requests_respect_the_service_limits():
     sizes = []
 

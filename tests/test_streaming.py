@@ -78,6 +78,21 @@ def test_state_can_be_exported_restored_elsewhere_and_still_resumed(spark, tmp_p
     assert {path: path.read_bytes() for path in Path(snapshot.path).iterdir()} == files
 
 
+def test_a_checkpoint_refuses_another_grouping_of_its_state(spark):
+    sink = new_table(spark, "alerts")
+    inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options))
+    inbox.feed((0, "s", "k", 1.0, 0))
+    inbox.options = replace(inbox.options, state_groups=8)
+    with pytest.raises(ValueError, match="cannot resume"):
+        inbox.feed((1, "s", "k", 9.0, 0))
+
+
+def test_a_stream_does_not_total_inexact_numbers(spark, tmp_path):
+    readings, options = stream_as(spark, str(tmp_path), "sensor_readings"), StreamOptions(str(tmp_path / "job"))
+    with pytest.raises(TypeError, match="integer or a decimal"):
+        start_totals(readings, new_table(spark, "totals"), options, keys=["sensor_id"], value="reading")
+
+
 def test_totals_resume_and_fail_on_overflow(spark):
     sink = new_table(spark, "totals")
     inbox = Inbox(spark, "keyed_amounts", lambda rows, options: start_totals(rows, sink, options))

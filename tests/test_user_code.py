@@ -11,6 +11,7 @@ from keystrand.sources.literals import from_rows, from_sequence
 from keystrand.sources.tables import load
 from keystrand.streaming.processors import start_processor
 from keystrand.streaming.replay import Replay
+from keystrand.streaming.runner import start_stream
 from tests.support import assert_rows, tuples
 
 
@@ -94,6 +95,13 @@ def test_flat_map_numbers_the_results_of_each_record(spark):
     assert_rows(repeated, [(1, 0), (2, 0), (2, 1)])
 
 
+def test_stateless_record_code_runs_on_a_stream(spark):
+    replay, sink = Replay(spark.range(3)), new_table(spark, "results")
+    doubled = map_records(replay.stream(), lambda record: (2 * record["id"],), "n bigint")
+    replay.run(lambda: start_stream(doubled, sink.write, replay.options))
+    assert_rows(sink.read(), [(0,), (2,), (4,)])
+
+
 @pytest.mark.parametrize("jumps", [Jumps, ParallelJumps])
 def test_a_user_processor_reproduces_the_jump_rule_in_batch_and_on_a_stream(spark, odd_dir, tiny_slices, jumps):
     readings, schema = load(spark, odd_dir, "sensor_readings"), "seq bigint, delta double"
