@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.connectors.kafka import Topic
-from keystrand.operators.lookups import answer_probes
+from keystrand.operators.lookups import WholeTable, answer_probes, table_events
 from keystrand.operators.messages import (
     Dialect,
     complete_messages,
@@ -23,6 +23,7 @@ from keystrand.operators.messages import (
 from keystrand.sinks import Sink
 from keystrand.sinks.fan_out import write_all
 from keystrand.streaming.carry import IS_NEW, carried_first, carry_latest
+from keystrand.streaming.processors import start_processor
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.workspace import materialize
 
@@ -56,6 +57,14 @@ def start_lookups(
     return start_stream(_carry_lookups(headers, ["sender"], "seq", dialect, options), deliver, options, cache=True)
 
 
+def start_whole_table_lookups(
+    messages: DataFrame, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()
+) -> StreamingQuery:
+    """Deliver every probe of a stream with its sender's whole table. Its state holds all tags, not just one."""
+    events, processor = table_events(messages, dialect), WholeTable(dialect)
+    return start_processor(events, ["sender"], ["seq"], processor, processor.result, sink, options)
+
+
 def start_topic_to_database(
     topic: Topic,
     recipients: Sequence[str],

@@ -7,15 +7,14 @@ without a sender share one table, and incomplete messages take no part.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keystrand.functions.tags import effective_entries
 from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
-from keystrand.operators.processors import KeyedProcessor, KeyState
+from keystrand.operators.processors import KeyState, LookupProcessor
 from keystrand.operators.scan import latest_before, scan
-from keystrand.operators.skew import SLICE, null_safe_join, slice_hot_keys
 from keystrand.operators.user_code import process_keyed
 from keystrand.workspace import materialize
 
@@ -90,63 +89,43 @@ def table_history(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFram
 def tables_at_probes(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Each probe with its sender's whole table at that point: ``n_tags``, ``table_line`` and ``update_seq``.
 
-    No window function merges maps, and joining probes to tags would shuffle a copy of the table per probe.
-    So messages are shuffled once and replayed in order. A hot sender is cut into slices, each of which first
-    gets the entries that were in force when it began.
+    No window function merges maps, and joining probes to tags would shuffle a copy of the table per probe. So
+    the updates and probes are shuffled once and replayed in order, a hot sender's in slices.
     """
-    entries = F.when(dialect.is_update(), effective_entries(F.col("tags")))
-    events = materialize(
+    events = materialize(table_events(messages, dialect), "table-events")
+    return process_keyed(events, ["sender"], ["seq"], WholeTable(dialect), WholeTable.result)
+
+
+def table_events(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """The records for ``WholeTable``: updates with the lists ``tag`` and ``val``, and probes with neither."""
+    entries = F.when(dialect.is_update(), F.col("tags"))
+    return (
         with_header(complete_messages(messages), dialect)
         .where(dialect.is_update() | dialect.is_probe())
-        .select("sender", "seq", entries.alias("entries")),
-        "table-events",
-    )
-    keys = ["sender"]
-    sliced = slice_hot_keys(events, keys, ["seq"])
-    if sliced is not None:
-        events, keys = sliced.unionByName(_entries_in_force(sliced)), ["sender", SLICE]
-    return process_keyed(
-        events.select(*keys, "seq", "entries.tag", "entries.val"),
-        keys,
-        ["seq"],
-        _TableAtProbe(dialect.lookup_tag, dialect.lookup_default),
-        "seq bigint, sender string, n_tags int, table_line string, update_seq bigint",
+        .select("seq", "sender", entries["tag"].alias("tag"), entries["val"].alias("val"))
     )
 
 
-def _entries_in_force(sliced: DataFrame) -> DataFrame:
-    """For every slice of a hot sender, the last earlier write of each tag as an update of its own."""
-    hot = sliced.where(F.col(SLICE).isNotNull())
-    last_slices = hot.groupBy("sender").agg(F.max(SLICE).alias("last_slice"))
-    writes = last_per_key(hot.select("sender", SLICE, "seq", F.inline("entries")), ["sender", "tag", SLICE], ["seq"])
-    overwritten_in = F.lead(SLICE).over(Window.partitionBy("sender", "tag").orderBy(SLICE))
-    # Every hot sender has at least one of a bounded number of slices to itself, so there are few of them.
-    return (
-        null_safe_join(writes, ["sender"], F.broadcast(last_slices))
-        .withColumn("until", F.coalesce(overwritten_in, "last_slice"))
-        .where(F.col(SLICE) < F.col("until"))
-        .select(
-            "sender",
-            "seq",
-            F.array(F.struct("tag", "val")).alias("entries"),
-            F.explode(F.sequence(F.col(SLICE) + 1, "until")).alias(SLICE),
-        )
-    )
+class WholeTable(LookupProcessor):
+    """Answers a probe with all of its sender's table, as a line sorted by tag."""
 
+    result = "seq bigint, sender string, n_tags int, table_line string, update_seq bigint"
 
-class _TableAtProbe(KeyedProcessor):
-    def __init__(self, lookup_tag: str, default: str):
-        self._defaults = {lookup_tag: default}
+    def __init__(self, dialect: Dialect):
+        self._defaults = {dialect.lookup_tag: dialect.lookup_default}
 
     def setup(self, state: KeyState) -> None:
         self._table = state.map("table", "string", "string")
         self._update_seq = state.value("update_seq", "bigint")
 
-    def process(self, record: dict) -> Iterator[tuple]:
+    def store(self, record: dict) -> None:
         if record["tag"] is not None:
             self._table.update(zip(record["tag"], record["val"]))
             self._update_seq.set(record["seq"])
-        else:
+
+    def process(self, record: dict) -> Iterator[tuple]:
+        self.store(record)
+        if record["tag"] is None:
             table = self._defaults | self._table
             line = "|".join(map("=".join, sorted(table.items())))
             yield record["seq"], record["sender"], len(table), line, self._update_seq.get()

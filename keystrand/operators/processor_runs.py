@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keystrand.operators.batches import as_tuple, declared, to_batches, to_records, to_values
-from keystrand.operators.processors import KeyedProcessor, set_up
+from keystrand.operators.processors import KeyedProcessor, LookupProcessor, set_up
 from keystrand.operators.skew import SLICE, slice_hot_keys
 from keystrand.workspace import materialize
 
@@ -48,8 +48,11 @@ class ProcessorRun:
         def run_from(starts: DataFrame, rows: DataFrame) -> DataFrame:
             return materialize(self._run(rows.unionByName(starts, allowMissingColumns=True)), "processed")
 
-        trial = self._run(sliced.where(F.col(SLICE).isNotNull()))
-        outcome = run_from(_better_starts(trial), sliced)
+        starts = _better_starts(self._run(sliced.where(F.col(SLICE).isNotNull()), is_trial=True))
+        if isinstance(self._processor, LookupProcessor):
+            # What such a processor puts never depends on its start, so these guesses need no check.
+            return self._run(sliced.unionByName(starts, allowMissingColumns=True))
+        outcome = run_from(starts, sliced)
         for reguesses in itertools.count():
             starts = _better_starts(outcome)
             if starts.isEmpty():
@@ -68,17 +71,23 @@ class ProcessorRun:
         redone = run_from(certain.drop("_from"), _in_one_piece(sliced.join(limits, is_spoiled, "semi")))
         return outcome.join(limits, is_spoiled, "anti").unionByName(redone)
 
-    def _run(self, rows: DataFrame) -> DataFrame:
+    def _run(self, rows: DataFrame, is_trial: bool = False) -> DataFrame:
         """The results, and after each slice of a hot key a row with the states that it began and ended in."""
         processor, names, arrow_type = self._processor, self._names, self._arrow_type
+
+        def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return to_batches(_process(batches, processor, names, is_trial), arrow_type)
+
         return (
             rows.repartition(KEY, SLICE)
             .sortWithinPartitions(F.xxhash64(KEY, SLICE), KEY, SLICE, F.col(STATE).isNull(), *self._order)
-            .mapInArrow(lambda batches: to_batches(_process(batches, processor, names), arrow_type), self._spark_type)
+            .mapInArrow(process, self._spark_type)
         )
 
 
-def _process(batches: Iterator[pa.RecordBatch], processor: KeyedProcessor, names: list[str]) -> Iterator[tuple]:
+def _process(
+    batches: Iterator[pa.RecordBatch], processor: KeyedProcessor, names: list[str], is_trial: bool
+) -> Iterator[tuple]:
     ready, state = set_up(processor)
     rows = itertools.chain.from_iterable(map(_with_bookkeeping, batches))
     for (key, slice_no), group in itertools.groupby(rows, key=operator.itemgetter(0, 1)):
@@ -89,9 +98,11 @@ def _process(batches: Iterator[pa.RecordBatch], processor: KeyedProcessor, names
             if opening is not None:
                 start = pickle.loads(opening)
                 state.switch_to(copy.deepcopy(start))
-                continue
-            for result in ready.process(record):
-                yield as_tuple(result, names) + origin
+            elif is_trial:
+                ready.store(record)
+            else:
+                for result in ready.process(record):
+                    yield as_tuple(result, names) + origin
         if slice_no is not None:
             yield (None,) * len(names) + (key, slice_no, pickle.dumps((start, state.maps)))
 

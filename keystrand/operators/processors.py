@@ -62,6 +62,11 @@ class KeyedProcessor(abc.ABC):
     def process(self, record: dict) -> Iterable[Record]:
         """Handle the current key's next record and yield any number of results."""
 
+    def store(self, record: dict) -> None:
+        """Change the state as ``process`` does, for when the results are not needed."""
+        for _ in self.process(record):
+            pass
+
 
 class LookupProcessor(KeyedProcessor):
     """A processor whose maps are lookup tables: a record overwrites entries whatever they held.

@@ -3,6 +3,8 @@
 Where a query trains and then applies, the first half of the range of ``seq`` is the history.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from keystrand.plans.common import stored
 from keystrand.sources.tables import load
 from keystrand.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts, and from how many sensors, each candidate threshold would raise per kind."""
@@ -37,7 +41,7 @@ def next_reading_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(forecast.examples(readings), "forecast-examples")
     model = stored(forecast.train(examples.where(is_history)), "forecast-model")
     forecasts = forecast.predict(examples.where(~is_history), model)
-    stored(forecast.mean_losses(forecasts), "forecast-losses")
+    log.info("mean losses: %s", stored(forecast.mean_losses(forecasts), "forecast-losses").first().asDict())
     return forecasts
 
 

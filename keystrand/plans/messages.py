@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keystrand.jobs.lookups import run_lookups, start_lookups
+from keystrand.jobs.lookups import run_lookups, start_lookups, start_whole_table_lookups
 from keystrand.jobs.tables import run_line_export
 from keystrand.operators import lookups
 from keystrand.operators.chains import chain_roots
@@ -53,6 +53,14 @@ def probe_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.tables_at_probes(load(spark, data_dir, "tagged_messages"))
 
 
+def probe_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as a stream gives it, which keeps every sender's whole table across a restart."""
+    replay = Replay(load(spark, data_dir, "tagged_messages"), ["seq"])
+    sink = new_table(spark, "probes")
+    replay.run(lambda: start_whole_table_lookups(replay.stream(), sink, replay.options))
+    return sink.read()
+
+
 def sender_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that the lookup tables have held and when it was in force, as stored."""
     return stored(lookups.table_history(load(spark, data_dir, "tagged_messages")), "lookup-history")

@@ -25,8 +25,9 @@ class StreamOptions:
     drain: stop after the input that is there now, rather than run until stopped.
     interval: the least time between micro-batches, such as ``"30 seconds"``.
     state_partitions: the parallelism of the state, by default the session's shuffle partitions.
-    state_groups: keep keys in this many groups rather than one by one. That is much faster where most keys
-        occur in every micro-batch, and wasteful where few do, since a group is saved as a whole.
+    state_groups: keep the keys of the alert and lookup streams in this many groups rather than one by one. That
+        is much faster where most keys occur in every micro-batch, and wasteful where few do, since a group is
+        saved as a whole.
 
     The last two are fixed by the first start. To change them, restore a snapshot into a new checkpoint.
     """

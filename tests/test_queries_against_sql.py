@@ -51,6 +51,7 @@ STATED_AS = {
     messages.filter_by_recipient: messages_sql.ADDRESSED_MESSAGES,
     messages.sender_tag_table: messages_sql.CURRENT_TABLES,
     messages.probe_table_as_of: messages_sql.TABLES_AT_PROBES,
+    messages.probe_table_stream: messages_sql.TABLES_AT_PROBES,
     messages.sender_tag_history: messages_sql.TABLE_HISTORY,
     messages.sender_dispatch_summary: messages_sql.DISPATCH_SUMMARY,
     messages.tag_line_round_trip_audit: messages_sql.LINE_DAMAGE,
