@@ -16,6 +16,7 @@ from keystrand.operators.scan import latest_before, previous, scan
 from keystrand.operators.skew import lookup_join
 from keystrand.workspace import materialize
 
+_CYCLE = ("level", "sine", "cosine", "spread")
 # History further than this many interquartile ranges from its median is left out of the fit.
 _FENCE = 4.0
 # Deviations count up to this many standard deviations, so that a peer's own anomaly explains little.
@@ -52,18 +53,28 @@ def fit_cycles(history: DataFrame, min_readings: int = 20) -> DataFrame:
     )
 
 
-def deviations(readings: DataFrame, cycles: DataFrame) -> DataFrame:
+def pool_cycles(cycles: DataFrame) -> DataFrame:
+    """Per kind, a ``pooled`` cycle for series without history. Its spread covers the differences between series."""
+    level, sine, cosine, spread = (F.percentile_approx(name, 0.5, 200) for name in _CYCLE)
+    # For a normal distribution, these two quantiles lie one standard deviation from the median.
+    between = (F.percentile_approx("level", 0.84, 200) - F.percentile_approx("level", 0.16, 200)) / 2
+    parts = level, sine, cosine, F.hypot(spread, between)
+    return cycles.groupBy("kind").agg(F.struct(*[v.alias(name) for v, name in zip(parts, _CYCLE)]).alias("pooled"))
+
+
+def deviations(readings: DataFrame, cycles: DataFrame, pooled: DataFrame) -> DataFrame:
     """Add each reading's ``normal`` value, its ``deviation`` in spreads, and its peer's kind and deviation."""
     sin, cos = _daily_wave()
-    normal = F.col("level") + F.coalesce(F.col("sine") * sin + F.col("cosine") * cos, F.lit(0.0))
-    deviation = F.when(is_finite(F.col("reading")), (F.col("reading") - normal) / F.col("spread"))
-    rated = lookup_join(readings, SERIES, cycles, "seq").select(
-        *readings.columns, "spread", normal.alias("normal"), deviation.alias("deviation")
+    level, sine, cosine, spread = (F.coalesce(name, f"pooled.{name}") for name in _CYCLE)
+    normal = level + F.coalesce(sine * sin + cosine * cos, F.lit(0.0))
+    deviation = F.when(is_finite(F.col("reading")), (F.col("reading") - normal) / spread)
+    rated = lookup_join(lookup_join(readings, SERIES, cycles, "seq"), ["kind"], pooled, "seq").select(
+        *readings.columns, spread.alias("spread"), normal.alias("normal"), deviation.alias("deviation")
     )
     other_kind = F.when(~F.col("before.kind").eqNullSafe(F.col("kind")), F.col("before"))
     peer = F.coalesce(other_kind, "earlier_peer")
     return scan(
-        rated,
+        materialize(rated, "rated-readings"),
         ["sensor_id"],
         ARRIVAL,
         {"before": previous(F.struct("kind", "deviation"))},
@@ -90,7 +101,7 @@ def fit_couplings(history: DataFrame, prior_readings: int = 20) -> DataFrame:
 def score(rated: DataFrame, couplings: DataFrame, limit: float = 4.0) -> DataFrame:
     """``expected``, ``score`` and ``is_anomaly`` for rows from ``deviations``.
 
-    The score is null for a reading that is not finite, and for a series that has no model yet.
+    The score is null for a reading that is not finite, and for a kind that has no history.
     """
     peer = F.greatest(F.least(F.coalesce("peer_deviation", F.lit(0.0)), F.lit(_CLIP)), F.lit(-_CLIP))
     explained = F.coalesce("coupling", F.lit(0.0)) * peer

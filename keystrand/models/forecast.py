@@ -4,6 +4,9 @@ The previous reading is a poor forecast when it was noisy, and a bad one when it
 towards the median of the last five readings, keeping the share ``weight`` of its distance. If that distance is
 over ``gate``, the median of the last three stands in, which ignores a spike but soon follows a shift. Training
 picks, for each kind, the gate and weight with the least loss.
+
+Where the last readings are *erratic*, as when several devices share an id, they may say nothing at all. A kind
+then gets its ``typical`` value as the forecast, if in its history that was right more often.
 """
 
 import itertools
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from keystrand.functions.numbers import is_finite
 from keystrand.operators.alerts import ARRIVAL, SERIES
 from keystrand.operators.scan import recent, scan
-from keystrand.operators.skew import lookup_join
+from keystrand.operators.skew import lookup_join, null_safe_join
 
 LOSS_CAP = 5.0
 # The gates and weights to try. The first pair in effect repeats the previous reading.
@@ -25,6 +28,7 @@ def examples(readings: DataFrame) -> DataFrame:
     """Every finite reading that has an earlier one, with what a forecast may know: only earlier readings."""
     earlier = F.col("earlier")
     padded = F.array(*[F.coalesce(earlier[back], earlier[0]) for back in range(5)])
+    ranked = F.sort_array(padded)
     return (
         scan(readings.where(is_finite(F.col("reading"))), SERIES, ARRIVAL, {"earlier": recent(F.col("reading"), 5)})
         .where(earlier[0].isNotNull())
@@ -34,13 +38,14 @@ def examples(readings: DataFrame) -> DataFrame:
             "reading",
             earlier[0].alias("previous"),
             F.sort_array(F.slice(padded, 1, 3))[1].alias("median3"),
-            F.sort_array(padded)[2].alias("median5"),
+            ranked[2].alias("median5"),
+            (ranked[3] - ranked[1] > 2 * LOSS_CAP).alias("is_erratic"),
         )
     )
 
 
 def train(history: DataFrame, min_examples: int = 200) -> DataFrame:
-    """The model: ``gate`` and ``weight`` for each kind with enough examples, and one ``is_fallback`` row."""
+    """``gate``, ``weight`` and ``typical`` for each kind with enough examples, and one ``is_fallback`` row."""
     scored = [
         F.struct(
             F.avg(_loss(_forecast(F.lit(gate), F.lit(weight)))).alias("loss"),
@@ -50,7 +55,7 @@ def train(history: DataFrame, min_examples: int = 200) -> DataFrame:
         )
         for tie_break, (gate, weight) in enumerate(CANDIDATES)
     ]
-    return (
+    best = (
         history.rollup("kind")
         .agg(
             (F.grouping("kind") == 1).alias("is_fallback"),
@@ -60,13 +65,15 @@ def train(history: DataFrame, min_examples: int = 200) -> DataFrame:
         .where(F.col("is_fallback") | (F.col("examples") >= min_examples))
         .select("kind", "is_fallback", "examples", "best.gate", "best.weight", "best.loss")
     )
+    return null_safe_join(best, ["kind"], _typical_values(history, min_examples))
 
 
 def predict(cases: DataFrame, model: DataFrame) -> DataFrame:
     """``seq``, ``reading``, ``previous`` and ``predicted`` for rows from ``examples``."""
     gate, weight = model.where("is_fallback").select("gate", "weight").first() or CANDIDATES[0]
-    by_kind = model.where(~F.col("is_fallback")).select("kind", "gate", "weight")
-    predicted = _forecast(F.coalesce("gate", F.lit(gate)), F.coalesce("weight", F.lit(weight)))
+    by_kind = model.where(~F.col("is_fallback")).select("kind", "gate", "weight", "typical")
+    smoothed = _forecast(F.coalesce("gate", F.lit(gate)), F.coalesce("weight", F.lit(weight)))
+    predicted = F.coalesce(F.when(F.col("is_erratic"), F.col("typical")), smoothed)
     matched = lookup_join(cases, ["kind"], by_kind, spread_by="seq")
     return matched.select("seq", "reading", "previous", predicted.alias("predicted"))
 
@@ -80,6 +87,23 @@ def mean_losses(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _typical_values(history: DataFrame, min_examples: int) -> DataFrame:
+    """The whole number most often nearest to a kind's erratic readings, if it beats the previous reading."""
+    hits, previous_hits = F.count("*"), F.count_if(_loss(F.col("previous")) <= 0.5)
+    return (
+        history.where("is_erratic")
+        .groupBy("kind", F.rint("reading").alias("typical"))
+        .agg(hits.alias("hits"), previous_hits.alias("previous_hits"))
+        .groupBy("kind")
+        .agg(
+            F.max_by("typical", F.struct("hits", "typical")).alias("typical"),
+            ((F.sum("hits") >= min_examples) & (F.max("hits") > F.sum("previous_hits"))).alias("is_better"),
+        )
+        .where("is_better")
+        .drop("is_better")
+    )
+
+
 def _forecast(gate: Column, weight: Column) -> Column:
     distance = F.col("previous") - F.col("median5")
     return F.when(F.abs(distance) <= gate, F.col("median5") + weight * distance).otherwise(F.col("median3"))

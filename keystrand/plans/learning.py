@@ -54,10 +54,11 @@ def sensor_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far every reading after the history is from its series' normal. Both parts of the model are stored."""
+    """How far every reading after the history is from its series' normal. The model is stored."""
     readings = load(spark, data_dir, "sensor_readings")
     is_history = F.col("seq") <= midpoint(readings, "seq")
     cycles = stored(anomalies.fit_cycles(readings.where(is_history)), "daily-cycles")
-    rated = materialize(anomalies.deviations(readings, cycles), "deviations")
+    pooled = stored(anomalies.pool_cycles(cycles), "pooled-cycles")
+    rated = materialize(anomalies.deviations(readings, cycles, pooled), "deviations")
     couplings = stored(anomalies.fit_couplings(rated.where(is_history)), "kind-couplings")
     return anomalies.score(rated.where(~is_history), couplings)

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from keystrand.functions.numbers import DAY_MS
+from keystrand.models.forecast import mean_losses
 from keystrand.plans.learning import next_reading_forecast, sensor_anomaly_scores, sensor_behaviour_clusters
 from tests.odd_tables import write_tables
 from tests.support import tuples
@@ -46,6 +47,23 @@ def test_a_broken_relation_between_kinds_is_found_although_both_values_are_usual
     assert all(step >= 1100 and kind == "humidity" for step, kind in found)
 
 
+def test_a_new_sensor_is_judged_against_its_kind(spark, tmp_path):
+    tables = climate(lambda step, weather: (0, 0))
+    *_, usual, clock = tables["sensor_readings"][-2]
+    newcomers = [("temperature", usual), ("temperature", 90.0), ("unheard of", 1.0)]
+    tables["sensor_readings"] += [(2 * STEPS + n, "new", *reading, clock) for n, reading in enumerate(newcomers)]
+    scores = sensor_anomaly_scores(spark, write_tables(tmp_path, tables)).where("sensor_id = 'new'").orderBy("seq")
+    assert tuples(scores.selectExpr("is_anomaly", "score IS NULL")) == [(False, False), (True, False), (False, True)]
+
+
+def test_an_id_that_many_devices_share_is_forecast_by_its_typical_value(spark, tmp_path):
+    pick = random.Random(0)
+    values = [20.0 if pick.random() < 0.3 else pick.uniform(0, 1000) for _ in range(2000)]
+    rows = [(seq, "shared", "k", value, 0) for seq, value in enumerate(values)]
+    losses = mean_losses(next_reading_forecast(spark, write_tables(tmp_path, {"sensor_readings": rows}))).first()
+    assert losses.predicted_loss < 0.85 * losses.previous_loss
+
+
 def test_a_forecast_knows_neither_its_own_reading_nor_later_ones(spark, tmp_path_factory):
     def forecasts(disturbance):
         data_dir = write_tables(tmp_path_factory.mktemp("climate"), climate(disturbance))
