@@ -1,11 +1,8 @@
-"""The command line: ``python -m keystrand JOB [options]``. Without a job it runs ``fan-out``."""
+"""One function per command: it turns the options into sources and sinks, and runs the job."""
 
-import argparse
 import dataclasses
-import logging
 import pkgutil
-import sys
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -16,14 +13,13 @@ from keystrand.connectors.aws import AwsConnection
 from keystrand.connectors.dynamodb import DynamoTable
 from keystrand.connectors.jdbc import JdbcTable
 from keystrand.connectors.kafka import KafkaTopic, TopicFolder
-from keystrand.connectors.kinesis import KinesisStream, OutputShardFolder, Position, ShardedStream, ShardFolder
+from keystrand.connectors.kinesis import KinesisStream, OutputShardFolder, ShardedStream, ShardFolder
 from keystrand.jobs import alerts, lookups, shards, tables, topics, totals
 from keystrand.jobs.uploads import ReadingStore
 from keystrand.operators.alerts import JumpRule
 from keystrand.operators.items import ITEM_ATTRIBUTES, ITEM_KEY
 from keystrand.operators.messages import Dialect
 from keystrand.operators.shards import SHARD_ORDER
-from keystrand.session import get_session
 from keystrand.sinks import Sink
 from keystrand.sinks.catalog import CatalogTable
 from keystrand.sinks.console import PrintSink
@@ -39,13 +35,6 @@ from keystrand.workspace import new_folder
 _FOLDER = "folder:"
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args((sys.argv[1:] if arguments is None else arguments) or ["fan-out"])
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("keystrand").setLevel(logging.INFO)
-    args.run(get_session(f"keystrand {args.job}"), args)
-
-
 def fan_out(spark: SparkSession, args: Namespace) -> None:
     """Copy one table into two declared sink tables in one submission."""
     if args.input:
@@ -109,6 +98,31 @@ def topic_relay(spark: SparkSession, args: Namespace) -> None:
     _supervise(args, lambda options: topics.start_relay(source, sink, options, args.group))
 
 
+def topic_archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive a Kafka topic's records exactly once in folders by topic and day."""
+    source = _topic(spark, args, args.topic)
+    _supervise(args, lambda options: topics.start_archive(source, args.output, options))
+
+
+def topic_route(spark: SparkSession, args: Namespace) -> None:
+    """Sort a Kafka topic's records into tables of updates, probes, others and dead letters."""
+    source = _topic(spark, args, args.topic)
+    sinks = {route: AppendTable(spark, f"{args.output}/{route}") for route in topics.ROUTES}
+    _supervise(args, lambda options: topics.start_routing(source, sinks, options, _from_fields(Dialect, args)))
+
+
+def topic_dedup(spark: SparkSession, args: Namespace) -> None:
+    """Deliver a Kafka topic's records without the copies that producer retries have left."""
+    source, sink = _topic(spark, args, args.topic), _sink(spark, args.sink)
+    _supervise(args, lambda options: topics.start_deduplication(source, sink, options))
+
+
+def topic_replay(spark: SparkSession, args: Namespace) -> None:
+    """Deliver a Kafka topic's records again from a point in time, and print where each partition starts."""
+    source, sink = _topic(spark, args, args.topic), _sink(spark, args.sink)
+    _supervise(args, lambda options: topics.start_replay_since(source, args.since, sink, PrintSink(), options))
+
+
 def topic_to_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert a Kafka topic's messages for some recipients, with their lookups, into a relational table."""
     if args.database.startswith(_FOLDER):
@@ -129,6 +143,13 @@ def shard_relay(spark: SparkSession, args: Namespace) -> None:
     _supervise(args, lambda options: shards.start_relay(_sharded_stream(spark, args), sink, options))
 
 
+def shard_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Raise jump alerts on the JSON readings of a Kinesis stream and publish them to a Kafka topic."""
+    source, sink = _sharded_stream(spark, args), _topic(spark, args, args.output_topic)
+    quarantine = _sink(spark, args.quarantine)
+    _supervise(args, lambda options: alerts.start_shard_alerts(source, sink, quarantine, options, _rule(args)))
+
+
 def shard_to_items(spark: SparkSession, args: Namespace) -> None:
     """Put the JSON readings of a Kinesis stream into a DynamoDB table keyed by id and timestamp."""
     endpoint = args.endpoint if args.table_endpoint is None else args.table_endpoint
@@ -152,121 +173,6 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _sink(spark, args.sink).write(plan(spark, args.input))
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(
-        prog="keystrand",
-        epilog="A SINK is print, text:FOLDER or table:FOLDER. In place of brokers, an endpoint or a database, "
-        "folder:FOLDER uses one subfolder of Parquet files for each topic, stream or table.",
-    )
-    jobs = parser.add_subparsers(dest="job", required=True)
-
-    def job(
-        run: Callable[[SparkSession, Namespace], None], *groups: Callable[[ArgumentParser], None]
-    ) -> ArgumentParser:
-        command = jobs.add_parser(
-            run.__name__.replace("_", "-"),
-            help=run.__doc__,
-            description=run.__doc__,
-            epilog=parser.epilog,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
-        command.set_defaults(run=run)
-        for add_group in groups:
-            add_group(command)
-        return command
-
-    command = job(fan_out)
-    command.add_argument("--input", help="Parquet with row_id and row_data; without it, two example rows")
-    command.add_argument("--output", help="where new tables are kept; without it, their rows are printed")
-    command.add_argument("--tables", nargs=2, default=tables.SINK_TABLES, help="the two sink tables")
-
-    job(file_alerts, _add_input, _add_sink, _add_quarantine, _add_rule)
-    job(load_files, _add_input).add_argument("--store", required=True, help="the folder of loaded readings")
-
-    command = job(alert_stream, _add_input, _add_sink, _add_rule, _add_stream)
-    command.add_argument("--restore", metavar="FOLDER/NAME", help="a snapshot to start from")
-
-    command = job(alert_snapshot)
-    command.add_argument("--checkpoint", required=True, help="the stopped stream's checkpoint")
-    command.add_argument("--snapshot", required=True, metavar="FOLDER/NAME", help="the snapshot to create")
-
-    command = job(running_total, _add_input, _add_sink, _add_optional_stream)
-    command.add_argument("--handover", metavar="FOLDER/NAME", help="totals that a batch saves and a stream starts from")
-
-    job(tag_lookup, _add_input, _add_sink, _add_quarantine, _add_dialect, _add_optional_stream)
-
-    command = job(topic_relay, _add_kafka, _add_stream)
-    command.add_argument("--output-topic", default=topics.OUTPUT_TOPIC, help="the topic to write")
-    command.add_argument("--group", default=topics.RELAY_GROUP, help="the consumer group")
-
-    command = job(topic_to_database, _add_kafka, _add_quarantine, _add_dialect, _add_stream)
-    command.add_argument("--recipients", nargs="+", required=True, help="whose messages to keep")
-    command.add_argument("--database", required=True, help="a JDBC URL")
-    command.add_argument("--table", required=True, help="the table to upsert into")
-
-    command = job(shard_relay, _add_kinesis, _add_stream)
-    command.add_argument("--output-stream", default=shards.OUTPUT_STREAM, help="the stream to write")
-
-    command = job(shard_to_items, _add_kinesis, _add_quarantine, _add_stream)
-    command.add_argument("--table", required=True, help="the table to put items into")
-    command.add_argument("--table-endpoint", help="the table's endpoint, if it is not the stream's")
-
-    job(query, _add_input, _add_sink).add_argument("name", metavar="MODULE.QUERY", help="a query in keystrand.plans")
-    return parser
-
-
-def _add_input(command: ArgumentParser) -> None:
-    command.add_argument("--input", required=True, help="the folder to read")
-
-
-def _add_sink(command: ArgumentParser) -> None:
-    command.add_argument("--sink", default="print", metavar="SINK", help="where results go")
-
-
-def _add_quarantine(command: ArgumentParser) -> None:
-    command.add_argument("--quarantine", default="print", metavar="SINK", help="where unusable input goes")
-
-
-def _add_rule(command: ArgumentParser) -> None:
-    command.add_argument("--threshold", type=float, default=JumpRule.threshold, help="the largest silent step")
-    command.add_argument("--zero-counts", action="store_true", help="compare with a previous reading of zero too")
-
-
-def _add_dialect(command: ArgumentParser) -> None:
-    _add_fields(command, Dialect)
-
-
-def _add_stream(command: ArgumentParser, required: bool = True) -> None:
-    command.add_argument("--checkpoint", required=required, help="a shared folder; reuse it to resume")
-    command.add_argument("--drain", action="store_true", help="stop after the input that is there now")
-    command.add_argument("--interval", default="5 seconds", help="the least time between micro-batches")
-    command.add_argument("--restarts", type=int, default=5, help="how often in a row to restart after a failure")
-    command.add_argument("--state-partitions", type=int, help="the parallelism of the state")
-    command.add_argument("--state-groups", type=int, help="keep keys in this many groups of state")
-
-
-def _add_optional_stream(command: ArgumentParser) -> None:
-    _add_stream(command, required=False)
-
-
-def _add_kafka(command: ArgumentParser) -> None:
-    command.add_argument("--brokers", default=KafkaTopic.brokers, help="the bootstrap servers")
-    command.add_argument("--topic", default=topics.INPUT_TOPIC, help="the topic to read")
-    command.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="passed to Spark")
-
-
-def _add_kinesis(command: ArgumentParser) -> None:
-    command.add_argument("--stream", default=shards.INPUT_STREAM, help="the stream to read")
-    command.add_argument("--position", type=Position, default=Position.LATEST, help=" or ".join(Position))
-    _add_fields(command, AwsConnection)
-
-
-def _add_fields(command: ArgumentParser, settings: type) -> None:
-    for field in dataclasses.fields(settings):
-        words = field.name.split("_")
-        command.add_argument("--" + "-".join(words), default=field.default, help="the " + " ".join(words))
-
-
 def _from_fields[Settings](settings: type[Settings], args: Namespace) -> Settings:
     return settings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(settings)})
 

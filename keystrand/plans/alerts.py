@@ -87,7 +87,7 @@ def sensor_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the alert stream remembers after all readings, taken from the checkpoint that it leaves."""
     replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=1)
     sink = new_table(spark, "alerts")
-    replay.run(lambda: jobs.start_alerts(replay.stream(), sink, replay.options), restart=False)
+    replay.run(lambda: jobs.start_alerts(replay.stream(), sink, replay.options, only_alerts=True), restart=False)
     return jobs.saved_readings(spark, replay.options.checkpoint).withColumnRenamed("reading", "last_reading")
 
 

@@ -27,6 +27,7 @@ def silence_changes(readings: DataFrame, longer_than_ms: int = 6 * HOUR_MS) -> D
 
     A later ``revision`` of a sensor and ``from_ms`` replaces the earlier one, or has ``withdrawn`` it. State
     holds only the spans between a sensor's silences, and readings are reduced to spans before the shuffle.
+    Both grow with the time that a sensor's clock has covered, by a span per period at most, not with its rows.
     """
     changes_type = StructType.fromDDL(_CHANGES)
 

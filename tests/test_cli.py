@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 
 from keystrand.cli import main
+from keystrand.jobs.topics import ROUTES, read_archive
 from keystrand.plans import alerts_sql, messages_sql, topics_sql, totals_sql
 from keystrand.sinks.folders import AppendTable
-from tests.support import assert_matches_sql, table_rows
+from tests.support import assert_matches_sql, run_sql, table_rows
 
 
 @pytest.fixture
@@ -100,6 +101,22 @@ def test_topic_jobs(spark, odd_dir, tmp_path, copy_table):
     assert_matches_sql(AppendTable(spark, f"{tmp_path}/messages").read(), topics_sql.MESSAGES_WITH_LOOKUPS, odd_dir)
 
 
+def test_topic_upkeep_jobs(spark, odd_dir, tmp_path, copy_table):
+    def count(*folders):
+        return sum(AppendTable(spark, f"{tmp_path}/{folder}").read().count() for folder in folders)
+
+    copy_table("topic_records", "input_topic")
+    common = f"--brokers folder:{tmp_path} --drain --checkpoint {tmp_path}/job"
+    run(f"topic-archive {common}-1 --output {tmp_path}/archive")
+    run(f"topic-route {common}-2 --output {tmp_path}")
+    run(f"topic-dedup {common}-3 --sink table:{tmp_path}/firsts")
+    run(f"topic-replay {common}-4 --sink table:{tmp_path}/replayed --since 2025-03-06T12:00Z")
+    records = len(run_sql(topics_sql.ROUTED_RECORDS, odd_dir))
+    assert read_archive(spark, f"{tmp_path}/archive").count() == count(*ROUTES) == records
+    assert count("firsts") == len(run_sql(topics_sql.FIRST_COPIES, odd_dir)) < records
+    assert count("replayed") == len(run_sql(topics_sql.RECORDS_SINCE, odd_dir)) < records
+
+
 def test_shard_jobs_attach_at_the_latest_record_unless_told_otherwise(spark, odd_dir, tmp_path, copy_table):
     copy_table("shard_records", "input_stream")
     common = f"--endpoint folder:{tmp_path} --drain"
@@ -111,6 +128,9 @@ def test_shard_jobs_attach_at_the_latest_record_unless_told_otherwise(spark, odd
     run(f"shard-to-items {common} --checkpoint {tmp_path}/job --position TRIM_HORIZON --table items")
     assert not AppendTable(spark, f"{tmp_path}/items").read().isEmpty()
 
+    run(f"shard-alerts {common} --checkpoint {tmp_path}/alerts --position TRIM_HORIZON --brokers folder:{tmp_path}")
+    assert b"Sensor offset alert!" in spark.read.parquet(f"{tmp_path}/output_topic").first().payload
+
 
 def test_a_ready_made_query_by_name(spark, odd_dir, tmp_path):
     run(f"query alerts.alert_episodes --input {odd_dir} --sink table:{tmp_path}")
