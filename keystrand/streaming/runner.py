@@ -51,7 +51,13 @@ def start_stream(
     def handle(rows: DataFrame, batch_id: int) -> None:
         job_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            deliver(rows.persist() if cache else rows, f"{job_id}-{batch_id}")
+            if cache:
+                # Filling the cache first keeps readers that start together from each computing the batch.
+                rows.persist().select().write.format("noop").mode("append").save()
+            # Spark turns adaptive execution off for stateful streams. It is safe for what follows the state, and
+            # without it all the work that leads up to a broadcast counts against that broadcast's timeout.
+            with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": True}):
+                deliver(rows, f"{job_id}-{batch_id}")
         finally:
             rows.unpersist()
 

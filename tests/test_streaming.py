@@ -13,6 +13,7 @@ from keystrand.jobs.tables import start_fan_out
 from keystrand.jobs.topics import read_archive, start_archive
 from keystrand.jobs.totals import start_totals
 from keystrand.operators.alerts import JumpRule
+from keystrand.operators.user_code import map_records
 from keystrand.plans.alerts import sensor_alert_stream
 from keystrand.plans.alerts_sql import ALERTS_AND_READINGS
 from keystrand.plans.common import new_table
@@ -127,6 +128,18 @@ def test_a_failure_between_two_sinks_is_made_good(spark):
         assert_rows(sink.read(), [(1, "a"), (1, "a"), (2, "b")])
 
 
+def test_a_cached_batch_is_computed_before_it_is_handed_over(spark):
+    replay, computed = Replay(spark.range(10), min_batches=1), spark.sparkContext.accumulator(0)
+    counted = map_records(replay.stream(), lambda record: computed.add(1) or record, "id bigint")
+    seen = []
+
+    def deliver(rows, label):
+        seen.extend([computed.value, rows.count(), computed.value])
+
+    replay.run(lambda: start_stream(counted, deliver, replay.options, cache=True))
+    assert seen == [10, 10, 10]
+
+
 def test_late_readings_split_shorten_and_remove_silences(spark):
     table = UpsertTable(spark, new_folder(spark, "silences"), SILENCE_KEY, ["revision"], "withdrawn")
     sink = FailOnce(table, after_write=True)
