@@ -45,7 +45,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--output", help="where new tables are kept; without it, their rows are printed")
     command.add_argument("--tables", nargs=2, default=tables.SINK_TABLES, help="the two sink tables")
 
-    job(commands.file_alerts, _input, _sink, _quarantine, _rule)
+    job(commands.file_alerts, _input, _sink, _quarantine, _rule, _optional_stream)
     job(commands.load_files, _input).add_argument("--store", required=True, help="the folder of loaded readings")
 
     command = job(commands.alert_stream, _input, _sink, _rule, _stream)

@@ -50,9 +50,13 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
 
 
 def file_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Turn a folder of JSON array files into reading lines and jump alert lines."""
-    sink = _sink(spark, args.sink, alerts.FILE_LINE_ORDER)
-    alerts.run_file_alerts(UploadFolder(spark, args.input), sink, _sink(spark, args.quarantine), _rule(args))
+    """Turn a folder of JSON array files into reading and alert lines. With a checkpoint, keep watching it."""
+    uploads, quarantine = UploadFolder(spark, args.input), _sink(spark, args.quarantine)
+    if args.checkpoint:
+        files, sink = uploads.read_stream(), _sink(spark, args.sink, alerts.FILE_STREAM_ORDER)
+        _supervise(args, lambda options: alerts.start_file_alerts(files, sink, quarantine, options, _rule(args)))
+    else:
+        alerts.run_file_alerts(uploads, _sink(spark, args.sink, alerts.FILE_LINE_ORDER), quarantine, _rule(args))
 
 
 def load_files(spark: SparkSession, args: Namespace) -> None:

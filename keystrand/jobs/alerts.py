@@ -26,6 +26,7 @@ from keystrand.streaming.snapshots import Snapshot
 from keystrand.workspace import materialize
 
 FILE_LINE_ORDER = ("file_id", "pos", "emit_idx")
+FILE_STREAM_ORDER = ("file_id", "file_name", "pos", "emit_idx")
 ALERT_STATE = "sensor_id string, kind string, reading double"
 
 
@@ -45,12 +46,12 @@ def run_file_alerts(uploads: Uploads, sink: Sink, quarantine: Sink, rule: JumpRu
 def start_file_alerts(
     uploads: DataFrame, sink: Sink, quarantine: Sink, options: StreamOptions, rule: JumpRule = JumpRule()
 ) -> StreamingQuery:
-    """The same as ``run_file_alerts`` for a stream of uploaded files."""
-    order, is_reading = ["file_id", "pos"], F.col("problem").isNull()
+    """The same as ``run_file_alerts`` for a stream of uploaded files, where ``file_name`` breaks ties."""
+    order, is_reading = ["file_id", "file_name", "pos"], F.col("problem").isNull()
 
     def deliver(batch: DataFrame, label: str) -> None:
         events = alerts_and_readings(batch.where(is_reading), rule, carried_first(order)).where(IS_NEW)
-        lines = with_line(events).select(*FILE_LINE_ORDER, "line")
+        lines = with_line(events).select(*FILE_STREAM_ORDER, "line")
         write_all([(sink, lines), (quarantine, batch.where(~is_reading).drop(IS_NEW, *READING_COLUMNS))], label)
 
     parsed = parse_uploads(uploads)

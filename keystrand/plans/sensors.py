@@ -63,7 +63,7 @@ def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per series, as a stream keeps them up to date however late readings arrive."""
     replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=3)
     # An hour's count only ever grows, so it tells the newer of two rows.
-    table = UpsertTable(spark, new_folder(spark, "hourly-stats"), [*SERIES, "hour_ms"], version=["readings"])
+    table = UpsertTable(spark, new_folder(spark, "hours"), [*SERIES, "hour_ms"], ["readings"], unique_batches=True)
     replay.run(lambda: start_stream(sensor_health.hourly_stats(replay.stream()), table.write, replay.options))
     return table.read()
 
@@ -71,6 +71,7 @@ def sensor_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's gaps of over six hours, as a stream leaves them after late readings have revised them."""
     replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=3)
-    table = UpsertTable(spark, new_folder(spark, "silences"), SILENCE_KEY, version=["revision"], withdrawn="withdrawn")
+    folder = new_folder(spark, "silences")
+    table = UpsertTable(spark, folder, SILENCE_KEY, version=["revision"], withdrawn="withdrawn", unique_batches=True)
     replay.run(lambda: start_stream(silence_changes(replay.stream()), table.write, replay.options))
     return table.read().drop("revision")

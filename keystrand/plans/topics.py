@@ -84,7 +84,7 @@ def topic_running_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of the messages for ``RECIPIENTS``, with the answer to each probe."""
     replay, topic = replay_topic(spark, data_dir)
-    table = UpsertTable(spark, new_folder(spark, "messages"), RECORD_KEY, version=["record_offset"])
+    table = UpsertTable(spark, new_folder(spark, "messages"), RECORD_KEY, ["record_offset"], unique_batches=True)
     quarantine = new_table(spark, "quarantine")
     replay.run(lambda: start_topic_to_database(topic, RECIPIENTS, table, quarantine, replay.options))
     return table.read()

@@ -66,6 +66,8 @@ class UpsertTable:
     Of all rows ever written for a key, the one with the greatest ``version`` columns counts, so a batch can be
     repeated at any later time. Writes store only their own changes, and ``read`` resolves them. Null keys are
     keys like any other, a null version is the oldest, and a true ``withdrawn`` column deletes its key.
+
+    Set ``unique_batches`` if no batch has two rows for a key, which saves each write a shuffle.
     """
 
     def __init__(
@@ -75,12 +77,13 @@ class UpsertTable:
         keys: Sequence[str],
         version: Sequence[str],
         withdrawn: str | None = None,
+        unique_batches: bool = False,
     ):
-        self._changes = AppendTable(spark, path)
+        self._changes, self._unique_batches = AppendTable(spark, path), unique_batches
         self._keys, self._version, self._withdrawn = keys, version, withdrawn
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._changes.write(last_per_key(rows, self._keys, self._version), batch)
+        self._changes.write(rows if self._unique_batches else last_per_key(rows, self._keys, self._version), batch)
 
     def read(self) -> DataFrame:
         current = last_per_key(self._changes.read(), self._keys, self._version)

@@ -3,12 +3,15 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from keystrand.functions.text import utf8_text
 from keystrand.operators.scan import row_number, scan
 
+_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+
 
 class Uploads(Protocol):
     def read(self, loaded: DataFrame | None = None) -> DataFrame:
@@ -37,12 +40,7 @@ class UploadFolder:
     pattern: str = "*.json"
 
     def read(self, loaded: DataFrame | None = None) -> DataFrame:
-        files = (
-            self.spark.read.format("binaryFile")
-            .options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
-            .load(self.path)
-            .select(F.col("path").alias("file_name"), utf8_text(F.col("content")).alias("body"))
-        )
+        files = self._load(self.spark.read).drop("file_id")
         names, last_id = files.select("file_name"), 0
         if loaded is not None:
             names = names.join(loaded, "file_name", "anti")
@@ -51,3 +49,15 @@ class UploadFolder:
         return numbered.join(files, "file_name").select(
             (F.col("number") + last_id).alias("file_id"), "file_name", "body"
         )
+
+    def read_stream(self) -> DataFrame:
+        """The files as they appear. Here ``file_id`` is the time of upload, which several files may share."""
+        return self._load(self.spark.readStream)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.format("binaryFile").schema(_BINARY_FILE)
+        return files.load(self.path, recursiveFileLookup=True, pathGlobFilter=self.pattern).select(
+            F.unix_millis("modificationTime").alias("file_id"),
+            F.col("path").alias("file_name"),
+            utf8_text(F.col("content")).alias("body"),
+        )

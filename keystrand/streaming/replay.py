@@ -11,7 +11,7 @@ from keystrand.operators.skew import Order, with_range_number
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions
 from keystrand.streaming.supervisor import Supervisor
-from keystrand.workspace import Folder, Scratch, new_folder
+from keystrand.workspace import Folder, Scratch, new_folder, shared_folder
 
 BATCH_ROWS_PER_CORE = 500_000
 ROWS_PER_STATE_GROUP = 10_000
@@ -48,7 +48,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, order: Order = (), min_batches: int = 2, batch_rows: int | None = None):
         self._spark, self._rows = rows.sparkSession, rows
-        self._scratch = Scratch(self._spark, "replay")
+        self._scratch = Scratch(self._spark, f"{shared_folder(self._spark)}/replay")
         self.inbox = f"{self._scratch.path}/inbox"
         cores, row_count = self._spark.sparkContext.defaultParallelism, rows.count()
         self.options = StreamOptions(

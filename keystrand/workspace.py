@@ -42,11 +42,10 @@ class Folder:
 
 
 class Scratch(Folder):
-    """A new folder of its own in the shared folder. It is the only kind of folder that can be removed."""
+    """A folder under a new, unique name that starts with ``stem``. No other kind of folder can be removed."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, new_folder(spark, purpose))
-        self.create()
+    def __init__(self, spark: SparkSession, stem: str):
+        super().__init__(spark, f"{stem}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -55,14 +54,18 @@ class Scratch(Folder):
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden folder to write to, which becomes ``parent/name`` once the block has succeeded."""
-    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-    yield draft
-    Folder(spark, draft).move_to(Folder(spark, f"{parent}/{name}"))
+    draft = Scratch(spark, f"{parent}/_draft")
+    try:
+        yield draft.path
+        draft.move_to(Folder(spark, f"{parent}/{name}"))
+    except Exception:
+        draft.remove()
+        raise
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the session's shared folder, and log it."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     log.info("%s goes to %s", purpose, path)
     return path
 
@@ -74,10 +77,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for intermediate data. Only a single machine may do without one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _single_machine_folder().name

@@ -63,6 +63,18 @@ def test_file_alerts_keep_arrival_order_with_each_alert_before_its_reading(spark
     assert spark.read.parquet(f"{tmp_path}/store/load-0/readings").count() == 5
 
 
+def test_a_watched_folder_continues_its_series_in_later_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, value in ("z.json", 1), ("a.json", 5):
+        (tmp_path / "in" / name).write_text(json.dumps([{"id": "s", "value": value}]))
+        run(f"file-alerts --input {tmp_path}/in --sink table:{tmp_path}/out --checkpoint {tmp_path}/job --drain")
+    assert [row.line for row in sorted(AppendTable(spark, f"{tmp_path}/out").read().collect())] == [
+        "id=s|kind=None|value=1.0|timestamp=None",
+        "id=s|value=5.0|message=Sensor offset alert!|delta=4.0",
+        "id=s|kind=None|value=5.0|timestamp=None",
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "streams", "sql"),
     [
