@@ -70,8 +70,8 @@ def null_safe_join(left: DataFrame, keys: Sequence[str], right: DataFrame) -> Da
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough, in rows and in bytes, to send to every executor."""
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(MAX_BROADCAST_ROWS + 1)
-    return len(sizes) <= MAX_BROADCAST_ROWS and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
+    row_count, byte_count = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return row_count <= MAX_BROADCAST_ROWS and (byte_count or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_by: str) -> DataFrame:
