@@ -19,7 +19,6 @@ from keystrand.jobs.uploads import ReadingStore
 from keystrand.operators.alerts import JumpRule
 from keystrand.operators.items import ITEM_ATTRIBUTES, ITEM_KEY
 from keystrand.operators.messages import Dialect
-from keystrand.operators.shards import SHARD_ORDER
 from keystrand.sinks import Sink
 from keystrand.sinks.catalog import CatalogTable
 from keystrand.sinks.console import PrintSink
@@ -158,10 +157,10 @@ def shard_to_items(spark: SparkSession, args: Namespace) -> None:
     """Put the JSON readings of a Kinesis stream into a DynamoDB table keyed by id and timestamp."""
     endpoint = args.endpoint if args.table_endpoint is None else args.table_endpoint
     if endpoint.startswith(_FOLDER):
-        table = UpsertTable(spark, _under(endpoint, args.table), ITEM_KEY, SHARD_ORDER)
+        table = UpsertTable(spark, _under(endpoint, args.table), ITEM_KEY, ["sequence_key"])
     else:
         connection = dataclasses.replace(_from_fields(AwsConnection, args), endpoint=endpoint)
-        table = DynamoTable(args.table, ITEM_KEY, SHARD_ORDER, ITEM_ATTRIBUTES, connection)
+        table = DynamoTable(args.table, ITEM_KEY, "sequence_key", ITEM_ATTRIBUTES, connection)
     source, quarantine = _sharded_stream(spark, args), _sink(spark, args.quarantine)
     _supervise(args, lambda options: tables.start_shard_to_items(source, table, quarantine, options))
 

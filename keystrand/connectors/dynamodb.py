@@ -2,8 +2,11 @@
 
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, field
 from decimal import Decimal
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,42 +19,64 @@ from keystrand.operators.keyed import last_per_key
 MAX_REQUEST_ITEMS = 25
 MIN_NUMBER, MAX_NUMBER = 1e-130, 1e126
 
+_PUTS_IN_FLIGHT = 8
+
 
 @dataclass(frozen=True)
 class DynamoTable:
-    """Puts whole items, so the last write to a key wins and repeating the latest batch changes nothing.
+    """Puts whole items from the executors.
+
+    An item replaces the stored one with the same ``keys`` unless that has a greater ``version``, so a batch may
+    be repeated at any later time.
 
-    Within a batch, the row with the greatest ``version`` columns is the last; those columns are not stored.
-    ``attributes`` renames columns where the table calls them something else.
+    attributes: renames columns where the table calls them something else.
+    stores_version: if false, items have no ``version`` and the later write always wins. Puts then need no
+        condition and go 25 to a request, but only the latest batch may be repeated.
     """
 
     name: str
     keys: Sequence[str]
-    version: Sequence[str]
+    version: str
     attributes: Mapping[str, str] = field(default_factory=dict)
     connection: AwsConnection = AwsConnection()
     retry: Retry = Retry()
+    stores_version: bool = True
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
-        items = last_per_key(rows, self.keys, self.version).drop(*self.version)
-        items = items.withColumnsRenamed(dict(self.attributes))
+        items = last_per_key(rows, self.keys, [self.version])
+        items = (items if self.stores_version else items.drop(self.version)).withColumnsRenamed(dict(self.attributes))
         items.mapInArrow(self._put, items.schema).write.format("noop").mode("append").save()
 
     def _put(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = self.connection.client("dynamodb")
+        put = self._put_unless_older if self.stores_version else self._put_in_bulk
+        for some in batches:
+            put(client, [{name: attribute(value) for name, value in record.items()} for record in to_records(some)])
+        return iter(())
+
+    def _put_unless_older(self, client: Any, items: list[dict]) -> None:
+        version = self.attributes.get(self.version, self.version)
 
+        def put(item: dict) -> None:
+            with suppress(client.exceptions.ConditionalCheckFailedException):
+                client.put_item(
+                    TableName=self.name,
+                    Item=item,
+                    ConditionExpression="attribute_not_exists(#version) OR #version <= :version",
+                    ExpressionAttributeNames={"#version": version},
+                    ExpressionAttributeValues={":version": item[version]},
+                )
+
+        with ThreadPoolExecutor(_PUTS_IN_FLIGHT) as pool:
+            list(pool.map(put, items))
+
+    def _put_in_bulk(self, client: Any, items: list[dict]) -> None:
         def send(request: list[dict]) -> list[dict]:
             response = client.batch_write_item(RequestItems={self.name: request})
             return response.get("UnprocessedItems", {}).get(self.name, [])
 
-        puts = (
-            {"PutRequest": {"Item": {name: attribute(value) for name, value in record.items()}}}
-            for some in batches
-            for record in to_records(some)
-        )
-        for request in itertools.batched(puts, MAX_REQUEST_ITEMS):
-            self.retry.until_accepted(send, list(request))
-        return iter(())
+        for some in itertools.batched(items, MAX_REQUEST_ITEMS):
+            self.retry.until_accepted(send, [{"PutRequest": {"Item": item}} for item in some])
 
 
 def attribute(value: object) -> dict:

@@ -40,7 +40,10 @@ class ShardedStream(Protocol):
 
 @dataclass(frozen=True)
 class KinesisStream:
-    """A stream on the service. Every writer task sends under one fixed partition key, which keeps its order."""
+    """A stream on the service. Every writer task sends under one fixed partition key.
+
+    That keeps a task's records in one shard. They stay in order there unless the service refuses some of a request.
+    """
 
     spark: SparkSession
     name: str

@@ -16,7 +16,7 @@ from keystrand.operators.alerts import (
     with_line,
 )
 from keystrand.operators.readings import READING_COLUMNS, parse_payloads, parse_uploads
-from keystrand.operators.shards import SHARD_ORDER, sequence_key
+from keystrand.operators.shards import sequence_key
 from keystrand.sinks import Sink
 from keystrand.sinks.fan_out import write_all
 from keystrand.sources.uploads import Uploads
@@ -94,7 +94,7 @@ def start_shard_alerts(
 
     Payloads that are no JSON objects go to ``quarantine``.
     """
-    order, is_reading = ["generation", *SHARD_ORDER], F.col("is_reading")
+    order, is_reading = ["generation", "sequence_key"], F.col("is_reading")
     records = parse_payloads(source.read_stream(options.checkpoint)).select(
         "generation",
         "shard_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.connectors.kinesis import ShardedStream
-from keystrand.operators.shards import SHARD_ORDER, sequence_key
+from keystrand.operators.shards import sequence_key
 from keystrand.sinks import Sink
 from keystrand.streaming.carry import carry_totals, continue_totals
 from keystrand.streaming.runner import StreamOptions, start_stream
@@ -31,7 +31,7 @@ def start_ordered_read(source: ShardedStream, sink: Sink, options: StreamOptions
     records = source.read_stream(options.checkpoint).withColumns({"sequence_key": sequence_key(), "one": F.lit(1)})
 
     def deliver(batch: DataFrame, label: str) -> None:
-        counted = continue_totals(batch, ["partition_key"], ["generation", *SHARD_ORDER], "one")
+        counted = continue_totals(batch, ["partition_key"], ["generation", "sequence_key"], "one")
         sink.write(counted.withColumnRenamed("total", "key_pos").drop("sequence_key", "one"), label)
 
     return start_stream(carry_totals(records, ["partition_key"], "one"), deliver, options, cache=True)

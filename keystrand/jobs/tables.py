@@ -80,13 +80,13 @@ def run_reading_upsert(readings: DataFrame, table: Sink, quarantine: Sink) -> No
 def start_shard_to_items(
     source: ShardedStream, table: Sink, quarantine: Sink, options: StreamOptions
 ) -> StreamingQuery:
-    """Put JSON readings into a table keyed by ``ITEM_KEY`` and versioned by ``SHARD_ORDER``.
+    """Put JSON readings into a table keyed by ``ITEM_KEY`` and versioned by ``sequence_key``.
 
     Records that are no JSON objects, or lack an id or a timestamp, go to ``quarantine``.
     """
 
     def deliver(batch: DataFrame, label: str) -> None:
-        items = batch.where(has_item_key()).select(*ITEM_COLUMNS, sequence_key().alias("sequence_key"), "shard_id")
+        items = batch.where(has_item_key()).select(*ITEM_COLUMNS, sequence_key().alias("sequence_key"))
         invalid = batch.where(~has_item_key()).select("shard_id", "sequence_number", "payload")
         write_all([(table, items), (quarantine, invalid)], label)
 

@@ -10,13 +10,11 @@ from keystrand.operators.skew import fits_broadcast, lookup_join
 from keystrand.sources.literals import from_rows
 from keystrand.workspace import materialize
 
-SHARD_ORDER = ("sequence_key", "shard_id")
-
 
 def sequence_key() -> Column:
-    """``sequence_number`` as text that sorts numerically. The numbers are too long for any numeric type."""
+    """Text that sorts records by ``sequence_number``, which is too long for any numeric type, then by shard."""
     digits = F.col("sequence_number")
-    return F.concat(F.lpad(F.octet_length(digits).cast("string"), 10, "0"), digits)
+    return F.concat(F.lpad(F.octet_length(digits).cast("string"), 10, "0"), digits, F.lit("@"), "shard_id")
 
 
 def with_generation(records: DataFrame, shards: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from keystrand.jobs.alerts import start_shard_alerts
 from keystrand.jobs.tables import start_shard_to_items
 from keystrand.jobs.topics import OUTPUT_TOPIC
 from keystrand.operators.items import ITEM_COLUMNS, ITEM_KEY
-from keystrand.operators.shards import SHARD_ORDER, sequence_key, with_generation
+from keystrand.operators.shards import sequence_key, with_generation
 from keystrand.plans.common import new_table
 from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.tables import load
@@ -60,9 +60,8 @@ def shard_put_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_to_item_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table after a stream has put every valid JSON reading into it, with a stop and restart."""
-    table = UpsertTable(spark, new_folder(spark, "items"), ITEM_KEY, version=SHARD_ORDER)
-    no_version = {name: F.lit(None).cast("string") for name in SHARD_ORDER}
-    table.write(load(spark, data_dir, "stored_readings").withColumns(no_version))
+    table = UpsertTable(spark, new_folder(spark, "items"), ITEM_KEY, version=["sequence_key"])
+    table.write(load(spark, data_dir, "stored_readings").withColumn("sequence_key", F.lit(None).cast("string")))
     replay = replay_in_sequence(spark, data_dir)
     source, quarantine = ShardFolder(spark, replay.inbox, Position.TRIM_HORIZON), new_table(spark, "quarantine")
     replay.run(lambda: start_shard_to_items(source, table, quarantine, replay.options))
@@ -80,10 +79,10 @@ def shard_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_in_sequence(spark: SparkSession, data_dir: str) -> Replay:
     """A replay of the stored records in the order of their sequence numbers."""
-    return Replay(load(spark, data_dir, "shard_records"), [sequence_key(), "shard_id"])
+    return Replay(load(spark, data_dir, "shard_records"), [sequence_key()])
 
 
 def replay_by_lineage(spark: SparkSession, data_dir: str, min_batches: int = 2) -> Replay:
     """A replay of the stored records in which no shard's arrive before those of its ancestors."""
     records = with_generation(load(spark, data_dir, "shard_records"), load(spark, data_dir, "stream_shards"))
-    return Replay(records, ["generation", sequence_key(), "shard_id"], min_batches)
+    return Replay(records, ["generation", sequence_key()], min_batches)

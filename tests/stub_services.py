@@ -5,6 +5,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 
 @dataclass(frozen=True)
@@ -12,6 +13,7 @@ class StubAws:
     """A connection and its Kinesis and DynamoDB clients in one. Requests of several entries lose their first."""
 
     folder: Path
+    exceptions = SimpleNamespace(ConditionalCheckFailedException=FileExistsError)
 
     def client(self, service):
         return self
@@ -71,6 +73,15 @@ class StubAws:
         refused = self._accept([put["PutRequest"]["Item"] for put in puts])
         return {"UnprocessedItems": {table: puts[:refused]} if refused else {}}
 
+    def put_item(self, **request):
+        item, version = request["Item"], request["ExpressionAttributeNames"]["#version"]
+        assert request["ConditionExpression"] == "attribute_not_exists(#version) OR #version <= :version"
+        stored = self.folder / f"put-{item['id']['S']}-{item['timestamp']['S']}"
+        offered = request["ExpressionAttributeValues"][":version"]["S"]
+        if stored.exists() and json.loads(stored.read_text())[0][version]["S"] > offered:
+            raise self.exceptions.ConditionalCheckFailedException
+        stored.write_text(json.dumps([item]))
+
     def _accept(self, entries):
         refused = int(len(entries) > 1)
         (self.folder / f"put-{uuid.uuid4().hex}").write_text(json.dumps(entries[refused:]))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from keystrand.connectors import kinesis_reader
@@ -23,7 +23,7 @@ from keystrand.jobs.shards import start_relay
 from keystrand.jobs.tables import start_shard_to_items
 from keystrand.operators import skew
 from keystrand.operators.items import ITEM_ATTRIBUTES, ITEM_KEY
-from keystrand.operators.shards import SHARD_ORDER, with_generation
+from keystrand.operators.shards import with_generation
 from keystrand.plans import topics_sql
 from keystrand.plans.common import new_table
 from keystrand.plans.messages import RECIPIENTS
@@ -143,7 +143,7 @@ def test_kinesis_to_dynamodb_puts_the_last_write_of_each_key(spark, aws, tmp_pat
     # The payload that is no JSON is made up for the test.
     aws.set_shards({"only": {"records": [(text, 10) for text in [*readings, "plain text"]]}})
     source, quarantine = KinesisStream(spark, "in", aws, Position.TRIM_HORIZON), new_table(spark, "quarantine")
-    table = DynamoTable("items", ITEM_KEY, SHARD_ORDER, ITEM_ATTRIBUTES, aws, NO_PAUSE)
+    table = DynamoTable("items", ITEM_KEY, "sequence_key", ITEM_ATTRIBUTES, aws, NO_PAUSE, stores_version=False)
     start_shard_to_items(source, table, quarantine, StreamOptions(str(tmp_path / "job"), drain=True)).awaitTermination()
     assert sorted(aws.accepted(), key=lambda item: int(item["timestamp"]["S"])) == [
         {"id": {"S": "s"}, "timestamp": {"S": str(n)}, "kind": {"NULL": True}, "value": {"N": f"{n + 60}.0"}}
@@ -152,26 +152,47 @@ def test_kinesis_to_dynamodb_puts_the_last_write_of_each_key(spark, aws, tmp_pat
     assert_rows(quarantine.read(), [("only", "121", b"plain text")])
 
 
+def test_an_old_batch_cannot_undo_a_newer_dynamodb_item(spark, aws):
+    table = DynamoTable("items", ITEM_KEY, "version", ITEM_ATTRIBUTES, aws)
+    old, new = [("s", "1", 1.0, "a"), ("s", "2", 2.0, "b")], [("s", "1", 3.0, "c")]
+    for batch in old, new, old:
+        table.write(from_rows(spark, batch, [*ITEM_KEY, "reading", "version"]))
+    assert {item["timestamp"]["S"]: item["value"]["N"] for item in aws.accepted()} == {"1": "3.0", "2": "2.0"}
+
+
 def test_numbers_that_dynamodb_cannot_hold_are_kept_as_text():
     values = [0.0, float("nan"), 1e300, True]
     assert list(map(attribute, values)) == [{"N": "0.0"}, {"S": "nan"}, {"S": "1e+300"}, {"BOOL": True}]
 
 
-def test_kafka_gets_its_options_and_only_values(spark, monkeypatch):
+@pytest.fixture
+def kafka_calls(spark, monkeypatch):
+    """Collects the options and rows meant for Spark's Kafka package, and answers every read with one record."""
     calls = []
     kafka_schema = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
     )
     record = from_rows(spark, [(b"k", b"a\xff", "in", 2, 7, datetime(2025, 3, 3, tzinfo=UTC), 0)], kafka_schema)
-    for owner in DataStreamReader, DataFrameWriter:
+    for owner in DataFrameReader, DataStreamReader, DataFrameWriter:
         monkeypatch.setattr(owner, "options", lambda self, **options: calls.append(options) or self)
-    monkeypatch.setattr(DataStreamReader, "load", lambda self: record)
+    for owner in DataFrameReader, DataStreamReader:
+        monkeypatch.setattr(owner, "load", lambda self: record)
     monkeypatch.setattr(DataFrameWriter, "save", lambda self: calls.append(self._df.first().asDict()))
+    return calls
+
+
+def test_kafka_replays_from_a_time(spark, kafka_calls):
+    _, starts = KafkaTopic(spark, "in").read_stream_since(datetime(2025, 3, 3, tzinfo=UTC))
+    assert [call["startingTimestamp"] for call in kafka_calls] == ["1740960000000"] * 2
+    assert not any("startingOffsets" in call for call in kafka_calls)
+    assert_rows(starts, [("in", 2, 7)])
+
 
+def test_kafka_gets_its_options_and_only_values(spark, kafka_calls):
     records = KafkaTopic(spark, "in", "host:1", {"maxOffsetsPerTrigger": "5"}).read_stream("readers")
     KafkaTopic(spark, "out").write(records)
     assert_rows(records.select("partition_no", "record_offset", "record_key"), [(2, 7, b"k")])
-    assert calls == [
+    assert kafka_calls == [
         {
             "kafka.bootstrap.servers": "host:1",
             "subscribe": "in",

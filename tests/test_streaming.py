@@ -1,10 +1,13 @@
 """Streams driven by hand: each ``feed`` adds a file, starts the job, lets it drain and stops it."""
 
+import itertools
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from keystrand.connectors.kafka import TopicFolder
@@ -12,7 +15,7 @@ from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.jobs.tables import start_fan_out
 from keystrand.jobs.topics import read_archive, start_archive
 from keystrand.jobs.totals import start_totals
-from keystrand.operators.alerts import JumpRule
+from keystrand.operators.alerts import JumpRule, alerts_and_readings
 from keystrand.operators.user_code import map_records
 from keystrand.plans.alerts import sensor_alert_stream
 from keystrand.plans.alerts_sql import ALERTS_AND_READINGS
@@ -31,6 +34,8 @@ from keystrand.workspace import new_folder
 from tests.support import assert_matches_sql, assert_rows, tuples
 
 NAN = float("nan")
+NAMES = st.sampled_from(["a", "null", None])
+READINGS = st.tuples(NAMES, NAMES, st.sampled_from([1.2, 2.2, 50.0, None, NAN, -0.0]) | st.floats())
 
 
 class Inbox:
@@ -55,6 +60,17 @@ def test_a_later_batch_comes_later_whatever_its_order_column_says(spark):
     assert_rows(sink.read().select("seq", "delta"), [(9, 10.0), (1, 30.0)])
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(batches=st.lists(st.lists(READINGS, min_size=5, max_size=25), min_size=3, max_size=3), groups=st.integers(0, 2))
+def test_stream_equals_batch_wherever_the_input_is_cut(spark, batches, groups):
+    sink, arrival = new_table(spark, "alerts"), itertools.count()
+    inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options))
+    inbox.options = replace(inbox.options, state_groups=groups)
+    for batch in batches:
+        inbox.feed(*reversed([(next(arrival), *reading, 0) for reading in batch]))
+    assert_rows(sink.read(), tuples(alerts_and_readings(spark.read.parquet(inbox.folder))))
+
+
 def test_state_can_be_exported_restored_elsewhere_and_still_resumed(spark, tmp_path):
     sink = new_table(spark, "alerts")
     inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options, only_alerts=True))
