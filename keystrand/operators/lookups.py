@@ -15,6 +15,7 @@ from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
 from keystrand.operators.processors import KeyState, LookupProcessor
 from keystrand.operators.scan import latest_before, scan
+from keystrand.operators.skew import lookup_join, null_safe_join
 from keystrand.operators.user_code import process_keyed
 from keystrand.workspace import materialize
 
@@ -46,17 +47,23 @@ def answer_probes(
 
 def dispatch_summary(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Per sender: its ``updates``, ``probes``, other messages ``passed``, and ``default_probes``."""
-    headers = with_header(complete_messages(messages), dialect).drop("tags")
-    return (
-        answer_probes(headers, dialect)
+    headers, first_store = with_header(complete_messages(messages), dialect), F.col("first_store")
+    counted = headers.groupBy("sender").agg(
+        F.count_if(dialect.is_update()).alias("updates"),
+        F.count_if(dialect.is_probe()).alias("probes"),
+        F.count_if(~dialect.is_update() & ~dialect.is_probe()).alias("passed"),
+        F.min(F.when(F.col("stores").isNotNull(), F.col("seq"))).alias("first_store"),
+    )
+    senders = materialize(counted, "sender-counts")
+    # A probe gets the default exactly if it precedes its sender's first store, so nothing has to be sorted.
+    probes = headers.where(dialect.is_probe()).select("sender", "seq")
+    defaults = (
+        lookup_join(probes, ["sender"], senders.select("sender", first_store), spread_by="seq")
+        .where(first_store.isNull() | (F.col("seq") < first_store))
         .groupBy("sender")
-        .agg(
-            F.count_if(dialect.is_update()).alias("updates"),
-            F.count_if(dialect.is_probe()).alias("probes"),
-            F.count_if(~dialect.is_update() & ~dialect.is_probe()).alias("passed"),
-            F.count_if(dialect.is_probe() & F.col("update_seq").isNull()).alias("default_probes"),
-        )
+        .agg(F.count("*").alias("default_probes"))
     )
+    return null_safe_join(senders.drop(first_store), ["sender"], defaults).fillna({"default_probes": 0})
 
 
 def current_tables(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:

@@ -19,6 +19,7 @@ from keystrand.streaming.replay import Replay
 from keystrand.streaming.snapshots import Snapshot
 from keystrand.workspace import new_folder
 
+BATCH_FILES_PER_CORE = 10_000
 KIND_THRESHOLDS = (("temperature", 1.5), ("humidity", 4.0), ("pressure", 2.0), ("voltage", 3.0), ("vibration", 0.5))
 
 
@@ -77,7 +78,8 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_file_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of ``sensor_alert_job`` as a stream emits them while files keep arriving, across a restart."""
-    replay = Replay(load(spark, data_dir, "sensor_files"), ["file_id"])
+    batch_files = BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    replay = Replay(load(spark, data_dir, "sensor_files"), ["file_id"], batch_rows=batch_files)
     sink, quarantine = new_table(spark, "alert-lines"), new_table(spark, "quarantine")
     replay.run(lambda: jobs.start_file_alerts(replay.stream(), sink, quarantine, replay.options))
     return sink.read().drop("file_name")

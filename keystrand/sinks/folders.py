@@ -1,7 +1,7 @@
 """Tables in a shared folder that a retry cannot corrupt.
 
 Each write goes to a hidden folder and appears in one rename, under its batch's label. A repeated batch finds
-its label taken and changes nothing, and no write deletes anything. As with streaming checkpoints, the file
+its label taken and changes nothing, and no write deletes an earlier one. As with streaming checkpoints, the file
 system must rename folders atomically.
 """
 

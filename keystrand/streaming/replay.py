@@ -74,7 +74,7 @@ class Replay:
         """
         job = Supervisor(start, first_pause_s=0, is_transient=lambda error: PlannedFailure.__name__ in str(error))
         try:
-            job.start()
+            job.catch_up()
             for number, part in enumerate(self._pending):
                 if restart and number == len(self._pending) // 2:
                     job.stop()

@@ -29,11 +29,6 @@ class Supervisor:
         self._query: StreamingQuery | None = None
         self.failures = 0
 
-    def start(self) -> StreamingQuery:
-        """Start the stream unless it has been started."""
-        self._query = self._query or self._start()
-        return self._query
-
     def stop(self) -> None:
         if self._query:
             self._query.stop()
@@ -44,13 +39,13 @@ class Supervisor:
         self._wait(StreamingQuery.awaitTermination)
 
     def catch_up(self) -> None:
-        """Wait until the stream has processed all its input, and leave it running."""
+        """Start the stream if need be, wait until it has processed all its input, and leave it running."""
         self._wait(StreamingQuery.processAllAvailable)
 
     def _wait(self, until: Callable[[StreamingQuery], object]) -> None:
         in_a_row = 0
         while True:
-            query = self.start()
+            query = self._query = self._query or self._start()
             try:
                 until(query)
                 return
