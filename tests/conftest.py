@@ -21,6 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.ui.showConsoleProgress": "false",
+        # Many short queries: neither the optimising compiler nor call sites in error messages pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # No result may depend on the time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
