@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from keystrand.operators.keyed import last_per_key
 from keystrand.sinks.console import as_lines
+from keystrand.sources.literals import from_rows
 from keystrand.workspace import Folder, publishing
 
 
@@ -30,9 +31,13 @@ class _ParquetFolder:
             raise ValueError(f"{self.path} has the columns {self._schema.names}, not {rows.columns}")
         return rows.to(self._schema)
 
-    def _read(self, path: str) -> DataFrame:
+    def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", True)
-        return (reader if self._schema is None else reader.schema(self._schema)).parquet(path)
+        return (reader if self._schema is None else reader.schema(self._schema)).parquet(*paths)
+
+    def _highest(self, prefix: str) -> int:
+        """The number of the last subfolder named ``prefix`` and a number; 0 if there is none."""
+        return max((int(name.removeprefix(prefix)) for name in Folder(self.spark, self.path).names(prefix)), default=0)
 
 
 class AppendTable(_ParquetFolder):
@@ -49,18 +54,14 @@ class ReplaceTable(_ParquetFolder):
     """A table whose content each write replaces. Readers keep the earlier version until the new one is whole."""
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
-        with publishing(self.spark, self.path, f"version-{self._latest() + 1}") as draft:
+        with publishing(self.spark, self.path, f"version-{self._highest('version-') + 1}") as draft:
             self._conform(rows).write.parquet(draft)
 
     def read(self) -> DataFrame:
-        return self._read(f"{self.path}/version-{self._latest()}")
-
-    def _latest(self) -> int:
-        names = Folder(self.spark, self.path).names("version-")
-        return max((int(name.removeprefix("version-")) for name in names), default=0)
+        return self._read(f"{self.path}/version-{self._highest('version-')}")
 
 
-class UpsertTable:
+class UpsertTable(_ParquetFolder):
     """A table with one row per key, for jobs that have no database to write to.
 
     Of all rows ever written for a key, the one with the greatest ``version`` columns counts, so a batch can be
@@ -79,16 +80,32 @@ class UpsertTable:
         withdrawn: str | None = None,
         unique_batches: bool = False,
     ):
-        self._changes, self._unique_batches = AppendTable(spark, path), unique_batches
-        self._keys, self._version, self._withdrawn = keys, version, withdrawn
+        super().__init__(spark, path)
+        self._keys, self._version, self._withdrawn, self._unique_batches = keys, version, withdrawn, unique_batches
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._changes.write(rows if self._unique_batches else last_per_key(rows, self._keys, self._version), batch)
+        changes = rows if self._unique_batches else last_per_key(rows, self._keys, self._version)
+        _publish_once(self._conform(changes), "parquet", self.path, batch)
 
     def read(self) -> DataFrame:
-        current = last_per_key(self._changes.read(), self._keys, self._version)
+        current = self._resolve(Folder(self.spark, self.path).names("batch-"))
         return current.where(~F.col(self._withdrawn)).drop(self._withdrawn) if self._withdrawn else current
 
+    def compact(self) -> None:
+        """Fold all batches so far into a new base that later reads start from. Writers may carry on meanwhile."""
+        batches = Folder(self.spark, self.path).names("batch-")
+        with publishing(self.spark, self.path, f"base-{self._highest('base-') + 1}") as draft:
+            # Withdrawn keys stay in the base, or an old batch could bring them back.
+            self._resolve(batches).write.parquet(f"{draft}/rows")
+            from_rows(self.spark, zip(batches), "batch string").write.parquet(f"{draft}/covers")
+
+    def _resolve(self, batches: list[str]) -> DataFrame:
+        folders = batches
+        if base := self._highest("base-"):
+            covered = {row.batch for row in self.spark.read.parquet(f"{self.path}/base-{base}/covers").collect()}
+            folders = [f"base-{base}/rows", *(name for name in batches if name not in covered)]
+        return last_per_key(self._read(*[f"{self.path}/{name}" for name in folders]), self._keys, self._version)
+
 
 class TextFolder:
     """Text files with a line per row, taking each batch exactly once. Each file is sorted by ``order``."""

@@ -56,6 +56,24 @@ def test_an_old_batch_cannot_undo_a_newer_upsert(spark, tmp_path):
     assert_rows(table.read(), [("b", 1), (None, 2)])
 
 
+def test_compacting_keeps_the_content_and_spares_reads_the_old_batches(spark, tmp_path):
+    def table():
+        return UpsertTable(spark, str(tmp_path), ["key"], ["version"], withdrawn="gone")
+
+    def write(batch, *rows):
+        table().write(from_rows(spark, rows, "key string, version int, gone boolean"), batch)
+
+    write("first", ("a", 1, False), ("b", 1, False))
+    write("second", ("a", 2, True))
+    table().compact()
+    write("late", ("a", 1, False), ("c", 1, False))
+    assert_rows(table().read(), [("b", 1), ("c", 1)])
+    assert {path.split("/")[-2] for path in table().read().inputFiles()} == {"rows", "batch-late"}
+    table().compact()
+    assert_rows(table().read(), [("b", 1), ("c", 1)])
+    assert all("/base-2/" in path for path in table().read().inputFiles())
+
+
 def test_a_backfill_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     first = tuples(sensor_alert_backfill(spark, odd_dir, str(tmp_path)))
     assert first
