@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from keystrand.jobs.lookups import run_lookups
 from keystrand.jobs.tables import SINK_SCHEMA, run_fan_out, run_reading_upsert
 from keystrand.jobs.uploads import ReadingStore
-from keystrand.operators.items import ITEM_KEY
+from keystrand.operators.items import ITEM_KEY, preview_changes
 from keystrand.plans.alerts import sensor_alert_backfill
 from keystrand.plans.common import new_table
 from keystrand.plans.sensors import sensor_files_load
 from keystrand.sinks.catalog import CatalogTable
 from keystrand.sinks.folders import AppendTable, ReplaceTable, UpsertTable
 from keystrand.sources.literals import from_messages, from_rows
-from keystrand.sources.tables import load
+from keystrand.sources.tables import SCHEMAS, load
 from keystrand.sources.uploads import UploadFolder
 from keystrand.workspace import new_folder
 from tests.support import assert_rows, table_rows, tuples
@@ -90,6 +90,17 @@ def test_a_second_upsert_changes_nothing_and_keyless_rows_are_set_aside(spark, o
     assert_rows(quarantine.read(), [tuple(row.values()) for row in keyless])
 
 
+def test_a_preview_takes_null_nan_and_signed_zero_for_unchanged(spark):
+    nan = float("nan")
+    cases = [(None, None, "same"), (nan, nan, "same"), (0.0, -0.0, "same"), (None, nan, "update")]
+    items = [("s", str(clock), None, old) for clock, (old, _, _) in enumerate(cases)]
+    readings = [(clock, "s", None, new, clock) for clock, (_, new, _) in enumerate(cases)]
+    changes = preview_changes(
+        from_rows(spark, readings, SCHEMAS["sensor_readings"]), from_rows(spark, items, SCHEMAS["stored_readings"])
+    )
+    assert_rows(changes.select("ts_key", "action"), [(str(clock), case[2]) for clock, case in enumerate(cases)])
+
+
 def test_an_unencodable_update_is_set_aside_and_stores_nothing(spark):
     messages = from_messages(spark, [{"35": "X", "141": "lost", "58": None}, {"35": "P"}])
     sink, quarantine = new_table(spark, "lines"), new_table(spark, "quarantine")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from keystrand.connectors.kafka import TopicFolder
 from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.jobs.tables import start_fan_out
-from keystrand.jobs.topics import read_archive, start_archive
+from keystrand.jobs.topics import read_archive, start_archive, start_deduplication
 from keystrand.jobs.totals import start_totals
 from keystrand.operators.alerts import JumpRule, alerts_and_readings
 from keystrand.operators.user_code import map_records
@@ -174,6 +174,21 @@ def test_late_readings_split_shorten_and_remove_silences(spark):
     assert silences_after(10, 25) == [(25, 95)]
 
 
+def test_copies_are_recognised_after_a_restart_and_only_if_all_their_parts_are_equal(spark):
+    def deduplicate(folder, sink, options):
+        return start_deduplication(TopicFolder(spark, folder), sink, options)
+
+    firsts, again = new_table(spark, "firsts"), new_table(spark, "again")
+    inbox = Inbox(spark, "topic_records", lambda _, options: deduplicate(inbox.folder, firsts, options))
+    sent_at = datetime(2025, 3, 4, tzinfo=UTC)
+    sent = [(None, b"", sent_at), (b"", None, sent_at), (None, b"", sent_at + timedelta.resolution)]
+    inbox.feed(*[("t", 0, offset, *record, 0) for offset, record in enumerate(sent * 2)])
+    inbox.feed(("t", 0, 9, *sent[0], 0), ("t", 1, 9, *sent[0], 0))
+    assert_rows(firsts.read().select("partition_no", "record_offset"), [(0, 0), (0, 1), (0, 2), (1, 9)])
+    deduplicate(firsts.path, again, replace(inbox.options, checkpoint=new_folder(spark, "job"))).awaitTermination()
+    assert_rows(again.read(), tuples(firsts.read()))
+
+
 def test_the_archive_keeps_records_unchanged_under_their_own_utc_day(spark, tmp_path):
     inbox = Inbox(
         spark, "topic_records", lambda _, options: start_archive(TopicFolder(spark, inbox.folder), archive, options)

@@ -57,7 +57,8 @@ class Basket(KeyedProcessor):
 
 
 def streamed(rows, keys, processor, schema):
-    replay, sink = Replay(rows, ["seq"], min_batches=3), new_table(rows.sparkSession, "results")
+    """The processor's results when each micro-batch arrives as several files that overlap in order."""
+    replay, sink = Replay(rows.repartition(3), ["seq"], min_batches=3), new_table(rows.sparkSession, "results")
     replay.run(lambda: start_processor(replay.stream(), keys, ["seq"], processor, schema, sink, replay.options))
     return sink.read()
 
