@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keystrand.session import overriding
 from keystrand.workspace import Folder
 
+# State never expires, so it is kept off the heap unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,7 +69,7 @@ def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOpt
     """Start a configured writer of ``stream`` with ``options``."""
     _keep_state_groups(stream.sparkSession, options)
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
-    settings = dict(_STATE_STORE)
+    settings = {name: stream.sparkSession.conf.get(name, default) for name, default in _STATE_STORE.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     # A stream copies the session's settings as it starts.
