@@ -70,18 +70,24 @@ def null_safe_join(left: DataFrame, keys: Sequence[str], right: DataFrame) -> Da
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough, in rows and in bytes, to send to every executor."""
-    row_count, byte_count = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    widths = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes")).limit(MAX_BROADCAST_ROWS + 1)
+    row_count, byte_count = widths.agg(F.count("*"), F.sum("bytes")).first()
     return row_count <= MAX_BROADCAST_ROWS and (byte_count or 0) <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_by: str) -> DataFrame:
+def lookup_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_by: str | Column) -> DataFrame:
+    """Left-join ``table``, which has one row per key: by broadcast if it is small, else as ``salted_join`` does."""
+    if fits_broadcast(table):
+        return null_safe_join(rows, keys, F.broadcast(table))
+    return salted_join(rows, keys, table, spread_by)
+
+
+def salted_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_by: str | Column) -> DataFrame:
     """Left-join ``table``, which has one row per key and may be of any size. Null keys match.
 
-    A small table is broadcast. With a larger one, a batch's rows of each hot key are salted with the hash of
-    their ``spread_by`` column, and only the table rows of those keys are repeated.
+    A batch's rows of each hot key are salted with the hash of ``spread_by``, and only the table rows of those
+    keys are repeated.
     """
-    if fits_broadcast(table):
-        return null_safe_join(rows, keys, F.broadcast(table))
     cuts = {} if rows.isStreaming else _cuts_of_hot_keys(rows, position([key_hash(keys)]))
     if not cuts:
         return null_safe_join(rows, keys, table)

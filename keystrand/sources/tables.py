@@ -29,8 +29,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``load`` for CPU-heavy work: a table with too few splits to keep the cores busy is dealt out to all."""
-    rows, cores = load(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    """``load`` for CPU-heavy work."""
+    return spread(load(spark, data_dir, table))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table with too few splits to keep the cores busy out to all of them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
