@@ -92,9 +92,10 @@ def salted_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_b
     if not cuts:
         return null_safe_join(rows, keys, table)
     salts = F.when(key_hash(keys).isin(list(cuts)), max(map(len, cuts.values())) + 1).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, [*keys, "_salt"], repeated).drop("_salt")
+    salt = f"_salt_of_{keys[0]}"
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, [*keys, salt], repeated).drop(salt)
 
 
 @dataclass(frozen=True)
