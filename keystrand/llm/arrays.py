@@ -61,16 +61,15 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
-def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The position of each value in the sorted array ``known``, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    positions = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[positions] == values, positions, -1)
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` for keys below 2**33. Sorting key and position as one number is several times faster."""
+    return np.sort(keys.astype(np.int64) << 30 | np.arange(len(keys))) & (2**30 - 1)
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
-    """The size of each text, byte string or list of numbers; 0 for null."""
+    """The size of each text, byte string or list of numbers, or of a struct's first field; 0 for null."""
+    if pa.types.is_struct(values.type):
+        return byte_lengths(values.field(0))
     if pa.types.is_list(values.type):
         return pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64) * values.type.value_type.byte_width
     return pc.binary_length(values).fill_null(0).to_numpy()

@@ -1,15 +1,22 @@
 """Ready-made queries ``f(spark, data_dir)`` that apply one operator each to a whole standard table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystrand.llm.boilerplate import drop_boilerplate, host_of, shown_lines
+from keystrand.llm.bpe import Tokenizer, round_trip
 from keystrand.llm.embedding_dedup import embedding_duplicates
 from keystrand.llm.frames import fingerprint, saved
+from keystrand.llm.jaccard import jaccard_join
 from keystrand.llm.mixing import Level, Recipe, mix_sources, word_count
 from keystrand.llm.neighbours import build_index, nearest_neighbours
 from keystrand.llm.sharding import assign_shards
+from keystrand.llm.substring_dedup import remove_repeats
 from keystrand.llm.tables import load
+from keystrand.llm.toxicity import score_toxicity, train_toxicity
 from keystrand.sources.tables import spread
 
 # The curated sources of each domain. All other sources count as web.
@@ -29,6 +36,16 @@ def standard_recipe() -> Recipe:
     return Recipe([Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, default=0.02), Level("source")])
 
 
+def standard_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The lower-case tokenizer with word ends in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
+    return Tokenizer(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def is_held_out() -> Column:
+    """Marks the fifth of the documents whose labels are kept for judging a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the standard recipe takes, once for each epoch."""
     mixed = mix_sources(load(spark, data_dir, "documents"), standard_recipe(), word_count("text"))
@@ -54,6 +71,37 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("vec_id", "n_links", "component_id", "kept")
 
 
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and links, where a Jaccard similarity of 0.85 between 4-word shingles makes a link."""
+    joined = jaccard_join(spread(load(spark, data_dir, "documents")), words=4, threshold=0.85)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out documents."""
+    docs = load(spark, data_dir, "documents")
+    model = train_toxicity(docs, load(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(spread(docs), model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
+    return round_trip(spread(load(spark, data_dir, "documents")), standard_tokenizer()).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when the 50-byte strings of earlier documents are removed, and a digest of the rest."""
+    removed = remove_repeats(spread(load(spark, data_dir, "documents")), length=50)
+    spans, digest = F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return removed.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of nearly equal bytes, with equal texts in the same shard."""
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")

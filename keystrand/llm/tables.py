@@ -10,7 +10,10 @@ SCHEMAS = {
 }
 
 
+def columns_of(table: str) -> list[str]:
+    return [field.split()[0] for field in SCHEMAS[table].split(", ")]
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the standard columns of ``<data_dir>/<table>.parquet``, a file or a folder, in the types that it has."""
-    columns = [field.split()[0] for field in SCHEMAS[table].split(", ")]
-    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns)
+    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(columns_of(table))
