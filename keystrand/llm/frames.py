@@ -34,13 +34,18 @@ def fingerprint(*columns: str | Column) -> Column:
     return F.unhex(F.concat(*halves))
 
 
+def shuffled_join(rows: DataFrame, keys: Sequence[str], table: DataFrame, spread_by: str | Column) -> DataFrame:
+    """``salted_join`` for a table that grows with the corpus, which Spark must not broadcast on a mere estimate."""
+    return salted_join(rows, keys, table.hint("merge"), spread_by)
+
+
 def attach(
     rows: DataFrame,
     key: Column,
     table: DataFrame,
     results: Callable[[Column], dict[str, Column]],
     spread_by: str | Column,
-    join: Callable[..., DataFrame] = salted_join,
+    join: Callable[..., DataFrame] = shuffled_join,
 ) -> DataFrame:
     """Look ``key`` up in the ``key`` column of ``table`` and add the columns that ``results`` makes of the match.
 
