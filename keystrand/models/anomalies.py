@@ -1,8 +1,8 @@
 """Scoring readings against what is normal for their series, which finds drift that never jumps.
 
-A series' normal is a level plus a daily sine wave, fitted by least squares to its history without outliers.
-What is left over is partly explained by the sensor's *peer*: its latest reading of another kind. The score is
-the remaining error in standard deviations.
+A series' normal is a level plus a daily sine wave, fitted by least squares to its history without outliers
+and without repeated values, which say nothing about how it moves. What is left over is partly explained by
+the sensor's *peer*: its latest reading of another kind. The score is the remaining error in standard deviations.
 """
 
 import math
@@ -12,24 +12,34 @@ from pyspark.sql import functions as F
 
 from keystrand.functions.numbers import DAY_MS, is_finite
 from keystrand.operators.alerts import ARRIVAL, SERIES
-from keystrand.operators.scan import latest_before, previous, scan
+from keystrand.operators.scan import latest_before, previous, scan, sum_of_key
 from keystrand.operators.skew import lookup_join
 from keystrand.workspace import materialize
 
 _CYCLE = ("level", "sine", "cosine", "spread")
-# History further than this many interquartile ranges from its median is left out of the fit.
-_FENCE = 4.0
+# History further than this many standard deviations from its median is left out of the fit.
+_FENCE = 5.0
 # Deviations count up to this many standard deviations, so that a peer's own anomaly explains little.
 _CLIP = 3.0
 
 
 def fit_cycles(history: DataFrame, min_readings: int = 20) -> DataFrame:
-    """Per series with enough history: ``level``, the daily ``sine`` and ``cosine``, and the ``spread`` left."""
-    reading, quartiles = F.col("reading"), F.col("quartiles")
+    """Per series with enough history: ``level``, the daily ``sine`` and ``cosine``, and the ``spread`` left.
+
+    A series that was stuck, or seen only at one time of day, is allowed the variation that is usual for its kind.
+    """
+    reading, deciles = F.col("reading"), F.col("deciles")
     usable = history.where(is_finite(reading) & F.col("event_ms").isNotNull())
-    fences = usable.groupBy(*SERIES).agg(F.percentile_approx(reading, [0.25, 0.5, 0.75], 200).alias("quartiles"))
-    inliers = lookup_join(usable, SERIES, materialize(fences, "quartiles"), "seq").where(
-        F.abs(reading - quartiles[1]) <= _FENCE * (quartiles[2] - quartiles[0])
+    counted = scan(usable, SERIES, ARRIVAL, {"before": previous(reading), "readings": sum_of_key(F.lit(1))})
+    moves = counted.where((F.col("readings") >= min_readings) & ~reading.eqNullSafe(F.col("before")))
+    moves = materialize(moves, "moving-readings")
+    # For a normal distribution, the first and the last decile lie 2.56 standard deviations apart.
+    scales = moves.groupBy(*SERIES).agg(F.percentile_approx(reading, [0.1, 0.5, 0.9], 200).alias("deciles"))
+    scales = materialize(scales.withColumn("scale", (deciles[2] - deciles[0]) / 2.56), "scales")
+    typical = F.zeroifnull(F.percentile_approx(F.nullifzero("scale"), 0.5, 200))
+    usual = scales.groupBy("kind").agg(typical.alias("usual"))
+    inliers = lookup_join(moves, SERIES, lookup_join(scales, ["kind"], usual, "sensor_id"), "seq").where(
+        F.abs(reading - deciles[1]) <= _FENCE * F.greatest("scale", "usual")
     )
     sin, cos = _daily_wave()
     # This penalty keeps a short history from getting a wild daily wave, and fades as the history grows.
@@ -38,8 +48,11 @@ def fit_cycles(history: DataFrame, min_readings: int = 20) -> DataFrame:
     sy, cy = F.covar_pop(sin, reading), F.covar_pop(cos, reading)
     sine, cosine = (sy * cc - cy * sc) / (ss * cc - sc * sc), (cy * ss - sy * sc) / (ss * cc - sc * sc)
     unexplained = F.var_pop(reading) - sine * sy - cosine * cy - ridge * (sine * sine + cosine * cosine)
-    # A series that never moved still needs a scale to measure its first move against.
+    # A kind that never moved still needs a scale to measure its first move against.
     least_spread = F.greatest(F.abs(F.avg(reading)) * 1e-4, F.lit(1e-9))
+    # The mean direction of the times of day has length 1 if they are all the same, and 0 if they cover the day.
+    unseen = F.hypot(F.avg(sin), F.avg(cos)) * F.max("usual")
+    spread = F.hypot(F.sqrt(F.greatest(unexplained, F.lit(0.0))), unseen)
     return (
         inliers.groupBy(*SERIES)
         .agg(
@@ -47,9 +60,9 @@ def fit_cycles(history: DataFrame, min_readings: int = 20) -> DataFrame:
             (F.avg(reading) - sine * F.avg(sin) - cosine * F.avg(cos)).alias("level"),
             sine.alias("sine"),
             cosine.alias("cosine"),
-            F.greatest(F.sqrt(F.greatest(unexplained, F.lit(0.0))), least_spread).alias("spread"),
+            F.greatest(spread, least_spread).alias("spread"),
         )
-        .where((F.col("readings") >= min_readings) & is_finite(F.col("spread")))
+        .where(is_finite(F.col("spread")))
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 
 import pytest
 
@@ -9,6 +10,7 @@ from keystrand.functions.numbers import DAY_MS
 from keystrand.models.forecast import mean_losses
 from keystrand.plans.learning import next_reading_forecast, sensor_anomaly_scores, sensor_behaviour_clusters
 from tests.odd_tables import write_tables
+from tests.sequential import series_of
 from tests.support import tuples
 
 STEPS, STEP_MS = 1200, 600_000
@@ -47,6 +49,34 @@ def test_a_broken_relation_between_kinds_is_found_although_both_values_are_usual
     assert all(step >= 1100 and kind == "humidity" for step, kind in found)
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        lambda step, pick: pick.choices([23.3, 24.3, 25.3], [1, 6, 1])[0],
+        lambda step, pick: 24.0 if step < 520 else pick.gauss(24, 0.5),
+    ],
+    ids=["three values", "stuck for most of its history"],
+)
+def test_a_series_that_mostly_repeats_itself_is_flagged_only_for_its_spikes_and_drift(spark, tmp_path, value):
+    pick, faults = random.Random(0), {700: 9, 800: -9} | {step: (step - 1100) / 10 for step in range(1100, STEPS)}
+    rows = [(step, "s", "k", value(step, pick) + faults.get(step, 0), step * STEP_MS) for step in range(STEPS)]
+    scores = sensor_anomaly_scores(spark, write_tables(tmp_path, {"sensor_readings": rows}))
+    found = {row.seq for row in scores.where("is_anomaly").collect()}
+    assert {700, 800, *range(1160, STEPS)} <= found and len(found - faults.keys()) < 0.01 * 500
+
+
+def test_usual_readings_of_steady_series_are_hardly_ever_flagged(spark, sample_dir):
+    flags, usual = dict(tuples(sensor_anomaly_scores(spark, sample_dir).select("seq", "is_anomaly"))), []
+    for rows in series_of(sample_dir).values():
+        finite = {row["seq"]: row["reading"] for row in rows if math.isfinite(row["reading"] or math.nan)}
+        before, after = ([value for seq, value in finite.items() if (seq in flags) == late] for late in (False, True))
+        if min(len(before), len(after)) >= 20:
+            (low, *_, high), (new_low, *_, new_high) = (statistics.quantiles(half, n=10) for half in (before, after))
+            if max(abs(new_low - low), abs(new_high - high)) <= (high - low) / 2:
+                usual += [flags[seq] for seq, value in finite.items() if seq in flags and new_low <= value <= new_high]
+    assert len(usual) > 0.2 * len(flags) and statistics.fmean(usual) < 0.01
+
+
 def test_a_new_sensor_is_judged_against_its_kind(spark, tmp_path):
     tables = climate(lambda step, weather: (0, 0))
     *_, usual, clock = tables["sensor_readings"][-2]
