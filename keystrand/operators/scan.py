@@ -11,11 +11,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keystrand.operators.skew import SLICE, Order, null_safe_join, position, slice_hot_keys
+from keystrand.operators.skew import SLICE, Order, position, slice_hot_keys
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+# A key and slice as one value, in which null equals null, led by its hash, which sorts faster.
+_CELL = ["_cell_hash", "_cell"]
 
 
 @dataclass(frozen=True)
@@ -48,28 +50,29 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[st
         for columns in passes:
             rows = rows.withColumns({name: fn.finish(fn.within(window)) for name, fn in columns.items()})
         return rows
+    sliced = sliced.withColumns(dict(zip(_CELL, (F.xxhash64(*keys, SLICE), F.struct(*keys, SLICE)))))
     for columns in passes:
         sliced = _scan_slices(sliced, keys, order, columns)
-    return sliced.drop(SLICE)
+    return sliced.drop(SLICE, *_CELL)
 
 
 def _scan_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]) -> DataFrame:
     own = {name: f"_own_{name}" for name in columns}
     rest = {name: f"_rest_{name}" for name in columns}
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    of_slices = Window.partitionBy(*keys).orderBy(SLICE)
+    cell, in_slice = F.col("_cell"), Window.partitionBy(*_CELL).orderBy(*order)
+    of_slices = Window.partitionBy(*[cell[key] for key in keys]).orderBy(cell[SLICE])
 
     local = rows.withColumns({own[name]: fn.within(in_slice) for name, fn in columns.items()})
     # Catalyst drops the window from this branch unless a summary reads its result.
     corrections = (
         local.where(F.col(SLICE).isNotNull())
-        .groupBy(SLICE, *keys)
+        .groupBy(*_CELL)
         .agg(*[fn.summary(F.col(own[name]), position(order)).alias(rest[name]) for name, fn in columns.items()])
         .withColumns({rest[name]: fn.across(F.col(rest[name]), of_slices) for name, fn in columns.items()})
     )
-    # There is one correction per slice, and MAX_SLICES bounds the slices.
+    # The window leaves the rows partitioned and sorted by cell, so this join moves only the corrections.
     return (
-        null_safe_join(local, [*keys, SLICE], F.broadcast(corrections))
+        local.join(corrections, _CELL, "left")
         .withColumns(
             {name: fn.finish(fn.merge(F.col(own[name]), F.col(rest[name]))) for name, fn in columns.items()}
         )
