@@ -7,18 +7,20 @@ without a sender share one table, and incomplete messages take no part.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystrand.functions.tags import effective_entries
 from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
 from keystrand.operators.processors import KeyState, LookupProcessor
-from keystrand.operators.scan import latest_before, scan
+from keystrand.operators.scan import following, latest_before, scan, sum_of_key, sum_so_far
 from keystrand.operators.skew import lookup_join, null_safe_join
-from keystrand.operators.user_code import process_keyed
 from keystrand.workspace import materialize
 
+_PROBES_PER_BLOCK = 16
+_BLOCKS_PER_STRETCH = 1 << 16
+
 
 def answer_probes(
     messages: DataFrame,
@@ -96,11 +98,59 @@ def table_history(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFram
 def tables_at_probes(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Each probe with its sender's whole table at that point: ``n_tags``, ``table_line`` and ``update_seq``.
 
-    No window function merges maps, and joining probes to tags would shuffle a copy of the table per probe. So
-    the updates and probes are shuffled once and replayed in order, a hot sender's in slices.
+    A sender's probes are numbered, so that every stored value is seen by a range of them. It goes once to each block of
+    probes that its range touches, and a block builds its probes' lines. No task needs more of a sender than a block.
     """
-    events = materialize(table_events(messages, dialect), "table-events")
-    return process_keyed(events, ["sender"], ["seq"], WholeTable(dialect), WholeTable.result)
+    is_probe, number, first, last = F.col("tag").isNull(), F.col("number"), F.col("first"), F.col("last")
+    counters = {
+        "number": sum_so_far(is_probe.cast("int")),
+        "probes": sum_of_key(is_probe.cast("int")),
+        "update_seq": latest_before(F.when(~is_probe, F.col("seq"))),
+    }
+    events = materialize(scan(table_events(messages, dialect), ["sender"], ["seq"], counters), "table-events")
+
+    default = F.array(F.struct(F.lit(dialect.lookup_tag).alias("tag"), F.lit(dialect.lookup_default).alias("val")))
+    entries = F.when(is_probe, default).otherwise(effective_entries(F.arrays_zip("tag", "val")))
+    writes = events.where(F.when(is_probe, number == 1).otherwise(number < F.col("probes"))).select(
+        "sender",
+        "probes",
+        F.when(~is_probe, F.col("seq")).alias("seq"),
+        F.when(is_probe, 1).otherwise(number + 1).alias("first"),
+        F.inline(entries),
+    )
+    seen = (
+        scan(writes, ["sender", "tag"], ["seq"], {"next": following(first)})
+        .withColumn("last", F.coalesce(F.col("next") - 1, "probes"))
+        .where(first <= last)
+        .select("sender", F.struct("tag", "first", "last", F.concat_ws("=", "tag", "val").alias("pair")).alias("value"))
+    )
+    probes = events.where(is_probe).select(
+        "sender", F.struct("number", "seq", "update_seq").alias("probe"), _block_of(number).alias("block")
+    )
+    blocks = _in_each_block(seen).unionByName(probes, allowMissingColumns=True).groupBy("sender", "block")
+
+    def answer(probe: Column) -> Column:
+        table = F.filter("values", lambda value: probe["number"].between(value["first"], value["last"]))
+        return probe.withField("pairs", table["pair"])
+
+    return (
+        blocks.agg(F.sort_array(F.collect_list("value")).alias("values"), F.collect_list("probe").alias("probes"))
+        .select("sender", F.inline(F.transform("probes", answer)))
+        .select("seq", "sender", F.size("pairs"), F.array_join("pairs", "|"), "update_seq")
+        .toDF("seq", "sender", "n_tags", "table_line", "update_seq")
+    )
+
+
+def _block_of(number: Column) -> Column:
+    return F.floor(number / _PROBES_PER_BLOCK)
+
+
+def _in_each_block(seen: DataFrame) -> DataFrame:
+    """Repeat each ``value`` for the blocks that see it. Long ranges are dealt out in stretches first."""
+    first, last, size = _block_of(F.col("value.first")), _block_of(F.col("value.last")), _BLOCKS_PER_STRETCH
+    stretches = seen.withColumn("from", F.explode(F.sequence(first, last, F.lit(size)))).repartition("sender", "from")
+    blocks = F.sequence("from", F.least(F.col("from") + size - 1, last))
+    return stretches.select("sender", "value", F.explode(blocks).alias("block"))
 
 
 def table_events(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
@@ -114,7 +164,7 @@ def table_events(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame
 
 
 class WholeTable(LookupProcessor):
-    """Answers a probe with all of its sender's table, as a line sorted by tag."""
+    """``tables_at_probes`` for a stream, which has to keep the tables as state."""
 
     result = "seq bigint, sender string, n_tags int, table_line string, update_seq bigint"
 

@@ -6,6 +6,7 @@ from keystrand.operators import skew
 from keystrand.operators.chains import chain_roots
 from keystrand.operators.lookups import answer_probes, current_tables
 from keystrand.operators.messages import Dialect, with_header
+from keystrand.plans.messages import probe_table_as_of
 from keystrand.sources.literals import from_messages
 from tests.support import assert_rows, tuples
 
@@ -48,3 +49,9 @@ def test_long_and_branching_chains_are_followed_across_blocks(spark, tiny_slices
 
 def test_a_message_that_names_itself_continues_an_earlier_one(spark):
     assert_rows(chain_roots(from_messages(spark, [{"11": "a", "41": "a"}] * 3)), [(0, 0, 0), (1, 0, 1), (2, 0, 2)])
+
+
+def test_tables_at_probes_need_no_python_even_for_a_hot_sender(spark, odd_dir, tiny_slices, capsys):
+    probe_table_as_of(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert "_slice" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
