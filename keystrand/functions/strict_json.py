@@ -6,7 +6,9 @@ text is a JSON string exactly if it starts with the marker. And the document is
 unmarked string, which the parser reaches only if the document is one complete value.
 
 A *node* is a JSON value in that marked text form. In an object, the last value of a repeated field counts.
-Documents beyond the limits of Spark's parser, such as 1,000 levels of nesting, count as malformed.
+
+Spark's parser refuses very long numbers and field names, so a document that it refuses is tried again with those
+made harmless. Only its limit of about 1,000 levels of nesting remains.
 """
 
 from collections.abc import Sequence
@@ -17,27 +19,37 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 _MARKER = "_"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# Both patterns step over whole tokens from where the last match ended, so they never look inside a string.
+_LONG_NUMBER = (
+    rf'(?s)\G((?:[^"\d-]++|{_LITERAL}|[-+.\deE]{{1,900}}+(?![-+.\deE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
+)
+_LONG_NAME = (
+    rf'(?s)\G((?:[^"]++|"(?:[^"\\]|\\.){{0,9000}}+"|{_LITERAL}(?!\s*+:))*+)'
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+)
+_MAX_DEPTH = 999
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def document_node(text: Column) -> Column:
     """A list of one node if ``text`` is one complete JSON value; otherwise null."""
-    parsed = _parse_before(text, '"end"', "array<string>")
-    return _if_followed_by(parsed, F.lit("end"))
+    return _parse_before(text, '"end"', F.lit("end"), "array<string>")
 
 
 def array_nodes(text: Column) -> Column:
     """The nodes of the elements if ``text`` is one complete JSON array; otherwise null."""
-    parsed = _parse_before(text, '["end"]', "array<array<string>>")
-    return _if_followed_by(parsed, F.array(F.lit("end")))[0]
+    return _parse_before(text, '["end"]', F.array(F.lit("end")), "array<array<string>>")[0]
 
 
 def why_not_array(text: Column) -> Column:
-    """For text that is no JSON array: ``empty``, ``malformed`` or ``not_array``."""
+    """For text that is no JSON array: ``empty``, ``not_array``, ``too_deep`` or ``malformed``."""
     return (
         F.when(text.rlike(r"\A[ \t\r\n]*+\z"), "empty")
-        .when(document_node(text).isNull(), "malformed")
-        .otherwise("not_array")
+        .when(document_node(text).isNotNull(), "not_array")
+        .when(_is_too_deep(text), "too_deep")
+        .otherwise("malformed")
     )
 
 
@@ -75,9 +87,26 @@ def as_integer_text(node: Column) -> Column:
     return F.when(node.rlike(r"\A-?[0-9]+\z"), node)
 
 
-def _parse_before(text: Column, ending: str, schema: str) -> Column:
+def _parse_before(text: Column, ending: str, parsed_ending: Column, schema: str) -> Column:
+    def parse(marked: Column) -> Column:
+        parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(f",{ending}]")), schema, _STANDARD_SYNTAX)
+        return _if_followed_by(parsed, parsed_ending)
+
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARKER}$1')
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(f",{ending}]")), schema, _STANDARD_SYNTAX)
+    # An unmarked string is read just as the number in it would be, and no field that is asked for has a long name.
+    harmless = F.regexp_replace(F.regexp_replace(marked, _LONG_NAME, f'$1"{_MARKER}"'), _LONG_NUMBER, '$1"$2"')
+    return F.coalesce(parse(marked), parse(harmless))
+
+
+def _is_too_deep(text: Column) -> Column:
+    """Whether all brackets close, but only after nesting beyond the parser's limit."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    brackets = F.split(F.regexp_replace(text, rf'(?s){_LITERAL}|[^"\[\]{{}}]++', ""), "")
+    return F.aggregate(brackets, F.lit([0, 0]), step, lambda state: (state[0] == 0) & (state[1] > _MAX_DEPTH))
 
 
 def _if_followed_by(parsed: Column, ending: Column) -> Column:

@@ -19,14 +19,15 @@ _JSON_FIELDS = ("id", "kind", "value", "timestamp")
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per array element of each file, at its zero-based ``pos``, and one per unreadable file.
 
-    ``problem`` is null for readings. Otherwise it is ``not_object`` for an element, or ``empty``,
-    ``malformed`` or ``not_array`` for a whole file, whose ``pos`` is null.
+    ``problem`` is null for readings. Otherwise it is ``not_object`` for an element, or ``empty``, ``malformed``,
+    ``too_deep``, ``not_array`` or the source's own ``unread_as`` for a whole file, whose ``pos`` is null.
     """
     nodes = F.col("nodes")
     problem = F.when(~sj.is_object(F.col("node")), "not_object")
+    fault = F.coalesce(*{"unread_as"}.intersection(uploads.columns), sj.why_not_array(F.col("body")))
     return (
         uploads.withColumn("nodes", sj.array_nodes(F.col("body")))
-        .select("file_id", "file_name", nodes, F.when(nodes.isNull(), sj.why_not_array(F.col("body"))).alias("fault"))
+        .select("file_id", "file_name", nodes, F.when(nodes.isNull(), fault).alias("fault"))
         .select("file_id", "file_name", "fault", F.posexplode_outer(nodes).alias("pos", "node"))
         .where(F.col("pos").isNotNull() | F.col("fault").isNotNull())
         .withColumn("fields", sj.object_fields(F.col("node"), _JSON_FIELDS))
