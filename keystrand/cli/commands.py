@@ -1,22 +1,23 @@
 """One function per command: it turns the options into sources and sinks, and runs the job."""
 
 import dataclasses
+import json
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.connectors.aws import AwsConnection
 from keystrand.connectors.dynamodb import DynamoTable
 from keystrand.connectors.jdbc import JdbcTable
 from keystrand.connectors.kafka import KafkaTopic, TopicFolder
-from keystrand.connectors.kinesis import KinesisStream, OutputShardFolder, ShardedStream, ShardFolder
-from keystrand.jobs import alerts, lookups, shards, tables, topics, totals
+from keystrand.connectors.kinesis import KinesisStream, OutputShardFolder, ShardedStream, ShardFolder, ShardTable
+from keystrand.jobs import alerts, lag, lookups, shards, status, tables, topics, totals
 from keystrand.jobs.uploads import ReadingStore
-from keystrand.operators.alerts import JumpRule
+from keystrand.operators.alerts import SERIES, JumpRule
 from keystrand.operators.items import ITEM_ATTRIBUTES, ITEM_KEY
 from keystrand.operators.messages import Dialect
 from keystrand.sinks import Sink
@@ -31,7 +32,7 @@ from keystrand.streaming.snapshots import Snapshot
 from keystrand.streaming.supervisor import Supervisor
 from keystrand.workspace import new_folder
 
-_FOLDER = "folder:"
+_FOLDER, _LATEST = "folder:", "LATEST"
 
 
 def fan_out(spark: SparkSession, args: Namespace) -> None:
@@ -48,51 +49,81 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
             PrintSink(schema=tables.SINK_SCHEMA).write(sink.read())
 
 
+def sql_inserts(spark: SparkSession, args: Namespace) -> None:
+    """Feed tables from one growing folder of rows, which SQL knows as the view simple_source."""
+    inserts = [*map(tables.Insert, args.copy_to), *map(tables.Insert.from_sql, args.sql)]
+    sinks = {one.sink: AppendTable(spark, f"{args.output}/{one.sink}", args.schema) for one in inserts}
+    rows = _follow(spark, args, "source_rows").toDF("id", "data")
+    _supervise(args, lambda options: tables.start_inserts(rows, sinks, inserts, options))
+
+
 def file_alerts(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of JSON array files into reading and alert lines. With a checkpoint, keep watching it."""
-    uploads, quarantine = UploadFolder(spark, args.input), _sink(spark, args.quarantine)
+    uploads = UploadFolder(spark, args.input, args.pattern, args.files_per_batch)
+    sink, quarantine = _sink(spark, args.sink, alerts.FILE_LINE_ORDER), _sink(spark, args.quarantine)
+
+    def job(files: DataFrame, options: StreamOptions) -> StreamingQuery:
+        return alerts.start_file_alerts(files, sink, quarantine, options, _rule(args))
+
     if args.checkpoint:
-        files, sink = uploads.read_stream(), _sink(spark, args.sink, alerts.FILE_STREAM_ORDER)
-        _supervise(args, lambda options: alerts.start_file_alerts(files, sink, quarantine, options, _rule(args)))
+        _supervise(args, partial(uploads.start, job))
     else:
-        alerts.run_file_alerts(uploads, _sink(spark, args.sink, alerts.FILE_LINE_ORDER), quarantine, _rule(args))
+        alerts.run_file_alerts(uploads, sink, quarantine, _rule(args))
 
 
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Load the JSON array files of a folder that a store of readings does not have yet."""
-    ReadingStore(spark, args.store).load(UploadFolder(spark, args.input))
+    ReadingStore(spark, args.store).load(UploadFolder(spark, args.input, args.pattern))
 
 
 def alert_stream(spark: SparkSession, args: Namespace) -> None:
     """Raise jump alerts on a growing folder of readings."""
-    readings = stream_as(spark, args.input, "sensor_readings")
+    readings = _follow(spark, args, "sensor_readings")
     sink, restore = _sink(spark, args.sink, ["seq", "emit_idx"]), _snapshot(spark, args.restore, alerts.ALERT_STATE)
     _supervise(args, lambda options: alerts.start_alerts(readings, sink, options, _rule(args), restore))
 
 
 def alert_snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Save the previous readings of a stopped alert stream as a named snapshot."""
-    _snapshot(spark, args.snapshot, alerts.ALERT_STATE).save(alerts.saved_readings(spark, args.checkpoint))
+    """Save the previous readings and the position of a stopped alert stream as a named snapshot."""
+    _save_snapshot(spark, args, alerts.saved_readings)
+
+
+def sensor_status(spark: SparkSession, args: Namespace) -> None:
+    """Keep each series' latest reading and alert count current in a relational table."""
+    readings, quarantine = _follow(spark, args, "sensor_readings"), _sink(spark, args.quarantine)
+    table = _keyed_table(spark, args, SERIES, "last_seq")
+    _supervise(args, lambda options: status.start_sensor_status(readings, table, quarantine, options, _rule(args)))
 
 
 def running_total(spark: SparkSession, args: Namespace) -> None:
     """Give every amount its key's total so far. With a checkpoint, follow the input as a stream."""
     sink, snapshot = _sink(spark, args.sink, ["seq"]), _snapshot(spark, args.handover, totals.TOTALS_STATE)
     if args.checkpoint:
-        amounts = stream_as(spark, args.input, "keyed_amounts")
+        amounts = _follow(spark, args, "keyed_amounts")
         _supervise(args, lambda options: totals.start_totals(amounts, sink, options, snapshot))
     else:
         totals.run_totals(read_as(spark, args.input, "keyed_amounts"), sink, snapshot)
 
 
+def total_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Save the totals and the position of a stopped stream of amounts as a named snapshot."""
+    _save_snapshot(spark, args, totals.saved_totals)
+
+
 def tag_lookup(spark: SparkSession, args: Namespace) -> None:
     """Answer probes from each sender's lookup table. With a checkpoint, follow the input as a stream."""
-    sink, dialect = _sink(spark, args.sink, ["seq"]), _from_fields(Dialect, args)
+    sinks, dialect = (_sink(spark, args.sink, ["seq"]), _sink(spark, args.quarantine)), _from_fields(Dialect, args)
     if args.checkpoint:
-        messages = stream_as(spark, args.input, "tagged_messages")
-        _supervise(args, lambda options: lookups.start_lookups(messages, sink, options, dialect))
+        messages = _follow(spark, args, "tagged_messages")
+        restore = _snapshot(spark, args.restore, lookups.LOOKUP_STATE)
+        _supervise(args, lambda options: lookups.start_lookups(messages, *sinks, options, dialect, restore))
     else:
-        lookups.run_lookups(read_as(spark, args.input, "tagged_messages"), sink, _sink(spark, args.quarantine), dialect)
+        lookups.run_lookups(read_as(spark, args.input, "tagged_messages"), *sinks, dialect)
+
+
+def lookup_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Save the lookup values and the position of a stopped lookup stream as a named snapshot."""
+    _save_snapshot(spark, args, lookups.saved_lookups)
 
 
 def topic_relay(spark: SparkSession, args: Namespace) -> None:
@@ -101,6 +132,12 @@ def topic_relay(spark: SparkSession, args: Namespace) -> None:
     _supervise(args, lambda options: topics.start_relay(source, sink, options, args.group))
 
 
+def topic_lag(spark: SparkSession, args: Namespace) -> None:
+    """Report how far a stopped relay is behind in each partition of its Kafka topic."""
+    checkpoint = topics.relay_checkpoint(args.checkpoint, args.group)
+    _sink(spark, args.sink).write(lag.topic_lag(_topic(spark, args, args.topic), checkpoint))
+
+
 def topic_archive(spark: SparkSession, args: Namespace) -> None:
     """Archive a Kafka topic's records exactly once in folders by topic and day."""
     source = _topic(spark, args, args.topic)
@@ -128,10 +165,7 @@ def topic_replay(spark: SparkSession, args: Namespace) -> None:
 
 def topic_to_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert a Kafka topic's messages for some recipients, with their lookups, into a relational table."""
-    if args.database.startswith(_FOLDER):
-        table = UpsertTable(spark, _under(args.database, args.table), lookups.RECORD_KEY, ["record_offset"])
-    else:
-        table = JdbcTable(spark, args.database, args.table, lookups.RECORD_KEY, "record_offset")
+    table = _keyed_table(spark, args, lookups.RECORD_KEY, "record_offset")
     topic, quarantine = _topic(spark, args, args.topic), _sink(spark, args.quarantine)
     start = partial(lookups.start_topic_to_database, topic, args.recipients, table, quarantine)
     _supervise(args, lambda options: start(options, _from_fields(Dialect, args)))
@@ -142,10 +176,26 @@ def shard_relay(spark: SparkSession, args: Namespace) -> None:
     if args.endpoint.startswith(_FOLDER):
         sink = OutputShardFolder(spark, _under(args.endpoint, args.output_stream), args.output_stream)
     else:
-        sink = KinesisStream(spark, args.output_stream, _from_fields(AwsConnection, args))
+        sink = KinesisStream(spark, args.output_stream, _connection(args))
     _supervise(args, lambda options: shards.start_relay(_sharded_stream(spark, args), sink, options))
 
 
+def shard_drain(spark: SparkSession, args: Namespace) -> None:
+    """Deliver a Kinesis stream's whole backlog in limited batches, ancestors first, and stop."""
+    if args.endpoint.startswith(_FOLDER):
+        records = read_as(spark, _under(args.endpoint, args.stream), "shard_records")
+        source = ShardTable(spark, records, args.batch_records, _listing(spark, args))
+    else:
+        source = _sharded_stream(spark, args)
+    sink = _sink(spark, args.sink)
+    _supervise(args, lambda options: shards.start_copy(source, sink, options))
+
+
+def shard_lag(spark: SparkSession, args: Namespace) -> None:
+    """Report how far a stopped job is behind in each shard of its Kinesis stream."""
+    _sink(spark, args.sink).write(lag.shard_lag(_sharded_stream(spark, args), args.checkpoint))
+
+
 def shard_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise jump alerts on the JSON readings of a Kinesis stream and publish them to a Kafka topic."""
     source, sink = _sharded_stream(spark, args), _topic(spark, args, args.output_topic)
@@ -159,7 +209,7 @@ def shard_to_items(spark: SparkSession, args: Namespace) -> None:
     if endpoint.startswith(_FOLDER):
         table = UpsertTable(spark, _under(endpoint, args.table), ITEM_KEY, ["sequence_key"])
     else:
-        connection = dataclasses.replace(_from_fields(AwsConnection, args), endpoint=endpoint)
+        connection = dataclasses.replace(_connection(args), endpoint=endpoint)
         table = DynamoTable(args.table, ITEM_KEY, "sequence_key", ITEM_ATTRIBUTES, connection)
     source, quarantine = _sharded_stream(spark, args), _sink(spark, args.quarantine)
     _supervise(args, lambda options: tables.start_shard_to_items(source, table, quarantine, options))
@@ -184,6 +234,14 @@ def _supervise(args: Namespace, start: Callable[[StreamOptions], StreamingQuery]
     Supervisor(lambda: start(_from_fields(StreamOptions, args)), args.restarts).run()
 
 
+def _follow(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return stream_as(spark, args.input, table, args.files_per_batch)
+
+
+def _pairs(options: Sequence[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options)
+
+
 def _rule(args: Namespace) -> JumpRule:
     return JumpRule(args.threshold, zero_is_missing=not args.zero_counts)
 
@@ -203,19 +261,51 @@ def _snapshot(spark: SparkSession, path: str | None, schema: str) -> Snapshot |
     if path is None:
         return None
     folder, _, name = path.rstrip("/").rpartition("/")
+    if name == _LATEST:
+        return Snapshot.latest(spark, folder or ".", schema)
     return Snapshot(spark, folder or ".", name, schema)
 
 
+def _save_snapshot(spark: SparkSession, args: Namespace, read: Callable[[SparkSession, str], DataFrame]) -> None:
+    state = read(spark, args.checkpoint)
+    _snapshot(spark, args.snapshot, state.schema.toDDL()).save(state, args.checkpoint)
+
+
 def _topic(spark: SparkSession, args: Namespace, name: str) -> KafkaTopic | TopicFolder:
     if args.brokers.startswith(_FOLDER):
-        return TopicFolder(spark, _under(args.brokers, name), name)
-    return KafkaTopic(spark, name, args.brokers, dict(option.split("=", 1) for option in args.kafka_option))
+        return TopicFolder(spark, _under(args.brokers, name), name, args.files_per_batch)
+    return KafkaTopic(spark, name, args.brokers, _pairs(args.kafka_option))
+
+
+def _keyed_table(spark: SparkSession, args: Namespace, keys: Sequence[str], version: str) -> Sink:
+    if args.database.startswith(_FOLDER):
+        return UpsertTable(spark, _under(args.database, args.table), keys, [version])
+    named = {name: value for name in ("driver", "user", "password") if (value := getattr(args, name)) is not None}
+    properties = named | _pairs(args.db_property)
+    return JdbcTable(spark, args.database, args.table, keys, version, properties, text_type=args.text_type)
+
+
+def _connection(args: Namespace) -> AwsConnection:
+    def typed(text: str) -> object:
+        try:
+            return json.loads(text)
+        except ValueError:
+            return text
+
+    options = {name: typed(text) for name, text in _pairs(args.client_options).items()}
+    return dataclasses.replace(_from_fields(AwsConnection, args), client_options=options)
 
 
 def _sharded_stream(spark: SparkSession, args: Namespace) -> ShardedStream:
     if args.endpoint.startswith(_FOLDER):
-        return ShardFolder(spark, _under(args.endpoint, args.stream), args.position)
-    return KinesisStream(spark, args.stream, _from_fields(AwsConnection, args), args.position)
+        path = _under(args.endpoint, args.stream)
+        return ShardFolder(spark, path, args.position, _listing(spark, args), args.files_per_batch)
+    limits = {"batch_records": args.batch_records, "page_size": args.page_size}
+    return KinesisStream(spark, args.stream, _connection(args), args.position, **limits)
+
+
+def _listing(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_as(spark, args.shard_listing, "stream_shards") if args.shard_listing else None
 
 
 def _under(address: str, name: str) -> str:

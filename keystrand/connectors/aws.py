@@ -2,32 +2,41 @@
 
 import random
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 LOCAL_ENDPOINT = "http://localhost:4566"
 
+# The options that the SDK takes as arguments of a client. It takes all others in a configuration object.
+_CLIENT_ARGUMENTS = ("api_version", "endpoint_url", "region_name", "use_ssl", "verify")
+
 
 @dataclass(frozen=True)
 class AwsConnection:
     """How to reach a service. The defaults suit an emulator on this machine; ``endpoint=None`` means AWS.
 
-    Without keys, the SDK's usual credential chain applies, and the emulator gets placeholders.
+    Without keys, the SDK's usual credential chain applies, and the emulator gets placeholders. ``client_options``
+    are any arguments of the SDK's client or of its ``Config``, such as ``read_timeout``, and override all else.
     """
 
     region: str = "us-east-1"
     endpoint: str | None = LOCAL_ENDPOINT
     access_key_id: str | None = None
     secret_access_key: str | None = field(default=None, repr=False)
+    session_token: str | None = field(default=None, repr=False)
+    client_options: Mapping[str, Any] = field(default_factory=dict, repr=False, hash=False)
 
-    def client_arguments(self) -> dict[str, str | None]:
+    def client_arguments(self) -> dict[str, Any]:
         placeholder = "unused" if self.endpoint == LOCAL_ENDPOINT else None
         return {
             "region_name": self.region,
             "endpoint_url": self.endpoint or None,
             "aws_access_key_id": self.access_key_id or placeholder,
             "aws_secret_access_key": self.secret_access_key or placeholder,
+            "aws_session_token": self.session_token,
+            "retries": {"mode": "adaptive", "max_attempts": 10},
+            **self.client_options,
         }
 
     def client(self, service: str) -> Any:
@@ -37,8 +46,9 @@ class AwsConnection:
             from botocore.config import Config
         except ImportError as error:
             raise ImportError(f"the {service} connector needs boto3 on every node: install keystrand[aws]") from error
-        retries = Config(retries={"mode": "adaptive", "max_attempts": 10})
-        return boto3.client(service, config=retries, **self.client_arguments())
+        options = self.client_arguments()
+        own = {name: options.pop(name) for name in [*options] if name in _CLIENT_ARGUMENTS or name.startswith("aws_")}
+        return boto3.client(service, config=Config(**options), **own)
 
 
 class DeliveryError(RuntimeError):

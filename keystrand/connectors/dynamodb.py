@@ -51,7 +51,7 @@ class DynamoTable:
         client = self.connection.client("dynamodb")
         put = self._put_unless_older if self.stores_version else self._put_in_bulk
         for some in batches:
-            put(client, [{name: attribute(value) for name, value in record.items()} for record in to_records(some)])
+            put(client, list(map(as_item, to_records(some))))
         return iter(())
 
     def _put_unless_older(self, client: Any, items: list[dict]) -> None:
@@ -79,14 +79,25 @@ class DynamoTable:
             self.retry.until_accepted(send, [{"PutRequest": {"Item": item}} for item in some])
 
 
-def attribute(value: object) -> dict:
-    """A value in the service's typed form. Numbers that it cannot hold, such as NaN, are kept as text."""
-    if value is None:
-        return {"NULL": True}
-    if isinstance(value, bool):
-        return {"BOOL": value}
-    if isinstance(value, bytes):
-        return {"B": value}
-    if isinstance(value, (int, float, Decimal)) and (value == 0 or MIN_NUMBER <= abs(value) < MAX_NUMBER):
-        return {"N": str(value)}
-    return {"S": str(value)}
+def as_item(record: Mapping[str, object]) -> dict[str, dict]:
+    """A record in the service's typed form.
+
+    A number that the service cannot hold, such as NaN, becomes null, so that its attribute never changes type. Its
+    text is kept beside it, under the same name followed by ``_text``.
+    """
+    item = {}
+    for name, value in record.items():
+        match value:
+            case None:
+                item[name] = {"NULL": True}
+            case bool():
+                item[name] = {"BOOL": value}
+            case bytes():
+                item[name] = {"B": value}
+            case int() | float() | Decimal() if value == 0 or MIN_NUMBER <= abs(value) < MAX_NUMBER:
+                item[name] = {"N": str(value)}
+            case int() | float() | Decimal():
+                item[name], item[f"{name}_text"] = {"NULL": True}, {"S": str(value)}
+            case _:
+                item[name] = {"S": str(value)}
+    return item

@@ -16,10 +16,11 @@ from keystrand.operators.keyed import last_per_key
 class JdbcTable:
     """Upserts into an existing table: executors fill a staging table, and one transaction applies it.
 
-    A row replaces the stored one with the same ``keys`` unless that has a greater ``version``, so a batch may
-    be repeated at any later time. Only standard SQL is used. Column names are quoted, and so case-sensitive.
+    A row updates the stored one with the same ``keys`` unless that has a greater ``version``, so a batch may be
+    repeated at any later time. Columns that the batch lacks are left as they are, and no row is deleted. Only standard
+    SQL is used, which includes ``MERGE`` (PostgreSQL 15). Column names are quoted, and so case-sensitive.
 
-    properties: connection properties such as ``user`` and ``password``.
+    properties: connection properties such as ``user``, ``password`` and the class name of the ``driver``.
     nullable_keys: the keys in which null must match null. Comparing that way is slower, so it is opt-in.
     stores_version: if false, the table has no ``version`` column and the later write always wins.
     text_type: the database's comparable type for long text.
@@ -53,6 +54,9 @@ class JdbcTable:
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
         java = self.spark._jvm.java
+        if "driver" in self.properties:
+            drivers = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            drivers.register(self.properties["driver"])
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -66,9 +70,9 @@ class JdbcTable:
                 connection.rollback()
                 raise
 
-    def _apply_statements(self, staging: str, schema: StructType) -> tuple[str, str]:
+    def _apply_statements(self, staging: str, schema: StructType) -> list[str]:
         def equal(key: str) -> str:
-            new, old = f's."{key}"', f'{self.name}."{key}"'
+            new, old = f's."{key}"', f't."{key}"'
             both_null = f" OR ({new} IS NULL AND {old} IS NULL)" if key in self.nullable_keys else ""
             return f"({new} = {old}{both_null})"
 
@@ -76,14 +80,16 @@ class JdbcTable:
             is_text = isinstance(schema[name].dataType, StringType)
             return f'CAST("{name}" AS {self.text_type}) AS "{name}"' if is_text else f'"{name}"'
 
-        # A retried task may have staged its rows twice.
-        staged = f"(SELECT DISTINCT {', '.join(map(comparable, schema.names))} FROM {staging}) s"
-        matches = " AND ".join(map(equal, self.keys))
-        stored = f'{self.name}."{self.version}"'
+        names, unique = [f'"{name}"' for name in schema.names], f"{staging}_unique"
+        columns, stored = ", ".join(names), f't."{self.version}"'
         is_newer = f' AND ({stored} IS NULL OR {stored} <= s."{self.version}")' if self.stores_version else ""
-        columns = ", ".join(f'"{name}"' for name in schema.names)
-        return (
-            f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {matches}{is_newer})",
-            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged} "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} WHERE {matches})",
-        )
+        changes = ", ".join(f'"{name}" = s."{name}"' for name in schema.names if name not in self.keys)
+        return [
+            f"CREATE TABLE {unique} AS SELECT {columns} FROM {self.name} WITH NO DATA",
+            # A retried task may have staged its rows twice.
+            f"INSERT INTO {unique} SELECT DISTINCT {', '.join(map(comparable, schema.names))} FROM {staging}",
+            f"MERGE INTO {self.name} t USING {unique} s ON {' AND '.join(map(equal, self.keys))} "
+            + (f"WHEN MATCHED{is_newer} THEN UPDATE SET {changes} " if changes else "")
+            + f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({', '.join(f's.{name}' for name in names)})",
+            f"DROP TABLE {unique}",
+        ]

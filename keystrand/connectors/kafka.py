@@ -1,5 +1,6 @@
 """Kafka topics, and folders of their records."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from keystrand.operators.skew import lookup_join
+from keystrand.sources.literals import from_rows
 from keystrand.sources.tables import read_as, stream_as
-from keystrand.workspace import materialize
+from keystrand.streaming.positions import comes_from, committed_offsets, files_read
+from keystrand.streaming.snapshots import Snapshot
+from keystrand.workspace import Folder
 
 # The columns of Spark's Kafka source and their names in the record schema.
 _RECORD_COLUMNS = {
@@ -23,18 +27,25 @@ _RECORD_COLUMNS = {
     "timestamp": "record_ts",
     "timestampType": "ts_type",
 }
+_STARTS = "topic string, partition_no int, start_offset bigint"
 
 
 class Topic(Protocol):
     def read_stream(self, group: str | None = None) -> DataFrame:
         """The records from each partition's earliest offset."""
 
-    def read_stream_since(self, instant: datetime) -> tuple[DataFrame, DataFrame]:
-        """The records from each partition's first one stamped ``instant`` or later, and those start offsets.
+    def read_stream_since(self, instant: datetime, checkpoint: str) -> DataFrame:
+        """The records from each partition's first one stamped ``instant`` or later, for the job with ``checkpoint``.
 
         Records after a start are all read, even those with an older stamp.
         """
 
+    def start_offsets(self, checkpoint: str) -> DataFrame:
+        """The ``start_offset`` that such a stream has found in each partition, once it has its first batch."""
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        """The ``last_position`` that a stopped job has read in each partition, and the records after those."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -52,19 +63,33 @@ class KafkaTopic:
         settings = {"startingOffsets": "earliest"} | ({"kafka.group.id": group} if group else {})
         return self._load(self.spark.readStream, settings)
 
-    def read_stream_since(self, instant: datetime) -> tuple[DataFrame, DataFrame]:
+    def read_stream_since(self, instant: datetime, checkpoint: str) -> DataFrame:
         settings = {
             "startingTimestamp": str(round(instant.timestamp() * 1000)),
             "startingOffsetsByTimestampStrategy": "latest",
         }
-        starts = start_offsets(self._load(self.spark.read, settings), instant)
-        return self._load(self.spark.readStream, settings), starts
+        return self._load(self.spark.readStream, settings)
+
+    def start_offsets(self, checkpoint: str) -> DataFrame:
+        saved = Folder(self.spark, f"{checkpoint}/sources/0").read_text("0")
+        return self._offsets(json.loads(saved.splitlines()[-1]))
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        next_offsets = next(iter(committed_offsets(self.spark, checkpoint)), {})
+        last = F.nullif(F.col("start_offset") - 1, F.lit(-1)).alias("last_position")
+        start = json.dumps(next_offsets) if next_offsets else "earliest"
+        unread = self._load(self.spark.read, {"startingOffsets": start})
+        return self._offsets(next_offsets).select("partition_no", last), unread
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         settings = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all", **self.options}
         values = rows.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").options(**settings).mode("append").save()
 
+    def _offsets(self, by_topic: Mapping[str, Mapping[str, int]]) -> DataFrame:
+        rows = [(topic, int(number), offset) for topic, own in by_topic.items() for number, offset in own.items()]
+        return from_rows(self.spark, rows, _STARTS)
+
     def _load(self, reader: DataFrameReader | DataStreamReader, settings: Mapping[str, str]) -> DataFrame:
         common = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "maxOffsetsPerTrigger": "10000000"}
         records = reader.format("kafka").options(**{**common, **settings, **self.options}).load()
@@ -87,21 +112,28 @@ class TopicFolder:
     def read_stream(self, group: str | None = None) -> DataFrame:
         return self._subscribe(stream_as(self.spark, self.path, "topic_records", self.files_per_batch))
 
-    def read_stream_since(self, instant: datetime) -> tuple[DataFrame, DataFrame]:
-        starts = materialize(start_offsets(self.read(), instant), "start-offsets")
-        records = lookup_join(self.read_stream(), ["topic", "partition_no"], starts, spread_by="record_offset")
-        return records.where(F.col("record_offset") >= F.col("start_offset")).drop("start_offset"), starts
+    def read_stream_since(self, instant: datetime, checkpoint: str) -> DataFrame:
+        if not (saved := self._saved_starts(checkpoint)).exists():
+            since = self.read().where(F.col("record_ts") >= F.lit(instant))
+            saved.save(since.groupBy("topic", "partition_no").agg(F.min("record_offset").alias("start_offset")))
+        records = lookup_join(self.read_stream(), ["topic", "partition_no"], saved.read(), spread_by="record_offset")
+        return records.where(F.col("record_offset") >= F.col("start_offset")).drop("start_offset")
+
+    def start_offsets(self, checkpoint: str) -> DataFrame:
+        return self._saved_starts(checkpoint).read()
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        records, is_read = self.read(), comes_from(files_read(self.spark, checkpoint))
+        positions = records.where(is_read).groupBy("partition_no").agg(F.max("record_offset").alias("last_position"))
+        return positions, records.where(~is_read)
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append the values. Like a broker, the folder takes a repeated batch a second time."""
         records = rows.select(F.lit(self.name).alias("topic"), F.col("payload").cast("binary"))
         records.write.mode("append").parquet(self.path)
 
+    def _saved_starts(self, checkpoint: str) -> Snapshot:
+        return Snapshot(self.spark, checkpoint, "start-offsets", _STARTS)
+
     def _subscribe(self, records: DataFrame) -> DataFrame:
         return records if self.name is None else records.where(F.col("topic") == self.name)
-
-
-def start_offsets(records: DataFrame, instant: datetime) -> DataFrame:
-    """``start_offset``: each partition's least offset stamped ``instant`` or later, if it has one."""
-    since = records.where(F.col("record_ts") >= F.lit(instant))
-    return since.groupBy("topic", "partition_no").agg(F.min("record_offset").alias("start_offset"))

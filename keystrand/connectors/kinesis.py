@@ -1,30 +1,39 @@
 """Kinesis streams, and folders of their records."""
 
-import uuid
-from collections.abc import Iterable, Iterator
+import itertools
+import operator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
+from functools import cached_property
 from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.connectors.aws import AwsConnection, Retry
-from keystrand.connectors.kinesis_reader import RECORD_TYPE, ShardReader
-from keystrand.operators.batches import to_batches, to_records
-from keystrand.operators.shards import sequence_key, with_generation
+from keystrand.connectors.kinesis_reader import FETCHED, REQUESTS, Request, Shard, ShardReader
+from keystrand.operators.batches import declared, to_batches, to_records
+from keystrand.operators.scan import row_number, scan
+from keystrand.operators.shards import is_after, last_sequence_number, parents_of, sequence_key, with_generation
 from keystrand.operators.skew import lookup_join
+from keystrand.sources.literals import from_rows
 from keystrand.sources.tables import read_as, stream_as
+from keystrand.streaming.intake import FedQuery, Job
+from keystrand.streaming.positions import comes_from, files_read
+from keystrand.streaming.runner import StreamOptions
 from keystrand.streaming.snapshots import Snapshot
 
 # The service's limits on one PutRecords request.
 MAX_REQUEST_RECORDS = 500
 MAX_REQUEST_BYTES = 5 << 20
 
+# How far back to look for a shard's last record, before reading all of it. This decides only how long that takes.
+_LOOK_BACK = (timedelta(minutes=16), timedelta(hours=6))
+
 
 class Position(StrEnum):
     """Where a reader starts when it first attaches. After that it resumes from its checkpoint."""
@@ -34,8 +43,11 @@ class Position(StrEnum):
 
 
 class ShardedStream(Protocol):
-    def read_stream(self, checkpoint: str) -> DataFrame:
-        """The records of all shards, with each shard's ``generation``, for the job that owns ``checkpoint``."""
+    def start(self, job: Job, options: StreamOptions) -> StreamingQuery | FedQuery:
+        """Run ``job`` on the records of all shards, each with its shard's ``generation``."""
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        """The ``last_position`` that a stopped job has reached in each shard, and the records after those."""
 
 
 @dataclass(frozen=True)
@@ -43,6 +55,9 @@ class KinesisStream:
     """A stream on the service. Every writer task sends under one fixed partition key.
 
     That keeps a task's records in one shard. They stay in order there unless the service refuses some of a request.
+
+    A batch takes in at most ``batch_records``, and one request ``page_size``. Reading goes on only while the caller
+    waits for the started job.
     """
 
     spark: SparkSession
@@ -50,25 +65,46 @@ class KinesisStream:
     connection: AwsConnection = AwsConnection()
     position: Position = Position.LATEST
     retry: Retry = Retry()
-    settle_ms: int = 5_000
-
-    def read_stream(self, checkpoint: str) -> DataFrame:
-        source_name = f"kinesis_{uuid.uuid4().hex}"
-        arguments = self.connection, self.name, Position(self.position) == Position.TRIM_HORIZON, self.settle_ms
-
-        class Source(DataSource):
-            @classmethod
-            def name(cls) -> str:
-                return source_name
-
-            def schema(self) -> StructType:
-                return from_arrow_schema(RECORD_TYPE)
-
-            def streamReader(self, schema: StructType) -> ShardReader:
-                return ShardReader(*arguments)
-
-        self.spark.dataSource.register(Source)
-        return self.spark.readStream.format(source_name).load()
+    batch_records: int = 1_000_000
+    page_size: int = 10_000
+
+    def start(self, job: Job, options: StreamOptions) -> FedQuery:
+        from_oldest = Position(self.position) == Position.TRIM_HORIZON
+        return ShardReader(self, options.checkpoint).start(job, options, from_oldest, self.batch_records)
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        return ShardReader(self, checkpoint).backlog()
+
+    def listing(self) -> dict[str, Shard]:
+        client = self.connection.client("kinesis")
+        pages = [client.list_shards(StreamName=self.name)]
+        while token := pages[-1].get("NextToken"):
+            pages.append(client.list_shards(NextToken=token))
+        return {
+            shard["ShardId"]: Shard(
+                parents=(shard.get("ParentShardId"), shard.get("AdjacentParentShardId")),
+                is_closed="EndingSequenceNumber" in shard["SequenceNumberRange"],
+            )
+            for page in pages
+            for shard in page["Shards"]
+        }
+
+    def tips(self) -> dict[str, str]:
+        requests = [Request(name, 0, shard.is_closed, None, 2**62) for name, shard in self.listing().items()]
+        return dict(self._in_tasks(requests, _Pages.tip, "shard_id string, tip string").collect())
+
+    def fetch(self, requests: Sequence[Request]) -> DataFrame:
+        return self._in_tasks(requests, _Pages.requested, FETCHED)
+
+    def _in_tasks(self, requests: Sequence[Request], read: Callable[["_Pages"], Iterable], schema: str) -> DataFrame:
+        """Read each shard in a task of its own."""
+        (spark_type, arrow_type), arguments = declared(schema), (self.connection, self.name, self.page_size)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = (_Pages(*arguments, requests[number]) for batch in batches for number in batch["id"].to_pylist())
+            return to_batches(itertools.chain.from_iterable(map(read, shards)), arrow_type)
+
+        return self.spark.range(len(requests), numPartitions=max(len(requests), 1)).mapInArrow(run, spark_type)
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         connection, name, retry = self.connection, self.name, self.retry
@@ -84,31 +120,81 @@ class KinesisStream:
 
 @dataclass(frozen=True)
 class ShardFolder:
-    """Parquet files of records in place of an input stream, with its listing of ``shards`` if there is one."""
+    """A growing folder of Parquet files in place of an input stream, with its listing of ``shards`` if there is one.
+
+    Its position is the set of files read, so a shard's records, and its ancestors' before them, must arrive in order.
+    """
 
     spark: SparkSession
     path: str
     position: Position = Position.LATEST
     shards: DataFrame | None = None
+    files_per_batch: int | None = None
 
-    def read_stream(self, checkpoint: str) -> DataFrame:
-        records = stream_as(self.spark, self.path, "shard_records")
+    def start(self, job: Job, options: StreamOptions) -> StreamingQuery:
+        records = stream_as(self.spark, self.path, "shard_records", self.files_per_batch)
         if Position(self.position) == Position.LATEST:
-            records = lookup_join(records, ["shard_id"], self._tips(checkpoint), spread_by="sequence_number")
-            records = records.where(F.col("tip").isNull() | (sequence_key() > F.col("tip"))).drop("tip")
+            records = lookup_join(records, ["shard_id"], self._tips(options.checkpoint), spread_by="sequence_number")
+            records = records.where(is_after("tip")).drop("tip")
         if self.shards is None:
-            return records.withColumn("generation", F.lit(0))
-        return with_generation(records, self.shards)
+            return job(records.withColumn("generation", F.lit(0)), options)
+        return job(with_generation(records, self.shards), options)
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        records = read_as(self.spark, self.path, "shard_records")
+        is_read = comes_from(files_read(self.spark, checkpoint))
+        positions = records.where(is_read).groupBy("shard_id").agg(last_sequence_number().alias("last_position"))
+        if self.shards is not None:
+            positions = positions.join(self.shards.select("shard_id"), "shard_id", "full")
+        return positions, records.where(~is_read)
 
     def _tips(self, checkpoint: str) -> DataFrame:
         """Where each shard ended when the job first attached."""
         saved = Snapshot(self.spark, checkpoint, "attached-at", "shard_id string, tip string")
         if not saved.exists():
             retained = read_as(self.spark, self.path, "shard_records")
-            saved.save(retained.groupBy("shard_id").agg(F.max(sequence_key()).alias("tip")))
+            saved.save(retained.groupBy("shard_id").agg(last_sequence_number().alias("tip")))
         return saved.read()
 
 
+@dataclass(frozen=True)
+class ShardTable:
+    """Stored records in place of a stream's backlog, which the service's reader fetches from the oldest on.
+
+    A shard that ``shards`` lists as a parent counts as closed.
+    """
+
+    spark: SparkSession
+    records: DataFrame
+    batch_records: int
+    shards: DataFrame | None = None
+
+    def start(self, job: Job, options: StreamOptions) -> FedQuery:
+        return ShardReader(self, options.checkpoint).start(job, options, from_oldest=True, limit=self.batch_records)
+
+    def backlog(self, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+        return ShardReader(self, checkpoint).backlog()
+
+    def listing(self) -> dict[str, Shard]:
+        return self._listing
+
+    def tips(self) -> dict[str, str]:
+        return dict(self.records.groupBy("shard_id").agg(last_sequence_number()).collect())
+
+    def fetch(self, requests: Sequence[Request]) -> DataFrame:
+        asked = self.records.where(F.col("shard_id").isin([request.shard_id for request in requests]))
+        # There is one short request per shard.
+        unread = asked.join(F.broadcast(from_rows(self.spark, requests, REQUESTS)), "shard_id").where(is_after("after"))
+        numbered = scan(unread, ["shard_id"], [sequence_key()], {"number": row_number()})
+        return numbered.where(F.col("number") <= F.col("limit")).select(*self.records.columns, "generation")
+
+    @cached_property
+    def _listing(self) -> dict[str, Shard]:
+        parents = dict.fromkeys(self.tips(), ()) | ({} if self.shards is None else parents_of(self.shards))
+        closed = set(itertools.chain.from_iterable(parents.values()))
+        return {name: Shard(named, name in closed) for name, named in parents.items()}
+
+
 @dataclass(frozen=True)
 class OutputShardFolder:
     """Parquet files in place of an output stream.
@@ -172,6 +258,37 @@ def _requests(entries: Iterable[dict]) -> Iterator[list[dict]]:
         yield request
 
 
+class _Pages:
+    """One shard's records as the service hands them out."""
+
+    def __init__(self, connection: AwsConnection, stream: str, page_size: int, request: Request):
+        self._client, self._stream = connection.client("kinesis"), stream
+        self._page_size, self._request = page_size, request
+
+    def requested(self) -> Iterator[tuple]:
+        shard_id, generation, _, after, _ = self._request
+        start = {"ShardIteratorType": "AFTER_SEQUENCE_NUMBER", "StartingSequenceNumber": after} if after else {}
+        fields = operator.itemgetter("SequenceNumber", "PartitionKey", "Data", "ApproximateArrivalTimestamp")
+        return ((shard_id, *fields(record), generation) for page in self._pages(start) for record in page)
+
+    def tip(self) -> list[tuple]:
+        now = datetime.now(UTC)
+        for start in *({"ShardIteratorType": "AT_TIMESTAMP", "Timestamp": now - back} for back in _LOOK_BACK), {}:
+            if ends := [page[-1]["SequenceNumber"] for page in self._pages(start) if page]:
+                return [(self._request.shard_id, ends[-1])]
+        return []
+
+    def _pages(self, start: dict) -> Iterator[list[dict]]:
+        """Pages up to the limit, the end of a closed shard or the tip of an open one. Any of them may be empty."""
+        shard = {"StreamName": self._stream, "ShardId": self._request.shard_id, "ShardIteratorType": "TRIM_HORIZON"}
+        cursor, wanted = self._client.get_shard_iterator(**shard | start)["ShardIterator"], self._request.limit
+        while cursor and wanted:
+            page = self._client.get_records(ShardIterator=cursor, Limit=(size := min(wanted, self._page_size)))
+            yield page["Records"]
+            is_at_tip = not self._request.is_closed and page["MillisBehindLatest"] == 0 and len(page["Records"]) < size
+            cursor, wanted = None if is_at_tip else page.get("NextShardIterator"), wanted - len(page["Records"])
+
+
 class _Throttle:
     """Refuses part of a request, and accepts all of the request that follows a refusal."""
 

@@ -1,126 +1,113 @@
-"""A streaming data source that reads every Kinesis shard in a task of its own.
+"""Reading a sharded stream by sequence number, under a rate limit and with ancestors first.
 
-Kinesis cannot tell where a shard ends without handing over its records, so offsets are instants instead. An
-instant stands, in each shard, for the first record that arrived at or after it. Consecutive micro-batches thus
-cover each shard in sequence order, without gap or overlap, and a repeated batch reads the same records.
+A shard's position is the last sequence number fetched from it, so no clock decides what is read. A shard is opened
+only after the batch that finished its parents has been delivered.
 """
 
-import itertools
-import operator
-import time
-from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import UTC, datetime
-from typing import Any
-
-import pyarrow as pa
-from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
-
-from keystrand.connectors.aws import AwsConnection
-from keystrand.operators.batches import to_batches
-from keystrand.operators.shards import generations
-
-RECORD_TYPE = pa.schema(
-    {
-        "shard_id": pa.string(),
-        "sequence_number": pa.string(),
-        "partition_key": pa.string(),
-        "payload": pa.binary(),
-        "arrived_at": pa.timestamp("us", "UTC"),
-        "generation": pa.int32(),
-    }
-)
-
-
-@dataclass
-class ShardRange(InputPartition):
-    """A shard's records between two instants, in epoch milliseconds. Without a start, from its oldest."""
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keystrand.operators.shards import generations, last_sequence_number
+from keystrand.sources.literals import from_rows
+from keystrand.sources.tables import SCHEMAS
+from keystrand.streaming.intake import FedQuery, Job, Spool
+from keystrand.streaming.runner import StreamOptions
+
+FETCHED = f"{SCHEMAS['shard_records']}, generation int"
+REQUESTS = "shard_id string, generation int, is_closed boolean, after string, limit bigint"
+
+# While some shards are behind, the others share one part in this many of the limit, so that they are not starved.
+_IDLE_PARTS = 10
+
+
+class Shard(NamedTuple):
+    parents: Sequence[str | None]
+    is_closed: bool
+
+
+class Request(NamedTuple):
+    """Asks for a shard's next ``limit`` records after a sequence number, or from its oldest."""
 
     shard_id: str
     generation: int
-    since_ms: int | None
-    until_ms: int
-
-
-class ShardReader(DataSourceStreamReader):
-    """Lists the shards for every micro-batch, and holds one back until all its ancestors have been read.
-
-    settle_ms: how far to stay behind the present. It must exceed the error of the arrival stamps, the time a
-        record takes to become readable, and the difference between this machine's clock and the service's.
-    """
-
-    def __init__(self, connection: AwsConnection, stream: str, from_oldest: bool, settle_ms: int):
-        self._connection, self._stream, self._settle_ms = connection, stream, settle_ms
-        self._origin_ms = None if from_oldest else self._settled_ms()
-        self._drained: set[str] = set()
-
-    def initialOffset(self) -> dict:
-        # Spark does not save this offset, so the point of attachment travels in the first batch's end.
-        return {}
-
-    def latestOffset(self) -> dict:
-        until_ms, client = self._settled_ms(), self._connection.client("kinesis")
-        shards, held = self._list_shards(client), set()
-        self._drained &= shards.keys()
-        for shard_id in generations({name: _parents(shard) for name, shard in shards.items()}):
-            shard = shards[shard_id]
-            if any(parent in shards and parent not in self._drained for parent in _parents(shard)):
-                held.add(shard_id)
-            elif shard_id not in self._drained and "EndingSequenceNumber" in shard["SequenceNumberRange"]:
-                if next(self._records_since(client, shard_id, until_ms), None) is None:
-                    self._drained.add(shard_id)
-        return {
-            "origin_ms": self._origin_ms,
-            "until_ms": until_ms,
-            "held": sorted(held),
-            "drained": sorted(self._drained),
-        }
-
-    def partitions(self, start: dict, end: dict) -> list[ShardRange]:
-        shards = self._list_shards(self._connection.client("kinesis"))
-        since_ms = start.get("until_ms", end["origin_ms"])
-        skipped, released = {*start.get("drained", ()), *end["held"]}, set(start.get("held", ()))
-        return [
-            ShardRange(shard_id, generation, None if shard_id in released else since_ms, end["until_ms"])
-            for shard_id, generation in generations({name: _parents(shard) for name, shard in shards.items()}).items()
-            if shard_id not in skipped
-        ]
-
-    def read(self, partition: ShardRange) -> Iterator[pa.RecordBatch]:
-        records = self._records_since(self._connection.client("kinesis"), partition.shard_id, partition.since_ms)
-        in_range = itertools.takewhile(lambda record: _arrived_ms(record) < partition.until_ms, records)
-        fields = operator.itemgetter("SequenceNumber", "PartitionKey", "Data", "ApproximateArrivalTimestamp")
-        return to_batches(((partition.shard_id, *fields(r), partition.generation) for r in in_range), RECORD_TYPE)
-
-    def _settled_ms(self) -> int:
-        return int(time.time()) * 1000 - self._settle_ms
-
-    def _list_shards(self, client: Any) -> dict[str, dict]:
-        pages = [client.list_shards(StreamName=self._stream)]
-        while token := pages[-1].get("NextToken"):
-            pages.append(client.list_shards(NextToken=token))
-        return {shard["ShardId"]: shard for page in pages for shard in page["Shards"]}
-
-    def _records_since(self, client: Any, shard_id: str, since_ms: int | None) -> Iterator[dict]:
-        if since_ms is None:
-            return self._records(client, shard_id, ShardIteratorType="TRIM_HORIZON")
-        # Stamps are only roughly in order, so seek early and find the exact record by reading.
-        early = datetime.fromtimestamp((since_ms - self._settle_ms) / 1000, UTC)
-        records = self._records(client, shard_id, ShardIteratorType="AT_TIMESTAMP", Timestamp=early)
-        return itertools.dropwhile(lambda record: _arrived_ms(record) < since_ms, records)
-
-    def _records(self, client: Any, shard_id: str, **position: object) -> Iterator[dict]:
-        cursor = client.get_shard_iterator(StreamName=self._stream, ShardId=shard_id, **position)["ShardIterator"]
-        while cursor:
-            page = client.get_records(ShardIterator=cursor)
-            yield from page["Records"]
-            is_at_tip = not page["Records"] and page["MillisBehindLatest"] == 0
-            cursor = None if is_at_tip else page.get("NextShardIterator")
-
-
-def _parents(shard: dict) -> tuple[str | None, str | None]:
-    return shard.get("ParentShardId"), shard.get("AdjacentParentShardId")
-
-
-def _arrived_ms(record: dict) -> int:
-    return round(record["ApproximateArrivalTimestamp"].timestamp() * 1000)
+    is_closed: bool
+    after: str | None
+    limit: int
+
+
+class Shards(Protocol):
+    spark: SparkSession
+
+    def listing(self) -> dict[str, Shard]:
+        """The shards as they are now."""
+
+    def tips(self) -> dict[str, str]:
+        """The last sequence number of every shard that has records."""
+
+    def fetch(self, requests: Sequence[Request]) -> DataFrame:
+        """The requested records as ``FETCHED``. A shard gives fewer only if it has no more."""
+
+
+class ShardReader:
+    """Feeds the job that owns ``checkpoint``. Its records also have ``batch_no``, which counts non-empty batches."""
+
+    def __init__(self, shards: Shards, checkpoint: str):
+        self._shards, self._spool = shards, Spool(shards.spark, checkpoint, f"{FETCHED}, batch_no int")
+
+    def start(self, job: Job, options: StreamOptions, from_oldest: bool, limit: int) -> FedQuery:
+        """Attach if this is the first start, and run ``job`` on batches of at most ``limit`` records."""
+        if limit < 1:
+            raise ValueError("a batch must be allowed at least one record")
+        if self._spool.position is None:
+            attached = {"after": {} if from_oldest else self._shards.tips(), "finished": [], "batches": 0}
+            self._spool.add(from_rows(self._shards.spark, [], FETCHED), lambda _: attached)
+        return self._spool.start(job, options, lambda: self._catch_up(limit))
+
+    def backlog(self) -> tuple[DataFrame, DataFrame]:
+        """Every shard with the ``last_position`` fetched from it, and the records that come after those."""
+        listing, after = self._shards.listing(), (self._spool.position or {}).get("after", {})
+        positions = [(shard_id, after.get(shard_id)) for shard_id in listing]
+        unread = self._shards.fetch(_requests(listing, after, dict.fromkeys(listing, 2**62)))
+        return from_rows(self._shards.spark, positions, "shard_id string, last_position string"), unread
+
+    def _catch_up(self, limit: int) -> Iterator[None]:
+        at_tip: set[str] = set()
+        while True:
+            listing = self._shards.listing()
+            unfinished = listing.keys() - self._spool.position["finished"]
+            ready = sorted(name for name in unfinished if unfinished.isdisjoint(listing[name].parents))
+            idle = [name for name in ready if name in at_tip and not listing[name].is_closed]
+            if len(idle) == len(ready):
+                return
+            limits = _share(limit // _IDLE_PARTS, idle)
+            limits |= _share(limit - sum(limits.values()), sorted({*ready} - {*idle}))
+            at_tip = at_tip - limits.keys() | self._fetch(listing, limits)
+            yield
+
+    def _fetch(self, listing: Mapping[str, Shard], limits: Mapping[str, int]) -> set[str]:
+        """Spool one batch, and return the shards that had no more records."""
+        before, exhausted = self._spool.position, set(limits)
+
+        def position_after(fetched: DataFrame) -> dict:
+            ends = fetched.groupBy("shard_id").agg(last_sequence_number(), F.count("*")).collect()
+            exhausted.difference_update(name for name, _, count in ends if count == limits[name])
+            after = before["after"] | {name: last for name, last, _ in ends}
+            finished = {*before["finished"], *(name for name in exhausted if listing[name].is_closed)}
+            return {"after": after, "finished": sorted(finished), "batches": before["batches"] + bool(ends)}
+
+        records = self._shards.fetch(_requests(listing, before["after"], limits))
+        self._spool.add(records.withColumn("batch_no", F.lit(before["batches"])), position_after)
+        return exhausted
+
+
+def _requests(listing: Mapping[str, Shard], after: Mapping[str, str], limits: Mapping[str, int]) -> list[Request]:
+    numbers = generations({name: shard.parents for name, shard in listing.items()})
+    return [Request(name, numbers[name], listing[name].is_closed, after.get(name), n) for name, n in limits.items()]
+
+
+def _share(records: int, shards: Sequence[str]) -> dict[str, int]:
+    """Nearly equal, positive shares. If there are too few records, the last shards have to wait."""
+    return {name: (records - number - 1) // len(shards) + 1 for number, name in enumerate(shards[:records])}

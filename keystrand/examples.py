@@ -1,7 +1,7 @@
 """Record code as a user of the library would write it, for each of the extension points."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor
 
@@ -38,8 +38,6 @@ class DriftDetector(KeyedProcessor):
     """Reports when a series has moved over ``tolerance`` from its anchor, however slowly, and anchors anew."""
 
     result = "seq bigint, sensor_id string, kind string, reading double, anchor double, anchor_seq bigint"
-    # Two runs that once anchor on the same reading agree from there on.
-    forgets = True
 
     def __init__(self, tolerance: float = 1.0):
         self._tolerance = tolerance
@@ -74,3 +72,23 @@ class LatestOfEachKind(LookupProcessor):
         self.store(record)
         latest = self._latest
         yield record["seq"], record["sensor_id"], len(latest), latest.get("temperature"), latest.get("humidity")
+
+
+class CountAndExtreme(KeyedProcessor):
+    """Keeps a sensor's number of finite readings of every kind, and in the map ``name`` the one that ``pick`` picks."""
+
+    def __init__(self, name: str, pick: Callable[[float, float], float]):
+        self._name, self._pick = name, pick
+        self.result = f"seq bigint, sensor_id string, kind string, n_readings bigint, {name} double"
+
+    def setup(self, state: KeyState) -> None:
+        self._counts = state.map("n_readings", "string", "bigint")
+        self._extremes = state.map(self._name, "string", "double")
+
+    def process(self, record: dict) -> Iterator[tuple]:
+        kind, reading = record["kind"], record["reading"]
+        if kind is not None and reading is not None and math.isfinite(reading):
+            self._counts[kind] = self._counts.get(kind, 0) + 1
+            # Adding zero turns -0.0 into 0.0.
+            self._extremes[kind] = self._pick(self._extremes.get(kind, reading), reading) + 0.0
+            yield record["seq"], record["sensor_id"], kind, self._counts[kind], self._extremes[kind]

@@ -22,11 +22,10 @@ from keystrand.sinks.fan_out import write_all
 from keystrand.sources.uploads import Uploads
 from keystrand.streaming.carry import IS_NEW, carried_first, carry_latest, read_latest
 from keystrand.streaming.runner import StreamOptions, start_stream
-from keystrand.streaming.snapshots import Snapshot
+from keystrand.streaming.snapshots import Snapshot, restored
 from keystrand.workspace import materialize
 
 FILE_LINE_ORDER = ("file_id", "pos", "emit_idx")
-FILE_STREAM_ORDER = ("file_id", "file_name", "pos", "emit_idx")
 ALERT_STATE = "sensor_id string, kind string, reading double"
 
 
@@ -46,16 +45,16 @@ def run_file_alerts(uploads: Uploads, sink: Sink, quarantine: Sink, rule: JumpRu
 def start_file_alerts(
     uploads: DataFrame, sink: Sink, quarantine: Sink, options: StreamOptions, rule: JumpRule = JumpRule()
 ) -> StreamingQuery:
-    """The same as ``run_file_alerts`` for a stream of uploaded files, where ``file_name`` breaks ties."""
-    order, is_reading = ["file_id", "file_name", "pos"], F.col("problem").isNull()
+    """The same as ``run_file_alerts`` for a stream of uploaded files."""
+    order, is_reading = ["file_id", "pos"], F.col("problem").isNull()
 
     def deliver(batch: DataFrame, label: str) -> None:
         events = alerts_and_readings(batch.where(is_reading), rule, carried_first(order)).where(IS_NEW)
-        lines = with_line(events).select(*FILE_STREAM_ORDER, "line")
+        lines = with_line(events).select(*FILE_LINE_ORDER, "line")
         write_all([(sink, lines), (quarantine, batch.where(~is_reading).drop(IS_NEW, *READING_COLUMNS))], label)
 
     parsed = parse_uploads(uploads)
-    carried = carry_latest(parsed, SERIES, order, ["reading"], stores=is_reading, groups=options.state_groups)
+    carried = carry_latest(parsed, SERIES, order, ["reading"], stores=is_reading)
     return start_stream(carried, deliver, options, cache=True)
 
 
@@ -70,15 +69,15 @@ def start_alerts(
     """Deliver a stream's ``alerts_and_readings``, or with ``only_alerts`` just its ``jump_alerts``.
 
     With ``restore``, a new checkpoint starts from the previous readings in a snapshot of ``saved_readings``.
-    Pass the same snapshot again whenever that checkpoint is resumed.
+    It skips the files that the snapshot covers. Pass the same snapshot again whenever that checkpoint is resumed.
     """
     emit = jump_alerts if only_alerts else alerts_and_readings
 
     def deliver(batch: DataFrame, label: str) -> None:
         sink.write(emit(batch, rule, carried_first(ARRIVAL)).where(IS_NEW).drop(IS_NEW), label)
 
-    initial = restore.as_stream() if restore else None
-    carried = carry_latest(readings, SERIES, ARRIVAL, ["reading"], initial=initial, groups=options.state_groups)
+    readings, initial = restored(restore, readings, options.checkpoint)
+    carried = carry_latest(readings, SERIES, ARRIVAL, ["reading"], initial=initial)
     return start_stream(carried, deliver, options, cache=True)
 
 
@@ -95,16 +94,6 @@ def start_shard_alerts(
     Payloads that are no JSON objects go to ``quarantine``.
     """
     order, is_reading = ["generation", "sequence_key"], F.col("is_reading")
-    records = parse_payloads(source.read_stream(options.checkpoint)).select(
-        "generation",
-        "shard_id",
-        "sequence_number",
-        sequence_key().alias("sequence_key"),
-        "is_reading",
-        *SERIES,
-        "reading",
-        F.when(~is_reading, F.col("payload")).alias("payload"),
-    )
 
     def deliver(batch: DataFrame, label: str) -> None:
         is_unreadable = F.col(IS_NEW) & ~is_reading
@@ -113,5 +102,12 @@ def start_shard_alerts(
         unreadable = batch.where(is_unreadable).select("shard_id", "sequence_number", "payload")
         write_all([(sink, lines), (quarantine, unreadable)], label)
 
-    carried = carry_latest(records, SERIES, order, ["reading"], stores=is_reading, groups=options.state_groups)
-    return start_stream(carried, deliver, options, cache=True)
+    def job(records: DataFrame, options: StreamOptions) -> StreamingQuery:
+        parsed = parse_payloads(records).withColumns(
+            {"sequence_key": sequence_key(), "payload": F.when(~is_reading, F.col("payload"))}
+        )
+        needed = parsed.select(*order, "shard_id", "sequence_number", "is_reading", *SERIES, "reading", "payload")
+        carried = carry_latest(needed, SERIES, order, ["reading"], stores=is_reading)
+        return start_stream(carried, deliver, options, cache=True)
+
+    return source.start(job, options)

@@ -5,7 +5,7 @@ Offsets order a topic's records only within a partition, so there a sender has o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,6 @@ from keystrand.connectors.kafka import Topic
 from keystrand.operators.lookups import WholeTable, answer_probes, table_events
 from keystrand.operators.messages import (
     Dialect,
-    complete_messages,
     explode_lines,
     from_line,
     with_encoded_line,
@@ -22,13 +21,15 @@ from keystrand.operators.messages import (
 )
 from keystrand.sinks import Sink
 from keystrand.sinks.fan_out import write_all
-from keystrand.streaming.carry import IS_NEW, carried_first, carry_latest
+from keystrand.streaming.carry import IS_NEW, carried_first, carry_latest, read_latest
 from keystrand.streaming.processors import start_processor
 from keystrand.streaming.runner import StreamOptions, start_stream
+from keystrand.streaming.snapshots import Snapshot, restored
 from keystrand.workspace import materialize
 
 RECORD_KEY = ("partition_no", "record_offset")
 SENDER_TABLE_KEY = ("partition_no", "sender", "tag")
+LOOKUP_STATE = "sender string, stores string, seq bigint"
 
 
 def run_lookups(messages: DataFrame, sink: Sink, quarantine: Sink, dialect: Dialect = Dialect()) -> DataFrame:
@@ -36,25 +37,40 @@ def run_lookups(messages: DataFrame, sink: Sink, quarantine: Sink, dialect: Dial
 
     Messages that cannot be encoded go to ``quarantine`` and change no table.
     """
-    is_encoded = F.col("line").isNotNull()
-    encoded = with_header(with_encoded_line(messages), dialect).withColumn("tags", F.when(~is_encoded, F.col("tags")))
-    encoded = materialize(encoded, "encoded-messages")
+    encoded, is_encoded = materialize(_encode(messages, dialect), "encoded-messages"), F.col("line").isNotNull()
     answered = answer_probes(encoded.where(is_encoded), dialect).select("seq", "sender", "msg_type", "lookup", "line")
     write_all([(sink, answered), (quarantine, encoded.where(~is_encoded).select("seq", "tags"))])
     return answered
 
 
 def start_lookups(
-    messages: DataFrame, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()
+    messages: DataFrame,
+    sink: Sink,
+    quarantine: Sink,
+    options: StreamOptions,
+    dialect: Dialect = Dialect(),
+    restore: Snapshot | None = None,
 ) -> StreamingQuery:
-    """Deliver every complete message of a stream, and for probes the ``lookup`` and its ``update_seq``."""
+    """The same as ``run_lookups`` for a stream. A probe also gets the ``update_seq`` that its answer came from.
+
+    With ``restore``, a new checkpoint starts from a snapshot of ``saved_lookups`` and skips the files that it covers.
+    Pass the same snapshot again whenever that checkpoint is resumed.
+    """
 
     def deliver(batch: DataFrame, label: str) -> None:
-        answered = answer_probes(batch, dialect, order=carried_first(["seq"])).where(IS_NEW)
-        sink.write(answered.select("seq", "sender", "msg_type", "lookup", "update_seq"), label)
+        is_set_aside = F.col(IS_NEW) & F.col("line").isNull()
+        answered = answer_probes(batch.where(~is_set_aside), dialect, order=carried_first(["seq"])).where(IS_NEW)
+        lines = answered.select("seq", "sender", "msg_type", "lookup", "line", "update_seq")
+        write_all([(sink, lines), (quarantine, batch.where(is_set_aside).select("seq", "tags"))], label)
 
-    headers = with_header(complete_messages(messages), dialect).drop("tags")
-    return start_stream(_carry_lookups(headers, ["sender"], "seq", dialect, options), deliver, options, cache=True)
+    messages, initial = restored(restore, messages, options.checkpoint)
+    carried = _carry_lookups(_encode(messages, dialect), ["sender"], "seq", dialect, initial)
+    return start_stream(carried, deliver, options, cache=True)
+
+
+def saved_lookups(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The value that a stopped lookup stream would answer each sender's next probe with, as ``LOOKUP_STATE``."""
+    return read_latest(spark, checkpoint, LOOKUP_STATE)
 
 
 def start_whole_table_lookups(
@@ -90,7 +106,7 @@ def start_topic_to_database(
         messages = answered.where(IS_NEW).select(*RECORD_KEY, "sender", "msg_type", "lookup", "line")
         write_all([(table, messages), (quarantine, batch.where(is_set_aside).select(*RECORD_KEY, "payload"))], label)
 
-    return start_stream(_carry_lookups(records, keys, "record_offset", dialect, options), deliver, options, cache=True)
+    return start_stream(_carry_lookups(records, keys, "record_offset", dialect), deliver, options, cache=True)
 
 
 def start_sender_tables(
@@ -102,15 +118,14 @@ def start_sender_tables(
     return start_stream(writes, table.write, options)
 
 
+def _encode(messages: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add the header and the ``line``. Only the messages that have no line keep their ``tags``."""
+    encoded = with_header(with_encoded_line(messages), dialect)
+    return encoded.withColumn("tags", F.when(F.col("line").isNull(), F.col("tags")))
+
+
 def _carry_lookups(
-    headers: DataFrame, keys: Sequence[str], order: str, dialect: Dialect, options: StreamOptions
+    headers: DataFrame, keys: Sequence[str], order: str, dialect: Dialect, initial: DataFrame | None = None
 ) -> DataFrame:
-    return carry_latest(
-        headers,
-        keys,
-        [order],
-        ["stores", order],
-        stores=F.col("stores").isNotNull(),
-        reads=dialect.is_probe(),
-        groups=options.state_groups,
-    )
+    stores, reads = F.col("stores").isNotNull() & F.col("line").isNotNull(), dialect.is_probe()
+    return carry_latest(headers, keys, [order], ["stores", order], stores=stores, reads=reads, initial=initial)

@@ -1,5 +1,7 @@
 """Moving the records of a sharded stream."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,18 +22,38 @@ def start_relay(source: ShardedStream, sink: Sink, options: StreamOptions) -> St
     def deliver(batch: DataFrame, label: str) -> None:
         sink.write(batch.sortWithinPartitions("generation", sequence_key()).select("payload"), label)
 
-    return start_stream(source.read_stream(options.checkpoint), deliver, options)
+    return source.start(lambda records, options: start_stream(records, deliver, options), options)
+
+
+def start_copy(source: ShardedStream, sink: Sink, options: StreamOptions) -> StreamingQuery:
+    """Deliver every record as it is, in the batches that the source makes."""
+    return source.start(lambda records, options: start_stream(records, sink.write, options), options)
 
 
 def start_ordered_read(source: ShardedStream, sink: Sink, options: StreamOptions) -> StreamingQuery:
     """Deliver every record with ``key_pos``, its place from 1 among the records of its partition key.
 
-    A key moves to another shard when its own is split or merged, so ancestors' records are counted first.
+    A key moves to another shard when its own is split or merged, so ancestors' records are counted first, and the
+    sink gets them in an earlier write.
     """
-    records = source.read_stream(options.checkpoint).withColumns({"sequence_key": sequence_key(), "one": F.lit(1)})
 
     def deliver(batch: DataFrame, label: str) -> None:
         counted = continue_totals(batch, ["partition_key"], ["generation", "sequence_key"], "one")
-        sink.write(counted.withColumnRenamed("total", "key_pos").drop("sequence_key", "one"), label)
+        numbered = counted.withColumnRenamed("total", "key_pos").drop("sequence_key", "one")
+        for generation, rows in _by_generation(numbered):
+            sink.write(rows, f"{label}-{generation}")
+
+    def job(records: DataFrame, options: StreamOptions) -> StreamingQuery:
+        keyed = records.withColumns({"sequence_key": sequence_key(), "one": F.lit(1)})
+        return start_stream(carry_totals(keyed, ["partition_key"], "one"), deliver, options, cache=True)
+
+    return source.start(job, options)
+
 
-    return start_stream(carry_totals(records, ["partition_key"], "one"), deliver, options, cache=True)
+def _by_generation(batch: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    try:
+        present = sorted(row.generation for row in batch.persist().select("generation").distinct().collect())
+        for generation in present or [0]:
+            yield generation, batch.where(F.col("generation") == generation)
+    finally:
+        batch.unpersist()

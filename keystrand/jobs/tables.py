@@ -1,7 +1,10 @@
 """Filling sink tables: copies of one source, typed orders, encoded lines and keyed items."""
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +57,48 @@ def start_fan_out(rows: DataFrame, sinks: Sequence[Sink], options: StreamOptions
     return start_stream(rows, deliver, options, cache=True)
 
 
+@dataclass(frozen=True)
+class Insert:
+    """Appends to the table ``sink`` what ``select`` makes of a view's rows; by default they go in as they are."""
+
+    sink: str
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @classmethod
+    def from_sql(cls, statement: str) -> "Insert":
+        """Take ``INSERT INTO table query``, where the query reads the view and names its columns as the table does."""
+        if not (parts := re.fullmatch(r"(?is)\s*insert\s+into\s+(?:table\s+)?`?([\w.]+)`?\s+(.*)", statement)):
+            raise ValueError(f"expected INSERT INTO table query, got {statement!r}")
+        return cls(parts[1], lambda rows: rows.sparkSession.sql(parts[2]))
+
+
+def start_inserts(
+    rows: DataFrame,
+    tables: Mapping[str, Sink],
+    inserts: Sequence[Insert | str],
+    options: StreamOptions,
+    view: str = SOURCE_VIEW,
+) -> StreamingQuery:
+    """Run all ``inserts`` together on every batch of one stream, which they know as ``view``.
+
+    An insert sees one batch at a time, so it should only select and filter. Several may go to the same table.
+    """
+    inserts = [Insert.from_sql(insert) if isinstance(insert, str) else insert for insert in inserts]
+    if unknown := {insert.sink for insert in inserts} - tables.keys():
+        raise ValueError(f"the tables {sorted(unknown)} are not declared")
+    rows.createOrReplaceTempView(view)
+    log.info("%s has the schema %s", view, rows.schema.simpleString())
+    for insert in inserts:
+        log.info("%s gets %s", insert.sink, insert.select(rows).schema.simpleString())
+
+    def deliver(batch: DataFrame, label: str) -> None:
+        batch.createOrReplaceTempView(view)
+        writes = [partial(tables[one.sink].write, one.select(batch), f"{label}-{n}") for n, one in enumerate(inserts)]
+        together(batch.sparkSession, writes)
+
+    return start_stream(rows, deliver, options, cache=True)
+
+
 def run_typed_insert(messages: DataFrame, table: Sink, quarantine: Sink, dialect: Dialect = Dialect()) -> None:
     """Append the orders that fit ``ORDER_SCHEMA`` to ``table``, and the others with their ``bad_tag`` aside."""
     orders, fits = typed_orders(messages, dialect), F.col("bad_tag").isNull()
@@ -90,5 +135,8 @@ def start_shard_to_items(
         invalid = batch.where(~has_item_key()).select("shard_id", "sequence_number", "payload")
         write_all([(table, items), (quarantine, invalid)], label)
 
-    records = source.read_stream(options.checkpoint).select("shard_id", "sequence_number", "payload")
-    return start_stream(parse_payloads(records), deliver, options, cache=True)
+    def job(records: DataFrame, options: StreamOptions) -> StreamingQuery:
+        parsed = parse_payloads(records.select("shard_id", "sequence_number", "payload"))
+        return start_stream(parsed, deliver, options, cache=True)
+
+    return source.start(job, options)

@@ -15,7 +15,7 @@ from keystrand.sinks import Sink
 from keystrand.sinks.fan_out import write_all
 from keystrand.sources.tables import SCHEMAS
 from keystrand.streaming.carry import carry_first_seen, first_copies
-from keystrand.streaming.runner import StreamOptions, start_stream, start_writer
+from keystrand.streaming.runner import StreamOptions, is_first_batch, start_stream, start_writer
 
 # The relay's default topics and consumer group.
 INPUT_TOPIC, OUTPUT_TOPIC, RELAY_GROUP = "input_topic", "output_topic", "stream_example"
@@ -25,16 +25,25 @@ ROUTES = ("updates", "probes", "others", "dead_letters")
 def start_relay(source: Topic, sink: Sink, options: StreamOptions, group: str = RELAY_GROUP) -> StreamingQuery:
     """Send on every non-null value, bytes unchanged and at least once. Each ``group`` keeps its own offsets."""
     values = source.read_stream(group).where(F.col("payload").isNotNull()).select("payload")
-    return start_stream(values, sink.write, replace(options, checkpoint=f"{options.checkpoint}/{group}"))
+    return start_stream(values, sink.write, replace(options, checkpoint=relay_checkpoint(options.checkpoint, group)))
+
+
+def relay_checkpoint(checkpoint: str, group: str = RELAY_GROUP) -> str:
+    """Where a relay keeps the offsets of one consumer group."""
+    return f"{checkpoint}/{group}"
 
 
 def start_replay_since(
     source: Topic, instant: datetime, sink: Sink, report: Sink, options: StreamOptions
 ) -> StreamingQuery:
-    """Deliver a topic again from a point in time, and ``report`` the offset at which each partition starts."""
-    records, starts = source.read_stream_since(instant)
-    report.write(starts)
-    return start_stream(records, sink.write, options)
+    """Deliver a topic again from a point in time. Its first batch also ``report``s where each partition starts."""
+
+    def deliver(batch: DataFrame, label: str) -> None:
+        if is_first_batch(label):
+            report.write(source.start_offsets(options.checkpoint), label)
+        sink.write(batch, label)
+
+    return start_stream(source.read_stream_since(instant, options.checkpoint), deliver, options)
 
 
 def start_routing(
@@ -100,5 +109,5 @@ def archive_summary(archive: DataFrame) -> DataFrame:
 
 
 def _folder_name(topic: Column) -> Column:
-    """The topic's name if every file system can hold it; otherwise its digest."""
-    return F.when(topic.rlike(r"\A[A-Za-z0-9._-]{1,200}\z"), topic).otherwise(F.sha2(topic, 256))
+    """The topic's name if Kafka allows it; for any other text, its digest."""
+    return F.when(topic.rlike(r"\A[A-Za-z0-9._-]{1,249}\z"), topic).otherwise(F.sha2(topic, 256))

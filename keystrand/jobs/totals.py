@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,9 @@ from keystrand.functions.tags import strict_integer
 from keystrand.operators.keyed import final_totals, running_total
 from keystrand.operators.messages import Dialect, from_line, with_payload_line
 from keystrand.sinks import Sink
-from keystrand.streaming.carry import carry_totals, continue_totals
+from keystrand.streaming.carry import carry_totals, continue_totals, read_totals
 from keystrand.streaming.runner import StreamOptions, start_stream
-from keystrand.streaming.snapshots import Snapshot
+from keystrand.streaming.snapshots import Snapshot, restored
 
 TOTALS_STATE = "amount_key string, amount bigint"
 
@@ -36,17 +36,22 @@ def start_totals(
 ) -> StreamingQuery:
     """Deliver every amount of a stream with its key's ``total``.
 
-    With ``restore``, a new checkpoint starts from the totals that ``run_totals`` handed over. Pass the same
-    snapshot again whenever that checkpoint is resumed.
+    With ``restore``, a new checkpoint starts from the totals that ``run_totals`` handed over, or from a snapshot
+    of ``saved_totals``, whose files it skips. Pass the same snapshot again whenever that checkpoint is resumed.
     """
 
     def deliver(batch: DataFrame, label: str) -> None:
         sink.write(continue_totals(batch, keys, order, value), label)
 
-    initial = restore.as_stream() if restore else None
+    amounts, initial = restored(restore, amounts, options.checkpoint)
     return start_stream(carry_totals(amounts, keys, value, initial), deliver, options, cache=True)
 
 
+def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The total that a stopped stream of amounts has reached for every key, as ``TOTALS_STATE``."""
+    return read_totals(spark, checkpoint, TOTALS_STATE)
+
+
 def start_quantity_totals(
     topic: Topic, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()
 ) -> StreamingQuery:

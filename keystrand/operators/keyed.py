@@ -80,8 +80,13 @@ def equal_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str) ->
 
 def midpoint(rows: DataFrame, column: str) -> int:
     """The mean of an integer column's least and greatest value, rounded down; 0 without rows."""
+    return even_cuts(rows, column, 2)[0]
+
+
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """The points, rounded down, that cut an integer column's range into equal parts; zeros without rows."""
     least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return 0 if least is None else (least + greatest) // 2
+    return [0 if least is None else least + (greatest - least) * part // parts for part in range(1, parts)]
 
 
 def dominant_keys(rows: DataFrame, key: str, share: float = 0.015) -> DataFrame:

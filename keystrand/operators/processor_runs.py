@@ -1,138 +1,92 @@
-"""Running a processor over sorted records, and over the slices of a hot key side by side.
+"""Running a processor over sorted records, and a ``LookupProcessor`` over the slices of a hot key side by side.
 
-A slice should start from the state in which the slice before it ended, which is not known yet. So that state is
-guessed, the guess is checked afterwards, and slices that started wrongly are run again. Guesses affect only how
-long it takes: the result is always that of one pass over the whole key.
+What such a processor puts does not depend on its maps. So a first pass finds what each slice puts, those puts are
+added up to the maps that each slice starts from, and a second pass gives the results.
 """
 
-import copy
 import itertools
 import operator
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keystrand.operators.batches import as_tuple, declared, to_batches, to_records, to_values
-from keystrand.operators.processors import KeyedProcessor, LookupProcessor, set_up
+from keystrand.operators.batches import Record, declared, to_batches, to_records, to_values
+from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor, set_up
 from keystrand.operators.skew import SLICE, slice_hot_keys
-from keystrand.workspace import materialize
 
 KEY, STATE = "_key", "_state"
 
 _BOOKKEEPING = StructType().add(KEY, "string").add(SLICE, "integer").add(STATE, "binary")
-_MAX_REGUESSES = 3
 
+Batches = Iterator[pa.RecordBatch]
 
-class ProcessorRun:
-    """Applies a processor to rows that have a ``KEY`` and a ``STATE``.
+
+def run_processor(
+    rows: DataFrame, processor: KeyedProcessor, order: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """Apply a processor to rows that have a ``KEY`` and a ``STATE``.
 
     A row whose state is not null is no record, but holds the pickled maps that its key starts from.
     """
 
-    def __init__(self, processor: KeyedProcessor, order: Sequence[str], schema: StructType | str):
-        own_type, _ = declared(schema)
-        self._processor, self._order, self._names = processor, order, own_type.names
-        self._spark_type, self._arrow_type = declared(StructType([*own_type.toNullable(), *_BOOKKEEPING]))
-
-    def results(self, rows: DataFrame) -> DataFrame:
-        sliced = slice_hot_keys(rows, [KEY], self._order) if self._processor.forgets else None
-        if sliced is None:
-            return self._run(_in_one_piece(rows)).select(*self._names)
-        return self._run_slices(sliced).where(F.col(STATE).isNull()).select(*self._names)
-
-    def _run_slices(self, sliced: DataFrame) -> DataFrame:
-        def run_from(starts: DataFrame, rows: DataFrame) -> DataFrame:
-            return materialize(self._run(rows.unionByName(starts, allowMissingColumns=True)), "processed")
-
-        starts = _better_starts(self._run(sliced.where(F.col(SLICE).isNotNull()), is_trial=True))
-        if isinstance(self._processor, LookupProcessor):
-            # What such a processor puts never depends on its start, so these guesses need no check.
-            return self._run(sliced.unionByName(starts, allowMissingColumns=True))
-        outcome = run_from(starts, sliced)
-        for reguesses in itertools.count():
-            starts = _better_starts(outcome)
-            if starts.isEmpty():
-                return outcome
-            if reguesses == _MAX_REGUESSES:
-                break
-            # These broadcasts hold one short row per slice at most, and MAX_SLICES bounds the slices.
-            wrong = F.broadcast(starts.drop(STATE))
-            redone = run_from(starts, sliced.join(wrong, [KEY, SLICE], "semi"))
-            outcome = outcome.join(wrong, [KEY, SLICE], "anti").unionByName(redone)
-
-        # The start of a key's first wrong slice is certain, so the rest can always be run from there in one piece.
-        certain = starts.groupBy(KEY).agg(F.min(SLICE).alias("_from"), F.min_by(STATE, SLICE).alias(STATE))
-        limits = F.broadcast(certain.select(F.col(KEY).alias("_wrong_key"), "_from"))
-        is_spoiled = (F.col(KEY) == F.col("_wrong_key")) & (F.col(SLICE) >= F.col("_from"))
-        redone = run_from(certain.drop("_from"), _in_one_piece(sliced.join(limits, is_spoiled, "semi")))
-        return outcome.join(limits, is_spoiled, "anti").unionByName(redone)
-
-    def _run(self, rows: DataFrame, is_trial: bool = False) -> DataFrame:
-        """The results, and after each slice of a hot key a row with the states that it began and ended in."""
-        processor, names, arrow_type = self._processor, self._names, self._arrow_type
-
-        def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return to_batches(_process(batches, processor, names, is_trial), arrow_type)
-
-        return (
-            rows.repartition(KEY, SLICE)
-            .sortWithinPartitions(F.xxhash64(KEY, SLICE), KEY, SLICE, F.col(STATE).isNull(), *self._order)
-            .mapInArrow(process, self._spark_type)
-        )
-
-
-def _process(
-    batches: Iterator[pa.RecordBatch], processor: KeyedProcessor, names: list[str], is_trial: bool
-) -> Iterator[tuple]:
-    ready, state = set_up(processor)
-    rows = itertools.chain.from_iterable(map(_with_bookkeeping, batches))
-    for (key, slice_no), group in itertools.groupby(rows, key=operator.itemgetter(0, 1)):
-        origin = (None, None, None) if slice_no is None else (key, slice_no, None)
-        start = {name: {} for name in state.maps}
-        state.switch_to(start)
-        for _, _, opening, record in group:
-            if opening is not None:
-                start = pickle.loads(opening)
-                state.switch_to(copy.deepcopy(start))
-            elif is_trial:
+    def puts_of_slices(batches: Batches) -> Iterator[Record]:
+        ready, state = set_up(processor)
+        for place, records in _slices(batches, state):
+            for record in records:
                 ready.store(record)
-            else:
-                for result in ready.process(record):
-                    yield as_tuple(result, names) + origin
-        if slice_no is not None:
-            yield (None,) * len(names) + (key, slice_no, pickle.dumps((start, state.maps)))
+            yield *place, pickle.dumps(state.maps)
+
+    def results(batches: Batches) -> Iterator[Record]:
+        ready, state = set_up(processor)
+        for _, records in _slices(batches, state):
+            for record in records:
+                yield from ready.process(record)
+
+    def in_order(some: DataFrame) -> DataFrame:
+        ranks = F.xxhash64(KEY, SLICE), KEY, SLICE, F.col(STATE).isNull(), *order
+        return some.repartition(KEY, SLICE).sortWithinPartitions(*ranks)
 
+    sliced = slice_hot_keys(rows, [KEY], order) if isinstance(processor, LookupProcessor) else None
+    if sliced is None:
+        return _apply(in_order(rows.withColumn(SLICE, F.lit(None).cast("int"))), results, schema)
+    puts = _apply(in_order(sliced.where(F.col(SLICE).isNotNull())), puts_of_slices, _BOOKKEEPING)
+    starts = _apply(puts.repartition(KEY).sortWithinPartitions(KEY, SLICE), _starts_of_slices, _BOOKKEEPING)
+    return _apply(in_order(sliced.unionByName(starts, allowMissingColumns=True)), results, schema)
 
-def _in_one_piece(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
+def _apply(rows: DataFrame, function: Callable[[Batches], Iterator[Record]], schema: StructType | str) -> DataFrame:
+    spark_type, arrow_type = declared(schema)
+    return rows.mapInArrow(lambda batches: to_batches(function(batches), arrow_type), spark_type)
 
-def _with_bookkeeping(batch: pa.RecordBatch) -> Iterator[tuple]:
-    names = _BOOKKEEPING.names
-    return zip(*[to_values(batch[name]) for name in names], to_records(batch.drop_columns(names)))
 
+def _slices(batches: Batches, state: KeyState) -> Iterator[tuple[tuple, Iterator[dict]]]:
+    """Each key and slice with its records. By its first record, ``state`` shows the maps that it starts from."""
+
+    def records_of(group: Iterator[tuple]) -> Iterator[dict]:
+        state.switch_to({})
+        for _, _, opening, record in group:
+            if opening is None:
+                yield record
+            else:
+                state.switch_to(pickle.loads(opening))
+
+    def with_bookkeeping(batch: pa.RecordBatch) -> Iterator[tuple]:
+        names = _BOOKKEEPING.names
+        return zip(*[to_values(batch[name]) for name in names], to_records(batch.drop_columns(names)))
 
-def _better_starts(outcome: DataFrame) -> DataFrame:
-    """A new starting state for every slice that did not begin as the slice before it ended."""
-    states = outcome.where(F.col(STATE).isNotNull()).select(*_BOOKKEEPING.names)
-    return materialize(states.groupBy(KEY).applyInArrow(_revise_starts, _BOOKKEEPING), "starting-states")
+    rows = itertools.chain.from_iterable(map(with_bookkeeping, batches))
+    return ((place, records_of(group)) for place, group in itertools.groupby(rows, operator.itemgetter(0, 1)))
 
 
-def _revise_starts(slices: pa.Table) -> pa.Table:
-    """Walk one key's slices, guessing that each would put the same entries from a better start."""
-    expected, revised = None, []
-    for row in slices.sort_by(SLICE).to_pylist():
-        start, end = pickle.loads(row[STATE])
-        # Unlike the values, their texts tell -0.0 from 0.0 and let NaN equal itself.
-        if expected is None or repr(start) == repr(expected):
-            expected = end
-            continue
-        revised.append(row | {STATE: pickle.dumps(expected)})
-        for name, entries in end.items():
-            kept = set(map(repr, start[name].items()))
-            expected[name].update(entry for entry in entries.items() if repr(entry) not in kept)
-    return pa.Table.from_pylist(revised, slices.schema)
+def _starts_of_slices(batches: Batches) -> Iterator[Record]:
+    rows = itertools.chain.from_iterable(map(to_records, batches))
+    for key, slices in itertools.groupby(rows, operator.itemgetter(KEY)):
+        maps = pickle.loads(next(slices)[STATE])
+        for row in slices:
+            yield key, row[SLICE], pickle.dumps(maps)
+            for name, entries in pickle.loads(row[STATE]).items():
+                maps[name].update(entries)

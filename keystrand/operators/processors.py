@@ -2,7 +2,9 @@
 
 import abc
 import copy
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from types import MappingProxyType
+from typing import NoReturn
 
 from keystrand.operators.batches import Record
 
@@ -23,16 +25,17 @@ class Value:
 class KeyState:
     """Where a processor declares its state. The handles it gets always show the current key's entries."""
 
-    def __init__(self):
-        self.maps: dict[str, dict] = {}
+    def __init__(self, handle: Callable[[dict], object] = lambda entries: entries, maps: dict[str, dict] | None = None):
+        self.maps = {} if maps is None else maps
         self.types: dict[str, tuple[str, str]] = {}
+        self._handle = handle
 
     def map(self, name: str, key_type: str, value_type: str) -> dict:
         """Declare a map with Spark SQL types, and get it as a dict to read and change."""
-        if name in self.maps:
+        if name in self.types:
             raise ValueError(f"the state {name!r} is declared twice")
         self.types[name] = key_type, value_type
-        return self.maps.setdefault(name, {})
+        return self._handle(self.maps.setdefault(name, {}))
 
     def value(self, name: str, value_type: str) -> Value:
         """Declare a single value of a Spark SQL type."""
@@ -46,13 +49,7 @@ class KeyState:
 
 
 class KeyedProcessor(abc.ABC):
-    """Stateful record code. All that it remembers must be kept in the state declared in ``setup``.
-
-    Set ``forgets`` if what it has put after many records hardly ever depends on the state before them, as with a
-    last seen value and unlike a count. A batch then shares hot keys among tasks. The flag never changes a result.
-    """
-
-    forgets = False
+    """Stateful record code. All that it remembers must be kept in the state declared in ``setup``."""
 
     @abc.abstractmethod
     def setup(self, state: KeyState) -> None:
@@ -62,28 +59,62 @@ class KeyedProcessor(abc.ABC):
     def process(self, record: dict) -> Iterable[Record]:
         """Handle the current key's next record and yield any number of results."""
 
-    def store(self, record: dict) -> None:
-        """Change the state as ``process`` does, for when the results are not needed."""
-        for _ in self.process(record):
-            pass
-
 
 class LookupProcessor(KeyedProcessor):
     """A processor whose maps are lookup tables: a record overwrites entries whatever they held.
 
-    That is what lets a stream, too, share hot keys among tasks. ``process`` may read the maps freely. It must
-    call ``store`` once, before or after reading, and change them in no other way.
+    That is what lets several tasks share a hot key. ``process`` can only read the maps. It must pass its record to
+    ``store`` once, before or after reading. Breaking these rules raises ``TypeError``, for keys of any size.
     """
 
-    forgets = True
-
     @abc.abstractmethod
     def store(self, record: dict) -> None:
-        """Put none, one or many entries, chosen from the record alone. Neither read nor remove any."""
+        """Put none, one or many entries, chosen from the record alone. Here the maps can only be written."""
 
 
 def set_up(processor: KeyedProcessor) -> tuple[KeyedProcessor, KeyState]:
     """A copy of ``processor`` that is ready for records, and its empty state."""
-    ready, state = copy.copy(processor), KeyState()
+    is_lookup = isinstance(processor, LookupProcessor)
+    ready, state = (_Guarded(processor), KeyState(_WriteOnly)) if is_lookup else (copy.copy(processor), KeyState())
     ready.setup(state)
     return ready, state
+
+
+class _WriteOnly:
+    def __init__(self, entries: dict):
+        self._entries, self.update = entries, entries.update
+
+    def __setitem__(self, key: object, value: object) -> None:
+        self._entries[key] = value
+
+    def _refuse(self, *_: object) -> NoReturn:
+        raise TypeError("store may only put entries; use a KeyedProcessor to read or remove them")
+
+    __getattr__ = __getitem__ = __delitem__ = __contains__ = __iter__ = __len__ = _refuse
+
+
+class _Guarded(LookupProcessor):
+    """Two copies of a processor over the same maps: one stores and cannot read, and one reads and cannot write."""
+
+    def __init__(self, processor: LookupProcessor):
+        self._writer, self._reader, self._unstored = copy.copy(processor), copy.copy(processor), None
+        self._reader.store = self._store_once
+
+    def setup(self, state: KeyState) -> None:
+        self._writer.setup(state)
+        self._reader.setup(KeyState(MappingProxyType, state.maps))
+
+    def store(self, record: dict) -> None:
+        self._writer.store(record)
+
+    def process(self, record: dict) -> Iterator[Record]:
+        self._unstored = record
+        yield from self._reader.process(record)
+        if self._unstored is not None:
+            raise TypeError("process must pass its record to store")
+
+    def _store_once(self, record: dict) -> None:
+        if record is not self._unstored:
+            raise TypeError("process may pass only its own record to store, and only once")
+        self._unstored = None
+        self._writer.store(record)

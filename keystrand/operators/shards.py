@@ -6,28 +6,37 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystrand.operators.skew import fits_broadcast, lookup_join
+from keystrand.operators.skew import lookup_join
 from keystrand.sources.literals import from_rows
-from keystrand.workspace import materialize
 
 
-def sequence_key() -> Column:
-    """Text that sorts records by ``sequence_number``, which is too long for any numeric type, then by shard."""
-    digits = F.col("sequence_number")
+def sequence_key(column: str = "sequence_number") -> Column:
+    """Text that sorts records by a sequence number, which is too long for any numeric type, then by shard."""
+    digits = F.col(column)
     return F.concat(F.lpad(F.octet_length(digits).cast("string"), 10, "0"), digits, F.lit("@"), "shard_id")
 
 
+def last_sequence_number() -> Column:
+    """An aggregate: the numerically greatest ``sequence_number``."""
+    return F.max_by("sequence_number", sequence_key())
+
+
+def is_after(column: str) -> Column:
+    """Whether a record follows the sequence number in ``column``. All records follow null."""
+    return F.col(column).isNull() | (sequence_key() > sequence_key(column))
+
+
+def parents_of(shards: DataFrame) -> dict[str, list[str | None]]:
+    """A listing as a dict. It is a stream's metadata, which the service limits, and does not grow with its records."""
+    return dict(shards.select("shard_id", F.array("parent_shard_id", "adjacent_parent_shard_id")).collect())
+
+
 def with_generation(records: DataFrame, shards: DataFrame) -> DataFrame:
     """Add the ``generation`` of each record's shard. Reading generations in order keeps every key's order.
 
     A shard that is unlisted or has no listed parent is of generation 0; any other is one above its parents.
     """
-    lineage = shards.select("shard_id", F.array("parent_shard_id", "adjacent_parent_shard_id").alias("parents"))
-    if fits_broadcast(lineage):
-        numbered = generations(dict(lineage.collect()))
-        table = from_rows(shards.sparkSession, numbered.items(), "shard_id string, generation int")
-    else:
-        table = _generations_by_joins(lineage)
+    table = from_rows(shards.sparkSession, generations(parents_of(shards)).items(), "shard_id string, generation int")
     return lookup_join(records, ["shard_id"], table, spread_by="sequence_number").fillna({"generation": 0})
 
 
@@ -38,17 +47,3 @@ def generations(parents: Mapping[str, Iterable[str | None]]) -> dict[str, int]:
     for shard in graphlib.TopologicalSorter(listed).static_order():
         numbered[shard] = max((numbered[parent] + 1 for parent in listed[shard]), default=0)
     return numbered
-
-
-def _generations_by_joins(lineage: DataFrame) -> DataFrame:
-    """The same for a listing of any size: raise every shard that has a parent at the highest level so far."""
-    edges = lineage.select("shard_id", F.explode(F.array_compact("parents")).alias("parent"))
-    table, level = lineage.select("shard_id", F.lit(0).alias("generation")), 0
-    while True:
-        highest = table.where(F.col("generation") == level).select(F.col("shard_id").alias("parent"))
-        level += 1
-        raised = edges.join(highest, "parent").select("shard_id", F.lit(level).alias("generation"))
-        if raised.isEmpty():
-            return table
-        merged = table.unionByName(raised).groupBy("shard_id").agg(F.max("generation").alias("generation"))
-        table = materialize(merged, "shard-generations")

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from keystrand.functions.text import key_text
 from keystrand.operators.batches import Record, as_tuple, declared, to_batches, to_records
-from keystrand.operators.processor_runs import KEY, STATE, ProcessorRun
+from keystrand.operators.processor_runs import KEY, STATE, run_processor
 from keystrand.operators.processors import KeyedProcessor
 
 
@@ -56,4 +56,4 @@ def process_keyed(
     stream, use ``streaming.processors.start_processor``.
     """
     keyed = rows.withColumns({KEY: key_text(keys), STATE: F.lit(None).cast("binary")})
-    return ProcessorRun(processor, order, schema).results(keyed)
+    return run_processor(keyed, processor, order, schema)

@@ -82,7 +82,7 @@ def sensor_file_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(load(spark, data_dir, "sensor_files"), ["file_id"], batch_rows=batch_files)
     sink, quarantine = new_table(spark, "alert-lines"), new_table(spark, "quarantine")
     replay.run(lambda: jobs.start_file_alerts(replay.stream(), sink, quarantine, replay.options))
-    return sink.read().drop("file_name")
+    return sink.read()
 
 
 def sensor_state_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,23 @@
 """Lookup tables, exports and audits over tagged messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keystrand.jobs.lookups import run_lookups, start_lookups, start_whole_table_lookups
+from keystrand.jobs.lookups import LOOKUP_STATE, run_lookups, saved_lookups, start_lookups, start_whole_table_lookups
 from keystrand.jobs.tables import run_line_export
 from keystrand.operators import lookups
 from keystrand.operators.chains import chain_roots
+from keystrand.operators.keyed import midpoint
 from keystrand.operators.messages import addressed_to, complete_messages, line_damage
 from keystrand.plans.common import labelled_union, new_table, stored
+from keystrand.sinks.fan_out import Tee
 from keystrand.sinks.folders import TextFolder
 from keystrand.sources.tables import load
 from keystrand.streaming.replay import Replay
+from keystrand.streaming.runner import StreamOptions
+from keystrand.streaming.snapshots import Snapshot
 from keystrand.workspace import new_folder
 
 RECIPIENTS = ("DESK01", "DESK02", "DESK05")
@@ -25,9 +32,28 @@ def tag_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to probes as a stream gives them over several batches and a restart."""
     replay = Replay(load(spark, data_dir, "tagged_messages"), ["seq"], min_batches=3)
-    sink = new_table(spark, "lookups")
-    replay.run(lambda: start_lookups(replay.stream(), sink, replay.options))
-    return sink.read()
+    sink, quarantine = new_table(spark, "lookups"), new_table(spark, "quarantine")
+    replay.run(lambda: start_lookups(replay.stream(), sink, quarantine, replay.options))
+    return sink.read().drop("line")
+
+
+def tag_line_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message as the lookup stream passes it on, moved halfway to another parallelism through a snapshot."""
+    messages = load(spark, data_dir, "tagged_messages")
+    replay = Replay(messages, ["seq"], stage=(F.col("seq") > midpoint(messages, "seq")).cast("int"))
+    snapshot = Snapshot(spark, new_folder(spark, "snapshots"), "before-move", LOOKUP_STATE)
+    text = TextFolder(new_folder(spark, "message-lines"), ["seq"])
+
+    def run(options: StreamOptions, restore: Snapshot | None, last_stage: int | None) -> DataFrame:
+        lines, quarantine = new_table(spark, "lookups"), new_table(spark, "quarantine")
+        start = partial(start_lookups, replay.stream(), Tee(text, lines), quarantine, options, restore=restore)
+        replay.run(start, restart=False, last_stage=last_stage)
+        return labelled_union("quarantined", {False: lines.read(), True: quarantine.read()})
+
+    before = run(replay.options, restore=None, last_stage=0)
+    snapshot.save(saved_lookups(spark, replay.options.checkpoint), replay.options.checkpoint)
+    after = run(replay.redeployed(), restore=snapshot, last_stage=None)
+    return labelled_union("run_no", {1: before, 2: after}).select("seq", "run_no", "quarantined", "lookup", "line")
 
 
 def encode_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ LOOKUP_LINES = f"{MESSAGES} SELECT seq, sender, msg_type, lookup, line FROM answ
 
 LOOKUPS = f"{MESSAGES} SELECT seq, sender, msg_type, lookup, update_seq FROM answered"
 
+LINES_ACROSS_A_MOVE = f"""{MESSAGES}
+SELECT seq, if(seq::HUGEINT * 2 <= (min(seq) OVER ())::HUGEINT + max(seq) OVER (), 1, 2) AS run_no,
+       line IS NULL AS quarantined, lookup, line
+FROM tagged_messages LEFT JOIN answered USING (seq)
+"""
+
 ENCODED_LINES = f"""{MESSAGES}
 SELECT seq, line IS NULL AS rejected, line FROM tagged_messages LEFT JOIN complete USING (seq)
 """

@@ -1,18 +1,24 @@
-"""Rehearsals of the failures that the relays meet on live services."""
+"""Stopped and crashed relays: what they repeat, and how far they are behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystrand.connectors.kafka import TopicFolder
 from keystrand.connectors.kinesis import OutputShardFolder, Position, ShardFolder
 from keystrand.jobs import shards, topics
-from keystrand.operators.reconcile import delivery_counts, delivery_summary
-from keystrand.plans.common import labelled_union
-from keystrand.plans.shards import replay_by_lineage
+from keystrand.jobs.lag import shard_lag, topic_lag
+from keystrand.operators.reconcile import delivery_counts
+from keystrand.operators.scan import cumulative, scan
+from keystrand.operators.shards import sequence_key
+from keystrand.plans.common import labelled_union, stored
 from keystrand.plans.topics import input_records, replay_topic
 from keystrand.sources.tables import load
-from keystrand.streaming.replay import FailOnce
-from keystrand.workspace import new_folder
+from keystrand.streaming.replay import FailOnce, Replay
+from keystrand.workspace import materialize, new_folder
+
+STOP_AT = datetime(2025, 3, 6, 12, tzinfo=UTC)
 
 
 def topic_relay_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,30 +30,33 @@ def topic_relay_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_counts(input_records(spark, data_dir), output.read())
 
 
-def live_service_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per relay, what it delivered and lost under supervision, and how many failures it got through.
-
-    Each relay once finds its destination down, as in a failover, and once crashes after delivering a batch.
-    The Kinesis relay also reads through every split and merge while it is throttled. Folders stand in for the
-    services, so this rehearses the jobs and their recovery but not the network clients.
-    """
-    relays = {"kafka": _troubled_topic_relay(spark, data_dir), "kinesis": _troubled_shard_relay(spark, data_dir)}
-    return labelled_union("relay", relays)
-
-
-def _troubled_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    replay, topic = replay_topic(spark, data_dir, min_batches=3)
-    output = TopicFolder(spark, new_folder(spark, "topic"), topics.OUTPUT_TOPIC)
-    troubled = FailOnce(FailOnce(output, after_write=True), after_write=False)
-    failures = replay.run(lambda: topics.start_relay(topic, troubled, replay.options), restart=False)
-    return delivery_summary(input_records(spark, data_dir), output.read()).withColumn("failures", F.lit(failures))
-
-
-def _troubled_shard_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    replay = replay_by_lineage(spark, data_dir, min_batches=3)
-    source = ShardFolder(spark, replay.inbox, Position.TRIM_HORIZON, load(spark, data_dir, "stream_shards"))
-    output = OutputShardFolder(spark, new_folder(spark, "stream"), shards.OUTPUT_STREAM, refuse_every=50)
-    troubled = FailOnce(FailOnce(output, after_write=True), after_write=False)
-    failures = replay.run(lambda: shards.start_relay(source, troubled, replay.options), restart=False)
-    sent = load(spark, data_dir, "shard_records")
-    return delivery_summary(sent, output.read()).withColumn("failures", F.lit(failures))
+def consumer_lag_report(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
+    """How far both relays are behind in each partition and shard, after they stopped at ``stop_at``."""
+    on_topic = _replay_until(input_records(spark, data_dir), "partition_no", "record_offset", "record_ts", stop_at)
+    topic = TopicFolder(spark, on_topic.inbox)
+    relayed = TopicFolder(spark, new_folder(spark, "topic"), topics.OUTPUT_TOPIC)
+    on_topic.run(lambda: topics.start_relay(topic, relayed, on_topic.options), restart=False, last_stage=0)
+    on_topic.release_rest()
+
+    on_shards = _replay_until(load(spark, data_dir, "shard_records"), "shard_id", sequence_key(), "arrived_at", stop_at)
+    stream = ShardFolder(spark, on_shards.inbox, Position.TRIM_HORIZON, load(spark, data_dir, "stream_shards"))
+    output = OutputShardFolder(spark, new_folder(spark, "stream"), shards.OUTPUT_STREAM)
+    on_shards.run(lambda: shards.start_relay(stream, output, on_shards.options), restart=False, last_stage=0)
+    on_shards.release_rest()
+
+    lags = {
+        topics.INPUT_TOPIC: topic_lag(topic, topics.relay_checkpoint(on_topic.options.checkpoint)),
+        shards.INPUT_STREAM: shard_lag(stream, on_shards.options.checkpoint),
+    }
+    report = stored(labelled_union("source", lags), "lag-report")
+    on_topic.discard()
+    on_shards.discard()
+    return report
+
+
+def _replay_until(records: DataFrame, split: str, position: str | Column, time: str, instant: datetime) -> Replay:
+    """A replay whose second stage starts, in each split, with the first record timed ``instant`` or later."""
+    is_late = (F.col(time) >= F.lit(instant)).cast("int")
+    stage = {"stage": cumulative(is_late, F.max, F.greatest)}
+    staged = materialize(scan(records, [split], [position], stage), "staged-records")
+    return Replay(staged, ["stage", position], min_batches=1, stage=F.col("stage"))

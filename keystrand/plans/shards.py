@@ -1,12 +1,13 @@
 """Jobs on Kinesis records, run with folders in place of the streams."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystrand.connectors.kafka import TopicFolder
-from keystrand.connectors.kinesis import OutputShardFolder, Position, ShardFolder
+from keystrand.connectors.kinesis import OutputShardFolder, Position, ShardFolder, ShardTable
 from keystrand.jobs import shards as jobs
 from keystrand.jobs.alerts import start_shard_alerts
 from keystrand.jobs.tables import start_shard_to_items
@@ -17,7 +18,7 @@ from keystrand.plans.common import new_table
 from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.tables import load
 from keystrand.streaming.replay import Replay
-from keystrand.streaming.runner import start_stream
+from keystrand.streaming.runner import StreamOptions
 from keystrand.workspace import new_folder
 
 ATTACH_AT = datetime(2025, 3, 6, 12, tzinfo=UTC)
@@ -38,7 +39,7 @@ def shard_read_from_latest(spark: SparkSession, data_dir: str, attach_at: dateti
     replay = Replay(records.where(~is_retained), ["arrived_at"])
     records.where(is_retained).write.parquet(f"{replay.inbox}/retained")
     source, sink = ShardFolder(spark, replay.inbox, Position.LATEST), new_table(spark, "records")
-    replay.run(lambda: start_stream(source.read_stream(replay.options.checkpoint), sink.write, replay.options))
+    replay.run(lambda: jobs.start_copy(source, sink, replay.options))
     return sink.read().select("shard_id", "sequence_number", "payload")
 
 
@@ -50,6 +51,16 @@ def shard_read_across_resharding(spark: SparkSession, data_dir: str) -> DataFram
     return sink.read().select("shard_id", "sequence_number", "partition_key", "generation", "key_pos")
 
 
+def shard_backlog_drain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole backlog with the batches in which it was read, a tenth at most at a time, with a stop and restart."""
+    records, sink = load(spark, data_dir, "shard_records"), new_table(spark, "records")
+    source = ShardTable(spark, records, math.ceil(records.count() / 10) or 1, load(spark, data_dir, "stream_shards"))
+    options = StreamOptions(new_folder(spark, "checkpoint"), drain=True)
+    jobs.start_copy(source, sink, options).stop_after(batches=3)
+    jobs.start_copy(source, sink, options).awaitTermination()
+    return sink.read().select("shard_id", "sequence_number", "payload", "batch_no")
+
+
 def shard_put_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output stream after a table's strings were published to it while it refused one record in fifty."""
     strings = load(spark, data_dir, "source_rows").select(F.col("row_data").alias("payload")).dropna()

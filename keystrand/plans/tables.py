@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystrand.jobs import tables as jobs
+from keystrand.jobs.status import start_sensor_status
+from keystrand.operators.alerts import ARRIVAL, SERIES
 from keystrand.operators.items import ITEM_COLUMNS, ITEM_KEY, preview_changes
-from keystrand.plans.common import labelled_union, new_table
+from keystrand.plans.common import labelled_union, new_table, stored
 from keystrand.sinks.catalog import CatalogTable
 from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.tables import load
@@ -41,6 +43,20 @@ def table_fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("sink", {name: sink.read() for name, sink in sinks.items()})
 
 
+def sql_inserts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three tables hold after one stream has fed them, one directly and two by SQL, with a stop and restart."""
+    first, second = jobs.SINK_TABLES
+    inserts = [
+        jobs.Insert(first),
+        f"INSERT INTO {second} SELECT * FROM {jobs.SOURCE_VIEW}",
+        f"INSERT INTO incomplete_rows SELECT * FROM {jobs.SOURCE_VIEW} WHERE id IS NULL OR data IS NULL OR data = ''",
+    ]
+    sinks = {name: new_table(spark, name, jobs.SINK_SCHEMA) for name in (first, second, "incomplete_rows")}
+    replay = Replay(_source(spark, data_dir), min_batches=3)
+    replay.run(lambda: jobs.start_inserts(replay.stream(), sinks, inserts, replay.options))
+    return labelled_union("sink", {name: sink.read() for name, sink in sinks.items()})
+
+
 def typed_sink_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a strictly typed table accepted, and the offending tag of those that it did not."""
     table, quarantine = new_table(spark, "orders", jobs.ORDER_SCHEMA), new_table(spark, "quarantine")
@@ -57,6 +73,18 @@ def readings_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*ITEM_COLUMNS)
 
 
+def sensor_status_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of series in which a stream has kept three columns current, beside one that someone else owns."""
+    items = load(spark, data_dir, "stored_readings").where(F.col("kind").isNotNull())
+    existing = stored(items.groupBy(*SERIES).agg(F.count("*").alias("stored_items")), "series")
+    table = UpsertTable(spark, new_folder(spark, "status"), SERIES, ["last_seq", "alerts"], unique_batches=True)
+    replay = Replay(load(spark, data_dir, "sensor_readings"), ARRIVAL, min_batches=3)
+    quarantine = new_table(spark, "quarantine")
+    replay.run(lambda: start_sensor_status(replay.stream(), table, quarantine, replay.options))
+    # A folder cannot update single columns, so each owner's columns are stored apart.
+    return existing.join(table.read(), list(SERIES), "full")
+
+
 def item_table_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What such an upsert would do to each key, and how many readings collide on it. Nothing is written."""
     return preview_changes(load(spark, data_dir, "sensor_readings"), load(spark, data_dir, "stored_readings"))

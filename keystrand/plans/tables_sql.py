@@ -1,5 +1,6 @@
 """The table-writing queries in DuckDB's SQL."""
 
+from keystrand.plans.alerts_sql import STEPS
 from keystrand.plans.messages_sql import MESSAGES
 
 BOTH_SINKS = """
@@ -7,6 +8,21 @@ SELECT unnest(['first_sink_table', 'second_sink_table']) AS sink, row_id AS id,
 FROM source_rows
 """
 
+THREE_SINKS = f"""{BOTH_SINKS}
+UNION ALL
+SELECT 'incomplete_rows', * FROM source_rows WHERE row_id IS NULL OR coalesce(row_data, '') = ''
+"""
+
+SERIES_STATUS = f"""{STEPS}, streamed AS (
+    SELECT sensor_id, kind, max(seq) AS last_seq,
+           last(if(isfinite(reading), reading, NULL) ORDER BY seq) AS last_reading, count(*) FILTER (is_alert) AS alerts
+    FROM steps WHERE sensor_id IS NOT NULL AND kind IS NOT NULL GROUP BY ALL
+), existing AS (
+    SELECT sensor_id, kind, count(*) AS stored_items FROM stored_readings WHERE kind IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM existing FULL JOIN streamed USING (sensor_id, kind)
+"""
+
 TYPED_ORDERS = rf"""{MESSAGES}, raw AS (
     SELECT seq, sender AS sender_text, [e.val FOR e IN tags IF e.tag = '38'][-1] AS quantity_text,
            [e.val FOR e IN tags IF e.tag = '44'][-1] AS price_text

@@ -107,5 +107,6 @@ def replay_topic(
     spark: SparkSession, data_dir: str, topic: str | None = jobs.INPUT_TOPIC, min_batches: int = 2
 ) -> tuple[Replay, TopicFolder]:
     """A replay of the stored records in offset order, and a subscription to the folder that they arrive in."""
-    replay = Replay(load(spark, data_dir, "topic_records"), ["record_offset"], min_batches)
+    records = load(spark, data_dir, "topic_records")
+    replay = Replay(records.where(F.col("topic") == topic) if topic else records, ["record_offset"], min_batches)
     return replay, TopicFolder(spark, replay.inbox, topic)

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystrand.jobs.totals import TOTALS_STATE, run_totals, start_totals
-from keystrand.operators.keyed import midpoint
-from keystrand.plans.common import new_table
+from keystrand.jobs.totals import TOTALS_STATE, run_totals, saved_totals, start_totals
+from keystrand.operators.keyed import even_cuts, midpoint
+from keystrand.plans.common import labelled_union, new_table
 from keystrand.sinks import Sink
 from keystrand.sources.tables import load
 from keystrand.streaming.replay import Replay
+from keystrand.streaming.runner import StreamOptions
 from keystrand.streaming.snapshots import Snapshot
 from keystrand.workspace import new_folder
 
@@ -43,6 +44,26 @@ def running_total_backfill_handover(spark: SparkSession, data_dir: str) -> DataF
     return table.read()
 
 
+def running_total_snapshot_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of a stream that saves two snapshots, of one restored from the latest, and of one rolled back."""
+    amounts, folder = load(spark, data_dir, "keyed_amounts"), new_folder(spark, "snapshots")
+    thirds = sum((F.col("seq") > cut).cast("int") for cut in even_cuts(amounts, "seq", 3))
+    replay = Replay(amounts, ["seq"], min_batches=1, stage=thirds)
+    sinks = {name: new_table(spark, "totals") for name in ("first", "latest", "rollback")}
+    snapshots = [Snapshot(spark, folder, name, TOTALS_STATE) for name in ("one-third", "two-thirds")]
+
+    def run(name: str, options: StreamOptions, restore: Snapshot | None = None, last_stage: int | None = None) -> None:
+        replay.run(lambda: start_totals(replay.stream(), sinks[name], options, restore), False, last_stage)
+
+    for stage, snapshot in enumerate(snapshots):
+        run("first", replay.options, last_stage=stage)
+        snapshot.save(saved_totals(spark, replay.options.checkpoint), replay.options.checkpoint)
+    run("latest", replay.redeployed(), restore=Snapshot.latest(spark, folder, TOTALS_STATE), last_stage=2)
+    run("rollback", replay.redeployed(), restore=snapshots[0])
+    totals = labelled_union("run_name", {name: sink.read() for name, sink in sinks.items()})
+    return totals.select("run_name", "seq", "amount_key", "total")
+
+
 @dataclass(frozen=True)
 class _Phase:
     """Marks totals with the phase that computed them on their way to a shared table."""

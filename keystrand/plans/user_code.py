@@ -1,14 +1,28 @@
 """The extension points, each applied to the readings with code from ``keystrand.examples``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keystrand.examples import CONVERTED, FINDING, DriftDetector, LatestOfEachKind, convert_units, find_faults
+from keystrand.examples import (
+    CONVERTED,
+    FINDING,
+    CountAndExtreme,
+    DriftDetector,
+    LatestOfEachKind,
+    convert_units,
+    find_faults,
+)
 from keystrand.operators.alerts import ARRIVAL, SERIES
+from keystrand.operators.keyed import midpoint
 from keystrand.operators.user_code import flat_map_records, map_records, process_keyed
-from keystrand.plans.common import new_table
+from keystrand.plans.common import labelled_union, new_table
 from keystrand.sources.tables import load, load_spread
-from keystrand.streaming.processors import start_processor
+from keystrand.streaming.processors import PROCESSOR_STATE, saved_maps, start_processor
 from keystrand.streaming.replay import Replay
+from keystrand.streaming.snapshots import Snapshot
+from keystrand.workspace import new_folder
 
 
 def user_map_convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +50,22 @@ def user_map_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read()
 
 
+def user_processor_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A streaming processor's results before and after an upgrade that keeps one map, drops one and adds one."""
+    readings = _untimed(load(spark, data_dir, "sensor_readings"))
+    replay = Replay(readings, ARRIVAL, min_batches=1, stage=(F.col("seq") > midpoint(readings, "seq")).cast("int"))
+    snapshot = Snapshot(spark, new_folder(spark, "snapshots"), "before-upgrade", PROCESSOR_STATE)
+    old, new = CountAndExtreme("lowest", min), CountAndExtreme("highest", max)
+    before, after = new_table(spark, "extremes"), new_table(spark, "extremes")
+    start = partial(start_processor, replay.stream(), ["sensor_id"], ARRIVAL)
+
+    replay.run(partial(start, old, old.result, before, replay.options), restart=False, last_stage=0)
+    snapshot.save(saved_maps(spark, replay.options.checkpoint), replay.options.checkpoint)
+    replay.run(partial(start, new, new.result, after, replay.redeployed(), snapshot, ["lowest"]), restart=False)
+    both = labelled_union("version", {1: before.read(), 2: after.read()})
+    return both.select("seq", *SERIES, "version", "n_readings", "lowest", "highest")
+
+
 def _untimed(readings: DataFrame) -> DataFrame:
     # Spark cannot see which fields Python reads, so unused ones have to be dropped by hand.
     return readings.drop("event_ms")

@@ -32,3 +32,15 @@ SELECT seq, sensor_id, (count(*) FILTER (adds_kind) OVER sensor)::INT AS n_kinds
        last(if(kind = 'humidity', value, NULL) IGNORE NULLS) OVER sensor AS humidity
 FROM marked WINDOW sensor AS (PARTITION BY sensor_id ORDER BY seq)
 """
+
+EXTREMES_ACROSS_AN_UPGRADE = """
+WITH versioned AS (
+    SELECT *, if(seq::HUGEINT * 2 <= (min(seq) OVER ())::HUGEINT + max(seq) OVER (), 1, 2) AS version
+    FROM sensor_readings
+)
+SELECT seq, sensor_id, kind, version, count(*) OVER series AS n_readings,
+       if(version = 1, min(reading) OVER series, NULL) AS lowest,
+       max(if(version = 2, reading, NULL)) OVER series AS highest
+FROM versioned WHERE kind IS NOT NULL AND isfinite(reading)
+WINDOW series AS (PARTITION BY sensor_id, kind ORDER BY seq)
+"""

@@ -24,3 +24,13 @@ def write_all(deliveries: Iterable[tuple[Sink, DataFrame]], batch: str | None =
     deliveries = list(deliveries)
     if deliveries:
         together(deliveries[0][1].sparkSession, [partial(sink.write, rows, batch) for sink, rows in deliveries])
+
+
+class Tee:
+    """A sink that hands every batch to several."""
+
+    def __init__(self, *sinks: Sink):
+        self._sinks = sinks
+
+    def write(self, rows: DataFrame, batch: str | None = None) -> None:
+        write_all([(sink, rows) for sink in self._sinks], batch)

@@ -17,6 +17,8 @@ from keystrand.sinks.console import as_lines
 from keystrand.sources.literals import from_rows
 from keystrand.workspace import Folder, publishing
 
+BATCHES_PER_COMPACTION = 100
+
 
 class _ParquetFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
@@ -65,8 +67,9 @@ class UpsertTable(_ParquetFolder):
     """A table with one row per key, for jobs that have no database to write to.
 
     Of all rows ever written for a key, the one with the greatest ``version`` columns counts, so a batch can be
-    repeated at any later time. Writes store only their own changes, and ``read`` resolves them. Null keys are
-    keys like any other, a null version is the oldest, and a true ``withdrawn`` column deletes its key.
+    repeated at any later time. Writes store only their own changes, which ``read`` resolves and every hundredth
+    write compacts. Null keys are keys like any other, a null version is the oldest, and a true ``withdrawn`` column
+    deletes its key.
 
     Set ``unique_batches`` if no batch has two rows for a key, which saves each write a shuffle.
     """
@@ -86,6 +89,8 @@ class UpsertTable(_ParquetFolder):
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         changes = rows if self._unique_batches else last_per_key(rows, self._keys, self._version)
         _publish_once(self._conform(changes), "parquet", self.path, batch)
+        if len(Folder(self.spark, self.path).names("batch-")) % BATCHES_PER_COMPACTION == 0:
+            self.compact()
 
     def read(self) -> DataFrame:
         current = self._resolve(Folder(self.spark, self.path).names("batch-"))

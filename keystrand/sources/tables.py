@@ -1,6 +1,7 @@
 """The standard input tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "sensor_readings": "seq bigint, sensor_id string, kind string, reading double, event_ms bigint",
@@ -50,8 +51,13 @@ def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def stream_as(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a growing folder of Parquet files, oldest first, with the schema of a standard table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """``follow`` with the schema of a standard table."""
+    return follow(spark, folder, SCHEMAS[table], files_per_batch)
+
+
+def follow(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a growing folder of Parquet files, oldest first. Files beyond the limit wait for a later batch."""
+    # By default Spark ignores a new file whose time stamp is a week older than that of another.
+    options = {"recursiveFileLookup": True, "maxFileAge": "3650000d", "maxFilesPerTrigger": files_per_batch}
+    given = {name: value for name, value in options.items() if value}
+    return spark.readStream.schema(schema).options(**given).parquet(folder)

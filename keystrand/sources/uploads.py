@@ -1,16 +1,21 @@
 """Uploaded files as rows of ``file_id``, ``file_name`` and ``body``, from a folder or from a table."""
 
+import fnmatch
+import re
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from keystrand.functions.text import utf8_text
-from keystrand.operators.scan import row_number, scan
+from keystrand.sources.literals import from_rows
+from keystrand.streaming.intake import FedQuery, Job, Spool
+from keystrand.streaming.runner import StreamOptions
+from keystrand.workspace import File, Folder
 
-_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LISTED = "file_id bigint, file_name string, unread_as string"
 
 
 class Uploads(Protocol):
@@ -30,34 +35,53 @@ class UploadTable:
 
 @dataclass(frozen=True)
 class UploadFolder:
-    """Loose files under a folder. New files are numbered in the order of their paths, after the loaded ones.
+    """Loose files under a folder, which must appear there whole. Their time stamps play no part.
 
-    Files of zero bytes count as not yet uploaded. One that is not UTF-8 has a null body, and so is malformed.
+    New files are numbered in the order of their paths, after the known ones, in batch and as a stream. Every file
+    gives a row. One that is not opened says why in ``unread_as``: it is ``empty``, has an ``other_name`` than
+    ``pattern`` in any case, or a ``hidden_name`` that Spark does not read. One that is not UTF-8 has a null body.
     """
 
     spark: SparkSession
     path: str
     pattern: str = "*.json"
+    files_per_batch: int = 10_000
 
     def read(self, loaded: DataFrame | None = None) -> DataFrame:
-        files = self._load(self.spark.read).drop("file_id")
-        names, last_id = files.select("file_name"), 0
-        if loaded is not None:
-            names = names.join(loaded, "file_name", "anti")
-            last_id = loaded.agg(F.max("file_id")).first()[0] or 0
-        numbered = scan(names, [], ["file_name"], {"number": row_number()})
-        return numbered.join(files, "file_name").select(
-            (F.col("number") + last_id).alias("file_id"), "file_name", "body"
-        )
-
-    def read_stream(self) -> DataFrame:
-        """The files as they appear. Here ``file_id`` is the time of upload, which several files may share."""
-        return self._load(self.spark.readStream)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.format("binaryFile").schema(_BINARY_FILE)
-        return files.load(self.path, recursiveFileLookup=True, pathGlobFilter=self.pattern).select(
-            F.unix_millis("modificationTime").alias("file_id"),
-            F.col("path").alias("file_name"),
-            utf8_text(F.col("content")).alias("body"),
-        )
+        known = {} if loaded is None else dict(loaded.select("file_name", "file_id").collect())
+        return self._load(self._new_files(known), first_id=max(known.values(), default=0) + 1)
+
+    def start(self, job: Job, options: StreamOptions) -> FedQuery:
+        """Run ``job`` on the files as they appear, at most ``files_per_batch`` at a time."""
+        spool = Spool(self.spark, options.checkpoint, f"{_LISTED}, body string")
+
+        def catch_up() -> Iterator[None]:
+            known = spool.position["files"] if spool.position else []
+            waiting = self._new_files(set(known))
+            while waiting or spool.position is None:
+                files, waiting = waiting[: self.files_per_batch], waiting[self.files_per_batch :]
+                rows, known = self._load(files, first_id=len(known) + 1), [*known, *(file.path for file in files)]
+                spool.add(rows, lambda _: {"files": known})
+                yield
+
+        return spool.start(job, options, catch_up)
+
+    def _new_files(self, known: Collection[str]) -> list[File]:
+        return sorted(file for file in Folder(self.spark, self.path).files() if file.path not in known)
+
+    def _load(self, files: list[File], first_id: int) -> DataFrame:
+        listed = [(file_id, file.path, self._why_unread(file)) for file_id, file in enumerate(files, first_id)]
+        rows = from_rows(self.spark, listed, _LISTED)
+        if not (paths := [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for _, path, reason in listed if reason is None]):
+            return rows.withColumn("body", F.lit(None).cast("string"))
+        bodies = self.spark.read.format("binaryFile").load(paths)
+        texts = bodies.select(F.col("path").alias("file_name"), utf8_text(F.col("content")).alias("body"))
+        return rows.join(texts, "file_name", "left")
+
+    def _why_unread(self, file: File) -> str | None:
+        name = file.path.rpartition("/")[2]
+        if not fnmatch.fnmatchcase(name.lower(), self.pattern.lower()):
+            return "other_name"
+        if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+            return "hidden_name"
+        return None if file.size else "empty"

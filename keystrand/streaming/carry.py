@@ -6,27 +6,24 @@ stands for the key's earlier batches. A micro-batch is then its new rows plus th
 ``is_new``, and an ordinary ``scan`` finishes the work. State never expires, and no row is ever too late.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import in_blocks
+from keystrand.operators.batches import to_values
 from keystrand.operators.keyed import Summand
 from keystrand.operators.scan import scan, sum_of_key, sum_so_far
+from keystrand.streaming.state import Entry, Item, as_items, read_entries, through_state
 
 IS_NEW = "is_new"
 
 # What a summary row does to its key's state. Of a key's rows, the one with the highest role is kept.
 _RESTORES, _READS, _STORES = 0, 1, 2
-_BLOCK_ROWS = 500_000
-_STATE = "keys array<string>, rows array<string>"
 _EXACT_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -48,7 +45,6 @@ def carry_latest(
     stores: Column | None = None,
     reads: Column | None = None,
     initial: DataFrame | None = None,
-    groups: int | None = None,
 ) -> DataFrame:
     """Add to each micro-batch, for each of its keys, the keys and ``values`` of the last row stored before.
 
@@ -56,36 +52,26 @@ def carry_latest(
     stores: which rows are remembered; by default all.
     reads: which other rows need their key's carried row; by default none.
     initial: a stream of one row per key to start from, all of which arrives in the first micro-batch.
-    groups: see ``StreamOptions.state_groups``.
     """
     remembered = stream.select(*keys, *values).schema
-    ranks = [f"by{i}" for i in range(len(order))]
 
-    def summary(rows: DataFrame, role: Column, *more: Column) -> DataFrame:
-        # JSON takes the row through pandas without merging null with NaN or rounding large integers.
-        packed = F.to_json(F.struct(*keys, *values), _EXACT_JSON)
-        return rows.select(key_text(keys).alias("key"), packed.alias("row"), role.alias("role"), *more)
+    def summaries(rows: DataFrame, role: Column, order: Sequence[str]) -> DataFrame:
+        # As JSON, a stored row can be read back without Python.
+        packed = F.to_json(F.struct(*keys, *values), _EXACT_JSON).cast("binary")
+        ranks = [F.col(name).alias(f"by{i}") for i, name in enumerate(order)]
+        summary = rows.select(key_text(keys).alias("key"), packed.alias("row"), role.alias("role"), *ranks)
+        return as_items(summary.where(F.col("role").isNotNull()), _last_of_each_key)
 
     role = F.when(F.lit(True) if stores is None else stores, _STORES)
-    if reads is not None:
-        role = role.when(reads, _READS)
-    summaries = summary(stream, role, *[F.col(name).alias(rank) for name, rank in zip(order, ranks)])
-    summaries = summaries.where(F.col("role").isNotNull())
-    summaries = summaries.mapInArrow(_last_of_each_key, summaries.schema.toNullable())
+    items = summaries(stream, role if reads is None else role.when(reads, _READS), order)
     if initial is not None:
-        summaries = summaries.unionByName(summary(initial, F.lit(_RESTORES)), allowMissingColumns=True)
-    carried = (
-        summaries.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)) if groups else F.xxhash64("key"))
-        .groupBy("group")
-        .applyInPandasWithState(_swap_rows, "row string", _STATE, "update", GroupStateTimeout.NoTimeout)
-    )
-    return _with_carried(stream, _unpack(carried, remembered))
+        items = items.union(summaries(initial, F.lit(_RESTORES), ()))
+    return _with_carried(stream, _unpack(through_state(items, _swap_row, "value binary"), remembered))
 
 
 def read_latest(spark: SparkSession, checkpoint: str, schema: StructType | str) -> DataFrame:
     """The rows that ``carry_latest`` has stored in a job's checkpoint, which is only read."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return _unpack(state.select(F.explode("value.groupState.rows").alias("row")), schema)
+    return _unpack(read_entries(spark, checkpoint), schema)
 
 
 def carry_totals(stream: DataFrame, keys: Sequence[str], value: str, initial: DataFrame | None = None) -> DataFrame:
@@ -104,6 +90,13 @@ def carry_totals(stream: DataFrame, keys: Sequence[str], value: str, initial: Da
     return _with_carried(stream, totals)
 
 
+def read_totals(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The keys and, last in ``schema``, the total that ``carry_totals`` has stored in a job's checkpoint."""
+    state, fields = spark.read.format("statestore").load(checkpoint), StructType.fromDDL(schema)
+    totals = state.select("key.*", F.when(F.col("value.count") > 0, F.col("value.sum"))).toDF(*fields.names)
+    return totals.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+
+
 def continue_totals(batch: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The new rows of a micro-batch from ``carry_totals``, each with its running ``total`` over all batches."""
     summand, is_new = Summand(batch, value), F.col(IS_NEW)
@@ -145,34 +138,24 @@ def _with_carried(stream: DataFrame, carried: DataFrame) -> DataFrame:
 
 
 def _unpack(packed: DataFrame, schema: StructType | str) -> DataFrame:
-    return packed.select(F.from_json("row", schema, _EXACT_JSON).alias("row")).select("row.*")
-
-
-def _last_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pre-aggregate within a task, which a stream cannot do with ``groupBy`` short of keeping state."""
-    for block in in_blocks(batches, _BLOCK_ROWS):
-        ranks = block.drop_columns(["key", "row"])
-        in_order = pc.sort_indices(ranks, [(name, "ascending") for name in ranks.column_names])
-        keys = block["key"].combine_chunks().dictionary_encode().indices
-        places = pa.table({"key": keys.take(in_order), "at": in_order})
-        last = places.group_by("key", use_threads=False).aggregate([("at", "last")])
-        yield from block.take(last["at_last"]).to_batches()
-
-
-def _swap_rows(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hand out the stored row of every key that a micro-batch touches, and store that batch's last one."""
-    before = dict(zip(*state.get)) if state.exists else {}
-    touched, newest = set(), {}
-    for chunk in chunks:
-        for key, row, role, *rank in zip(*[chunk[name].tolist() for name in chunk.columns]):
-            if role == _RESTORES:
-                before.setdefault(key, row)
-                continue
-            touched.add(key)
-            if role == _STORES and (key not in newest or rank > newest[key][0]):
-                newest[key] = rank, row
-    after = before | {key: row for key, (_, row) in newest.items()}
-    if after:
-        state.update((list(after), list(after.values())))
-    if carried := [before[key] for key in touched if key in before]:
-        yield pd.DataFrame({"row": carried})
+    return packed.select(F.from_json(F.col("value").cast("string"), schema, _EXACT_JSON).alias("row")).select("row.*")
+
+
+def _last_of_each_key(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
+    ranks = block.drop_columns(["key", "row"])
+    in_order = pc.sort_indices(ranks, [(name, "ascending") for name in ranks.column_names])
+    keys = block["key"].combine_chunks().dictionary_encode().indices
+    places = pa.table({"key": keys.take(in_order), "at": in_order})
+    last = places.group_by("key", use_threads=False).aggregate([("at", "last")])
+    for batch in block.take(last["at_last"]).to_batches():
+        yield from ((key, [(tuple(rank), row)]) for key, row, *rank in zip(*map(to_values, batch.columns)))
+
+
+def _swap_row(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
+    """Hand out the stored row of a key that a micro-batch touches, and store that batch's last one."""
+    last_by_role = {rank[0]: row for rank, row in items}
+    restored = last_by_role.pop(_RESTORES, None)
+    before = entry.value or restored
+    entry.save(last_by_role.get(_STORES, before))
+    if before and last_by_role:
+        yield (before,)

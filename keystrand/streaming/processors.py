@@ -1,26 +1,32 @@
 """Running a caller's ``KeyedProcessor`` on a stream, with its maps in Spark's state store."""
 
-import heapq
 import itertools
-import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import check_records, declared, in_blocks, to_batches, to_records, to_values
-from keystrand.operators.processor_runs import KEY, STATE, ProcessorRun
+from keystrand.operators.batches import check_records, declared, to_batches, to_records, to_values
+from keystrand.operators.processor_runs import KEY, STATE, run_processor
 from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor, set_up
+from keystrand.operators.user_code import flat_map_records
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions, start_stream
+from keystrand.streaming.snapshots import Snapshot
+from keystrand.streaming.state import Entry, Item, as_items, read_entries, through_state
+
+# A snapshot has a row for each key and map, with the map's declared type and its pickled entries.
+PROCESSOR_STATE = "key string, name string, type string, entries binary"
 
 _BLOCK_ROWS = 100_000
+_RESULTS_PER_PACK = 256
+_RESTORED = ()
 
 
 def start_processor(
@@ -31,112 +37,136 @@ def start_processor(
     schema: StructType | str,
     sink: Sink,
     options: StreamOptions,
+    restore: Snapshot | None = None,
+    may_drop: Collection[str] = (),
 ) -> StreamingQuery:
     """Hand ``processor`` each key's records, batch after batch and in non-null ``order`` within a batch.
 
     What it yields goes to ``sink``, typed as ``schema``. Its state survives restarts and never expires.
 
-    A ``LookupProcessor`` shares hot keys among tasks. Any other must see a key's records one after another, so
-    one task holds the key's share of a micro-batch; give its source a rate limit.
+    A ``LookupProcessor`` shares hot keys among tasks. Any other must see a key's records one after another, in one
+    task, which sorts them on disk if need be.
+
+    With ``restore``, a new checkpoint starts from a snapshot of ``saved_maps``, which other code may have made. Maps
+    are matched by name, and new ones start empty. A saved map that the processor lacks or declares with another type
+    is refused, unless ``may_drop`` names it.
     """
+    types, restored = _map_types(processor), None
+    if restore:
+        stream, restored = restore.unread(stream, options.checkpoint), _restored_maps(restore, types, may_drop)
     keyed = stream.withColumn(KEY, key_text(keys))
     if not isinstance(processor, LookupProcessor):
-        return start_stream(_process_in_turn(keyed, order, processor, schema), sink.write, options)
-    run = ProcessorRun(processor, order, schema)
-    carried = keyed.unionByName(_opening_maps(keyed, order, processor), allowMissingColumns=True)
-    return start_stream(carried, lambda batch, label: sink.write(run.results(batch), label), options, cache=True)
+        packs = _through_maps(keyed, order, processor, restored, _all_records, _process_in_turn)
+        return start_stream(_unpack(packs, schema), sink.write, options)
 
+    def deliver(batch: DataFrame, label: str) -> None:
+        sink.write(run_processor(batch, processor, order, schema), label)
 
-def _opening_maps(keyed: DataFrame, order: Sequence[str], processor: LookupProcessor) -> DataFrame:
-    """Each key's maps as they were before the micro-batch. Only the last put of each entry is shuffled."""
-    rank_of = operator.itemgetter(*order)
+    opening = _through_maps(keyed, order, processor, restored, _last_puts, _apply_puts).toDF(KEY, STATE)
+    return start_stream(keyed.unionByName(opening, allowMissingColumns=True), deliver, options, cache=True)
 
-    def last_puts(ready: LookupProcessor, state: KeyState, records: list[dict]) -> list[tuple]:
-        puts = {}
-        for record in records:
-            ready.store(record)
-            for name, entries in state.maps.items():
-                while entries:
-                    key, value = entries.popitem()
-                    puts[name, key] = rank_of(record), name, key, value
-        return list(puts.values())
 
-    def apply_puts(_: LookupProcessor, state: KeyState, parts: list[list[tuple]]) -> Iterator[dict]:
-        yield state.maps
-        for _, name, key, value in sorted(itertools.chain.from_iterable(parts), key=operator.itemgetter(0)):
-            state.maps[name][key] = value
+def saved_maps(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The maps of any stopped processor as ``PROCESSOR_STATE``."""
 
-    return _through_state(keyed, order, processor, last_puts, apply_puts).toDF(KEY, STATE)
+    def maps_of(entry: dict) -> list[tuple]:
+        saved = pickle.loads(entry["value"])
+        return [(entry["key"], name, kind, pickle.dumps(entries)) for name, (kind, entries) in saved.items()]
 
+    return flat_map_records(read_entries(spark, checkpoint), maps_of, PROCESSOR_STATE).drop("emit_idx")
 
-def _process_in_turn(
-    keyed: DataFrame, order: Sequence[str], processor: KeyedProcessor, schema: StructType | str
-) -> DataFrame:
-    """The results of any processor. Its task only has to merge records that the reading tasks have sorted."""
-    result_type, arrow_type = declared(schema)
 
-    def process(ready: KeyedProcessor, _: KeyState, parts: list[list[dict]]) -> Iterator[tuple]:
-        records = heapq.merge(*parts, key=operator.itemgetter(*order))
-        return itertools.batched((result for record in records for result in ready.process(record)), _BLOCK_ROWS)
+def _all_records(_ready: KeyedProcessor, _state: KeyState, records: list[Item]) -> list[Item]:
+    return records
+
+
+def _process_in_turn(ready: KeyedProcessor, _state: KeyState, records: Iterable[dict]) -> Iterator[tuple]:
+    return itertools.batched((result for record in records for result in ready.process(record)), _RESULTS_PER_PACK)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packs = (pickle.loads(pack) for batch in batches for pack in to_values(batch["packed"]))
-        return to_batches(itertools.chain.from_iterable(packs), arrow_type)
 
-    packed = _through_state(keyed, order, processor, lambda ready, state, records: records, process)
-    return packed.mapInArrow(unpack, result_type)
+def _last_puts(ready: KeyedProcessor, state: KeyState, records: list[Item]) -> list[Item]:
+    """Only the last put of each entry has to be shuffled."""
+    puts = {}
+    for rank, record in records:
+        ready.store(record)
+        for name, entries in state.maps.items():
+            while entries:
+                key, value = entries.popitem()
+                puts[name, key] = rank, (name, key, value)
+    return list(puts.values())
 
 
-def _through_state(
-    keyed: DataFrame, order: Sequence[str], processor: KeyedProcessor, condense: Callable, advance: Callable
+def _apply_puts(_ready: KeyedProcessor, state: KeyState, puts: Iterable[tuple]) -> Iterator[dict]:
+    """Hand out the maps as they were before the micro-batch, which is then processed like a table."""
+    yield state.maps
+    for name, key, value in puts:
+        state.maps[name][key] = value
+
+
+def _through_maps(
+    keyed: DataFrame,
+    order: Sequence[str],
+    processor: KeyedProcessor,
+    restored: DataFrame | None,
+    condense: Callable[[KeyedProcessor, KeyState, list[Item]], list[Item]],
+    advance: Callable[[KeyedProcessor, KeyState, Iterable], Iterable],
 ) -> DataFrame:
-    """Bring each key's records to its saved state in two steps, both given a ready processor and its state.
+    """Bring each key's records to its saved maps in two steps, both given a ready processor and its state.
 
-    ``condense`` runs before the shuffle and makes a *part* of some of a key's records, sorted. ``advance`` gets
-    all the key's parts with the saved state loaded, and what it yields is returned pickled as ``packed``.
-    Pickling also keeps pandas from merging null with NaN or widening integers.
+    ``condense`` runs before the shuffle on some of a key's records, sorted. ``advance`` gets what all those calls
+    left, in order and with the saved maps loaded, and what it yields is returned pickled as ``packed``.
     """
-    packed_type = "key string, packed binary"
-    state_type, arrow_state_type = declared(
-        ", ".join(
-            f"`{name}` array<struct<key: {key_type}, value: {value_type}>>"
-            for name, (key_type, value_type) in set_up(processor)[1].types.items()
-        )
-    )
-
-    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, state = set_up(processor)
-        for block in in_blocks(batches, _BLOCK_ROWS):
-            by_key: dict[str, list[dict]] = {}
-            for batch in block.sort_by([(name, "ascending") for name in order]).to_batches():
-                for key, record in zip(to_values(batch[KEY]), to_records(batch.drop_columns(KEY))):
-                    by_key.setdefault(key, []).append(record)
-            parts = [pickle.dumps(condense(ready, state, records)) for records in by_key.values()]
-            yield pa.record_batch({"key": list(by_key), "packed": parts})
-
-    def with_state(key: tuple, chunks: Iterable[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+    types = _map_types(processor)
+    _, arrow_type = declared(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+
+    def before_shuffle(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
+        (ready, state), by_key = set_up(processor), defaultdict(list)
+        for batch in block.sort_by([(name, "ascending") for name in order]).to_batches():
+            items = zip(zip(*(to_values(batch[name]) for name in order)), to_records(batch.drop_columns(KEY)))
+            for key, item in zip(to_values(batch[KEY]), items):
+                by_key[key].append(item)
+        return ((key, condense(ready, state, records)) for key, records in by_key.items())
+
+    def with_maps(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
         ready, state = set_up(processor)
-        if saved.exists:
-            state.switch_to(dict(zip(state_type.names, _plain(saved.get))))
-        for result in advance(ready, state, [pickle.loads(part) for chunk in chunks for part in chunk["packed"]]):
-            yield pd.DataFrame({"key": key, "packed": [pickle.dumps(result)]})
-        entries = tuple(list(entries.items()) for entries in state.maps.values())
-        check_records([entries], arrow_state_type)
-        saved.update(entries)
-
-    return (
-        keyed.mapInArrow(before_shuffle, packed_type)
-        .groupBy("key")
-        .applyInPandasWithState(with_state, packed_type, state_type, "update", GroupStateTimeout.NoTimeout)
-    )
-
-
-def _plain(value: object) -> object:
-    """A saved value with its structs as plain tuples, as they are in a batch job."""
-    if isinstance(value, tuple):
-        return tuple(map(_plain, value))
-    if isinstance(value, list):
-        return list(map(_plain, value))
-    if isinstance(value, dict):
-        return {key: _plain(item) for key, item in value.items()}
-    return value
+        if entry.value:
+            state.switch_to({name: entries for name, (_, entries) in pickle.loads(entry.value).items()})
+        for is_restored, group in itertools.groupby(items, lambda item: item[0] == _RESTORED):
+            payloads = (payload for _, payload in group)
+            if is_restored:
+                state.switch_to({name: pickle.loads(entries) for name, entries in payloads})
+            else:
+                yield from ((entry.key, pickle.dumps(result)) for result in advance(ready, state, payloads))
+        check_records([[list(entries.items()) for entries in state.maps.values()]], arrow_type)
+        entry.save(pickle.dumps({name: (types[name], entries) for name, entries in state.maps.items()}))
+
+    items = as_items(keyed, before_shuffle, _BLOCK_ROWS)
+    return through_state(items if restored is None else items.union(restored), with_maps, "key string, packed binary")
+
+
+def _map_types(processor: KeyedProcessor) -> dict[str, str]:
+    declarations = set_up(processor)[1].types.items()
+    lists = {name: f"array<struct<key: {key}, value: {value}>>" for name, (key, value) in declarations}
+    return {name: StructType.fromDDL(kind).simpleString() for name, kind in lists.items()}
+
+
+def _restored_maps(snapshot: Snapshot, types: dict[str, str], may_drop: Collection[str]) -> DataFrame:
+    saved = dict(snapshot.read().select("name", "type").distinct().collect())
+    kept = [name for name, kind in saved.items() if types.get(name) == kind]
+    if lost := sorted(saved.keys() - {*kept, *may_drop}):
+        raise ValueError(f"restoring {snapshot.name} would drop the saved maps {lost}; name them in may_drop to do so")
+
+    def as_restored(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
+        return ((row["key"], [(_RESTORED, (row["name"], row["entries"]))]) for row in block.to_pylist())
+
+    return as_items(snapshot.as_stream().where(F.col("name").isin(kept)), as_restored, _BLOCK_ROWS)
+
+
+def _unpack(packs: DataFrame, schema: StructType | str) -> DataFrame:
+    result_type, arrow_type = declared(schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (pickle.loads(pack) for batch in batches for pack in to_values(batch["packed"]))
+        return to_batches(itertools.chain.from_iterable(results), arrow_type)
+
+    return packs.mapInArrow(unpack, result_type)

@@ -3,18 +3,18 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keystrand.operators.skew import Order, with_range_number
+from keystrand.operators.skew import MAX_SLICES, Order, with_range_number
 from keystrand.sinks import Sink
+from keystrand.sources.tables import follow
 from keystrand.streaming.runner import StreamOptions
 from keystrand.streaming.supervisor import Supervisor
 from keystrand.workspace import Folder, Scratch, new_folder, shared_folder
 
 BATCH_ROWS_PER_CORE = 500_000
-ROWS_PER_STATE_GROUP = 10_000
 
 _PART = "replay_part"
 
@@ -42,56 +42,81 @@ class FailOnce:
 class Replay:
     """A table cut into consecutive ranges of ``order``, which arrive in the folder ``inbox`` one at a time.
 
-    Each range becomes one micro-batch of many files. There are at least ``min_batches`` if the rows allow, and
-    as many more as it takes to keep them near ``batch_rows``. Cutting takes one write and no shuffle.
+    Each range becomes one micro-batch of at most a file per core. There are at least ``min_batches`` if the rows
+    allow, and as many more as it takes to keep them near ``batch_rows``. ``stage`` may number the rows from 0, never
+    falling as the order rises, for a caller that has to stop at exact points.
     """
 
-    def __init__(self, rows: DataFrame, order: Order = (), min_batches: int = 2, batch_rows: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Order = (),
+        min_batches: int = 2,
+        batch_rows: int | None = None,
+        stage: Column | int = 0,
+    ):
         self._spark, self._rows = rows.sparkSession, rows
         self._scratch = Scratch(self._spark, f"{shared_folder(self._spark)}/replay")
         self.inbox = f"{self._scratch.path}/inbox"
         cores, row_count = self._spark.sparkContext.defaultParallelism, rows.count()
-        self.options = StreamOptions(
-            new_folder(self._spark, "checkpoint"),
-            state_partitions=cores,
-            state_groups=max(4 * cores, row_count // ROWS_PER_STATE_GROUP),
-        )
-        batches = max(min_batches, math.ceil(row_count / (batch_rows or cores * BATCH_ROWS_PER_CORE)))
+        self.options = StreamOptions(new_folder(self._spark, "checkpoint"), state_partitions=cores)
+        batches = min(max(min_batches, math.ceil(row_count / (batch_rows or cores * BATCH_ROWS_PER_CORE))), MAX_SLICES)
         if order:
-            self._pending = self._stage(with_range_number(rows, order, batches, row_count, _PART))
+            numbered = with_range_number(rows, order, batches, row_count, _PART)
         else:
-            self._pending = self._stage(rows.withColumn(_PART, F.monotonically_increasing_id() % batches))
+            numbered = rows.withColumn(_PART, F.monotonically_increasing_id() % batches)
+        numbered = numbered.withColumn(_PART, F.col(_PART) + stage * MAX_SLICES)
+        self._pending = self._stage(numbered.repartition(_PART, F.spark_partition_id() % cores))
+
+    def redeployed(self) -> StreamOptions:
+        """Options with a new checkpoint and another parallelism than ``options``."""
+        parallelism = self.options.state_partitions // 2 or 2
+        return StreamOptions(new_folder(self._spark, "checkpoint"), state_partitions=parallelism)
 
     def stream(self) -> DataFrame:
-        """The stream of the rows that arrive."""
-        return self._spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", True).parquet(self.inbox)
+        """The stream of the rows that have arrived and will arrive."""
+        return follow(self._spark, self.inbox, self._rows.schema)
 
-    def run(self, start: Callable[[], StreamingQuery], restart: bool = True) -> int:
-        """Let all rows arrive at the job that ``start`` starts, then stop it and discard the replay's copy.
+    def run(self, start: Callable[[], StreamingQuery], restart: bool = True, last_stage: int | None = None) -> int:
+        """Let the rows arrive at the job that ``start`` starts, then stop it.
 
         With ``restart``, the job is stopped halfway and started again after more rows have arrived. It is also
         started again after every ``PlannedFailure``, and the number of those is returned.
+
+        With ``last_stage``, later rows stay back for another run. Without, the replay's copy is discarded.
         """
         job = Supervisor(start, first_pause_s=0, is_transient=lambda error: PlannedFailure.__name__ in str(error))
+        due = [part for part in self._pending if last_stage is None or part // MAX_SLICES <= last_stage]
         try:
             job.catch_up()
-            for number, part in enumerate(self._pending):
-                if restart and number == len(self._pending) // 2:
+            for number, part in enumerate(due):
+                if restart and number == len(due) // 2:
                     job.stop()
-                part.move_to(Folder(self._spark, f"{self.inbox}/part-{number}"))
+                self._release(part)
                 job.catch_up()
         finally:
             job.stop()
-            self._scratch.remove()
+            if last_stage is None:
+                self.discard()
         return job.failures
 
-    def _stage(self, numbered: DataFrame) -> list[Folder]:
+    def release_rest(self) -> None:
+        """Let all rows arrive that have not yet, while no job is running."""
+        for part in list(self._pending):
+            self._release(part)
+
+    def discard(self) -> None:
+        self._scratch.remove()
+
+    def _release(self, part: int) -> None:
+        self._pending.pop(part).move_to(Folder(self._spark, f"{self.inbox}/part-{part}"))
+
+    def _stage(self, numbered: DataFrame) -> dict[int, Folder]:
         pending = f"{self._scratch.path}/pending"
         numbered.write.partitionBy(_PART).parquet(pending)
         Folder(self._spark, self.inbox).create()
-        names = sorted(Folder(self._spark, pending).names(_PART), key=lambda name: (len(name), name))
-        if not names:
+        parts = sorted(int(name.removeprefix(f"{_PART}=")) for name in Folder(self._spark, pending).names(_PART))
+        if not parts:
             # An empty table still makes one micro-batch, so that the job creates its state and its sinks.
-            names = ["empty"]
-            self._rows.write.parquet(f"{pending}/empty")
-        return [Folder(self._spark, f"{pending}/{name}") for name in names]
+            self._rows.write.parquet(f"{pending}/{_PART}=0")
+        return {part: Folder(self._spark, f"{pending}/{_PART}={part}") for part in parts or [0]}

@@ -3,11 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keystrand.session import overriding
-from keystrand.workspace import Folder
 
 # State never expires, so it is kept off the heap unless the session says otherwise.
 _STATE_STORE = {
@@ -25,19 +24,16 @@ class StreamOptions:
     checkpoint: a shared folder for positions and state. Starting again with the same one resumes the job.
     drain: stop after the input that is there now, rather than run until stopped.
     interval: the least time between micro-batches, such as ``"30 seconds"``.
-    state_partitions: the parallelism of the state, by default the session's shuffle partitions.
-    state_groups: keep the keys of the alert and lookup streams in this many groups rather than one by one. That
-        is much faster where most keys occur in every micro-batch, and wasteful where few do, since a group is
-        saved as a whole.
-
-    The last two are fixed by the first start. To change them, restore a snapshot into a new checkpoint.
+    state_partitions: the parallelism of the state, by default the session's shuffle partitions. It is fixed by
+        the first start; to change it, restore a snapshot into a new checkpoint.
+    poll_s: how long a source that has to be asked, such as Kinesis, rests after it has caught up.
     """
 
     checkpoint: str
     drain: bool = False
     interval: str = "0 seconds"
     state_partitions: int | None = None
-    state_groups: int | None = None
+    poll_s: float = 2.0
 
 
 def start_stream(
@@ -65,9 +61,12 @@ def start_stream(
     return start_writer(stream, stream.writeStream.outputMode("update").foreachBatch(handle), options)
 
 
+def is_first_batch(label: str) -> bool:
+    return label.endswith("-0")
+
+
 def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a configured writer of ``stream`` with ``options``."""
-    _keep_state_groups(stream.sparkSession, options)
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
     settings = {name: stream.sparkSession.conf.get(name, default) for name, default in _STATE_STORE.items()}
     if options.state_partitions:
@@ -75,13 +74,3 @@ def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOpt
     # A stream copies the session's settings as it starts.
     with overriding(stream.sparkSession, settings):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
-
-
-def _keep_state_groups(spark: SparkSession, options: StreamOptions) -> None:
-    """Record the grouping in a new checkpoint and refuse another one later, under which no key would be found."""
-    wanted = f"state-groups-{options.state_groups or 'none'}"
-    recorded = Folder(spark, options.checkpoint).names("state-groups-")
-    if not recorded:
-        Folder(spark, f"{options.checkpoint}/{wanted}").create()
-    elif recorded != [wanted]:
-        raise ValueError(f"{options.checkpoint} was started with {recorded[0]} and cannot resume with {wanted}")

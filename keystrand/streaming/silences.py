@@ -1,23 +1,21 @@
 """The periods in which a sensor reported nothing, revised as late readings arrive."""
 
 import itertools
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from keystrand.functions.numbers import HOUR_MS, floor_to
-from keystrand.operators.batches import in_blocks
+from keystrand.operators.batches import to_values
+from keystrand.streaming.state import Entry, Item, as_items, through_state
 
 SILENCE_KEY = ("sensor_id", "from_ms")
 
-_BLOCK_ROWS = 500_000
 _CHANGES = "sensor_id string, from_ms bigint, to_ms bigint, revision bigint, withdrawn boolean"
-_STATE = "revision bigint, firsts array<bigint>, lasts array<bigint>"
 
 Span = tuple[int, int]
 
@@ -29,42 +27,32 @@ def silence_changes(readings: DataFrame, longer_than_ms: int = 6 * HOUR_MS) -> D
     holds only the spans between a sensor's silences, and readings are reduced to spans before the shuffle.
     Both grow with the time that a sensor's clock has covered, by a span per period at most, not with its rows.
     """
-    changes_type = StructType.fromDDL(_CHANGES)
-
-    def revise(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        revision, firsts, lasts = state.get if state.exists else (0, [], [])
-        spans = list(zip(firsts, lasts))
-        before = _gaps(spans)
-        for chunk in chunks:
-            spans = _merge([*spans, *zip(chunk["first_ms"].tolist(), chunk["last_ms"].tolist())], longer_than_ms)
-        after = _gaps(spans)
-        state.update((revision + 1, [first for first, _ in spans], [last for _, last in spans]))
-        changes = [(*key, start, end, revision, False) for start, end in after.items() if before.get(start) != end]
-        changes += [(*key, start, end, revision, True) for start, end in before.items() if start not in after]
-        if changes:
-            # Spark pads this frame with nulls, which would turn int64 columns into floats.
-            yield pd.DataFrame(changes, columns=changes_type.names, dtype=object)
-
-    return (
-        readings.where(F.col("sensor_id").isNotNull() & F.col("event_ms").isNotNull())
-        .select("sensor_id", "event_ms", floor_to(F.col("event_ms"), longer_than_ms).alias("period"))
-        .mapInArrow(_spans_per_period, "sensor_id string, first_ms bigint, last_ms bigint")
-        .groupBy("sensor_id")
-        .applyInPandasWithState(revise, changes_type, _STATE, "update", GroupStateTimeout.NoTimeout)
-    )
-
-
-def _spans_per_period(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def revise(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
+        revision, saved = json.loads(entry.value) if entry.value else (0, [])
+        spans = _merge({*map(tuple, saved), *(span for span, _ in items)}, longer_than_ms)
+        entry.save(json.dumps([revision + 1, spans]).encode())
+        sensor, before, after = entry.key, _gaps(saved), _gaps(spans)
+        yield from ((sensor, start, end, revision, False) for start, end in after.items() if before.get(start) != end)
+        yield from ((sensor, start, end, revision, True) for start, end in before.items() if start not in after)
+
+    timed = readings.where(F.col("sensor_id").isNotNull() & F.col("event_ms").isNotNull())
+    periods = timed.select("sensor_id", "event_ms", floor_to(F.col("event_ms"), longer_than_ms).alias("period"))
+    return through_state(as_items(periods, _spans_per_period), revise, _CHANGES)
+
+
+def _spans_per_period(block: pa.Table) -> Iterable[tuple[str, list[Item]]]:
     """No silence fits inside a period, so a sensor's first and last reading in it say all that matters."""
-    for block in in_blocks(batches, _BLOCK_ROWS):
-        spans = block.group_by(["sensor_id", "period"], use_threads=False).aggregate(
-            [("event_ms", "min"), ("event_ms", "max")]
-        )
-        renamed = spans.rename_columns({"event_ms_min": "first_ms", "event_ms_max": "last_ms"})
-        yield from renamed.select(["sensor_id", "first_ms", "last_ms"]).to_batches()
+    periods = block.group_by(["sensor_id", "period"], use_threads=False)
+    spans = periods.aggregate([("event_ms", "min"), ("event_ms", "max")])
+    by_sensor = defaultdict(list)
+    for batch in spans.select(["sensor_id", "event_ms_min", "event_ms_max"]).to_batches():
+        for sensor, first, last in zip(*map(to_values, batch.columns)):
+            by_sensor[sensor].append(((first, last), None))
+    return by_sensor.items()
 
 
-def _merge(spans: list[Span], longer_than_ms: int) -> list[Span]:
+def _merge(spans: Iterable[Span], longer_than_ms: int) -> list[Span]:
     merged: list[Span] = []
     for first, last in sorted(spans):
         if merged and first - merged[-1][1] <= longer_than_ms:

@@ -1,17 +1,24 @@
 """Named snapshots of a job's state as plain tables, which any later run can start from."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keystrand.sources.tables import follow
+from keystrand.streaming.positions import comes_from, files_read
 from keystrand.workspace import Folder, publishing
 
+_NOTES = "_snapshot.json"
+_RESTORED_FROM = "restored-from"
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table of state under ``folder``. It is written once and never changed.
+    """A table of state under ``folder``, with the input files that it covers. It is written once and never changed.
 
-    Unlike a checkpoint it is tied to no parallelism, source or plan, and it holds no source positions.
+    Unlike a checkpoint it is tied to no parallelism or plan. It holds no position in sources other than folders.
     """
 
     spark: SparkSession
@@ -19,6 +26,13 @@ class Snapshot:
     name: str
     schema: str
 
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str, schema: str) -> "Snapshot":
+        """The snapshot that was saved last under ``folder``, whatever its name."""
+        if not (numbers := _numbers(spark, folder)):
+            raise FileNotFoundError(f"{folder} holds no snapshot")
+        return cls(spark, folder, max(numbers, key=numbers.get), schema)
+
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
@@ -26,14 +40,46 @@ class Snapshot:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
-    def save(self, state: DataFrame) -> None:
-        """Write the snapshot. Raises ``FileExistsError`` if its name is taken."""
+    def save(self, state: DataFrame, checkpoint: str | None = None) -> None:
+        """Write ``state`` and the position of the stopped job's ``checkpoint``. A name cannot be taken twice."""
+        files = []
+        if checkpoint:
+            files = sorted({*files_read(self.spark, checkpoint), *self._files(f"{checkpoint}/{_RESTORED_FROM}")})
+        notes = {"number": max(_numbers(self.spark, self.folder).values(), default=0) + 1, "files": files}
         with publishing(self.spark, self.folder, self.name) as draft:
             state.write.parquet(draft)
+            Folder(self.spark, draft).write_text(_NOTES, json.dumps(notes))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def as_stream(self) -> DataFrame:
         """The snapshot as a stream that delivers all of it in a job's first micro-batch."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return follow(self.spark, self.path, self.schema)
+
+    def unread(self, stream: DataFrame, checkpoint: str) -> DataFrame:
+        """``stream`` without the files that the snapshot covers. Later snapshots of ``checkpoint`` cover them too."""
+        if not (files := self._files(self.path)):
+            return stream
+        if not Folder(self.spark, f"{checkpoint}/{_RESTORED_FROM}").exists():
+            with publishing(self.spark, checkpoint, _RESTORED_FROM) as draft:
+                Folder(self.spark, draft).write_text(_NOTES, json.dumps({"files": files}))
+        return stream.where(~comes_from(files))
+
+    def _files(self, path: str) -> Sequence[str]:
+        return _notes(self.spark, path).get("files", ())
+
+
+def restored(snapshot: Snapshot | None, stream: DataFrame, checkpoint: str) -> tuple[DataFrame, DataFrame | None]:
+    """What a job has to read of ``stream``, and the stream of the state that it starts from, if it has any."""
+    return (stream, None) if snapshot is None else (snapshot.unread(stream, checkpoint), snapshot.as_stream())
+
+
+def _notes(spark: SparkSession, path: str) -> dict:
+    return json.loads(Folder(spark, path).read_text(_NOTES)) if Folder(spark, f"{path}/{_NOTES}").exists() else {}
+
+
+def _numbers(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The snapshots under a folder, numbered in the order in which they were saved."""
+    names = (name for name in Folder(spark, folder).names("") if not name.startswith("_"))
+    return {name: number for name in names if (number := _notes(spark, f"{folder}/{name}").get("number"))}

@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger(__name__)
@@ -22,7 +21,7 @@ class Supervisor:
         start: Callable[[], StreamingQuery],
         restarts: int = 5,
         first_pause_s: float = 2.0,
-        is_transient: Callable[[StreamingQueryException], bool] = lambda error: True,
+        is_transient: Callable[[Exception], bool] = lambda error: True,
     ):
         self._start, self._restarts = start, restarts
         self._first_pause_s, self._is_transient = first_pause_s, is_transient
@@ -36,11 +35,11 @@ class Supervisor:
 
     def run(self) -> None:
         """Run the stream until it ends without a failure."""
-        self._wait(StreamingQuery.awaitTermination)
+        self._wait(lambda query: query.awaitTermination())
 
     def catch_up(self) -> None:
         """Start the stream if need be, wait until it has processed all its input, and leave it running."""
-        self._wait(StreamingQuery.processAllAvailable)
+        self._wait(lambda query: query.processAllAvailable())
 
     def _wait(self, until: Callable[[StreamingQuery], object]) -> None:
         in_a_row = 0
@@ -49,9 +48,9 @@ class Supervisor:
             try:
                 until(query)
                 return
-            except StreamingQueryException as error:
+            except Exception as error:
                 self.stop()
-                if query.lastProgress is not None:
+                if any(progress.numInputRows for progress in query.recentProgress):
                     in_a_row = 0
                 if in_a_row >= self._restarts or not self._is_transient(error):
                     raise

@@ -5,7 +5,8 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 log = logging.getLogger(__name__)
 
 
+class File(NamedTuple):
+    path: str
+    size: int
+
+
 class Folder:
     """A folder on any file system that Spark is configured for."""
 
@@ -33,6 +39,25 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def files(self) -> Iterator[File]:
+        """Every file at any depth, also the empty and hidden ones that Spark's readers pass over."""
+        waiting = [self._path]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield File(entry.getPath().toString(), entry.getLen())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file. An existing one is never replaced."""
+        with closing(self._files.create(self._path.suffix(f"/{name}"), False)) as file:
+            file.write(text.encode())
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder in one step. An existing ``target`` is never replaced."""
         if target.exists():

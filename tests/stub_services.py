@@ -41,13 +41,13 @@ class StubAws:
         records = self._shards()[request["ShardId"]]["records"]
         since = request["Timestamp"].timestamp() if request["ShardIteratorType"] == "AT_TIMESTAMP" else 0
         first = next((at for at, (_, arrival) in enumerate(records) if arrival >= since), len(records))
-        return {"ShardIterator": (request["ShardId"], first, True)}
+        return {"ShardIterator": (request["ShardId"], int(request.get("StartingSequenceNumber", first)), True)}
 
     def get_records(self, **request):
         shard_id, at, is_first_page = request["ShardIterator"]
         shard = self._shards()[shard_id]
         # Like the service, this may return an empty page although records follow.
-        page = [] if is_first_page else list(enumerate(shard["records"]))[at : at + 2]
+        page = [] if is_first_page else list(enumerate(shard["records"]))[at : at + min(2, request["Limit"])]
         is_behind = at + len(page) < len(shard["records"])
         return {
             "Records": [

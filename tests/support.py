@@ -12,12 +12,24 @@ from pyspark.sql import DataFrame
 from keystrand.sources.tables import SCHEMAS
 
 
+class Recorder:
+    """A sink that remembers one column of every write that has rows."""
+
+    def __init__(self, column: str):
+        self.column, self.writes = column, []
+
+    def write(self, rows: DataFrame, batch: str | None = None) -> None:
+        if values := [row[self.column] for row in rows.collect()]:
+            self.writes.append(values)
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)

@@ -81,9 +81,8 @@ def test_a_watched_folder_continues_its_series_in_later_files(spark, tmp_path):
         ("running-total", "keyed_amounts", False, totals_sql.RUNNING_TOTALS),
         ("running-total", "keyed_amounts", True, totals_sql.RUNNING_TOTALS),
         ("tag-lookup", "tagged_messages", False, messages_sql.LOOKUP_LINES),
-        ("tag-lookup", "tagged_messages", True, messages_sql.LOOKUPS),
     ],
-    ids=["totals", "totals stream", "lookups", "lookups stream"],
+    ids=["totals", "totals stream", "lookups"],
 )
 def test_keyed_jobs(spark, odd_dir, tmp_path, copy_table, job, table, streams, sql):
     streaming = f"--checkpoint {tmp_path}/job --drain" if streams else ""
@@ -91,6 +90,40 @@ def test_keyed_jobs(spark, odd_dir, tmp_path, copy_table, job, table, streams, s
     assert_matches_sql(AppendTable(spark, f"{tmp_path}/out").read(), sql, odd_dir)
 
 
+def test_the_lookup_stream_gives_the_lines_and_the_quarantine_of_the_batch(spark, tmp_path, copy_table):
+    def output(name, options=""):
+        sinks = f"--sink text:{tmp_path}/{name} --quarantine text:{tmp_path}/{name}-bad"
+        run(f"tag-lookup --input {folder} {sinks} {options}")
+        files = [tmp_path.glob(f"{part}/batch-*/part-*") for part in (name, f"{name}-bad")]
+        return [sorted(line for file in some for line in file.read_text().splitlines()) for some in files]
+
+    folder = copy_table("tagged_messages")
+    lines, quarantined = output("batch")
+    assert lines and quarantined and output("stream", f"--checkpoint {tmp_path}/job --drain") == [lines, quarantined]
+    run(f"lookup-snapshot --checkpoint {tmp_path}/job --snapshot {tmp_path}/snapshots/first")
+    assert not spark.read.parquet(f"{tmp_path}/snapshots/first").isEmpty()
+
+
+def test_a_restored_stream_opens_only_the_files_after_its_snapshot(spark, tmp_path):
+    job = f"running-total --input {tmp_path}/in --sink table:{tmp_path}/out --drain"
+    for seq, name in enumerate("zma", 1):
+        amount = spark.sql(f"SELECT {seq}L AS seq, 'k' AS amount_key, {10**seq}L AS amount")
+        amount.write.parquet(f"{tmp_path}/in/day {seq}")
+        restore = f"--restore {tmp_path}/snapshots/LATEST" if seq > 1 else ""
+        run(f"{job} --checkpoint {tmp_path}/{name} --state-partitions {seq} {restore}")
+        run(f"total-snapshot --checkpoint {tmp_path}/{name} --snapshot {tmp_path}/snapshots/{name}")
+        for path in tmp_path.glob("in/*/*.parquet"):
+            path.write_text("spoiled for the test, so that opening it again would fail")
+    assert sorted(row.total for row in AppendTable(spark, f"{tmp_path}/out").read().collect()) == [10, 110, 1110]
+
+
+def test_several_inserts_may_feed_one_table(spark, odd_dir, tmp_path, copy_table):
+    job = f"sql-inserts --input {copy_table('source_rows')} --output {tmp_path} --checkpoint {tmp_path}/job --drain"
+    main([*job.split(), "--copy-to", "t", "--sql", "insert into t select * from simple_source where id is null"])
+    expected = "SELECT row_id AS id, row_data AS data FROM source_rows UNION ALL FROM source_rows WHERE row_id IS NULL"
+    assert_matches_sql(AppendTable(spark, f"{tmp_path}/t").read(), expected, odd_dir)
+
+
 def test_alert_stream_and_snapshot(spark, odd_dir, tmp_path, copy_table):
     job = f"--checkpoint {tmp_path}/job"
     run(f"alert-stream --input {copy_table('sensor_readings')} --sink table:{tmp_path}/out {job} --drain")
@@ -105,6 +138,8 @@ def test_topic_jobs(spark, odd_dir, tmp_path, copy_table):
     common = f"--brokers folder:{tmp_path} --drain"
     for _ in range(2):
         run(f"topic-relay {common} --checkpoint {tmp_path}/relay")
+    run(f"topic-lag --brokers folder:{tmp_path} --checkpoint {tmp_path}/relay --sink table:{tmp_path}/lag")
+    assert {row.pending for row in AppendTable(spark, f"{tmp_path}/lag").read().collect()} == {0}
     relayed = spark.read.parquet(f"{tmp_path}/output_topic").select("topic", "payload")
     assert_matches_sql(relayed, f"SELECT topic, payload FROM ({topics_sql.RELAYED_VALUES})", odd_dir)
 

@@ -1,6 +1,7 @@
 """The connectors against stubs and an in-process database. None of this shows that a live service works."""
 
 import json
+import sys
 import time
 import uuid
 from datetime import UTC, datetime
@@ -10,21 +11,21 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from keystrand.connectors import kinesis_reader
+from keystrand.cli import main
 from keystrand.connectors.aws import AwsConnection, DeliveryError, Retry
-from keystrand.connectors.dynamodb import DynamoTable, attribute
+from keystrand.connectors.dynamodb import DynamoTable, as_item
 from keystrand.connectors.jdbc import JdbcTable
 from keystrand.connectors.kafka import KafkaTopic, TopicFolder
 from keystrand.connectors.kinesis import KinesisStream, Position, put_all
-from keystrand.connectors.kinesis_reader import ShardReader
 from keystrand.jobs.alerts import start_shard_alerts
+from keystrand.jobs.lag import shard_lag, topic_lag
 from keystrand.jobs.lookups import RECORD_KEY, start_topic_to_database
 from keystrand.jobs.shards import start_relay
 from keystrand.jobs.tables import start_shard_to_items
 from keystrand.operators import skew
 from keystrand.operators.items import ITEM_ATTRIBUTES, ITEM_KEY
 from keystrand.operators.shards import with_generation
-from keystrand.plans import topics_sql
+from keystrand.plans import tables_sql, topics_sql
 from keystrand.plans.common import new_table
 from keystrand.plans.messages import RECIPIENTS
 from keystrand.sources.literals import from_rows
@@ -32,7 +33,7 @@ from keystrand.sources.tables import load
 from keystrand.streaming.replay import FailOnce, Replay
 from keystrand.streaming.runner import StreamOptions
 from tests.stub_services import StubAws
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import Recorder, assert_rows, run_sql, tuples
 
 NO_PAUSE = Retry(first_pause_s=0)
 
@@ -43,18 +44,11 @@ def aws(tmp_path):
 
 
 @pytest.fixture
-def clock(monkeypatch):
-    state = SimpleNamespace(now=0)
-    monkeypatch.setattr(kinesis_reader, "time", SimpleNamespace(time=lambda: state.now))
-    return state
+def options(tmp_path):
+    return StreamOptions(str(tmp_path / "job"), drain=True, state_partitions=2)
 
 
-def read_batch(reader, start, end):
-    batches = [batch for part in reader.partitions(start, end) for batch in reader.read(part)]
-    return [payload.decode() for batch in batches for payload in batch["payload"].to_pylist()]
-
-
-def test_a_child_shard_waits_for_its_ancestors(aws, clock):
+def test_a_child_shard_is_delivered_after_its_ancestors_and_no_batch_exceeds_the_limit(spark, aws, options, tmp_path):
     aws.set_shards(
         {
             "merged": {"parents": ["empty", "other"], "records": [("m1", 99), ("m2", 103)]},
@@ -63,28 +57,43 @@ def test_a_child_shard_waits_for_its_ancestors(aws, clock):
             "root": {"parents": ["expired"], "closed": True, "records": [("r1", 10), ("r2", 101), ("r3", 98)]},
         }
     )
-    offsets, batches = [{}], []
-    for clock.now in 105, 115, 125:
-        reader = ShardReader(aws, "in", from_oldest=True, settle_ms=5000)
-        offsets.append(json.loads(json.dumps(reader.latestOffset())))
-        batches.append(read_batch(reader, *offsets[-2:]))
-    assert [sorted(batches[0]), *batches[1:]] == [["o1", "r1"], ["r2", "r3", "m1", "m2"], []]
-    assert [(part.shard_id, part.generation) for part in reader.partitions(*offsets[-2:])] == [("merged", 2)]
-
-
-def test_the_point_of_attachment_survives_a_failure_in_the_first_batch(aws, clock):
-    aws.set_shards({"only": {"records": [("old", 10), ("new", 110)]}})
-    clock.now = 105
-    reader = ShardReader(aws, "in", from_oldest=False, settle_ms=5000)
-    clock.now = 120
-    end = reader.latestOffset()
-    clock.now = 500
-    restarted = ShardReader(aws, "in", from_oldest=False, settle_ms=5000)
-    assert read_batch(restarted, restarted.initialOffset(), end) == ["new"]
+    sink = Recorder("payload")
+    source = KinesisStream(spark, "in", aws, Position.TRIM_HORIZON, batch_records=3)
+    start_relay(source, sink, options).awaitTermination()
+    assert list(map(sorted, sink.writes)) == [[b"o1", b"r1"], [b"r2", b"r3"], [b"m1", b"m2"]]
+    assert len(list(tmp_path.glob("job/spool/*"))) == 2
+
+
+@pytest.mark.parametrize("clock_error_s", [-60, 60, -86_400])
+def test_no_clock_decides_what_is_read(spark, aws, options, clock_error_s):
+    source, sink, now = KinesisStream(spark, "in", aws), Recorder("payload"), time.time() + clock_error_s
+    records = [("before attaching", now), ("a", now), ("stamped long ago", now - 500), ("stamped ahead", now + 500)]
+    for visible in 1, 2, 4:
+        aws.set_shards({"only": {"records": records[:visible]}})
+        start_relay(source, sink, options).awaitTermination()
+    assert sink.writes == [[b"a"], [b"stamped long ago", b"stamped ahead"]]
+
+
+def test_a_failed_batch_comes_again_unchanged_and_lag_counts_from_the_saved_position(spark, aws, options):
+    def arrive(texts):
+        aws.set_shards({"only": {"records": [(text, 10) for text in texts.split()]}, "quiet": {"records": []}})
+
+    source, sink = KinesisStream(spark, "in", aws), Recorder("payload")
+    failing = FailOnce(sink, after_write=True)
+    arrive("old")
+    start_relay(source, failing, options).awaitTermination()
+    arrive("old a")
+    with pytest.raises(Exception, match="PlannedFailure"):
+        start_relay(source, failing, options).awaitTermination()
+    arrive("old a bb c")
+    lag = shard_lag(source, options.checkpoint).drop("oldest_pending")
+    assert_rows(lag, [("only", "2", 2, 3), ("quiet", None, 0, 0)])
+    start_relay(source, failing, options).awaitTermination()
+    assert sink.writes == [[b"a"], [b"a"], [b"bb", b"c"]]
 
 
 def test_kinesis_relay_resumes_through_a_split_and_throttling(spark, aws, tmp_path):
-    source = KinesisStream(spark, "in", aws, Position.TRIM_HORIZON, settle_ms=0)
+    source = KinesisStream(spark, "in", aws, Position.TRIM_HORIZON)
     sink, options = KinesisStream(spark, "out", aws, retry=NO_PAUSE), StreamOptions(str(tmp_path / "job"), drain=True)
     shards = {"parent": {"records": [(text, 10) for text in ("a", "a", "", "b", "c")]}}
     aws.set_shards(shards)
@@ -92,10 +101,9 @@ def test_kinesis_relay_resumes_through_a_split_and_throttling(spark, aws, tmp_pa
 
     shards["parent"] |= {"closed": True, "records": [*shards["parent"]["records"], ("d", time.time())]}
     aws.set_shards(shards | {"child": {"parents": ["parent"], "records": [("e", time.time())]}})
-    time.sleep(1.1)
     start_relay(source, sink, options).awaitTermination()
     assert sorted(bytes.fromhex(data).decode() for _, data in aws.accepted()) == ["", "a", "a", "b", "c", "d", "e"]
-    assert {key for key, _ in aws.accepted()} == {"writer-0", "writer-1"}
+    assert {key for key, _ in aws.accepted()} == {"writer-0"}
 
 
 def test_alerts_from_kinesis_follow_a_series_into_a_child_shard(spark, aws, tmp_path):
@@ -103,10 +111,13 @@ def test_alerts_from_kinesis_follow_a_series_into_a_child_shard(spark, aws, tmp_
         return [(json.dumps({"id": "s", "value": value}), 10) for value in values]
 
     parent, child = {"closed": True, "records": records(1, 2, 3)}, {"parents": ["z"], "records": records(9)}
+    # The payload that is no JSON is made up for the test.
+    parent["records"].append(("plain text", 10))
     aws.set_shards({"z": parent, "a": child})
     source, sink = KinesisStream(spark, "in", aws, Position.TRIM_HORIZON), new_table(spark, "alerts")
-    options = StreamOptions(str(tmp_path / "job"), drain=True)
-    start_shard_alerts(source, sink, new_table(spark, "quarantine"), options).awaitTermination()
+    options, quarantine = StreamOptions(str(tmp_path / "job"), drain=True), new_table(spark, "quarantine")
+    start_shard_alerts(source, sink, quarantine, options).awaitTermination()
+    assert_rows(quarantine.read(), [("z", "4", b"plain text")])
     assert_rows(sink.read(), [("id=s|value=9.0|message=Sensor offset alert!|delta=6.0",)])
 
 
@@ -131,13 +142,27 @@ def test_running_out_of_retries_fails_rather_than_drops():
 def test_connection_options_override_the_defaults():
     assert AwsConnection().client_arguments()["region_name"] == "us-east-1"
     real = AwsConnection("eu-west-1", endpoint=None)
-    assert list(real.client_arguments().values()) == ["eu-west-1", None, None, None]
+    assert list(real.client_arguments().values())[:5] == ["eu-west-1", None, None, None, None]
     # These credentials are made up for the test.
     connection = AwsConnection(access_key_id="made-up", secret_access_key="hidden")
     assert connection.client_arguments()["aws_secret_access_key"] == "hidden"
     assert "hidden" not in repr(connection)
 
 
+def test_any_client_option_gets_from_the_command_to_the_sdk(spark, monkeypatch, tmp_path):
+    def client(service, **arguments):
+        raise ConnectionError(arguments)
+
+    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=client))
+    monkeypatch.setitem(sys.modules, "botocore.config", SimpleNamespace(Config=dict))
+    # The token is made up for the test.
+    given = " --client-option ".join(["--session-token made-up", "read_timeout=7", "verify=ca.pem", "retries={}"])
+    with pytest.raises(ConnectionError) as refused:
+        main(f"shard-drain --restarts 1 --checkpoint {tmp_path} {given}".split())
+    expected = {"aws_session_token": "made-up", "verify": "ca.pem", "config": {"read_timeout": 7, "retries": {}}}
+    assert expected.items() <= refused.value.args[0].items()
+
+
 def test_kinesis_to_dynamodb_puts_the_last_write_of_each_key(spark, aws, tmp_path):
     readings = [json.dumps({"id": "s", "timestamp": n % 60, "value": n}) for n in range(120)]
     # The payload that is no JSON is made up for the test.
@@ -161,8 +186,9 @@ def test_an_old_batch_cannot_undo_a_newer_dynamodb_item(spark, aws):
 
 
 def test_numbers_that_dynamodb_cannot_hold_are_kept_as_text():
-    values = [0.0, float("nan"), 1e300, True]
-    assert list(map(attribute, values)) == [{"N": "0.0"}, {"S": "nan"}, {"S": "1e+300"}, {"BOOL": True}]
+    assert as_item({"a": 0.0, "b": True}) == {"a": {"N": "0.0"}, "b": {"BOOL": True}}
+    for number, text in (float("nan"), "nan"), (1e300, "1e+300"):
+        assert as_item({"value": number}) == {"value": {"NULL": True}, "value_text": {"S": text}}
 
 
 @pytest.fixture
@@ -181,11 +207,18 @@ def kafka_calls(spark, monkeypatch):
     return calls
 
 
-def test_kafka_replays_from_a_time(spark, kafka_calls):
-    _, starts = KafkaTopic(spark, "in").read_stream_since(datetime(2025, 3, 3, tzinfo=UTC))
-    assert [call["startingTimestamp"] for call in kafka_calls] == ["1740960000000"] * 2
-    assert not any("startingOffsets" in call for call in kafka_calls)
-    assert_rows(starts, [("in", 2, 7)])
+def test_kafka_replays_from_a_time_and_reads_positions_from_its_checkpoint(spark, kafka_calls, tmp_path):
+    saved = {"sources/0/0": '\0v1\n{"in":{"2":3}}', "offsets/0": 'v1\n{}\n{"in":{"2":7,"0":0}}', "commits/0": "v1"}
+    for name, text in saved.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    topic = KafkaTopic(spark, "in")
+    topic.read_stream_since(datetime(2025, 3, 3, tzinfo=UTC), str(tmp_path))
+    assert_rows(topic.start_offsets(str(tmp_path)), [("in", 2, 3)])
+    (call,) = kafka_calls
+    assert call["startingTimestamp"] == "1740960000000" and "startingOffsets" not in call
+    assert_rows(topic_lag(topic, str(tmp_path)).drop("oldest_pending"), [("2", "6", 1, 2), ("0", None, 0, 0)])
+    assert json.loads(kafka_calls[-1]["startingOffsets"]) == {"in": {"2": 7, "0": 0}}
 
 
 def test_kafka_gets_its_options_and_only_values(spark, kafka_calls):
@@ -237,6 +270,30 @@ def test_jdbc_upsert_without_a_stored_version(spark):
     assert_rows(spark.read.jdbc(table.url, table.name), [(1, 30)])
 
 
+def test_the_status_job_leaves_other_owners_columns_and_dependent_rows_alone(spark, odd_dir, tmp_path):
+    owned = {"last_seq": "BIGINT", "last_reading": "DOUBLE", "alerts": "BIGINT"}
+    columns = {"sensor_id": "VARCHAR(20)", "kind": "VARCHAR(20)", "number": "INT UNIQUE"} | owned
+    table = derby_table(spark, columns, ["sensor_id", "kind"], "last_seq")
+    table.execute(
+        "INSERT INTO target VALUES ('hot', 'humidity', 7, NULL, NULL, NULL)",
+        'CREATE TABLE notes (number INT REFERENCES target ("number") ON DELETE CASCADE)',
+        "INSERT INTO notes VALUES (7)",
+    )
+    load(spark, odd_dir, "sensor_readings").where("sensor_id = 'hot'").write.parquet(str(tmp_path / "in"))
+    # The user and the password are made up for the test.
+    login = "--driver org.apache.derby.jdbc.EmbeddedDriver --user app --password made-up --db-property batchsize=5"
+    target = f"--database {table.url} --table target --text-type VARCHAR(20) {login} --quarantine table:{tmp_path}/bad"
+    main(f"sensor-status --input {tmp_path}/in {target} --checkpoint {tmp_path}/job --drain".split())
+    content = spark.read.jdbc(table.url, table.name)
+    streamed = f"SELECT * EXCLUDE stored_items FROM ({tables_sql.SERIES_STATUS}) WHERE alerts IS NOT NULL"
+    expected = f"{streamed} AND sensor_id = 'hot'"
+    assert_rows(content.drop("number"), tuples(run_sql(expected, odd_dir)))
+    assert_rows(content.where("number = 7").select("kind"), [("humidity",)])
+    assert_rows(spark.read.jdbc(table.url, "notes"), [(7,)])
+    keyless = "SELECT * FROM sensor_readings WHERE sensor_id = 'hot' AND kind IS NULL"
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad/*"), tuples(run_sql(keyless, odd_dir)))
+
+
 def test_topic_to_a_real_table_survives_a_repeated_batch(spark, odd_dir):
     texts = dict.fromkeys(["sender", "msg_type", "lookup", "line"], "VARCHAR(2000)")
     table = derby_table(spark, {"partition_no": "INT", "record_offset": "BIGINT"} | texts, RECORD_KEY, "record_offset")

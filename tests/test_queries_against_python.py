@@ -12,7 +12,8 @@ from keystrand.functions.numbers import DAY_MS
 from keystrand.jobs.alerts import run_file_alerts
 from keystrand.plans import alerts, learning, recovery, sensors, shards, user_code
 from keystrand.plans.common import new_table
-from keystrand.sources.uploads import UploadFolder
+from keystrand.sources.tables import load
+from keystrand.sources.uploads import UploadFolder, UploadTable
 from tests.sequential import UNREADABLE, alert_lines, file_readings, parse, series_of, shard_objects, typed
 from tests.support import assert_rows, table_rows, tuples
 
@@ -34,8 +35,10 @@ def test_file_alert_lines(spark, data_dir, query):
 def test_loose_files_give_the_same_lines_as_a_table_of_them(spark, odd_dir, tiny_slices, tmp_path):
     for number, file in enumerate(sorted(table_rows(odd_dir, "sensor_files"), key=lambda file: file["file_id"])):
         (tmp_path / f"{number:03}.json").write_bytes(file["body"].encode())
-    sink = new_table(spark, "lines")
-    run_file_alerts(UploadFolder(spark, str(tmp_path)), sink, new_table(spark, "quarantine"))
+    sink, loose, packed = (new_table(spark, name) for name in ("lines", "quarantine", "quarantine"))
+    run_file_alerts(UploadFolder(spark, str(tmp_path)), sink, loose)
+    run_file_alerts(UploadTable(load(spark, odd_dir, "sensor_files")), new_table(spark, "lines"), packed)
+    assert [row[2:] for row in sorted(tuples(loose.read()))] == [row[2:] for row in sorted(tuples(packed.read()))]
     assert [row[1:] for row in sorted(tuples(sink.read()))] == [row[1:] for row in alert_lines(file_readings(odd_dir))]
 
 
@@ -100,14 +103,21 @@ def test_crashed_relay_repeats_only_one_batch(spark, data_dir):
         assert 0 < sum(delivered - sent for _, sent, delivered in counts) < 0.6 * values.total()
 
 
-def test_supervised_relays_lose_nothing(spark, data_dir):
-    topic_values = [r["payload"] for r in table_rows(data_dir, "topic_records") if r["topic"] == "input_topic"]
-    inputs = [len(topic_values) - topic_values.count(None), len(table_rows(data_dir, "shard_records"))]
-    report = sorted(recovery.live_service_relay(spark, data_dir).collect())
-    assert [(row.relay, row.sent) for row in report] == list(zip(["kafka", "kinesis"], inputs))
-    for row in report:
-        assert (row.lost, row.unexpected, row.delivered) == (0, 0, row.sent + row.repeated)
-        assert not row.sent or (row.failures == 2 and 0 < row.repeated < 0.6 * row.sent)
+def test_a_backlog_is_drained_whole_under_its_limit_and_ancestors_first(spark, data_dir):
+    found, records = tuples(shards.shard_backlog_drain_job(spark, data_dir)), table_rows(data_dir, "shard_records")
+    assert_rows([row[:3] for row in found], [(r["shard_id"], r["sequence_number"], r["payload"]) for r in records])
+    sizes, batches = Counter(row[3] for row in found), defaultdict(list)
+    assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values(), default=0) <= math.ceil(len(records) / 10)
+    for shard_id, _, _, batch_no in sorted(found, key=lambda row: int(row[1])):
+        batches[shard_id].append(batch_no)
+    parents = {shard_id: named for shard_id, *named, _, _ in map(dict.values, table_rows(data_dir, "stream_shards"))}
+
+    def ancestors(shard_id):
+        return {above for p in parents.get(shard_id, ()) if p in parents for above in (p, *ancestors(p))}
+
+    for shard_id, own in batches.items():
+        assert own == sorted(own)
+        assert all(earlier < own[0] for above in ancestors(shard_id) for earlier in batches.get(above, ()))
 
 
 def test_drift_alerts(spark, data_dir):

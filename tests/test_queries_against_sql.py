@@ -9,6 +9,8 @@ from keystrand.plans import (
     learning_sql,
     messages,
     messages_sql,
+    recovery,
+    recovery_sql,
     sensors,
     sensors_sql,
     shards,
@@ -76,6 +78,12 @@ STATED_AS = {
     user_code.user_map_convert_units: user_code_sql.CONVERTED_UNITS,
     user_code.user_flat_map_findings: user_code_sql.FINDINGS,
     user_code.user_map_state_stream: user_code_sql.LATEST_OF_EACH_KIND,
+    user_code.user_processor_upgrade: user_code_sql.EXTREMES_ACROSS_AN_UPGRADE,
+    recovery.consumer_lag_report: recovery_sql.LAG_OF_STOPPED_RELAYS,
+    messages.tag_line_stream_job: messages_sql.LINES_ACROSS_A_MOVE,
+    tables.sql_inserts_stream_job: tables_sql.THREE_SINKS,
+    tables.sensor_status_to_database_job: tables_sql.SERIES_STATUS,
+    totals.running_total_snapshot_rollback: totals_sql.TOTALS_BY_RUN,
 }
 # A mean of doubles depends in its last digits on the order of summing. Everything else must match exactly.
 TOLERANCES = {sensors.sensor_hourly_stats_stream: 1e-9}

@@ -1,6 +1,7 @@
 """Streams driven by hand: each ``feed`` adds a file, starts the job, lets it drain and stops it."""
 
 import itertools
+import os
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -31,7 +32,7 @@ from keystrand.streaming.silences import SILENCE_KEY, silence_changes
 from keystrand.streaming.snapshots import Snapshot
 from keystrand.streaming.supervisor import Supervisor
 from keystrand.workspace import new_folder
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import Recorder, assert_matches_sql, assert_rows, tuples
 
 NAN = float("nan")
 NAMES = st.sampled_from(["a", "null", None])
@@ -61,11 +62,10 @@ def test_a_later_batch_comes_later_whatever_its_order_column_says(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
-@given(batches=st.lists(st.lists(READINGS, min_size=5, max_size=25), min_size=3, max_size=3), groups=st.integers(0, 2))
-def test_stream_equals_batch_wherever_the_input_is_cut(spark, batches, groups):
+@given(batches=st.lists(st.lists(READINGS, min_size=5, max_size=25), min_size=3, max_size=3))
+def test_stream_equals_batch_wherever_the_input_is_cut(spark, batches):
     sink, arrival = new_table(spark, "alerts"), itertools.count()
     inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options))
-    inbox.options = replace(inbox.options, state_groups=groups)
     for batch in batches:
         inbox.feed(*reversed([(next(arrival), *reading, 0) for reading in batch]))
     assert_rows(sink.read(), tuples(alerts_and_readings(spark.read.parquet(inbox.folder))))
@@ -84,7 +84,7 @@ def test_state_can_be_exported_restored_elsewhere_and_still_resumed(spark, tmp_p
     restored = Inbox(
         spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options, JumpRule(5), snapshot, True)
     )
-    restored.options = replace(restored.options, state_partitions=3, state_groups=2)
+    restored.options = replace(restored.options, state_partitions=3)
     restored.feed((10, "s", "k", 16.0, 0), (11, "s", "k", 20.0, 0))
     restored.feed((12, "s", "k", 21.0, 0), (13, "idle", "k", 8.0, 0))
     inbox.feed((20, "s", "k", 12.0, 0))
@@ -95,13 +95,31 @@ def test_state_can_be_exported_restored_elsewhere_and_still_resumed(spark, tmp_p
     assert {path: path.read_bytes() for path in Path(snapshot.path).iterdir()} == files
 
 
-def test_a_checkpoint_refuses_another_grouping_of_its_state(spark):
+def test_a_batch_writes_only_the_state_of_its_own_keys(spark):
     sink = new_table(spark, "alerts")
-    inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options))
-    inbox.feed((0, "s", "k", 1.0, 0))
-    inbox.options = replace(inbox.options, state_groups=8)
-    with pytest.raises(ValueError, match="cannot resume"):
-        inbox.feed((1, "s", "k", 9.0, 0))
+    inbox = Inbox(spark, "sensor_readings", lambda rows, options: start_alerts(rows, sink, options, only_alerts=True))
+    inbox.feed(*[(n, f"sensor {n}", "k", 1.0, 0) for n in range(60_000)])
+    inbox.feed((60_000, "sensor 7", "k", 9.0, 0))
+    logs = Path(inbox.options.checkpoint).glob("state/0/*/2.changelog")
+    assert 0 < sum(log.stat().st_size for log in logs) < 600
+    assert_rows(sink.read().select("seq", "delta"), [(60_000, 8.0)])
+
+
+def test_a_backlog_arrives_whole_in_limited_batches_however_old_its_files_are(spark, tmp_path):
+    sink, options = Recorder("row_id"), StreamOptions(str(tmp_path / "job"), drain=True)
+    for folder, count in ("new", 1), ("old", 5):
+        spark.range(count, numPartitions=count).toDF("row_id").write.parquet(str(tmp_path / "in" / folder))
+        for path in tmp_path.glob("in/old/*"):
+            os.utime(path, (0, 0))
+        start_stream(stream_as(spark, str(tmp_path / "in"), "source_rows", 2), sink.write, options).awaitTermination()
+    assert list(map(len, sink.writes)) == [1, 2, 2, 1]
+
+
+def test_a_replay_writes_no_more_files_per_batch_than_there_are_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    replay = Replay(spark.range(5000, numPartitions=5 * cores), min_batches=6)
+    replay.release_rest()
+    assert len(list(Path(replay.inbox).glob("*/*.parquet"))) <= 6 * cores
 
 
 def test_a_stream_does_not_total_inexact_numbers(spark, tmp_path):

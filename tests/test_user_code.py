@@ -1,17 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keystrand.examples import DriftDetector
-from keystrand.operators import processor_runs
+from keystrand.examples import CountAndExtreme, DriftDetector
 from keystrand.operators.alerts import SERIES, jump_alerts
 from keystrand.operators.processors import KeyedProcessor, LookupProcessor
 from keystrand.operators.user_code import flat_map_records, map_records, process_keyed
 from keystrand.plans.common import new_table
 from keystrand.sources.literals import from_rows, from_sequence
 from keystrand.sources.tables import load
-from keystrand.streaming.processors import start_processor
+from keystrand.streaming import state as stream_state
+from keystrand.streaming.processors import PROCESSOR_STATE, saved_maps, start_processor
 from keystrand.streaming.replay import Replay
 from keystrand.streaming.runner import start_stream
+from keystrand.streaming.snapshots import Snapshot
 from tests.support import assert_rows, tuples
 
 
@@ -34,10 +35,6 @@ class ParallelJumps(Jumps, LookupProcessor):
 
 
 class Counter(KeyedProcessor):
-    """Claims to forget but never does, so that every guess about a slice's first state is wrong."""
-
-    forgets = True
-
     def setup(self, state):
         self.count = state.value("count", "bigint")
 
@@ -111,19 +108,61 @@ def test_a_user_processor_reproduces_the_jump_rule_in_batch_and_on_a_stream(spar
     assert_rows(streamed(readings, ["sensor_id"], jumps(), schema), expected)
 
 
-def test_wrong_guesses_about_slices_are_repaired(spark, tiny_slices):
+def test_state_runs_through_all_of_a_hot_key(spark, tiny_slices):
     keys = ["hot", "hot", None] * 20 + ["cold"]
     rows = from_sequence(spark, [(key,) for key in keys], "key string")
     expected = [(seq, keys[: seq + 1].count(key)) for seq, key in enumerate(keys)]
     assert_rows(process_keyed(rows, ["key"], ["seq"], Counter(), "seq bigint, count bigint"), expected)
 
 
-def test_a_hot_series_that_stays_quiet_for_many_slices_is_still_shared(spark, tiny_slices, monkeypatch):
-    monkeypatch.setattr(processor_runs, "_in_one_piece", None)
-    values = [10.0, 10.25] * 20 + [None] * 10 + [11.5] + [11.25] * 40 + [9.0]
-    rows = from_sequence(spark, [("s", "k", v) for v in values], "sensor_id string, kind string, reading double")
+def test_a_hot_ramp_takes_one_pass(spark, tiny_slices, capsys):
+    ramp = [("s", "k", n / 4) for n in range(500)]
+    rows = from_sequence(spark, ramp, "sensor_id string, kind string, reading double")
     found = process_keyed(rows, SERIES, ["seq"], DriftDetector(), DriftDetector.result)
-    assert_rows(found.select("seq", "anchor_seq"), [(50, 0), (91, 50)])
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1 and not found.inputFiles()
+    assert_rows(found.select("seq", "anchor_seq"), [(n, n - 5) for n in range(5, 500, 5)])
+
+
+@pytest.mark.parametrize(
+    "fault",
+    [
+        {"store": lambda self, record: self.last.pop("k", None)},
+        {"store": lambda self, record: "k" in self.last},
+        {"process": lambda self, record: []},
+        {"process": lambda self, record: Jumps.store(self, record)},
+    ],
+    ids=["store removes", "store reads", "process does not store", "process writes"],
+)
+def test_a_lookup_processor_that_breaks_its_rules_fails_even_on_one_record(spark, fault):
+    broken = type("Broken", (ParallelJumps,), fault)()
+    with pytest.raises(Exception, match="TypeError"):
+        rows = from_sequence(spark, [("k", 1.0)], "kind string, reading double")
+        process_keyed(rows, ["kind"], ["seq"], broken, "seq bigint, delta double").collect()
+
+
+def test_a_hot_key_of_a_stream_is_sorted_on_disk(spark, monkeypatch):
+    class SpillingSorter(stream_state.ExternalSorter):
+        def _next_limit(self):
+            return 0
+
+    monkeypatch.setattr(stream_state, "ExternalSorter", SpillingSorter)
+    rows = spark.range(3000).select(F.col("id").alias("seq"), F.lit("hot").alias("key"))
+    assert_rows(streamed(rows, ["key"], Counter(), "seq bigint, count bigint"), [(n, n + 1) for n in range(3000)])
+
+
+def test_an_upgrade_may_not_drop_a_map_unasked(spark, tmp_path):
+    replay = Replay(from_sequence(spark, [("s", "k", 1.0)], "sensor_id string, kind string, reading double"))
+    snapshot, stream = Snapshot(spark, str(tmp_path), "old", PROCESSOR_STATE), replay.stream()
+
+    def start(processor, options, restore=None):
+        sink = new_table(spark, "results")
+        return start_processor(stream, SERIES, ["seq"], processor, processor.result, sink, options, restore)
+
+    replay.run(lambda: start(CountAndExtreme("lowest", min), replay.options), restart=False)
+    snapshot.save(saved_maps(spark, replay.options.checkpoint))
+    with pytest.raises(ValueError, match="would drop the saved maps \\['lowest'\\]"):
+        start(CountAndExtreme("highest", max), replay.redeployed(), snapshot)
 
 
 def test_struct_state_survives_a_restart(spark, odd_dir):
