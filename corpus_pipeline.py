@@ -39,7 +39,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     cleaned = drop_boilerplate(docs.select(DOCUMENT_COLUMNS), host="source")
     is_unchanged = F.col("n_dropped") == 0
     n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(is_unchanged | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    remaining = cleaned.where(is_unchanged | F.col("text").rlike(WORD))
+    return remaining.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
