@@ -43,7 +43,8 @@ class Tokenizer:
 
         vocabulary, word_end = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         self._symbols = np.zeros((2, max(_BYTE_OF) + 1), np.int64)
-        self._symbols[:, list(_BYTE_OF)] = [[vocabulary[chr(code) + end] for code in _BYTE_OF] for end in ("", word_end)]
+        for row, ending in zip(self._symbols, ("", word_end)):
+            row[list(_BYTE_OF)] = [vocabulary[chr(code) + ending] for code in _BYTE_OF]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
         rules = np.array([[vocabulary[part] for part in (*pair, "".join(pair))] for pair in pairs], np.int64)
         names = [parts.id_to_token(number) for number in range(max(parts.get_vocab().values()) + 1)]

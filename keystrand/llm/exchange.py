@@ -131,7 +131,8 @@ def group_by_key(codes: np.ndarray, is_common: np.ndarray, holders: np.ndarray)
     keys = is_common.astype(np.int64) << 32 | codes
     order = stable_order(keys)
     (starts, counts), holders = runs(keys[order]), holders[order]
-    is_shared = (np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)) | is_common[order[starts]]
+    has_several = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
+    is_shared = has_several | is_common[order[starts]]
     return order[np.repeat(is_shared, counts)], counts[is_shared]
 
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystrand.llm.arrays import (
@@ -59,19 +59,17 @@ def jaccard_join(
         raise ValueError("shingles need a word, and threshold must lie above 0 and at most at 1")
     needed, text = Fraction(threshold).limit_denominator(10**6), F.col(text_column)
     # A holder is a short name for a text. Texts that happen to share one only get more candidates.
-    texts = docs.select(
-        fingerprint(text).alias("node"), F.xxhash64(text).alias("holder"), text.alias("text"), F.col(id_column).alias("id")
-    )
+    texts = docs.select(fingerprint(text), F.xxhash64(text), text, id_column).toDF("node", "holder", "text", "id")
 
     def sizes_of(batch: pa.Array) -> list[pa.Array]:
         return [pa.array(shingle_sets(batch, words)[1])]
 
     sized = with_computed(texts, F.col("text"), sizes_of, "n_shingles bigint", _PIECE_BYTES).where("n_shingles > 0")
-    nodes = sized.groupBy("node", "holder", "n_shingles").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    nodes = saved(nodes, "distinct-texts")
+    totals = F.count("*").alias("copies"), F.min("id").alias("first_id")
+    nodes = saved(sized.groupBy("node", "holder", "n_shingles").agg(*totals), "distinct-texts")
     grouped = saved(_candidate_groups(texts.select("holder", "text"), nodes, words, needed, bucket_records), "groups")
 
-    def membership(match):
+    def membership(match: Column) -> dict[str, Column]:
         return {name: match[name] for name in ("copies", "n_shingles", "groups")}
 
     candidates = nodes.join(grouped, "holder").withColumnRenamed("node", "key")
@@ -87,9 +85,10 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the smallest id of each component of ``jaccard_join``, once even if its row is repeated."""
+    """Keep the document with the smallest id of each component of ``jaccard_join``, and of repeated rows one."""
     row = private_name("row")
-    packed = docs.select(id_column, text_column, F.struct(*(docs[f"`{name}`"] for name in docs.drop(text_column).columns)).alias(row))
+    others = [f"`{name}`" for name in docs.drop(text_column).columns]
+    packed = docs.select(id_column, text_column, F.struct(*others).alias(row))
     kept = jaccard_join(packed, words, threshold, id_column, text_column).where("kept")
     single = kept.dropDuplicates([id_column, text_column]).select(text_column, f"{row}.*")
     return single.select(*(f"`{name}`" for name in docs.columns))
@@ -115,7 +114,9 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[different], np.diff(np.searchsorted(different, bounds))
 
 
-def _candidate_groups(texts: DataFrame, nodes: DataFrame, words: int, needed: Fraction, bucket_records: int) -> DataFrame:
+def _candidate_groups(
+    texts: DataFrame, nodes: DataFrame, words: int, needed: Fraction, bucket_records: int
+) -> DataFrame:
     """The ``groups`` of each ``holder`` that may have a link. Any two linked texts share a group.
 
     This is prefix filtering. Order all shingles, rare ones first. A text that must share ``m`` shingles with a partner

@@ -6,7 +6,6 @@ whose anchor no other document has cannot be a repeat. All other windows are rou
 with the same route travel as one fragment.
 """
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -41,6 +40,8 @@ _WINDOWS_AT_ONCE = 1 << 15
 # Anchors share a route if they first appear in the same stretch of a document and have few enough occurrences.
 _STRETCH_BYTES = 256
 _MAX_STRETCH_OCCURRENCES = 1024
+_FRAGMENTS = "key binary, id bigint, route bigint, start int, bytes binary"
+_REPEATS = "fragment binary, from bigint, to bigint, first_id bigint"
 _RESULT = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -70,7 +71,7 @@ def remove_repeats(
     row_key = fingerprint(doc_id, content)
     texts = docs.where(doc_id.isNotNull()).select(doc_id.alias("id"), content.alias("text"), row_key.alias("key"))
     routes = saved(_route_windows(texts.select("id", "text"), length, bucket_records), "window-routes")
-    fragments = texts.join(routes, "id").mapInArrow(_cut, "key binary, id bigint, route bigint, start int, bytes binary")
+    fragments = texts.join(routes, "id").mapInArrow(_cut, _FRAGMENTS)
     fragments = _split_heavy_routes(saved(fragments, "fragments"), length, 4 * shard_bytes)
     fragments = fragments.withColumn("fragment", fingerprint("route", "bytes"))
 
@@ -156,7 +157,7 @@ def _route_windows(texts: DataFrame, length: int, bucket_records: int) -> DataFr
         chosen, ends = _merge_ranges(firsts, firsts + windows, ids, routes)
         starts, counts = runs(ids[chosen])
         lists = {"starts": firsts[chosen], "sizes": ends + length - 1 - firsts[chosen], "routes": routes[chosen]}
-        return pa.table({"id": ids[chosen][starts]} | {name: as_lists(values, counts) for name, values in lists.items()})
+        return pa.table({"id": ids[chosen][starts]} | {name: as_lists(flat, counts) for name, flat in lists.items()})
 
     routed = by_anchor.deliver(by_anchor.send(texts, addressed), route, PACKED)
     return by_document.deliver(routed, merge, "id bigint, starts array<int>, sizes array<bigint>, routes array<bigint>")
@@ -186,14 +187,16 @@ def _split_heavy_routes(fragments: DataFrame, length: int, max_bytes: int) -> Da
     """Where a route's distinct fragments exceed ``max_bytes``, route each of their windows by its own hash."""
     size = F.octet_length("bytes")
     loads = fragments.select(F.col("route").alias("key"), F.xxhash64("bytes"), size.alias("size")).distinct()
-    heavy = saved(loads.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > max_bytes), "heavy-routes")
+    loads = loads.groupBy("key").agg(F.sum("size").alias("size"))
+    heavy = saved(loads.where(F.col("size") > max_bytes), "heavy-routes")
 
     def mark(match: Column) -> dict[str, Column]:
         return {"is_heavy": match.isNotNull()}
 
     marked = attach(fragments.where(size >= length), F.col("route"), heavy, mark, "id", lookup_join)
     is_heavy, window = F.col("is_heavy"), F.substring("bytes", F.col("offset") + 1, length)
-    return marked.withColumn("offset", F.explode(F.sequence(F.lit(0), F.when(is_heavy, size - length).otherwise(0)))).select(
+    offsets = F.sequence(F.lit(0), F.when(is_heavy, size - length).otherwise(0))
+    return marked.withColumn("offset", F.explode(offsets)).select(
         "key",
         "id",
         F.when(is_heavy, F.xxhash64(window)).otherwise(F.col("route")).alias("route"),
@@ -210,11 +213,10 @@ def _first_appearances(fragments: DataFrame, length: int, shard_bytes: int) -> D
     dealt = different.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
     # Sorting costs far more than its bytes suggest, so Spark must not merge these partitions by size.
     by_shard = dealt.repartition(max(shuffle_width(dealt.sparkSession), shards // 4), "shard").groupBy("shard")
-    search = functools.partial(_search_shard, length)
-    return by_shard.applyInArrow(lambda shard: search(shard), "fragment binary, from bigint, to bigint, first_id bigint")
+    return by_shard.applyInArrow(lambda shard: _search_shard(shard, length), _REPEATS)
 
 
-def _search_shard(length: int, shard: pa.Table) -> pa.Table:
+def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     """Equal windows are neighbours in the suffix array, in runs whose common prefixes are at least ``length``."""
     shard = shard.sort_by("first_id")
     data, offsets = flat_bytes(shard["bytes"].combine_chunks())
@@ -226,7 +228,8 @@ def _search_shard(length: int, shard: pa.Table) -> pa.Table:
     order = suffix_array(data)
     opens_run = permuted_lcp(data, order)[order] < length
     earliest = np.empty_like(owners)
-    earliest[order] = np.minimum.reduceat(owners[order], np.flatnonzero(opens_run))[np.cumsum(opens_run, dtype=np.int32) - 1]
+    earliest_of_run = np.minimum.reduceat(owners[order], np.flatnonzero(opens_run))
+    earliest[order] = earliest_of_run[np.cumsum(opens_run, dtype=np.int32) - 1]
 
     starts, counts = runs(owners, earliest)
     starts, counts = starts[owners[starts] != none], counts[owners[starts] != none]
@@ -245,5 +248,6 @@ def _remove_spans(rows: pa.StructArray) -> list[pa.Array]:
     edges = np.concatenate([[0], (offsets[owners] + [starts, ends]).T.ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     sizes, removed = np.diff(offsets), np.bincount(owners, ends - starts, len(rows)).astype(np.int64)
-    spans = as_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), np.bincount(owners, minlength=len(rows)))
+    counts = np.bincount(owners, minlength=len(rows))
+    spans = as_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), counts)
     return [pa.array(sizes), pa.array(removed), spans, as_binary(data[stays], offsets_of(sizes - removed))]

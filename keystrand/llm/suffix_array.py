@@ -34,7 +34,8 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         here, there = positions, previous[positions]
         while len(positions):
             different = eights[here] ^ eights[there]
-            equal = np.minimum(np.bitwise_count(~different & different - np.uint64(1)) >> 3, count - np.maximum(here, there))
+            equal_bits = np.bitwise_count(~different & (different - np.uint64(1)))
+            equal = np.minimum(equal_bits // 8, count - np.maximum(here, there))
             ends[positions] = here + equal
             goes_on = equal == 8
             positions, here, there = positions[goes_on], here[goes_on] + 8, there[goes_on] + 8
@@ -87,7 +88,8 @@ def _induce(symbols: np.ndarray, is_smaller: np.ndarray, bounds: np.ndarray, see
     # Suffix 0 has no predecessor and so induces nothing. It stands in the slots that the first scan leaves empty.
     order = np.where(is_smaller_slot, np.int32(0), np.int32(_PENDING))
     firsts = symbols[seeds]
-    order[(bounds[1:] - np.cumsum(np.bincount(firsts, minlength=len(bounds) - 1)))[firsts] + np.arange(len(seeds))] = seeds
+    seeds_so_far = np.cumsum(np.bincount(firsts, minlength=len(bounds) - 1))
+    order[(bounds[1:] - seeds_so_far)[firsts] + np.arange(len(seeds))] = seeds
     _scan(order, bounds[:-1].copy(), np.roll(symbols * ~is_smaller, 1))
     order[1:][is_smaller_slot[1:]] = _PENDING
     _scan(order[::-1], len(order) - bounds[1:], np.roll(symbols * is_smaller, 1))

@@ -122,7 +122,8 @@ class Embedder:
         The n-grams of a word give the mean of their embeddings and the largest of their evidence.
         """
         inputs = np.zeros((len(words.hashes) + 1, 2 * WIDTH), np.float32)
-        grams, firsts = self.grams.vectors.take(self.grams.slots(words.grams), axis=0), offsets_of(words.gram_counts)[:-1]
+        grams = self.grams.vectors.take(self.grams.slots(words.grams), axis=0)
+        firsts = offsets_of(words.gram_counts)[:-1]
         inputs[:-1, :WIDTH] = self.words.vectors.take(self.words.slots(words.hashes), axis=0)
         inputs[:-1, WIDTH:] = np.add.reduceat(grams, firsts) / words.gram_counts[:, None].astype(np.float32)
         inputs[:-1, WIDTH] = np.maximum.reduceat(grams[:, 0], firsts)

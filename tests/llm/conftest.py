@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keystrand.session import overriding
+from tests.support import assert_rows, tuples
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 WORKING_NAMES = ["key", "id", "node", "group", "size", "count", "range", "lines", "tokens", "_salt", "_place", "a.b"]
@@ -38,7 +39,7 @@ def check_extra_columns() -> Callable[..., None]:
         assert sorted(crowded.columns) == sorted([*rows.columns, *WORKING_NAMES, *results])
         found = crowded.toArrow()
         assert all(set(found[name].to_pylist()) == {"extra"} for name in WORKING_NAMES)
-        assert sorted(map(repr, found.select(plain.columns).to_pylist())) == sorted(map(repr, plain.toArrow().to_pylist()))
+        assert_rows(tuples(found.select(plain.columns)), tuples(plain))
         empty = operator(rows.limit(0))
         assert empty.dtypes == plain.dtypes and empty.isEmpty()
 

@@ -13,8 +13,9 @@ PAGES = "doc_id bigint, host string, text string"
 def by_counting(pages: list[tuple], ratio: float, min_pages: int) -> list[tuple]:
     totals = Counter(host for _, host, _ in pages)
     lines = [text.split("\n") if text else [] for _, _, text in pages]
-    counts = Counter((page[1], line) for page, own in zip(pages, lines) for line in {line.strip(" \t\r") for line in own})
-    common = {key for key, n in counts.items() if None not in key and key[1] and n >= min_pages and n / totals[key[0]] > ratio}
+    contents = [{line.strip(" \t\r") for line in own} - {""} for own in lines]
+    counts = Counter((page[1], line) for page, own in zip(pages, contents) for line in own if page[1] is not None)
+    common = {(host, line) for (host, line), n in counts.items() if n >= min_pages and n / totals[host] > ratio}
     results = []
     for (doc_id, host, text), own in zip(pages, lines):
         kept = [line for line in own if (host, line.strip(" \t\r")) not in common]
@@ -25,7 +26,8 @@ def by_counting(pages: list[tuple], ratio: float, min_pages: int) -> list[tuple]
 def test_matches_counting_by_hand(table):
     rng = random.Random(6)
     pool = ["menu", " menu\r", "Menu", "", "  ", *(prose(rng, 3) for _ in range(30))]
-    texts = ["\n".join(rng.choice([rng.choice(pool), prose(rng, 5)]) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    lines = [[rng.choice([rng.choice(pool), prose(rng, 5)]) for _ in range(rng.randint(0, 12))] for _ in range(300)]
+    texts = map("\n".join, lines)
     pages = [(n, rng.choice(["hot", "hot", "hot", "a", "b", "", None]), text) for n, text in enumerate(texts)]
     pages += [pages[0], (None, "hot", None), (None, "alone", "menu"), (1, "hot", "menu\nown line\n" * 100_000)]
     assert_rows(drop_boilerplate(table(pages, PAGES), "host", 0.1), by_counting(pages, 0.1, 3))
@@ -57,7 +59,8 @@ def test_hosts_of_urls(table):
 
 def test_markup_becomes_lines(table):
     cases = [
-        ('<script>a="</p>"</script><!-- <p> --><P class=x>one <b>two</b></p><ul><li>3 &amp;lt; 4<br/>5', "one two\n3 &lt; 4\n5"),
+        ('<script>a="</p>"</script><!-- <p> --><P class=x>one <b>two</b></p>three', "one two\nthree"),
+        ("<ul><li>3 &amp;lt; 4<br/>5", "3 &lt; 4\n5"),
         ("1 < 2<style>cut off", "1 < 2"),
         ("<" * 100_000, "<" * 100_000),
         (None, None),

@@ -79,7 +79,8 @@ def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark, both):
 
 
 def test_extra_columns_and_no_rows(table, both, check_extra_columns):
-    check_extra_columns(lambda docs: round_trip(docs, both[0]), table([("a b",), (None,)], "text string"), ["ids", "decoded"])
+    texts = table([("a b",), (None,)], "text string")
+    check_extra_columns(lambda docs: round_trip(docs, both[0]), texts, ["ids", "decoded"])
 
 
 def test_a_tokenizer_that_would_be_misread_is_refused(tmp_path):

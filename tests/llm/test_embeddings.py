@@ -23,8 +23,9 @@ def clustered(count: int, clusters: int, noise: float, dimension: int = 12) -> n
 @pytest.mark.parametrize("block_rows", [1024, 40])
 def test_duplicates_match_all_pairs(table, block_rows):
     rows = [(n, vector, min(n % 5, 2)) for n, vector in enumerate(clustered(500, 6, 0.3).tolist())]
-    odd = [(600 + n, vector, 0) for n, vector in enumerate([*UNUSABLE, *UNUSABLE, [1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0]])]
-    rows += [*odd, rows[0], (700, rows[1][1], 1), (701, rows[1][1], None), (702, rows[1][1], None), (None, rows[2][1], 2)]
+    odd = [*UNUSABLE, *UNUSABLE, [1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0]]
+    rows += [(600 + n, vector, 0) for n, vector in enumerate(odd)]
+    rows += [rows[0], (700, rows[1][1], 1), (701, rows[1][1], None), (702, rows[1][1], None), (None, rows[2][1], 2)]
     found = embedding_duplicates(table(rows, LABELLED), block_rows=block_rows)
     assert_rows(found.select("vec_id", "n_links", "component_id", "kept"), cosine_classes(rows, 0.93))
 
@@ -34,7 +35,8 @@ def test_pairs_a_hair_from_the_threshold_fall_on_their_side_at_any_scale(table):
         return [cosine * scale, math.sqrt(1 - cosine**2) * scale]
 
     rows = [(1, at(1, 1e-200), 0), (2, at(0.93 + 1e-12, 1e200), 0), (3, at(1, 1), 1), (4, at(0.93 - 1e-12, 1), 1)]
-    assert_rows(embedding_duplicates(table(rows, LABELLED)).select("vec_id", "component_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
+    found = embedding_duplicates(table(rows, LABELLED))
+    assert_rows(found.select("vec_id", "component_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
 
 
 @pytest.mark.parametrize("dimension", [3, 64, 1500])
@@ -56,7 +58,8 @@ def test_search_reaches_its_recall_with_exact_scores(table, caplog, clusters, no
     rows = list(enumerate(clustered(2000, clusters, noise).tolist()))
     index = build_index(table(rows, VECTORS), sample_rows=1000, branching=6, leaf_size=12)
     with caplog.at_level("INFO", "keystrand.llm.neighbours"):
-        found = tuples(nearest_neighbours(index, table(rows[::20], VECTORS), 10, calibration_queries=40, block_rows=block_rows))
+        queries = table(rows[::20], VECTORS)
+        found = tuples(nearest_neighbours(index, queries, 10, calibration_queries=40, block_rows=block_rows))
     truth = {(query, own) for query, _, own, _ in nearest(rows, rows[::20], 10)}
     assert index.leaf_rows.sum() == 2000 and len(found) == 1000
     assert sum((query, own) in truth for query, _, own, _ in found) >= 900
@@ -83,7 +86,8 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(table):
 def test_nothing_to_find(table, indexed, asked):
     row = table([(1, [1.0])], VECTORS)
     found = nearest_neighbours(build_index(row.limit(indexed)), row.limit(asked))
-    assert found.isEmpty() and found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.isEmpty()
+    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
 
 
 def test_best_bins_reach_every_leaf_once():

@@ -50,7 +50,8 @@ def test_exactly_the_threshold_links(table):
         return " ".join(f"{stem}{number}" for number in range(count))
 
     docs = [(1, text("a", 20)), (2, text("a", 17)), (3, text("b", 20)), (4, text("b", 16))]
-    assert_rows(jaccard_join(table(docs, DOCS), 1, 0.85).select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
+    joined = jaccard_join(table(docs, DOCS), 1, 0.85)
+    assert_rows(joined.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
 
 
 def test_extra_columns_and_no_rows(table, check_extra_columns):
@@ -86,4 +87,5 @@ def test_the_traversal_gives_up_on_unrelated_families(monkeypatch):
 def test_a_long_path_and_a_star_are_one_component_each(table):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(900, 1100)]
     roots = components(table(edges, "node bigint, other bigint")).collect()
-    assert len(roots) == 501 and len({(node < 900, root) for node, root in roots}) == len({root for _, root in roots}) == 2
+    assert len(roots) == 501
+    assert len({(node < 900, root) for node, root in roots}) == len({root for _, root in roots}) == 2

@@ -21,16 +21,19 @@ def longest_wording(licence: str) -> str:
 
 def test_files_state_a_licence_or_inherit_the_nearest(table):
     # The files and their copyright holder are made up for this test.
-    header = "# Copyright Nobody\n# All rights reserved.\n#\n" + textwrap.indent(textwrap.fill(longest_wording("GPL-2.0")), "# ")
+    grant = textwrap.indent(textwrap.fill(longest_wording("GPL-2.0")), "# ")
+    header = f"# Copyright Nobody\n# All rights reserved.\n#\n{grant}"
+    mit_file = f"Copyright Nobody\n\n{textwrap.fill(longest_wording('MIT'))}"
+    bsd_file = longest_wording("BSD-3-Clause").replace(". ", ".\n\n")
     cases = [
-        ("repo/LICENSE", f"Copyright Nobody\n\n{textwrap.fill(longest_wording('MIT'))}", "MIT", "licence_file", "repo/LICENSE"),
+        ("repo/LICENSE", mit_file, "MIT", "licence_file", "repo/LICENSE"),
         ("repo/a.py", "x = 1", "MIT", "inherited", "repo/LICENSE"),
         ("repo/a.py", "x = 1", "MIT", "inherited", "repo/LICENSE"),
         ("/repo//./deep/er/b.py", None, "MIT", "inherited", "repo/LICENSE"),
         ("repo/deep/gnu.py", f"{header}\n\nx = 2", "GPL-2.0", "header", "repo/deep/gnu.py"),
         ("repo/deep/license.py", APACHE, "Apache-2.0", "header", "repo/deep/license.py"),
         ("repo/deep/LICENSE.md", "ask us", "MIT", "inherited", "repo/LICENSE"),
-        ("repo/lib/COPYING", longest_wording("BSD-3-Clause").replace(". ", ".\n\n"), "BSD-3-Clause", "licence_file", "repo/lib/COPYING"),
+        ("repo/lib/COPYING", bsd_file, "BSD-3-Clause", "licence_file", "repo/lib/COPYING"),
         ("repo/lib/x/c.py", "", "BSD-3-Clause", "inherited", "repo/lib/COPYING"),
         ("repo/library/d.py", "y", "MIT", "inherited", "repo/LICENSE"),
         ("both/LICENSE-MIT", MIT, "MIT", "licence_file", "both/LICENSE-MIT"),
@@ -50,7 +53,8 @@ def test_files_state_a_licence_or_inherit_the_nearest(table):
 def test_cosines_match_comparing_every_file_with_every_template(table, threshold):
     rng, templates = random.Random(10), [template for template in common_templates() if not template.reservation]
     texts = [edited(rng, rng.choice(templates).text, rng.randint(0, 9)) for _ in range(150)]
-    files = [(f"{n}.txt", " ".join(rng.sample(text.split(), rng.randint(1, len(text.split()))))) for n, text in enumerate(texts)]
+    excerpts = [rng.sample(words, rng.randint(1, len(words))) for words in map(str.split, texts)]
+    files = [(f"{n}.txt", " ".join(words)) for n, words in enumerate(excerpts)]
 
     def terms(text):
         return Counter(re.findall(r"[^\W_]+", text.lower()))
@@ -62,11 +66,13 @@ def test_cosines_match_comparing_every_file_with_every_template(table, threshold
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     patterns = [unit(template.text) for template in templates]
-    best = [max(sum(w * pattern.get(t, 0) for t, w in own.items()) for pattern in patterns) for own in (unit(t) for _, t in files)]
+    vectors = [unit(text) for _, text in files]
+    best = [max(sum(w * pattern.get(t, 0) for t, w in own.items()) for pattern in patterns) for own in vectors]
     expected = [(path, cosine if cosine >= threshold else None) for (path, _), cosine in zip(files, best)]
     assert_rows(scan_licences(table(files, FILES), templates, threshold).select("path", "cosine"), expected, 1e-8)
 
 
 def test_extra_columns_and_no_rows(table, check_extra_columns):
     files, templates = table([("LICENSE", MIT), ("a/b", "x")], FILES), [Template("MIT", MIT)]
-    check_extra_columns(lambda rows: scan_licences(rows, templates), files, ["licence", "cosine", "origin", "origin_path"])
+    results = ["licence", "cosine", "origin", "origin_path"]
+    check_extra_columns(lambda rows: scan_licences(rows, templates), files, results)

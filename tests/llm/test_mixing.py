@@ -26,7 +26,8 @@ LEVELS = [Level("domain", {"web": 3, "spam": 0}), Level("lang", {"en": 2, ("book
 def test_a_shortage_moves_up_only_as_far_as_it_must(table, supply, budgets):
     paths = [path.split("/") for path in ("web/en/a", "web/en/b", "web/de/a", "books/en/c", "books/de/c", "spam/en/d")]
     leaves = table(list(zip(paths, [*supply, 900])), "path array<string>, tokens bigint")
-    assert_rows(leaf_budgets(leaves, Recipe(LEVELS, 1200, max_epochs=1)).select("path", "budget"), zip(paths, [*budgets, 0]))
+    found = leaf_budgets(leaves, Recipe(LEVELS, 1200, max_epochs=1))
+    assert_rows(found.select("path", "budget"), zip(paths, [*budgets, 0]))
 
 
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs_that_is_nearest_to_its_budget(table):
@@ -48,7 +49,8 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs_that_is_nearest_to_its_
 
 
 def test_odd_rows(table):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "a", ""), (3, "no words", " "), (4, None, "w " * 200_000)]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "a", "")]
+    rows += [(3, "no words", " "), (4, None, "w " * 200_000)]
     docs = table(rows, "doc_id bigint, source string, text string")
     mixed = mix_sources(docs, Recipe([Level("source")], total_tokens=10**9), word_count("text"))
     assert Counter(tuples(mixed.select("doc_id", "n_tokens"))) == {(1, 2): 4, (None, 0): 2, (2, 0): 2, (4, 200_000): 2}

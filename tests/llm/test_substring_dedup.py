@@ -31,12 +31,18 @@ def corpus(longest: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("length", "longest", "sizes"),
-    [(50, 200_000, {}), (50, 300, {"shard_bytes": 60, "bucket_records": 256}), (7, 300, {"bucket_records": 16}), (1, 9, {})],
+    [
+        (50, 200_000, {}),
+        (50, 300, {"shard_bytes": 60, "bucket_records": 256}),
+        (7, 300, {"bucket_records": 16}),
+        (1, 9, {}),
+    ],
 )
 def test_removal_matches_a_dictionary_of_all_windows(table, length, longest, sizes):
     docs = corpus(longest)
     removed = remove_repeats(table(docs, DOCS), length, **sizes)
-    assert_rows(removed.select("doc_id", "n_bytes", "n_removed", F.size("spans"), "kept"), without_repeats(docs, length))
+    found = removed.select("doc_id", "n_bytes", "n_removed", F.size("spans"), "kept")
+    assert_rows(found, without_repeats(docs, length))
 
 
 def test_spans_are_byte_offsets_and_touching_ones_unite(table):

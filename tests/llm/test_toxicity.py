@@ -54,7 +54,8 @@ def test_characters_raise_the_score_of_an_unseen_form(model):
 
 def test_odd_texts_have_defined_scores(table, model):
     texts = [None, "", " …!? ", "grumph", "grumph", "🙂" * 3000]
-    scores = [row.score for row in score_toxicity(table(list(enumerate(texts)), DOCS), model).orderBy("doc_id").collect()]
+    scored = score_toxicity(table(list(enumerate(texts)), DOCS), model)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
     assert scores[:3] == [0, 0, 0] and scores[3] == pytest.approx(scores[4]) and scores[3] > 0.5 > scores[5] >= 0
 
 
