@@ -85,7 +85,7 @@ def _process_in_turn(ready: KeyedProcessor, _state: KeyState, records: Iterable[
 
 
 def _last_puts(ready: KeyedProcessor, state: KeyState, records: list[Item]) -> list[Item]:
-    """Only the last put of each entry has to be shuffled."""
+    """Only the last put of each entry has to be shuffled. A key without any still has to ask for its maps."""
     puts = {}
     for rank, record in records:
         ready.store(record)
@@ -93,13 +93,13 @@ def _last_puts(ready: KeyedProcessor, state: KeyState, records: list[Item]) -> l
             while entries:
                 key, value = entries.popitem()
                 puts[name, key] = rank, (name, key, value)
-    return list(puts.values())
+    return list(puts.values()) or [(records[0][0], None)]
 
 
-def _apply_puts(_ready: KeyedProcessor, state: KeyState, puts: Iterable[tuple]) -> Iterator[dict]:
+def _apply_puts(_ready: KeyedProcessor, state: KeyState, puts: Iterable[tuple | None]) -> Iterator[dict]:
     """Hand out the maps as they were before the micro-batch, which is then processed like a table."""
     yield state.maps
-    for name, key, value in puts:
+    for name, key, value in filter(None, puts):
         state.maps[name][key] = value
 
 
