@@ -1,6 +1,8 @@
 """Toxicity scores from a bidirectional GRU that reads every overlapping window of a text's words."""
 
+import io
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ _TEXTS_PER_LABEL_AND_STEP = 12
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
 _WINDOWS_AT_ONCE = 512
 _PIECE_BYTES = 2 << 20
+_SAMPLE = pa.schema({"key": pa.binary(), "label": pa.int32(), "text": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,19 @@ class ToxicityModel:
     embedder: Embedder
     weights: Weights
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "ToxicityModel":
+        arrays = dict(np.load(io.BytesIO(data)))
+        lexicons = [Lexicon(arrays.pop(f"{name}_keys"), arrays.pop(f"{name}_vectors")) for name in ("words", "grams")]
+        return cls(Embedder(*lexicons), arrays)
+
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive, for storing or sending."""
+        file, lexicons = io.BytesIO(), vars(self.embedder).items()
+        tables = {f"{name}_{part}": array for name, lexicon in lexicons for part, array in vars(lexicon).items()}
+        np.savez(file, **tables, **self.weights)
+        return file.getvalue()
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text's most toxic window; 0 for a text without words."""
         words = Words.of(texts)
@@ -61,7 +77,8 @@ def train_toxicity(
     """Train on the texts of ``docs`` whose id has label 0 or 1 in ``labels``. Only the texts reach the model.
 
     The sample is drawn by a hash of the text and holds at most ``sample_rows`` whole texts and ``sample_bytes``, half
-    of both for each label. The scores are then set back to the share of toxic texts among all labelled ones.
+    of both for each label, so one task can train on it. The scores are then set back to the share of toxic texts among
+    all labelled ones.
 
     Null ids, other labels and null or empty texts are skipped. Equal texts count once, as toxic if any label says so.
     If only one label occurs, every text with words gets a score near it, and without any labels one near 0.
@@ -73,14 +90,28 @@ def train_toxicity(
     examples = sized.join(known.where("label IN (0, 1)").distinct(), "id").groupBy("key", "size")
     examples = saved(examples.agg(F.max("label").alias("label")), "labelled-texts")
     counts = dict(examples.groupBy("label").count().collect())
+    log_odds = math.log((counts.get(1, 0) + 1e-6) / (counts.get(0, 0) + 1e-3))
+
+    def train(batches: Iterable[pa.RecordBatch]) -> ToxicityModel:
+        rows = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE).sort_by("key")
+        return fit(rows["text"].combine_chunks(), rows["label"].to_numpy(), log_odds, steps, seed)
 
-    order, small = [F.xxhash64(F.lit(seed), "key"), "key"], examples.where(F.col("size") <= sample_bytes // 2)
-    clean, toxic = (small.where(F.col("label") == label).orderBy(*order).limit(sample_rows // 2) for label in (0, 1))
+    def train_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [train(batches).to_bytes()]})
+
+    chosen = F.broadcast(choose_sample(examples, sample_rows, sample_bytes, seed))
+    sample = texts.join(chosen, "key").select(_SAMPLE.names).distinct().repartition(1)
+    # Spark starts no task for an empty sample.
+    trained = sample.mapInArrow(train_in_task, "model binary").first()
+    return ToxicityModel.from_bytes(trained.model) if trained else train(())
+
+
+def choose_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
+    """The ``key`` and ``label`` of the first examples in a seeded order that fit each label's half of both bounds."""
+    order, small = [F.xxhash64(F.lit(seed), "key"), "key"], examples.where(F.col("size") <= max_bytes // 2)
+    clean, toxic = (small.where(F.col("label") == label).orderBy(*order).limit(max_rows // 2) for label in (0, 1))
     filled = clean.union(toxic).withColumn("filled", sum_before("size", ["label"], order) + F.col("size"))
-    chosen = filled.where(F.col("filled") <= sample_bytes // 2).select("key", "label")
-    sample = texts.join(F.broadcast(chosen), "key").select("key", "label", "text").distinct().toArrow().sort_by("key")
-    log_odds = math.log((counts.get(1, 0) + 1e-6) / (counts.get(0, 0) + 1e-3))
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), log_odds, steps, seed)
+    return filled.where(F.col("filled") <= max_bytes // 2).select("key", "label")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from keystrand.llm import toxicity
 from keystrand.llm.gru import Pass, initial_weights
-from keystrand.llm.toxicity import WINDOW_WORDS, fit, score_toxicity, train_toxicity, windows
+from keystrand.llm.toxicity import WINDOW_WORDS, choose_sample, fit, score_toxicity, train_toxicity, windows
 from keystrand.llm.word_inputs import Words
 from tests.llm.brute_force import prose
 
@@ -70,11 +70,10 @@ def test_without_both_labels_all_texts_score_alike(table, labels, is_toxic):
     assert [row.score >= 0.5 for row in scored.collect()] == [is_toxic] * 2
 
 
-@pytest.mark.parametrize("bound", [{"sample_rows": 10}, {"sample_bytes": 100}])
-def test_the_sample_is_bounded(table, monkeypatch, bound):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, *_: sorted(labels))
-    docs, labels = table([(n, f"text {n:05}") for n in range(99)], DOCS), table([(n, n % 2) for n in range(99)], LABELS)
-    assert train_toxicity(docs, labels, **bound) == [0] * 5 + [1] * 5
+@pytest.mark.parametrize(("max_rows", "max_bytes"), [(10, 9999), (9999, 100)])
+def test_the_sample_is_bounded(table, max_rows, max_bytes):
+    labelled = table([(bytes([n]), 10, n % 2) for n in range(99)], "key binary, size int, label int")
+    assert sorted(row.label for row in choose_sample(labelled, max_rows, max_bytes, 0).collect()) == [0] * 5 + [1] * 5
 
 
 @pytest.mark.parametrize("count", [0, 1, 31, 32, 33, 56, 57, 500])
