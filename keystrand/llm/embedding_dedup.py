@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: int8 tile products with rigorous error bounds, then full precision for the rest."""
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from keystrand.llm.links import link_in_tiles, with_classes
 from keystrand.llm.vectors import as_matrix, inner_products, is_usable
 
 _LARGEST_CODE = 127
-_STRIP_ROWS = 256
+_STRIP_ROWS = 128
+_COMPONENTS_PER_BLOCK_ROW = 512
 # Far more than the rounding of the few floating-point operations that compare a product with its bound.
 _ROUNDING = 1e-5
 
@@ -23,7 +25,7 @@ def embedding_duplicates(
     within: str | None = "label",
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_rows: int = 1024,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Link rows whose cosine in double precision is at least ``threshold``, and whose ``within`` column is equal.
 
@@ -49,7 +51,8 @@ def embedding_duplicates(
     )
     nodes = usable.groupBy("group", "node", "vector").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     nodes = saved(nodes, "distinct-vectors")
-    found = link_in_tiles(nodes.drop("first_id"), F.lit(1 / block_rows), functools.partial(_close_pairs, threshold))
+    load = F.greatest(F.size("vector") / _COMPONENTS_PER_BLOCK_ROW, F.lit(1)) / block_rows
+    found = link_in_tiles(nodes.drop("first_id"), load, functools.partial(_close_pairs, threshold))
     return with_classes(rows, node, id_column, nodes.select("node", "copies", "first_id"), found)
 
 
@@ -62,8 +65,8 @@ def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def possible_pairs(
     units: np.ndarray, left: np.ndarray, right: np.ndarray | None, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of ``left`` and ``right`` rows, or within ``left``, whose cosine may reach the threshold.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the pairs of ``left`` and ``right`` rows, or within ``left``, that may reach the threshold.
 
     If u = p + e and v = q + f are unit vectors with rounded forms p and q, then u·v - p·q = e·v + p·f, which is
     at most |e| + (1 + |e|) |f|.
@@ -72,7 +75,6 @@ def possible_pairs(
     # Floats multiply the integer codes without error while sums stay below 2**24, and have fast matrix routines.
     exact_type = np.float32 if units.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
     codes, scales, errors = codes.astype(exact_type), scales.astype(exact_type), errors.astype(exact_type)
-    ones, others = [left[:0]], [left[:0]]
     for start in range(0, len(left), _STRIP_ROWS):
         strip, partners = left[start : start + _STRIP_ROWS], left[start:] if right is None else right
         bounds = codes[strip] @ codes[partners].T
@@ -81,19 +83,17 @@ def possible_pairs(
         bounds += (1 + errors[strip].max()) * errors[partners]
         is_possible = bounds >= (threshold - _ROUNDING - errors[strip, None])
         one, other = np.nonzero(np.triu(is_possible, 1) if right is None else is_possible)
-        ones.append(strip[one])
-        others.append(partners[other])
-    return np.concatenate(ones), np.concatenate(others)
+        yield strip[one], partners[other]
 
 
 def _close_pairs(
     threshold: float, tile: pa.Table, left: np.ndarray, right: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     vectors = as_matrix(tile["vector"])
     # Scaling by a power of two changes no cosine, and keeps the squares of huge and tiny components in range.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     every = np.arange(len(vectors))
     lengths = np.sqrt(inner_products(vectors, every, vectors, every))
-    one, other = possible_pairs(vectors / lengths[:, None], left, right, threshold)
-    is_close = inner_products(vectors, one, vectors, other) / (lengths[one] * lengths[other]) >= threshold
-    return one[is_close], other[is_close]
+    for one, other in possible_pairs(vectors / lengths[:, None], left, right, threshold):
+        is_close = inner_products(vectors, one, vectors, other) / (lengths[one] * lengths[other]) >= threshold
+        yield one[is_close], other[is_close]

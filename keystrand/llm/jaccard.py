@@ -25,12 +25,13 @@ from keystrand.llm.arrays import (
 )
 from keystrand.llm.exchange import PACKED, Columns, CommonKeys, Exchange, group_by_key
 from keystrand.llm.frames import attach, fingerprint, private_name, saved, with_computed
-from keystrand.llm.links import link_in_tiles, with_classes
+from keystrand.llm.links import connect_in_tiles, link_in_tiles, with_classes
 from keystrand.llm.signature_tree import common_bits, similar_pairs, token_bitmaps
 from keystrand.llm.words import hash_spans, word_spans
 
 _PIECE_BYTES = 1 << 20
 _SHINGLES_PER_BLOCK_ROW = 512
+_MAX_SPOKEN_FOR = 100_000
 
 
 def jaccard_join(
@@ -39,6 +40,7 @@ def jaccard_join(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
     block_rows: int = 512,
     bucket_records: int = 1 << 20,
 ) -> DataFrame:
@@ -53,7 +55,8 @@ def jaccard_join(
     other and share their result. A null id is never the smallest unless the component has no other.
 
     Equal texts are compared once. Shingles are counted in buckets of ``bucket_records``, and a task compares two
-    blocks of about ``block_rows`` texts. Counting every link takes time by the square of a group's distinct texts.
+    blocks of about ``block_rows`` texts. Counting every link takes time by the square of a family's distinct texts;
+    without ``count_links`` there is no ``n_links``, and the same components take about linear time.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and threshold must lie above 0 and at most at 1")
@@ -65,9 +68,12 @@ def jaccard_join(
         return [pa.array(shingle_sets(batch, words)[1])]
 
     sized = with_computed(texts, F.col("text"), sizes_of, "n_shingles bigint", _PIECE_BYTES).where("n_shingles > 0")
-    totals = F.count("*").alias("copies"), F.min("id").alias("first_id")
-    nodes = saved(sized.groupBy("node", "holder", "n_shingles").agg(*totals), "distinct-texts")
-    grouped = saved(_candidate_groups(texts.select("holder", "text"), nodes, words, needed, bucket_records), "groups")
+    by_id = sized.groupBy("node", "holder", "n_shingles", "id").count()
+    nodes = by_id.groupBy("node", "holder", "n_shingles").agg(
+        F.sum("count").alias("copies"), F.min("id").alias("first_id"), F.min(F.struct("id", "count")).alias("speaker")
+    )
+    nodes = saved(nodes, "distinct-texts")
+    grouped = saved(_candidate_groups(*_without_copies(texts, nodes), words, needed, bucket_records), "groups")
 
     def membership(match: Column) -> dict[str, Column]:
         return {name: match[name] for name in ("copies", "n_shingles", "groups")}
@@ -77,9 +83,11 @@ def jaccard_join(
     members = saved(members.drop("holder", "id").distinct(), "candidates").withColumn("group", F.explode("groups"))
     members = members.withColumn("groups", F.filter("groups", lambda earlier: earlier < F.col("group")))
     load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK_ROW, F.lit(1)) / block_rows
-    found = link_in_tiles(members, load, functools.partial(_linked_pairs, words, needed))
-    classes = with_classes(docs, fingerprint(text), id_column, nodes.drop("holder"), found)
-    return classes.withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)))
+    search = link_in_tiles if count_links else connect_in_tiles
+    found = search(members, load, functools.partial(_linked_pairs, words, needed))
+    classes = with_classes(docs, fingerprint(text), id_column, nodes.drop("holder", "speaker"), found)
+    classes = classes.withColumn("n_shingles", F.zeroifnull("n_shingles"))
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -89,7 +97,7 @@ def drop_near_duplicates(
     row = private_name("row")
     others = [f"`{name}`" for name in docs.drop(text_column).columns]
     packed = docs.select(id_column, text_column, F.struct(*others).alias(row))
-    kept = jaccard_join(packed, words, threshold, id_column, text_column).where("kept")
+    kept = jaccard_join(packed, words, threshold, id_column, text_column, count_links=False).where("kept")
     single = kept.dropDuplicates([id_column, text_column]).select(text_column, f"{row}.*")
     return single.select(*(f"`{name}`" for name in docs.columns))
 
@@ -114,6 +122,15 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[different], np.diff(np.searchsorted(different, bounds))
 
 
+def _without_copies(texts: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let one id speak for each of the most copied texts. Returns the remaining rows, and their number per node."""
+    most = nodes.where("copies > 1").orderBy(F.desc("copies"), "node").limit(_MAX_SPOKEN_FOR)
+    speakers = F.broadcast(saved(most.select("node", "speaker"), "copied-texts"))
+    remaining = texts.join(speakers, "node", "left").where("speaker IS NULL OR speaker.id <=> id")
+    counted = nodes.drop("speaker").join(speakers, "node", "left")
+    return remaining.select("holder", "text"), counted.withColumn("copies", F.coalesce("speaker.count", "copies"))
+
+
 def _candidate_groups(
     texts: DataFrame, nodes: DataFrame, words: int, needed: Fraction, bucket_records: int
 ) -> DataFrame:
@@ -179,9 +196,9 @@ def _prefix_groups(
 
 def _linked_pairs(
     words: int, needed: Fraction, tile: pa.Table, left: np.ndarray, right: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The links of a tile, without those that are counted in an earlier group of both texts."""
     one, other = similar_pairs(*shingle_sets(tile["text"].combine_chunks(), words), left, right, needed)
     earlier = token_bitmaps(*flat_lists(tile["groups"]))
     is_new = common_bits(earlier, one, earlier, other) == 0
-    return one[is_new], other[is_new]
+    yield one[is_new], other[is_new]

@@ -5,7 +5,7 @@ A tile reports one row per linked node: how many rows it is linked to there, and
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,43 +15,44 @@ from pyspark.sql import functions as F
 from keystrand.llm.frames import attach, saved
 from keystrand.operators.skew import lookup_join
 
-# Given a tile's members and the positions of its two blocks (None: one block against itself), the linked pairs.
-Compare = Callable[[pa.Table, np.ndarray, np.ndarray | None], tuple[np.ndarray, np.ndarray]]
+# Given a tile's members and the positions of its two blocks (None: one block against itself), yields the linked pairs.
+Compare = Callable[[pa.Table, np.ndarray, np.ndarray | None], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _ORDERED_STEPS = 3
 
 
 def link_in_tiles(members: DataFrame, load: Column, compare: Compare) -> DataFrame:
-    """Compare the nodes of each group. ``members`` has ``group``, ``node``, ``copies`` and what ``compare`` needs.
+    """Find all links within groups. ``members`` has ``group``, ``node``, ``copies`` and what ``compare`` needs.
 
     ``load`` is the share of a block that a member fills. Every pair of a group meets in exactly one tile.
     """
-    counts = members.groupBy(F.col("group").alias("key")).agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("blocks"))
-    large = saved(counts.where("blocks > 1"), "large-groups")
+    return _compare_tiles(_with_blocks(members, load), F.sequence(F.lit(0), F.col("blocks") - 1), compare)
 
-    def with_blocks(group: Column) -> dict[str, Column]:
-        return {"blocks": F.coalesce(group["blocks"], F.lit(1))}
 
-    def summarise(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        in_low, is_diagonal = tile["in_low"].to_numpy(), tile["low"][0] == tile["high"][0]
-        one, other = compare(tile, np.flatnonzero(in_low), None if is_diagonal else np.flatnonzero(~in_low))
-        copies, count = tile["copies"].to_numpy(), len(tile)
-        links = (np.bincount(one, copies[other], count) + np.bincount(other, copies[one], count)).astype(np.int64)
-        linked, nodes = np.flatnonzero(links), tile["node"]
-        roots = _smallest_reachable(count, one, other)[linked]
-        return pa.table({"node": nodes.take(linked), "root": nodes.take(roots), "links": links[linked]})
+def connect_in_tiles(members: DataFrame, load: Column, compare: Compare) -> DataFrame:
+    """Like ``link_in_tiles``, but finds only enough links to make the components right.
 
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tiles = (
-        attach(members, F.col("group"), large, with_blocks, "node", lookup_join)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .withColumn("in_low", block == F.col("low"))
-        .drop("blocks", "partner")
-    )
-    found = tiles.groupBy("group", "low", "high").applyInArrow(summarise, "node binary, root binary, links bigint")
-    return saved(found, "tile-links")
+    First each block meets itself and its two neighbours. In a group of more blocks, the members of the largest
+    component are then settled: they have to meet the others, but not each other. So a large family of near copies
+    costs time by its size, not by the square of it.
+    """
+    blocked, block, last = _with_blocks(members, load), F.col("block"), F.col("blocks") - 1
+    found = _compare_tiles(blocked, F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last)), compare)
+    unfinished = blocked.where(last > 1).select(members.columns)
+    if unfinished.isEmpty():
+        return found
+    roots = saved(components(_edges(found)), "first-roots")
+    rooted = unfinished.join(roots, "node", "left")
+    sizes = rooted.groupBy(F.col("group").alias("key"), "root").agg(F.count("root").alias("size"))
+    largest = saved(sizes.groupBy("key").agg(F.max_by("root", "size").alias("root")), "largest-components")
+
+    def settle(match: Column) -> dict[str, Column]:
+        return {"is_settled": F.coalesce(match["root"] == F.col("root"), F.lit(False))}
+
+    marked = _with_blocks(attach(rooted, F.col("group"), largest, settle, "node", lookup_join), load, "is_settled")
+    partners = F.sequence(F.lit(0), F.when(F.col("is_settled"), F.col("open_blocks") - 1).otherwise(last))
+    rest = _compare_tiles(marked.where("open_blocks > 0"), partners, compare)
+    return rest.unionByName(roots, allowMissingColumns=True)
 
 
 def with_classes(rows: DataFrame, node: Column, id_column: str, nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def with_classes(rows: DataFrame, node: Column, id_column: str, nodes: DataFrame
     other columns are added as well. A row whose node is not listed there is linked with nothing.
     """
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = components(found.select("node", F.col("root").alias("other")))
+    roots = components(_edges(found))
     linked = saved(nodes.select("node", "first_id").join(degrees, "node").join(roots, "node"), "linked-nodes")
     names = linked.groupBy(F.col("root").alias("key")).agg(F.min("first_id").alias("id"))
     named = attach(linked, F.col("root"), names, lambda name: {"component_id": name["id"]}, "node")
@@ -107,12 +108,57 @@ def components(edges: DataFrame) -> DataFrame:
     return roots
 
 
-def _smallest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    roots = np.arange(count)
-    while len(one):
+def _edges(found: DataFrame) -> DataFrame:
+    return found.select("node", F.col("root").alias("other"))
+
+
+def _with_blocks(members: DataFrame, load: Column, settled: str | None = None) -> DataFrame:
+    """Add each member's ``block`` and its group's ``blocks``, whose first ``open_blocks`` have no settled member."""
+    is_settled = F.col(settled) if settled else F.lit(False)
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1))).otherwise(0)))
+
+    def place(group: Column) -> dict[str, Column]:
+        first, rest, draw = F.coalesce(group["open"], F.lit(1)), F.zeroifnull(group["settled"]), F.xxhash64("node")
+        block = F.when(is_settled, first + F.pmod(draw, rest)).otherwise(F.pmod(draw, first))
+        return {"block": block, "blocks": first + rest, "open_blocks": first}
+
+    groups = members.groupBy(F.col("group").alias("key"))
+    counts = groups.agg(blocks_for(~is_settled).alias("open"), blocks_for(is_settled).alias("settled"))
+    large = saved(counts.where("open > 1 OR settled > 0"), "large-groups")
+    return attach(members, F.col("group"), large, place, "node", lookup_join)
+
+
+def _compare_tiles(blocked: DataFrame, partners: Column, compare: Compare) -> DataFrame:
+    """Send each member to the tiles of its block with each of the blocks in ``partners``."""
+
+    def summarise(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        in_low, is_diagonal = tile["in_low"].to_numpy(), tile["low"][0] == tile["high"][0]
+        copies, links, roots = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for one, other in compare(tile, np.flatnonzero(in_low), None if is_diagonal else np.flatnonzero(~in_low)):
+            np.add.at(links, one, copies[other])
+            np.add.at(links, other, copies[one])
+            roots = _united(roots, one, other)
+        linked, nodes = np.flatnonzero(links), tile["node"]
+        return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "links": links[linked]})
+
+    tiles = (
+        blocked.withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .withColumn("in_low", F.col("block") == F.col("low"))
+        .drop("block", "blocks", "open_blocks", "partner")
+    )
+    found = tiles.groupBy("group", "low", "high").applyInArrow(summarise, "node binary, root binary, links bigint")
+    return saved(found, "tile-links")
+
+
+def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The smallest position that each position reaches, once these pairs are linked as well."""
+    while (is_apart := roots[one] != roots[other]).any():
+        one, other = roots[one[is_apart]], roots[other[is_apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(roots, roots[roots]):
             roots = roots[roots]
-        one, other = roots[one], roots[other]
-        one, other = one[one != other], other[one != other]
     return roots

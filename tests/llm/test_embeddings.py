@@ -43,7 +43,7 @@ def test_pairs_a_hair_from_the_threshold_fall_on_their_side_at_any_scale(table):
 def test_the_int8_bound_loses_no_pair_and_admits_only_near_ones(dimension):
     units = clustered(600, 5, 0.27, dimension)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    cosines, (one, other) = units @ units.T, possible_pairs(units, np.arange(600), None, 0.93)
+    cosines, (one, other) = units @ units.T, np.hstack(list(possible_pairs(units, np.arange(600), None, 0.93)))
     assert (cosines[one, other] >= 0.93).sum() == np.triu(cosines >= 0.93, 1).sum() > 0
     assert cosines[one, other].min() > 0.9
 

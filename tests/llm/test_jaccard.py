@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keystrand.llm import signature_tree
 from keystrand.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_sets
-from keystrand.llm.links import components
+from keystrand.llm.links import components, connect_in_tiles
 from tests.llm.brute_force import edited, jaccard_classes, prose, shingles
 from tests.support import assert_rows
 
@@ -45,6 +46,25 @@ def test_join_matches_all_pairs(table, words, threshold, sizes):
     assert_rows(joined.select(RESULT), jaccard_classes(docs, words, threshold))
 
 
+@pytest.mark.parametrize("block_rows", [512, 5])
+def test_components_are_the_same_without_counting_links(table, block_rows):
+    docs = corpus()
+    joined = jaccard_join(table(docs, DOCS), count_links=False, block_rows=block_rows)
+    assert_rows(joined.select("doc_id", "component_id"), [(row[0], row[3]) for row in jaccard_classes(docs, 5, "0.8")])
+
+
+def test_connecting_one_large_family_takes_few_tiles(spark, table):
+    tiles = spark.sparkContext.accumulator(0)
+
+    def all_linked(tile, left, right):
+        tiles.add(1)
+        yield np.zeros(len(tile) - 1, int), np.arange(1, len(tile))
+
+    members = table([(1, n.to_bytes(2), 1) for n in range(640)], "group int, node binary, copies bigint")
+    found = connect_in_tiles(members, F.lit(1 / 16), all_linked)
+    assert found.select("root").distinct().count() == 1 and tiles.value == 40 + 39
+
+
 def test_exactly_the_threshold_links(table):
     def text(stem, count):
         return " ".join(f"{stem}{number}" for number in range(count))
