@@ -2,8 +2,12 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the session's shared folder and read
 again as the next stage's ``docs``, so a failure never repeats an earlier stage's work.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from keystrand.llm.queries import is_held_out, standard_recipe, standard_tokeniz
 from keystrand.llm.tables import columns_of, load
 from keystrand.llm.toxicity import score_toxicity, train_toxicity
 from keystrand.llm.words import WORD
+from keystrand.session import get_session
 from keystrand.sources.tables import spread
 
 DOCUMENT_COLUMNS = columns_of("documents")
@@ -82,3 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
