@@ -60,9 +60,7 @@ def word_count(text: str | Column) -> Column:
     return F.regexp_count(text, F.lit(WORD))
 
 
-def mix_sources(
-    docs: DataFrame, recipe: Recipe, tokens: Column, id_column: str = "doc_id", range_rows: int = 20_000
-) -> DataFrame:
+def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column, id_column: str = "doc_id") -> DataFrame:
     """Return each document once for every ``epoch`` (from 0) that takes it, with its ``n_tokens``.
 
     A leaf is read epoch after epoch, each in its own seeded order, and cut where the tokens read come nearest to
@@ -72,18 +70,18 @@ def mix_sources(
     the order, and a leaf without any tokens gives nothing. Rows of a leaf with the same id, or a null one, tie in
     the order and are taken or left together.
 
-    Each leaf's order is cut into ranges of about ``range_rows`` documents, and only the range in which the budget
-    ends is sorted. What goes back to the documents is one row per leaf.
+    The order of a leaf with n documents is cut into √n ranges, and only the range in which the budget ends is sorted.
+    What goes back to the documents is one row per leaf.
     """
     size = F.greatest(tokens.cast("bigint"), F.lit(0))
     ticket = F.xxhash64(F.lit(recipe.seed), id_column)
     sizes = saved(docs.select(recipe.path().alias("path"), ticket.alias("ticket"), size.alias("tokens")), "mix-sizes")
     leaves = saved(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")), "mix-leaves")
     plan = leaf_budgets(leaves, recipe).where("budget > 0").select(
-        fingerprint("path").alias("key"),
+        _leaf_key(F.col("path")).alias("key"),
         F.expr("budget div tokens").alias("epochs"),
         (F.col("budget") % F.col("tokens")).alias("rest"),
-        F.ceil(F.col("docs") / range_rows).alias("ranges"),
+        F.ceil(F.sqrt("docs")).alias("ranges"),
     )
     plan = saved(plan, "mix-plan")
     cuts = saved(plan.join(_last_draws(sizes, plan), "key", "left").select("key", "epochs", "last_draw"), "mix-cuts")
@@ -94,7 +92,7 @@ def mix_sources(
         in_last_epoch = F.xxhash64(ticket, cut["epochs"]) <= cut["last_draw"]
         return {times: cut["epochs"] + F.when(in_last_epoch, 1).otherwise(0), "n_tokens": size}
 
-    taken = attach(docs, fingerprint(recipe.path()), cuts, results, id_column, lookup_join).where(F.col(times) > 0)
+    taken = attach(docs, _leaf_key(recipe.path()), cuts, results, id_column, lookup_join).where(F.col(times) > 0)
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(times).cast("int") - 1))).drop(times)
 
 
@@ -109,16 +107,22 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     weights = [level.weight(F.slice("path", 1, depth)) for depth, level in zip(depths, recipe.levels)]
     is_wanted = F.array_min(F.array(*weights)) > 0
     supply = leaves.where(is_wanted).withColumn("supply", F.floor(F.col("tokens") * recipe.max_epochs))
-    total = F.sum("tokens") if recipe.total_tokens is None else F.max(F.lit(recipe.total_tokens))
-    shares = leaves.agg(total.cast("double").alias("share")).withColumn("node", F.array().cast("array<string>"))
+    total = leaves.agg(F.sum("tokens")).first()[0] if recipe.total_tokens is None else recipe.total_tokens
+    shares = None
     for depth, weight in zip(depths, weights):
         children = supply.groupBy(F.slice("path", 1, depth).alias("child"), weight.alias("weight"))
         children = children.agg(F.sum("supply").alias("supply")).withColumn("node", F.slice("child", 1, depth - 1))
-        shares = _share_out(children.join(shares, "node"))
+        due = children.withColumn("share", F.lit(float(total or 0))) if depth == 1 else children.join(shares, "node")
+        shares = _share_out(due)
     budgets = shares.select(F.col("node").alias("path"), F.round("share").cast("bigint").alias("budget"))
     return leaves.join(budgets, "path", "left").fillna({"budget": 0})
 
 
+def _leaf_key(path: Column) -> Column:
+    # Spark's hashes skip null elements, so the array itself would not tell which name is missing.
+    return fingerprint(F.to_json(path))
+
+
 def _share_out(children: DataFrame) -> DataFrame:
     """Give each child ``min(supply, rate * weight)``, at the rate that uses up its parent's share.
 
@@ -140,7 +144,7 @@ def _last_draws(sizes: DataFrame, plan: DataFrame) -> DataFrame:
         draw = F.xxhash64("ticket", leaf["epochs"])
         return {"draw": draw, "range": hash_range(draw, leaf["ranges"]), "rest": leaf["rest"]}
 
-    keyed = sizes.withColumn("key", fingerprint("path"))
+    keyed = sizes.withColumn("key", _leaf_key(F.col("path")))
     drawn = attach(keyed, F.col("key"), plan, place, "ticket", lookup_join).where("rest > 0")
     last_ranges = (
         drawn.groupBy("key", "range", "rest")
@@ -148,10 +152,10 @@ def _last_draws(sizes: DataFrame, plan: DataFrame) -> DataFrame:
         .withColumn("room", F.col("rest") - sum_before("tokens", ["key"], ["range"]))
         .withColumn("earlier_draw", F.lag("highest").over(Window.partitionBy("key").orderBy("range")))
         .where("room > 0 AND room <= tokens")
-        .select("key", "range", "room", "earlier_draw")
+        .select("key", F.col("range").alias("last_range"), "room", "earlier_draw")
     )
-    tied = drawn.groupBy("key", "range", "draw").agg(F.sum("tokens").alias("tokens"))
-    middle = sum_before("tokens", ["key", "range"], ["draw"]) + F.col("tokens") / 2
+    in_last_range = lookup_join(drawn, ["key"], saved(last_ranges, "mix-ranges"), "ticket").where("range = last_range")
+    tied = in_last_range.groupBy("key", "room", "earlier_draw", "draw").agg(F.sum("tokens").alias("tokens"))
+    middle = sum_before("tokens", ["key"], ["draw"]) + F.col("tokens") / 2
     last_draw = F.when(middle <= F.col("room"), F.col("draw")).otherwise(F.col("earlier_draw"))
-    judged = tied.join(last_ranges, ["key", "range"]).withColumn("last_draw", last_draw)
-    return judged.groupBy("key").agg(F.max("last_draw").alias("last_draw"))
+    return tied.withColumn("last_draw", last_draw).groupBy("key").agg(F.max("last_draw").alias("last_draw"))

@@ -56,6 +56,11 @@ def test_odd_rows(table):
     assert Counter(tuples(mixed.select("doc_id", "n_tokens"))) == {(1, 2): 4, (None, 0): 2, (2, 0): 2, (4, 200_000): 2}
 
 
+def test_leaves_that_lack_different_names_stay_apart(table):
+    docs = table([(1, "web", None, "x", 10), (2, "web", "x", None, 10)], DOCS)
+    assert_rows(mix_sources(docs, Recipe(LEVELS), F.col("words")).select("doc_id", "epoch"), [(1, 0), (2, 0)])
+
+
 def test_rows_that_tie_are_taken_together(table):
     docs = table([(n % 20, "web", "en", "a", 10) for n in range(60)], DOCS)
     taken = Counter(row.doc_id for row in mix_sources(docs, Recipe(LEVELS, 200), F.col("words")).collect())
