@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystrand.llm.frames import attach, fingerprint, private_name, saved
+from keystrand.operators.skew import lookup_join
 
 # HTML elements that start a new line when shown, and the character references that are spelled out.
 _BLOCKS = (
@@ -31,15 +32,14 @@ def drop_boilerplate(
     repeated rows count again, and so do null and empty texts, which have no lines and stay as they are. Pages with
     a null host belong to no site and stay whole. The id only spreads the work and may be null or repeated.
 
-    Only hashes of lines are counted, with partial aggregation, so a host of any size is spread over all tasks.
+    Only hashes of lines are counted, with partial aggregation, and hot hosts and lines are salted in the joins.
     """
     if not 0 <= max_ratio <= 1:
         raise ValueError("max_ratio must lie between 0 and 1")
     host, text = F.col(host) if isinstance(host, str) else host, F.col(text_column)
     page = fingerprint(host, text)
-    hashed = pages.where(host.isNotNull()).select(
-        page.alias("key"), F.xxhash64(host).alias("site"), F.transform(_lines(text), _line_hash).alias("lines")
-    )
+    digests = {"key": page, "id": F.col(id_column), "site": F.xxhash64(host), "lines": F.transform(_lines(text), _hash)}
+    hashed = pages.where(host.isNotNull()).select(*digests.values()).toDF(*digests)
     unwanted = saved(_boilerplate_positions(saved(hashed, "page-lines"), max_ratio, min_pages), "boilerplate")
 
     lines, dropped = private_name("lines"), private_name("dropped")
@@ -78,11 +78,11 @@ def _boilerplate_positions(hashed: DataFrame, max_ratio: float, min_pages: int)
         .groupBy("site", "line")
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") >= min_pages)
-        .join(totals, "site")
-        .where(F.col("line_pages") / F.col("site_pages") > max_ratio)
     )
-    places = hashed.select("key", "site", F.posexplode("lines").alias("position", "line"))
-    hits = places.join(frequent, ["site", "line"], "left_semi")
+    rated = lookup_join(saved(frequent, "frequent-lines"), ["site"], totals, spread_by="line")
+    boilerplate = saved(rated.where(F.col("line_pages") / F.col("site_pages") > max_ratio), "boilerplate-lines")
+    places = hashed.select("key", "id", "site", F.posexplode("lines").alias("position", "line")).dropna(subset="line")
+    hits = lookup_join(places, ["site", "line"], boilerplate, spread_by="id").dropna(subset="line_pages")
     return hits.groupBy("key").agg(F.collect_set("position").alias("positions"))
 
 
@@ -90,6 +90,6 @@ def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array().cast("array<string>"))
 
 
-def _line_hash(line: Column) -> Column:
+def _hash(line: Column) -> Column:
     content = F.btrim(line, F.lit(" \t\r"))
     return F.when(content != "", F.xxhash64(content))
