@@ -91,9 +91,14 @@ def test_as_many_slices_as_a_large_cluster_needs_can_be_planned(spark, tiny_slic
     assert numbers == sorted(numbers) and len(set(numbers)) > 25_000
 
 
-def test_rows_are_shuffled_once_even_with_a_hot_key(a_third_is_hot, capsys):
-    scan(a_third_is_hot, ["key"], ["seq"], {"previous": running.previous(F.col("seq"))}).explain()
-    rows_branch, corrections_branch = capsys.readouterr().out.split("BroadcastExchange")
+def test_rows_are_shuffled_once_even_with_a_hot_key_and_without_a_broadcast(spark, a_third_is_hot, capsys):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scan(a_third_is_hot, ["key"], ["seq"], {"previous": running.previous(F.col("seq"))}).explain()
+    plan = capsys.readouterr().out
+    # Every line of a join's left branch is drawn with a colon.
+    rows_branch = "\n".join(line for line in plan.splitlines() if line.lstrip().startswith(":"))
+    corrections_branch = plan.partition(rows_branch)[2]
+    assert "Broadcast" not in plan
     assert rows_branch.count("Exchange") == 1
     assert "partial_max_by" in corrections_branch and corrections_branch.count("Window [") == 1
 
