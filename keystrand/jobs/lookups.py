@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keystrand.connectors.kafka import Topic
-from keystrand.operators.lookups import WholeTable, answer_probes, table_events
+from keystrand.operators.lookups import answer_probes, answer_with_tables, number_probes, table_events
 from keystrand.operators.messages import (
     Dialect,
     explode_lines,
@@ -21,8 +21,7 @@ from keystrand.operators.messages import (
 )
 from keystrand.sinks import Sink
 from keystrand.sinks.fan_out import write_all
-from keystrand.streaming.carry import IS_NEW, carried_first, carry_latest, read_latest
-from keystrand.streaming.processors import start_processor
+from keystrand.streaming.carry import IS_NEW, carried_first, carry_entries, carry_latest, read_latest
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.snapshots import Snapshot, restored
 from keystrand.workspace import materialize
@@ -77,8 +76,12 @@ def start_whole_table_lookups(
     messages: DataFrame, sink: Sink, options: StreamOptions, dialect: Dialect = Dialect()
 ) -> StreamingQuery:
     """Deliver every probe of a stream with its sender's whole table. Its state holds all tags, not just one."""
-    events, processor = table_events(messages, dialect), WholeTable(dialect)
-    return start_processor(events, ["sender"], ["seq"], processor, processor.result, sink, options)
+
+    def deliver(batch: DataFrame, label: str) -> None:
+        sink.write(answer_with_tables(number_probes(batch, carried_first(["seq"])), dialect), label)
+
+    carried = carry_entries(table_events(messages, dialect), "sender", "seq", "tags")
+    return start_stream(carried, deliver, options, cache=True)
 
 
 def start_topic_to_database(

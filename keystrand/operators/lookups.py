@@ -5,7 +5,7 @@ stood when the probe arrived. Until a sender stores the lookup tag, it holds the
 without a sender share one table, and incomplete messages take no part.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from keystrand.functions.tags import effective_entries
 from keystrand.operators.keyed import equal_runs, last_per_key
 from keystrand.operators.messages import Dialect, complete_messages, with_header
-from keystrand.operators.processors import KeyState, LookupProcessor
 from keystrand.operators.scan import following, latest_before, scan, sum_of_key, sum_so_far
-from keystrand.operators.skew import lookup_join, null_safe_join
+from keystrand.operators.skew import lookup_join, null_safe_join, position
 from keystrand.workspace import materialize
 
 _PROBES_PER_BLOCK = 16
@@ -96,30 +95,44 @@ def table_history(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFram
 
 
 def tables_at_probes(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
-    """Each probe with its sender's whole table at that point: ``n_tags``, ``table_line`` and ``update_seq``.
+    """Each probe with its sender's whole table at that point: ``n_tags``, ``table_line`` and ``update_seq``."""
+    return answer_with_tables(materialize(number_probes(table_events(messages, dialect)), "table-events"), dialect)
 
-    A sender's probes are numbered, so that every stored value is seen by a range of them. It goes once to each block of
-    probes that its range touches, and a block builds its probes' lines. No task needs more of a sender than a block.
-    """
-    is_probe, number, first, last = F.col("tag").isNull(), F.col("number"), F.col("first"), F.col("last")
+
+def table_events(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """``seq``, ``sender`` and ``tags`` of the updates and probes. A probe's tags are null."""
+    events = with_header(complete_messages(messages), dialect).where(dialect.is_update() | dialect.is_probe())
+    return events.select("seq", "sender", F.when(dialect.is_update(), F.col("tags")).alias("tags"))
+
+
+def number_probes(events: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Add an event's ``place`` in the order, its sender's ``number`` of probes so far and in all, and last update."""
+    is_probe = F.col("tags").isNull()
     counters = {
         "number": sum_so_far(is_probe.cast("int")),
         "probes": sum_of_key(is_probe.cast("int")),
         "update_seq": latest_before(F.when(~is_probe, F.col("seq"))),
     }
-    events = materialize(scan(table_events(messages, dialect), ["sender"], ["seq"], counters), "table-events")
+    return scan(events, ["sender"], order, counters).withColumn("place", position(order))
+
 
+def answer_with_tables(events: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """``tables_at_probes`` for what ``number_probes`` returns.
+
+    Every stored value is seen by a range of probe numbers. It goes once to each block of probes that its range
+    touches, and a block builds its probes' lines. No task needs more of a sender than a block.
+    """
+    is_probe, number, first, last = F.col("tags").isNull(), F.col("number"), F.col("first"), F.col("last")
     default = F.array(F.struct(F.lit(dialect.lookup_tag).alias("tag"), F.lit(dialect.lookup_default).alias("val")))
-    entries = F.when(is_probe, default).otherwise(effective_entries(F.arrays_zip("tag", "val")))
     writes = events.where(F.when(is_probe, number == 1).otherwise(number < F.col("probes"))).select(
         "sender",
         "probes",
-        F.when(~is_probe, F.col("seq")).alias("seq"),
+        F.when(~is_probe, F.col("place")).alias("place"),
         F.when(is_probe, 1).otherwise(number + 1).alias("first"),
-        F.inline(entries),
+        F.inline(F.when(is_probe, default).otherwise(effective_entries(F.col("tags")))),
     )
     seen = (
-        scan(writes, ["sender", "tag"], ["seq"], {"next": following(first)})
+        scan(writes, ["sender", "tag"], ["place"], {"next": following(first)})
         .withColumn("last", F.coalesce(F.col("next") - 1, "probes"))
         .where(first <= last)
         .select("sender", F.struct("tag", "first", "last", F.concat_ws("=", "tag", "val").alias("pair")).alias("value"))
@@ -151,38 +164,3 @@ def _in_each_block(seen: DataFrame) -> DataFrame:
     stretches = seen.withColumn("from", F.explode(F.sequence(first, last, F.lit(size)))).repartition("sender", "from")
     blocks = F.sequence("from", F.least(F.col("from") + size - 1, last))
     return stretches.select("sender", "value", F.explode(blocks).alias("block"))
-
-
-def table_events(messages: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
-    """The records for ``WholeTable``: updates with the lists ``tag`` and ``val``, and probes with neither."""
-    entries = F.when(dialect.is_update(), F.col("tags"))
-    return (
-        with_header(complete_messages(messages), dialect)
-        .where(dialect.is_update() | dialect.is_probe())
-        .select("seq", "sender", entries["tag"].alias("tag"), entries["val"].alias("val"))
-    )
-
-
-class WholeTable(LookupProcessor):
-    """``tables_at_probes`` for a stream, which has to keep the tables as state."""
-
-    result = "seq bigint, sender string, n_tags int, table_line string, update_seq bigint"
-
-    def __init__(self, dialect: Dialect):
-        self._defaults = {dialect.lookup_tag: dialect.lookup_default}
-
-    def setup(self, state: KeyState) -> None:
-        self._table = state.map("table", "string", "string")
-        self._update_seq = state.value("update_seq", "bigint")
-
-    def store(self, record: dict) -> None:
-        if record["tag"] is not None:
-            self._table.update(zip(record["tag"], record["val"]))
-            self._update_seq.set(record["seq"])
-
-    def process(self, record: dict) -> Iterator[tuple]:
-        self.store(record)
-        if record["tag"] is None:
-            table = self._defaults | self._table
-            line = "|".join(map("=".join, sorted(table.items())))
-            yield record["seq"], record["sender"], len(table), line, self._update_seq.get()

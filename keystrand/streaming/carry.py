@@ -6,6 +6,7 @@ stands for the key's earlier batches. A micro-batch is then its new rows plus th
 ``is_new``, and an ordinary ``scan`` finishes the work. State never expires, and no row is ever too late.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -74,6 +75,20 @@ def read_latest(spark: SparkSession, checkpoint: str, schema: StructType | str)
     return _unpack(read_entries(spark, checkpoint), schema)
 
 
+def carry_entries(stream: DataFrame, key: str, order: str, entries: str) -> DataFrame:
+    """Add to each micro-batch, for each of its keys, a row that puts all that the key's earlier rows have put.
+
+    A row puts the ``(tag, val)`` pairs in ``entries``, where a later one replaces an earlier one of the same tag. If
+    that list is null it only reads. The carried row has the ``order`` of the last row that put anything.
+    """
+    puts = stream.select(key, order, F.posexplode_outer(entries).alias("pos", "entry")).select(
+        F.to_json(F.array(key, "entry.tag")).alias("key"), F.col("entry.val").alias("row"), order, F.zeroifnull("pos")
+    )
+    carried = through_state(as_items(puts, _last_of_each_tag), _swap_entries, "value string")
+    unpacked = _unpack(carried, stream.select(key, order, entries).toDF("key", "at", "entries").schema)
+    return _with_carried(stream, unpacked.toDF(key, order, entries))
+
+
 def carry_totals(stream: DataFrame, keys: Sequence[str], value: str, initial: DataFrame | None = None) -> DataFrame:
     """Add to each micro-batch its keys' totals, for ``continue_totals``. This state needs no Python.
 
@@ -159,3 +174,20 @@ def _swap_row(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
     entry.save(last_by_role.get(_STORES, before))
     if before and last_by_role:
         yield (before,)
+
+
+def _last_of_each_tag(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
+    for name, ((rank, value),) in _last_of_each_key(block):
+        key, tag = json.loads(name)
+        yield json.dumps(key), [(rank, {"tag": tag, "val": value})]
+
+
+def _swap_entries(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
+    """Hand out a key's stored entries, and store them with a micro-batch's puts applied."""
+    if entry.value:
+        yield (entry.value.decode(),)
+    if puts := [(rank, put) for rank, put in items if put["tag"] is not None]:
+        before = json.loads(entry.value)["entries"] if entry.value else []
+        latest = {put["tag"]: put for put in (*before, *(put for _, put in puts))}
+        (at, _), _ = puts[-1]
+        entry.save(json.dumps({"key": json.loads(entry.key), "at": at, "entries": [*latest.values()]}).encode())
