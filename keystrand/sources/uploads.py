@@ -2,7 +2,7 @@
 
 import fnmatch
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -48,26 +48,32 @@ class UploadFolder:
     files_per_batch: int = 10_000
 
     def read(self, loaded: DataFrame | None = None) -> DataFrame:
-        known = {} if loaded is None else dict(loaded.select("file_name", "file_id").collect())
-        return self._load(self._new_files(known), first_id=max(known.values(), default=0) + 1)
+        files, last_id = self._listing(), 0
+        if loaded is not None:
+            listed = from_rows(self.spark, files, "file_name string, size bigint")
+            files = sorted(File(*row) for row in listed.join(loaded, "file_name", "anti").collect())
+            last_id = loaded.agg(F.max("file_id")).first()[0] or 0
+        return self._load(files, first_id=last_id + 1)
 
     def start(self, job: Job, options: StreamOptions) -> FedQuery:
         """Run ``job`` on the files as they appear, at most ``files_per_batch`` at a time."""
         spool = Spool(self.spark, options.checkpoint, f"{_LISTED}, body string")
 
         def catch_up() -> Iterator[None]:
-            known = spool.position["files"] if spool.position else []
-            waiting = self._new_files(set(known))
+            position, listing = spool.position or {"last_id": 0, "files": []}, self._listing()
+            known = {file.path for file in listing}.intersection(position["files"])
+            waiting, last_id = [file for file in listing if file.path not in known], position["last_id"]
             while waiting or spool.position is None:
                 files, waiting = waiting[: self.files_per_batch], waiting[self.files_per_batch :]
-                rows, known = self._load(files, first_id=len(known) + 1), [*known, *(file.path for file in files)]
-                spool.add(rows, lambda _: {"files": known})
+                rows, last_id = self._load(files, first_id=last_id + 1), last_id + len(files)
+                known.update(file.path for file in files)
+                spool.add(rows, lambda _: {"last_id": last_id, "files": sorted(known)})
                 yield
 
         return spool.start(job, options, catch_up)
 
-    def _new_files(self, known: Collection[str]) -> list[File]:
-        return sorted(file for file in Folder(self.spark, self.path).files() if file.path not in known)
+    def _listing(self) -> list[File]:
+        return sorted(Folder(self.spark, self.path).files())
 
     def _load(self, files: list[File], first_id: int) -> DataFrame:
         listed = [(file_id, file.path, self._why_unread(file)) for file_id, file in enumerate(files, first_id)]
