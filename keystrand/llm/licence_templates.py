@@ -71,11 +71,13 @@ _GRANTS = {
     ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+# The titles of licence texts that hold none of the wordings above.
+_TITLES = {"Apache-2.0": "Apache License Version 2.0, January 2004", "CC0-1.0": "CC0 1.0 Universal"}
 
 
 def common_templates() -> list[Template]:
-    """The one-line notices, SPDX tags, headers and grants of the licences above, and the reservation of all rights."""
-    templates = [Template(licence, grant) for licence, grant in _GRANTS.items()]
+    """The notices, SPDX tags, headers, grants and titles of the licences above, and the reservation of all rights."""
+    templates = [Template(licence, text) for licence, text in (*_GRANTS.items(), *_TITLES.items())]
     for licence, names in _NAMES.items():
         templates.append(Template(licence, f"SPDX-License-Identifier: {licence}"))
         templates.extend(Template(licence, notice.format(name)) for name in names for notice in _NOTICES)

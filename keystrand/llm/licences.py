@@ -13,7 +13,8 @@ from keystrand.llm.licence_templates import Template, common_templates
 
 MAX_TEMPLATE_BYTES = 4 << 20
 
-_LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*|[-_][^/]*\d)?(\.(txt|md|rst|lesser))?$"
+# Names such as LICENSE, licence.md, COPYING.LESSER and LICENSE-2.0.txt, but not license.py.
+_LICENCE_FILE = r"(^|/)(?i:(un)?licen[cs]e|copying|copyright)([-_][^/.]*|[-_][^/]*\d)?(\.[A-Z]{3,})?(\.(txt|md|rst))?$"
 _NON_WORD = r"[^\p{L}\p{N}]+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 

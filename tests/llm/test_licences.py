@@ -25,6 +25,7 @@ def test_files_state_a_licence_or_inherit_the_nearest(table):
     header = f"# Copyright Nobody\n# All rights reserved.\n#\n{grant}"
     mit_file = f"Copyright Nobody\n\n{textwrap.fill(longest_wording('MIT'))}"
     bsd_file = longest_wording("BSD-3-Clause").replace(". ", ".\n\n")
+    title = "Apache License\n Version 2.0, January 2004"
     cases = [
         ("repo/LICENSE", mit_file, "MIT", "licence_file", "repo/LICENSE"),
         ("repo/a.py", "x = 1", "MIT", "inherited", "repo/LICENSE"),
@@ -39,6 +40,8 @@ def test_files_state_a_licence_or_inherit_the_nearest(table):
         ("both/LICENSE-MIT", MIT, "MIT", "licence_file", "both/LICENSE-MIT"),
         ("both/LICENSE-2.0.txt", APACHE, "Apache-2.0", "licence_file", "both/LICENSE-2.0.txt"),
         ("both/e.py", "z", "Apache-2.0", "inherited", "both/LICENSE-2.0.txt"),
+        ("LICENSE.APACHE/x", "", None, "none", None),
+        ("t/LICENSE.APACHE", title, "Apache-2.0", "licence_file", "t/LICENSE.APACHE"),
         ("other/long.txt", f"{prose(random.Random(9), 100_000)}\n{MIT}", "MIT", "header", "other/long.txt"),
         ("other/mine.txt", "ALL RIGHTS RESERVED", "All-Rights-Reserved", "header", "other/mine.txt"),
         ("other/talk.txt", "She lost her driving license at MIT under the old bridge in the rain", None, "none", None),
