@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from keystrand.llm.arrays import as_lists, flat_lists, owners_of, ranges, runs
 from keystrand.llm.frames import saved, with_computed
 from keystrand.llm.kmeans_tree import KMeansTree
 from keystrand.llm.vectors import as_matrix, inner_products, is_usable
+from keystrand.operators.skew import lookup_join
 from keystrand.sources.tables import spread
 
 _HITS = "query_id bigint, vec_id bigint, score double"
@@ -83,28 +84,30 @@ def nearest_neighbours(
 
     Up to ``calibration_queries`` of the queries are first answered exactly, against all rows. The number of leaves
     to visit is widened until their recall, less two standard errors, reaches ``recall``. Leaves are packed, and
-    large ones split, into cells of about ``block_rows`` rows; a task meets one cell with as many queries.
+    large ones split, into cells of about ``block_rows`` rows. A task meets one cell with as many of its visitors, so
+    a cell is sent only as often as it is in demand.
     """
     asked = saved(_one_per_id(_usable(queries, id_column, vector_column), index.tree.centres.shape[1]), "queries")
     visits = _calibrate(index, _draw(asked, calibration_queries, seed=1), k, recall)
     first_cells, cell_counts = _cells(index.leaf_rows, block_rows)
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-
     layout = pa.table({"leaf": np.arange(len(first_cells)), "first_cell": first_cells, "cells": cell_counts})
     # One row per node of the tree, which the size of its sample bounds.
-    candidates = index.rows.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "leaf").select(
-        (F.col("first_cell") + F.pmod(F.xxhash64("id"), F.col("cells"))).alias("cell"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))).alias("block"),
-        *index.rows.columns,
-    )
-    probes = _probes(spread(asked), index.tree, index.leaf_rows, first_cells, cell_counts, visits, k)
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    filed = index.rows.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "leaf")
+    filed = filed.select(*index.rows.columns, (F.col("first_cell") + F.pmod(F.xxhash64("id"), "cells")).alias("cell"))
+
+    probes = saved(_probes(spread(asked), index.tree, index.leaf_rows, first_cells, cell_counts, visits, k), "probes")
+    demand = saved(probes.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "cell-demand")
+
+    def in_blocks(rows: DataFrame, block: Column) -> GroupedData:
+        numbered = lookup_join(rows, ["cell"], demand, spread_by="id").withColumn("block", block)
+        return numbered.drop("blocks").groupBy("cell", "block")
 
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         return _search_cell(visitors, cell, k) if len(visitors) and len(cell) else _NO_HITS
 
-    hits = probes.groupBy("cell", "block").cogroup(candidates.groupBy("cell", "block")).applyInArrow(search, _HITS)
-    return _ranked(hits, k)
+    asking = in_blocks(probes, F.pmod(F.xxhash64("id"), "blocks"))
+    answering = in_blocks(filed, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return _ranked(asking.cogroup(answering).applyInArrow(search, _HITS), k)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
