@@ -69,7 +69,7 @@ def train_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    sample_rows: int = 8000,
+    sample_rows: int = 40_000,
     sample_bytes: int = 20 << 20,
     steps: int = 300,
     seed: int = 0,
