@@ -33,8 +33,9 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | Path):
-        text = Path(path).read_text(encoding="utf-8")
-        settings, parts = json.loads(text), tokenizers.Tokenizer.from_str(text)
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        parts = tokenizers.Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalizer, self._pre_tokenizer = parts.normalizer, parts.pre_tokenizer
         self._added = {token["content"]: np.int32(token["id"]).tobytes() for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -47,7 +48,9 @@ class Tokenizer:
             row[list(_BYTE_OF)] = [vocabulary[chr(code) + ending] for code in _BYTE_OF]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
         rules = np.array([[vocabulary[part] for part in (*pair, "".join(pair))] for pair in pairs], np.int64)
-        names = [parts.id_to_token(number) for number in range(max(parts.get_vocab().values()) + 1)]
+        numbers = vocabulary | {token["content"]: token["id"] for token in settings["added_tokens"]}
+        by_number = {number: name for name, number in numbers.items()}
+        names = list(map(by_number.get, range(max(by_number) + 1)))
         self.merges = MergeTable(rules.reshape(-1, 3), np.unique(self._symbols[:, list(_BYTE_OF)]), len(names))
 
         self._decodes_bytes = settings["decoder"] is not None
