@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystrand.llm.frames import attach, fingerprint, private_name, saved
+from keystrand.llm.frames import attach, fingerprint, private_name, saved, saved_result
 from keystrand.operators.skew import lookup_join
 
 # HTML elements that start a new line when shown, and the character references that are spelled out.
@@ -38,9 +38,8 @@ def drop_boilerplate(
         raise ValueError("max_ratio must lie between 0 and 1")
     host, text = F.col(host) if isinstance(host, str) else host, F.col(text_column)
     page = fingerprint(host, text)
-    digests = {"key": page, "id": F.col(id_column), "site": F.xxhash64(host), "lines": F.transform(_lines(text), _hash)}
-    hashed = pages.where(host.isNotNull()).select(*digests.values()).toDF(*digests)
-    unwanted = saved(_boilerplate_positions(saved(hashed, "page-lines"), max_ratio, min_pages), "boilerplate")
+    hosted = pages.where(host.isNotNull()).select(page, id_column, F.xxhash64(host), F.transform(_lines(text), _hash))
+    unwanted = _boilerplate_positions(hosted.toDF("key", "id", "site", "lines"), max_ratio, min_pages)
 
     lines, dropped = private_name("lines"), private_name("dropped")
     marked = attach(pages, page, unwanted, lambda match: {lines: _lines(text), dropped: match["positions"]}, id_column)
@@ -70,8 +69,10 @@ def shown_lines(html: Column) -> Column:
     return F.array_join(F.array_remove(F.split(text, "\n"), ""), "\n")
 
 
-def _boilerplate_positions(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+@saved_result
+def _boilerplate_positions(hosted: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The positions of the lines to drop, for each distinct page that has any."""
+    hashed = saved(hosted, "page-lines")
     totals = hashed.groupBy("site").agg(F.count("*").alias("site_pages"))
     frequent = (
         hashed.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))

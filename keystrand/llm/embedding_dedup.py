@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keystrand.llm.frames import fingerprint, saved
-from keystrand.llm.links import link_in_tiles, with_classes
+from keystrand.llm.frames import fingerprint, saved, saved_result
+from keystrand.llm.links import link_in_tiles, node_classes, with_classes
 from keystrand.llm.vectors import as_matrix, inner_products, is_usable
 
 _LARGEST_CODE = 127
@@ -49,11 +49,16 @@ def embedding_duplicates(
         vector.alias("vector"),
         F.col(id_column).alias("id"),
     )
+    return with_classes(rows, node, id_column, _vector_classes(usable, threshold, block_rows))
+
+
+@saved_result
+def _vector_classes(usable: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     nodes = usable.groupBy("group", "node", "vector").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     nodes = saved(nodes, "distinct-vectors")
     load = F.greatest(F.size("vector") / _COMPONENTS_PER_BLOCK_ROW, F.lit(1)) / block_rows
     found = link_in_tiles(nodes.drop("first_id"), load, functools.partial(_close_pairs, threshold))
-    return with_classes(rows, node, id_column, nodes.select("node", "copies", "first_id"), found)
+    return node_classes(nodes.select("node", "copies", "first_id"), found)
 
 
 def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

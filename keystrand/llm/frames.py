@@ -1,7 +1,9 @@
 """DataFrame steps that the operators have in common."""
 
+import functools
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +13,40 @@ from pyspark.sql.types import StructType
 from keystrand.llm.arrays import byte_lengths, pieces
 from keystrand.operators.skew import salted_join
 from keystrand.session import overriding
-from keystrand.workspace import materialize
+from keystrand.workspace import Scratch, shared_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_INTERMEDIATE: ContextVar[list[Scratch]] = ContextVar("intermediate tables")
 
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, and let Spark release the shuffle files behind it."""
-    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows, purpose)
+    spark = rows.sparkSession
+    folder = Scratch(spark, f"{shared_folder(spark)}/{purpose}")
+    _INTERMEDIATE.get([]).append(folder)
+    with overriding(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def saved_result[**Arguments](build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Save what a function returns, and then remove the tables that it has saved on the way."""
+
+    @functools.wraps(build)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        made: list[Scratch] = []
+        try:
+            outer = _INTERMEDIATE.set(made)
+            try:
+                result = build(*arguments, **options)
+            finally:
+                _INTERMEDIATE.reset(outer)
+            return saved(result, build.__name__.lstrip("_"))
+        finally:
+            for folder in made:
+                folder.remove()
+
+    return run
 
 
 def private_name(stem: str) -> str:

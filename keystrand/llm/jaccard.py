@@ -1,7 +1,7 @@
 """An exact n-gram Jaccard self-join: rare shingles put documents into groups, and signature trees join each group."""
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,8 +24,8 @@ from keystrand.llm.arrays import (
     runs,
 )
 from keystrand.llm.exchange import PACKED, Columns, CommonKeys, Exchange, group_by_key
-from keystrand.llm.frames import attach, fingerprint, private_name, saved, with_computed
-from keystrand.llm.links import connect_in_tiles, link_in_tiles, with_classes
+from keystrand.llm.frames import attach, fingerprint, private_name, saved, saved_result, with_computed
+from keystrand.llm.links import connect_in_tiles, link_in_tiles, node_classes, with_classes
 from keystrand.llm.signature_tree import common_bits, similar_pairs, token_bitmaps
 from keystrand.llm.words import hash_spans, word_spans
 
@@ -63,31 +63,9 @@ def jaccard_join(
     needed, text = Fraction(threshold).limit_denominator(10**6), F.col(text_column)
     # A holder is a short name for a text. Texts that happen to share one only get more candidates.
     texts = docs.select(fingerprint(text), F.xxhash64(text), text, id_column).toDF("node", "holder", "text", "id")
-
-    def sizes_of(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array(shingle_sets(batch, words)[1])]
-
-    sized = with_computed(texts, F.col("text"), sizes_of, "n_shingles bigint", _PIECE_BYTES).where("n_shingles > 0")
-    by_id = sized.groupBy("node", "holder", "n_shingles", "id").count()
-    nodes = by_id.groupBy("node", "holder", "n_shingles").agg(
-        F.sum("count").alias("copies"), F.min("id").alias("first_id"), F.min(F.struct("id", "count")).alias("speaker")
-    )
-    nodes = saved(nodes, "distinct-texts")
-    grouped = saved(_candidate_groups(*_without_copies(texts, nodes), words, needed, bucket_records), "groups")
-
-    def membership(match: Column) -> dict[str, Column]:
-        return {name: match[name] for name in ("copies", "n_shingles", "groups")}
-
-    candidates = nodes.join(grouped, "holder").withColumnRenamed("node", "key")
-    members = attach(texts, F.col("node"), candidates, membership, "id").where(F.isnotnull("groups"))
-    members = saved(members.drop("holder", "id").distinct(), "candidates").withColumn("group", F.explode("groups"))
-    members = members.withColumn("groups", F.filter("groups", lambda earlier: earlier < F.col("group")))
-    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK_ROW, F.lit(1)) / block_rows
     search = link_in_tiles if count_links else connect_in_tiles
-    found = search(members, load, functools.partial(_linked_pairs, words, needed))
-    classes = with_classes(docs, fingerprint(text), id_column, nodes.drop("holder", "speaker"), found)
-    classes = classes.withColumn("n_shingles", F.zeroifnull("n_shingles"))
-    return classes if count_links else classes.drop("n_links")
+    classes = _text_classes(texts, words, needed, search, block_rows, bucket_records)
+    return with_classes(docs, fingerprint(text), id_column, classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -122,6 +100,33 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[different], np.diff(np.searchsorted(different, bounds))
 
 
+@saved_result
+def _text_classes(
+    texts: DataFrame, words: int, needed: Fraction, search: Callable, block_rows: int, bucket_records: int
+) -> DataFrame:
+    def sizes_of(batch: pa.Array) -> list[pa.Array]:
+        return [pa.array(shingle_sets(batch, words)[1])]
+
+    sized = with_computed(texts, F.col("text"), sizes_of, "n_shingles bigint", _PIECE_BYTES).where("n_shingles > 0")
+    by_id = sized.groupBy("node", "holder", "n_shingles", "id").count()
+    nodes = by_id.groupBy("node", "holder", "n_shingles").agg(
+        F.sum("count").alias("copies"), F.min("id").alias("first_id"), F.min(F.struct("id", "count")).alias("speaker")
+    )
+    nodes = saved(nodes, "distinct-texts")
+    grouped = saved(_candidate_groups(*_without_copies(texts, nodes), words, needed, bucket_records), "groups")
+
+    def membership(match: Column) -> dict[str, Column]:
+        return {name: match[name] for name in ("copies", "n_shingles", "groups")}
+
+    candidates = nodes.join(grouped, "holder").withColumnRenamed("node", "key")
+    members = attach(texts, F.col("node"), candidates, membership, "id").where(F.isnotnull("groups"))
+    members = saved(members.drop("holder", "id").distinct(), "candidates").withColumn("group", F.explode("groups"))
+    members = members.withColumn("groups", F.filter("groups", lambda earlier: earlier < F.col("group")))
+    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK_ROW, F.lit(1)) / block_rows
+    found = search(members, load, functools.partial(_linked_pairs, words, needed))
+    return node_classes(nodes.drop("holder", "speaker"), found)
+
+
 def _without_copies(texts: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let one id speak for each of the most copied texts. Returns the remaining rows, and their number per node."""
     most = nodes.where("copies > 1").orderBy(F.desc("copies"), "node").limit(_MAX_SPOKEN_FOR)

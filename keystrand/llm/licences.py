@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keystrand.llm.frames import attach, fingerprint, private_name, saved, sum_before
+from keystrand.llm.frames import attach, fingerprint, private_name, saved, saved_result, sum_before
 from keystrand.llm.licence_templates import Template, common_templates
 
 MAX_TEMPLATE_BYTES = 4 << 20
@@ -45,8 +45,8 @@ def scan_licences(
         raise ValueError(f"templates must hold between 1 and {MAX_TEMPLATE_BYTES} bytes")
     path, text = F.col(path_column), F.col(text_column)
     named = files.select(path.alias("path"), text.alias("text"))
-    stated = saved(_stated_licences(named, templates, threshold), "stated-licences")
-    inherited = saved(_directory_licences(named.select("path"), stated), "directory-licences")
+    stated = _stated_licences(named, templates, threshold)
+    inherited = _directory_licences(named.select("path"), stated)
 
     own = private_name("own")
 
@@ -60,6 +60,7 @@ def scan_licences(
     return attach(matched, _directory(path), inherited, results, path).drop(own)
 
 
+@saved_result
 def _stated_licences(files: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     """``licence``, ``cosine`` and ``path`` of the files that state a licence, by the ``key`` of path and text."""
     frequencies = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term")).groupBy("term").count()
@@ -123,6 +124,7 @@ def _telling_terms(patterns: DataFrame, threshold: float) -> list[str]:
     return [row.term for row in so_far.where(F.sqrt("so_far") >= threshold - 1e-6).select("term").distinct().collect()]
 
 
+@saved_result
 def _directory_licences(paths: DataFrame, stated: DataFrame) -> DataFrame:
     """For each directory with files, as ``key``, the best licence file in it or else the nearest above it."""
     merit = F.struct((-F.col("cosine")).alias("loss"), "licence", "path", "cosine")

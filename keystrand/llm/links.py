@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystrand.llm.frames import attach, saved
+from keystrand.llm.frames import attach, saved, saved_result
 from keystrand.operators.skew import lookup_join
 
 # Given a tile's members and the positions of its two blocks (None: one block against itself), yields the linked pairs.
@@ -41,7 +41,7 @@ def connect_in_tiles(members: DataFrame, load: Column, compare: Compare) -> Data
     unfinished = blocked.where(last > 1).select(members.columns)
     if unfinished.isEmpty():
         return found
-    roots = saved(components(_edges(found)), "first-roots")
+    roots = components(_edges(found))
     rooted = unfinished.join(roots, "node", "left")
     sizes = rooted.groupBy(F.col("group").alias("key"), "root").agg(F.count("root").alias("size"))
     largest = saved(sizes.groupBy("key").agg(F.max_by("root", "size").alias("root")), "largest-components")
@@ -55,31 +55,37 @@ def connect_in_tiles(members: DataFrame, load: Column, compare: Compare) -> Data
     return rest.unionByName(roots, allowMissingColumns=True)
 
 
-def with_classes(rows: DataFrame, node: Column, id_column: str, nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` from what ``link_in_tiles`` has ``found``.
+def node_classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Each node, as ``key``, with ``n_links`` and ``component_id`` from what the tiles have ``found``.
 
     ``nodes`` has each ``node`` with its ``copies``, which are linked among themselves, and their ``first_id``. Its
-    other columns are added as well. A row whose node is not listed there is linked with nothing.
+    other columns are passed on.
     """
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(_edges(found))
     linked = saved(nodes.select("node", "first_id").join(degrees, "node").join(roots, "node"), "linked-nodes")
     names = linked.groupBy(F.col("root").alias("key")).agg(F.min("first_id").alias("id"))
     named = attach(linked, F.col("root"), names, lambda name: {"component_id": name["id"]}, "node")
-    table = nodes.join(named.select("node", "links", "component_id"), "node", "left").withColumnRenamed("node", "key")
-    passed_on = nodes.drop("node", "copies", "first_id").columns
+    return nodes.join(named.select("node", "links", "component_id"), "node", "left").select(
+        F.col("node").alias("key"),
+        *nodes.drop("node", "copies", "first_id").columns,
+        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        F.coalesce("component_id", "first_id").alias("component_id"),
+    )
+
+
+def with_classes(rows: DataFrame, node: Column, id_column: str, classes: DataFrame) -> DataFrame:
+    """Add the columns of ``node_classes``, and ``kept``. A row whose node is not listed is alone and counts zeros."""
 
     def results(match: Column) -> dict[str, Column]:
-        component = F.coalesce(match["component_id"], match["first_id"], F.col(id_column))
-        return {name: match[name] for name in passed_on} | {
-            "n_links": F.coalesce(match["copies"] - 1, F.lit(0)) + F.coalesce(match["links"], F.lit(0)),
-            "component_id": component,
-            "kept": component.eqNullSafe(F.col(id_column)),
-        }
+        component = F.coalesce(match["component_id"], F.col(id_column))
+        counts = {name: F.zeroifnull(match[name]) for name in classes.drop("key", "component_id").columns}
+        return counts | {"component_id": component, "kept": component.eqNullSafe(F.col(id_column))}
 
-    return attach(rows, node, table, results, id_column)
+    return attach(rows, node, classes, results, id_column)
 
 
+@saved_result
 def components(edges: DataFrame) -> DataFrame:
     """Give every end of the edges ``(node, other)`` a ``root`` that it shares with just the nodes it can reach.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keystrand.llm.frames import attach, fingerprint, hash_range, private_name, saved, sum_before
+from keystrand.llm.frames import attach, fingerprint, hash_range, private_name, saved, saved_result, sum_before
 from keystrand.llm.words import WORD
 from keystrand.operators.skew import lookup_join
 
@@ -75,17 +75,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column, id_column: str
     """
     size = F.greatest(tokens.cast("bigint"), F.lit(0))
     ticket = F.xxhash64(F.lit(recipe.seed), id_column)
-    sizes = saved(docs.select(recipe.path().alias("path"), ticket.alias("ticket"), size.alias("tokens")), "mix-sizes")
-    leaves = saved(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")), "mix-leaves")
-    plan = leaf_budgets(leaves, recipe).where("budget > 0").select(
-        _leaf_key(F.col("path")).alias("key"),
-        F.expr("budget div tokens").alias("epochs"),
-        (F.col("budget") % F.col("tokens")).alias("rest"),
-        F.ceil(F.sqrt("docs")).alias("ranges"),
-    )
-    plan = saved(plan, "mix-plan")
-    cuts = saved(plan.join(_last_draws(sizes, plan), "key", "left").select("key", "epochs", "last_draw"), "mix-cuts")
-
+    cuts = _leaf_cuts(docs.select(recipe.path(), ticket, size).toDF("path", "ticket", "tokens"), recipe)
     times = private_name("times")
 
     def results(cut: Column) -> dict[str, Column]:
@@ -118,6 +108,21 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     return leaves.join(budgets, "path", "left").fillna({"budget": 0})
 
 
+@saved_result
+def _leaf_cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each leaf with a budget, its whole ``epochs`` and the ``last_draw`` taken of the next one."""
+    sizes = saved(sizes, "mix-sizes")
+    leaves = saved(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")), "mix-leaves")
+    plan = leaf_budgets(leaves, recipe).where("budget > 0").select(
+        _leaf_key(F.col("path")).alias("key"),
+        F.expr("budget div tokens").alias("epochs"),
+        (F.col("budget") % F.col("tokens")).alias("rest"),
+        F.ceil(F.sqrt("docs")).alias("ranges"),
+    )
+    plan = saved(plan, "mix-plan")
+    return plan.join(_last_draws(sizes, plan), "key", "left").select("key", "epochs", "last_draw")
+
+
 def _leaf_key(path: Column) -> Column:
     # Spark's hashes skip null elements, so the array itself would not tell which name is missing.
     return fingerprint(F.to_json(path))

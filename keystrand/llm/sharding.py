@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keystrand.llm.frames import attach, fingerprint, hash_range, private_name, saved, sum_before
+from keystrand.llm.frames import attach, fingerprint, hash_range, private_name, saved, saved_result, sum_before
 from keystrand.operators.skew import null_safe_join
 
 _BUNDLES_PER_SHARD = 4
@@ -30,8 +30,8 @@ def assign_shards(
         raise ValueError("at least one shard is needed")
     key, lot_size = fingerprint(group), max(lot_size, 4 * _BUNDLES_PER_SHARD * shards)
     sized = rows.select(key.alias("key"), F.greatest(size.cast("bigint"), F.lit(0)).alias("size"))
-    groups = saved(sized.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "shard-groups")
-    placed = saved(_place(groups, shards, lot_size), "shard-places")
+    groups = sized.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    placed = _place(groups, shards, lot_size)
 
     row_counts = dict(placed.groupBy("shard").agg(F.sum("rows")).collect())
     range_counts = F.lit([math.ceil(row_counts.get(shard, 0) / lot_size) for shard in range(shards)])
@@ -78,11 +78,13 @@ def difference(sizes: list[int], parts: int) -> np.ndarray:
     return numbers[leaders]
 
 
+@saved_result
 def _place(items: DataFrame, shards: int, lot_size: int) -> DataFrame:
     """Add ``shard`` to items. Lots are differenced into bundles, which are the items of the next level.
 
     One lot moves up unbundled, as the small change that evens out what the bundles leave.
     """
+    items = saved(items, "shard-items")
     lots = math.ceil(items.count() / lot_size)
     if lots <= 2:
         return _difference_lots(items, 1, shards).withColumnRenamed("subset", "shard").drop("lot")
@@ -90,7 +92,7 @@ def _place(items: DataFrame, shards: int, lot_size: int) -> DataFrame:
     bundled = _difference_lots(items, lots, _BUNDLES_PER_SHARD * shards).withColumn("bundle", bundle)
     bundled = saved(bundled.drop("lot", "subset"), "shard-bundles")
     bundles = bundled.groupBy(F.col("bundle").alias("key")).agg(F.sum("size").alias("size"))
-    places = _place(saved(bundles, "shard-groups"), shards, lot_size).select(F.col("key").alias("bundle"), "shard")
+    places = _place(bundles, shards, lot_size).select(F.col("key").alias("bundle"), "shard")
     return bundled.join(places, "bundle").drop("bundle")
 
 

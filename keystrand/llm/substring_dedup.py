@@ -30,7 +30,7 @@ from keystrand.llm.arrays import (
     runs,
 )
 from keystrand.llm.exchange import PACKED, Columns, CommonKeys, Exchange, group_by_key
-from keystrand.llm.frames import attach, fingerprint, private_name, saved, with_computed
+from keystrand.llm.frames import attach, fingerprint, private_name, saved, saved_result, with_computed
 from keystrand.llm.suffix_array import permuted_lcp, suffix_array
 from keystrand.operators.skew import lookup_join
 from keystrand.session import shuffle_width
@@ -70,15 +70,7 @@ def remove_repeats(
     doc_id, content = F.col(id_column).cast("bigint"), F.col(text_column).cast("binary")
     row_key = fingerprint(doc_id, content)
     texts = docs.where(doc_id.isNotNull()).select(doc_id.alias("id"), content.alias("text"), row_key.alias("key"))
-    routes = saved(_route_windows(texts.select("id", "text"), length, bucket_records), "window-routes")
-    fragments = texts.join(routes, "id").mapInArrow(_cut, _FRAGMENTS)
-    fragments = _split_heavy_routes(saved(fragments, "fragments"), length, 4 * shard_bytes)
-    fragments = fragments.withColumn("fragment", fingerprint("route", "bytes"))
-
-    repeats = saved(_first_appearances(fragments, length, shard_bytes), "repeats")
-    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    covered = fragments.join(repeats, "fragment").where("first_id < id").groupBy("key")
-    covered = saved(covered.agg(F.collect_set(span).alias("spans")), "covered")
+    covered = _covered_spans(texts, length, shard_bytes, bucket_records)
 
     spans = private_name("spans")
     marked = attach(docs, row_key, covered, lambda match: {spans: match["spans"]}, id_column)
@@ -126,6 +118,20 @@ def _lowest_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+@saved_result
+def _covered_spans(texts: DataFrame, length: int, shard_bytes: int, bucket_records: int) -> DataFrame:
+    """The ``spans`` to remove, which may overlap, by the ``key`` of each text that has any."""
+    routes = saved(_route_windows(texts.select("id", "text"), length, bucket_records), "window-routes")
+    fragments = texts.join(routes, "id").mapInArrow(_cut, _FRAGMENTS)
+    fragments = _split_heavy_routes(saved(fragments, "fragments"), length, 4 * shard_bytes)
+    fragments = fragments.withColumn("fragment", fingerprint("route", "bytes"))
+
+    repeats = saved(_first_appearances(fragments, length, shard_bytes), "repeats")
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    covered = fragments.join(repeats, "fragment").where("first_id < id").groupBy("key")
+    return covered.agg(F.collect_set(span).alias("spans"))
+
+
 def _route_windows(texts: DataFrame, length: int, bucket_records: int) -> DataFrame:
     """For each ``id``, the ``starts``, ``sizes`` and ``routes`` of the fragments that may hold repeats."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keystrand.llm.substring_dedup import remove_repeats
 from keystrand.llm.suffix_array import permuted_lcp, suffix_array
+from keystrand.workspace import Folder, shared_folder
 from tests.llm.brute_force import edited, prose, without_repeats
 from tests.support import assert_rows
 
@@ -51,6 +52,14 @@ def test_spans_are_byte_offsets_and_touching_ones_unite(table):
     assert [tuple(span) for span in row.spans] == [(3, 11), (14, 18)] and row.kept.decode() == "é  - "
 
 
+def test_only_the_table_behind_the_result_stays_in_the_shared_folder(spark, table):
+    shared = Folder(spark, shared_folder(spark))
+    before = len(shared.names(""))
+    removed = remove_repeats(table([(1, "x" * 60), (2, "x" * 55)], DOCS))
+    assert len(shared.names("")) == before + 1
+    assert_rows(removed.select("doc_id", "n_removed"), [(1, 0), (2, 55)])
+
+
 def test_extra_columns_and_no_rows(table, check_extra_columns):
     docs = table([(1, "x" * 60), (2, "x" * 55 + "y"), (3, None)], DOCS)
     check_extra_columns(remove_repeats, docs, ["n_bytes", "n_removed", "spans", "kept"])
