@@ -32,18 +32,19 @@ def start_sensor_status(
     """
     spark, has_key = readings.sparkSession, F.col("sensor_id").isNotNull() & F.col("kind").isNotNull()
     changes = AppendTable(spark, f"{options.checkpoint}/changes", STATUS)
-    judging, adding = (replace(options, checkpoint=f"{options.checkpoint}/{n}", drain=False) for n in ("judge", "add"))
+    counting = replace(options, checkpoint=f"{options.checkpoint}/count", drain=False)
+    adding = replace(counting, checkpoint=f"{options.checkpoint}/add")
 
-    def judge(batch: DataFrame, label: str) -> None:
-        judged = with_previous(batch.where(has_key), carried_first(ARRIVAL)).where(IS_NEW)
+    def count(batch: DataFrame, label: str) -> None:
+        compared = with_previous(batch.where(has_key), carried_first(ARRIVAL)).where(IS_NEW)
         finite = F.when(is_finite(F.col("reading")), F.col("reading"))
         alerts = rule.fires().cast("int")
-        single = judged.withColumns({"last_seq": F.col("seq"), "last_reading": finite, "alerts": alerts})
+        single = compared.withColumns({"last_seq": F.col("seq"), "last_reading": finite, "alerts": alerts})
         write_all([(changes, _combine(single)), (quarantine, batch.where(~has_key).drop(IS_NEW))], label)
 
     Folder(spark, changes.path).create()
     carried = carry_latest(readings, SERIES, ARRIVAL, ["reading"], stores=has_key)
-    first = start_stream(carried, judge, judging, cache=True)
+    first = start_stream(carried, count, counting, cache=True)
     second = start_stream(_combine(follow(spark, changes.path, STATUS)), table.write, adding)
     return FedQuery(second, lambda: [first.processAllAvailable()], options, upstream=first)
 
