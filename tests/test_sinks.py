@@ -11,6 +11,7 @@ from keystrand.operators.items import ITEM_KEY, preview_changes
 from keystrand.plans.alerts import sensor_alert_backfill
 from keystrand.plans.common import new_table
 from keystrand.plans.sensors import sensor_files_load
+from keystrand.sinks import folders
 from keystrand.sinks.catalog import CatalogTable
 from keystrand.sinks.folders import AppendTable, ReplaceTable, UpsertTable
 from keystrand.sources.literals import from_messages, from_rows
@@ -74,6 +75,15 @@ def test_compacting_keeps_the_content_and_spares_reads_the_old_batches(spark, tm
     assert all("/base-2/" in path for path in table().read().inputFiles())
 
 
+def test_a_keyed_table_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "BATCHES_PER_COMPACTION", 3)
+    table = UpsertTable(spark, str(tmp_path), ["key"], ["version"])
+    for version in range(4):
+        table.write(from_rows(spark, [("a", version)], "key string, version int"), str(version))
+    assert_rows(table.read(), [("a", 3)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"rows", "batch-3"}
+
+
 def test_a_backfill_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     first = tuples(sensor_alert_backfill(spark, odd_dir, str(tmp_path)))
     assert first

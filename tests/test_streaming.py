@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from keystrand.connectors.kafka import TopicFolder
 from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.jobs.tables import start_fan_out
-from keystrand.jobs.topics import read_archive, start_archive, start_deduplication
+from keystrand.jobs.topics import read_archive, start_archive, start_deduplication, start_replay_since
 from keystrand.jobs.totals import start_totals
 from keystrand.operators.alerts import JumpRule, alerts_and_readings
 from keystrand.operators.user_code import map_records
@@ -213,13 +213,25 @@ def test_the_archive_keeps_records_unchanged_under_their_own_utc_day(spark, tmp_
     )
     archive, midnight = str(tmp_path), datetime(2025, 3, 4, tzinfo=UTC)
     records = [("t", 0, 1, b"k", b"\xff", midnight, 0), ("t", 0, 2, None, None, midnight - timedelta.resolution, 1)]
-    inbox.feed(records[0], ("other", *records[0][1:]))
+    inbox.feed(records[0], ("o" * 249, *records[0][1:]))
     inbox.feed(records[1])
     assert sorted(path.name for path in tmp_path.glob("topic=t/*")) == ["day=2025-03-03", "day=2025-03-04"]
+    assert (tmp_path / f"topic={'o' * 249}").is_dir()
     columns = StructType.fromDDL(SCHEMAS["topic_records"]).names
     assert_rows(read_archive(spark, archive, "t").select(*columns), records)
 
 
+def test_a_replay_from_a_time_reports_its_start_offsets_once(spark):
+    def replay(_, options):
+        return start_replay_since(TopicFolder(spark, inbox.folder), noon, sink, report, options)
+
+    noon, sink, report = datetime(2025, 3, 4, 12, tzinfo=UTC), Recorder("record_offset"), Recorder("start_offset")
+    inbox = Inbox(spark, "topic_records", replay)
+    inbox.feed(("t", 0, 1, None, b"", noon - timedelta.resolution, 0), ("t", 0, 2, None, b"", noon, 0))
+    inbox.feed(("t", 0, 3, None, b"", noon - timedelta.resolution, 0))
+    assert (sink.writes, report.writes) == ([[2], [3]], [[2]])
+
+
 def test_a_supervisor_gives_up_on_a_stream_that_makes_no_progress(spark, tmp_path):
     attempts = []
 
