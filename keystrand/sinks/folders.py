@@ -107,8 +107,9 @@ class UpsertTable(_ParquetFolder):
     def _resolve(self, batches: list[str]) -> DataFrame:
         folders = batches
         if base := self._highest("base-"):
-            covered = {row.batch for row in self.spark.read.parquet(f"{self.path}/base-{base}/covers").collect()}
-            folders = [f"base-{base}/rows", *(name for name in batches if name not in covered)]
+            covered = self.spark.read.parquet(f"{self.path}/base-{base}/covers")
+            newer = from_rows(self.spark, zip(batches), "batch string").join(covered, "batch", "anti")
+            folders = [f"base-{base}/rows", *(row.batch for row in newer.collect())]
         return last_per_key(self._read(*[f"{self.path}/{name}" for name in folders]), self._keys, self._version)
 
 
