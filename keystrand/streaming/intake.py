@@ -51,7 +51,8 @@ class Spool:
 
     def start(self, job: Job, options: StreamOptions, feed: Callable[[], Iterable]) -> "FedQuery":
         self._folder.create()
-        stream = follow(self._spark, self._folder.path, self._schema)
+        # Old fetches are removed while the stream lists them, which Spark allows only for the matches of a glob.
+        stream = follow(self._spark, f"{self._folder.path}/fetch-*", self._schema)
         return FedQuery(job(stream, replace(options, drain=False, interval="0 seconds")), feed, options)
 
 

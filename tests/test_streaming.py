@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -26,6 +27,7 @@ from keystrand.plans.totals_sql import RUNNING_TOTALS
 from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.literals import from_rows
 from keystrand.sources.tables import SCHEMAS, stream_as
+from keystrand.streaming.intake import Spool
 from keystrand.streaming.replay import FailOnce, Replay
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.silences import SILENCE_KEY, silence_changes
@@ -115,6 +117,21 @@ def test_a_backlog_arrives_whole_in_limited_batches_however_old_its_files_are(sp
     assert list(map(len, sink.writes)) == [1, 2, 2, 1]
 
 
+def test_a_spool_may_lose_delivered_fetches_while_its_stream_looks_for_new_ones(spark, tmp_path):
+    spool, sink = Spool(spark, str(tmp_path), "id bigint"), Recorder("id")
+
+    def feed():
+        for number in range(3000):
+            (emptied := tmp_path / "spool" / f"fetch-{number}").mkdir()
+            time.sleep(0.001)
+            emptied.rmdir()
+        yield spool.add(spark.range(1), lambda _: {"after": 0})
+
+    options = StreamOptions(str(tmp_path), drain=True)
+    spool.start(lambda rows, options: start_stream(rows, sink.write, options), options, feed).awaitTermination()
+    assert sink.writes == [[0]]
+
+
 def test_a_replay_writes_no_more_files_per_batch_than_there_are_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     replay = Replay(spark.range(5000, numPartitions=5 * cores), min_batches=6)
