@@ -227,7 +227,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _from_fields[Settings](settings: type[Settings], args: Namespace) -> Settings:
-    return settings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(settings)})
+    names = [field.name for field in dataclasses.fields(settings) if field.name in args]
+    return settings(**{name: getattr(args, name) for name in names})
 
 
 def _supervise(args: Namespace, start: Callable[[StreamOptions], StreamingQuery]) -> None:

@@ -46,14 +46,17 @@ class Spool:
                 self._number, self.position = self._number + 1, position
         finally:
             draft.remove()
-        while len(self._made) > 2:
-            self._made.pop(0).remove()
 
     def start(self, job: Job, options: StreamOptions, feed: Callable[[], Iterable]) -> "FedQuery":
         self._folder.create()
-        # Old fetches are removed while the stream lists them, which Spark allows only for the matches of a glob.
-        stream = follow(self._spark, f"{self._folder.path}/fetch-*", self._schema)
-        return FedQuery(job(stream, replace(options, drain=False, interval="0 seconds")), feed, options)
+        stream = follow(self._spark, self._folder.path, self._schema)
+        following = replace(options, drain=False, interval="0 seconds", before_batch=self._remove_delivered)
+        return FedQuery(job(stream, following), feed, options)
+
+    def _remove_delivered(self) -> None:
+        """Remove this run's older fetches. A stream fails if a folder vanishes while it is being listed."""
+        while len(self._made) > 2:
+            self._made.pop(0).remove()
 
 
 class FedQuery:

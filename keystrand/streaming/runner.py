@@ -27,6 +27,7 @@ class StreamOptions:
     state_partitions: the parallelism of the state, by default the session's shuffle partitions. It is fixed by
         the first start; to change it, restore a snapshot into a new checkpoint.
     poll_s: how long a source that has to be asked, such as Kinesis, rests after it has caught up.
+    before_batch: called before each micro-batch is delivered, at a time when no source is looking for input.
     """
 
     checkpoint: str
@@ -34,6 +35,7 @@ class StreamOptions:
     interval: str = "0 seconds"
     state_partitions: int | None = None
     poll_s: float = 2.0
+    before_batch: Callable[[], None] | None = None
 
 
 def start_stream(
@@ -47,6 +49,8 @@ def start_stream(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         job_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if options.before_batch:
+            options.before_batch()
         try:
             if cache:
                 # Filling the cache first keeps readers that start together from each computing the batch.

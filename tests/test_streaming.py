@@ -2,7 +2,6 @@
 
 import itertools
 import os
-import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -33,7 +32,7 @@ from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.silences import SILENCE_KEY, silence_changes
 from keystrand.streaming.snapshots import Snapshot
 from keystrand.streaming.supervisor import Supervisor
-from keystrand.workspace import new_folder
+from keystrand.workspace import Scratch, new_folder
 from tests.support import Recorder, assert_matches_sql, assert_rows, tuples
 
 NAN = float("nan")
@@ -117,19 +116,21 @@ def test_a_backlog_arrives_whole_in_limited_batches_however_old_its_files_are(sp
     assert list(map(len, sink.writes)) == [1, 2, 2, 1]
 
 
-def test_a_spool_may_lose_delivered_fetches_while_its_stream_looks_for_new_ones(spark, tmp_path):
-    spool, sink = Spool(spark, str(tmp_path), "id bigint"), Recorder("id")
+def test_a_spool_drops_old_fetches_only_within_a_batch_so_never_during_a_listing(spark, tmp_path, monkeypatch):
+    spool, sink, remove, batches = Spool(spark, str(tmp_path), "id bigint"), Recorder("id"), Scratch.remove, []
+
+    def noting_the_batch(folder):
+        if "/fetch-" in folder.path:
+            batches.append(spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+        remove(folder)
 
     def feed():
-        for number in range(3000):
-            (emptied := tmp_path / "spool" / f"fetch-{number}").mkdir()
-            time.sleep(0.001)
-            emptied.rmdir()
-        yield spool.add(spark.range(1), lambda _: {"after": 0})
+        return (spool.add(spark.range(n, n + 1), lambda _: {"after": n}) for n in range(5))
 
+    monkeypatch.setattr(Scratch, "remove", noting_the_batch)
     options = StreamOptions(str(tmp_path), drain=True)
     spool.start(lambda rows, options: start_stream(rows, sink.write, options), options, feed).awaitTermination()
-    assert sink.writes == [[0]]
+    assert sink.writes == [[n] for n in range(5)] and batches == ["2", "3", "4"]
 
 
 def test_a_replay_writes_no_more_files_per_batch_than_there_are_cores(spark):
