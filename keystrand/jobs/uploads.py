@@ -10,7 +10,7 @@ from keystrand.operators.readings import READING_COLUMNS, parse_uploads
 from keystrand.operators.scan import row_number, scan
 from keystrand.sinks.fan_out import together
 from keystrand.sources.uploads import Uploads
-from keystrand.workspace import Folder, materialize, publishing
+from keystrand.workspace import Folder, materialized, publishing
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,17 @@ class ReadingStore:
         if loads and files.isEmpty():
             return
         first_seq = self.readings().count() if loads else 0
-        parsed = materialize(parse_uploads(files), "parsed-uploads")
-        is_reading = F.col("problem").isNull()
-        numbered = scan(parsed.where(is_reading), [], ["file_id", "pos"], {"number": row_number()})
-        seq = F.col("number") - 1 + first_seq
-        parts = {
-            "readings": numbered.select("file_id", "pos", seq.alias("seq"), *READING_COLUMNS),
-            "quarantine": parsed.where(~is_reading).drop(*READING_COLUMNS),
-            "files": files.select("file_id", "file_name"),
-        }
-        with publishing(self.spark, self.path, f"load-{loads}") as draft:
+        is_reading, seq = F.col("problem").isNull(), F.col("number") - 1 + first_seq
+        with (
+            materialized(parse_uploads(files), "parsed-uploads") as parsed,
+            publishing(self.spark, self.path, f"load-{loads}") as draft,
+        ):
+            numbered = scan(parsed.where(is_reading), [], ["file_id", "pos"], {"number": row_number()})
+            parts = {
+                "readings": numbered.select("file_id", "pos", seq.alias("seq"), *READING_COLUMNS),
+                "quarantine": parsed.where(~is_reading).drop(*READING_COLUMNS),
+                "files": files.select("file_id", "file_name"),
+            }
             together(self.spark, [partial(rows.write.parquet, f"{draft}/{part}") for part, rows in parts.items()])
 
     def readings(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders that every executor can reach, and the few file operations that jobs need on them."""
 
+import atexit
 import functools
 import logging
 import tempfile
@@ -8,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -76,6 +78,36 @@ class Scratch(Folder):
         self._files.delete(self._path, True)
 
 
+class Intermediate(Scratch):
+    """A table in the shared folder that only this process knows of. It is removed at exit, if not before."""
+
+    _remaining: set["Intermediate"] = set()
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark)}/{purpose}")
+        self._remaining.add(self)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back, so that losing an executor repeats nothing."""
+        rows.write.parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        super().remove()
+        self._remaining.discard(self)
+
+    @classmethod
+    def _remove_remaining(cls) -> None:
+        try:
+            for table in list(cls._remaining):
+                table.remove()
+        except (Py4JError, OSError) as error:
+            log.warning("%d intermediate tables stay in the shared folder: %s", len(cls._remaining), error)
+
+
+atexit.register(Intermediate._remove_remaining)
+
+
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden folder to write to, which becomes ``parent/name`` once the block has succeeded."""
@@ -96,10 +128,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that losing an executor repeats nothing."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """``rows`` as an ``Intermediate`` table that lasts as long as this process, for results that are read later."""
+    return Intermediate(rows.sparkSession, purpose).store(rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``rows`` as an ``Intermediate`` table that lasts as long as a ``with`` block."""
+    table = Intermediate(rows.sparkSession, purpose)
+    try:
+        yield table.store(rows)
+    finally:
+        table.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
