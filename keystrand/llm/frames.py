@@ -13,20 +13,18 @@ from pyspark.sql.types import StructType
 from keystrand.llm.arrays import byte_lengths, pieces
 from keystrand.operators.skew import salted_join
 from keystrand.session import overriding
-from keystrand.workspace import Scratch, shared_folder
+from keystrand.workspace import Intermediate
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_INTERMEDIATE: ContextVar[list[Scratch]] = ContextVar("intermediate tables")
+_INTERMEDIATE: ContextVar[list[Intermediate]] = ContextVar("intermediate tables")
 
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, and let Spark release the shuffle files behind it."""
-    spark = rows.sparkSession
-    folder = Scratch(spark, f"{shared_folder(spark)}/{purpose}")
-    _INTERMEDIATE.get([]).append(folder)
-    with overriding(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = Intermediate(rows.sparkSession, purpose)
+    _INTERMEDIATE.get([]).append(table)
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        return table.store(rows)
 
 
 def saved_result[**Arguments](build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
@@ -34,7 +32,7 @@ def saved_result[**Arguments](build: Callable[Arguments, DataFrame]) -> Callable
 
     @functools.wraps(build)
     def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
-        made: list[Scratch] = []
+        made: list[Intermediate] = []
         try:
             outer = _INTERMEDIATE.set(made)
             try:
@@ -43,8 +41,8 @@ def saved_result[**Arguments](build: Callable[Arguments, DataFrame]) -> Callable
                 _INTERMEDIATE.reset(outer)
             return saved(result, build.__name__.lstrip("_"))
         finally:
-            for folder in made:
-                folder.remove()
+            for table in made:
+                table.remove()
 
     return run
 
