@@ -21,7 +21,8 @@ WINDOW_STRIDE = 24
 _HIDDEN = 12
 _FOLDS = 8
 _TEXTS_PER_LABEL_AND_STEP = 12
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
+# Embeddings that move faster learn the words of mislabelled texts by heart, and then overrule the label evidence.
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.03
 _WINDOWS_AT_ONCE = 512
 _PIECE_BYTES = 2 << 20
 _SAMPLE = pa.schema({"key": pa.binary(), "label": pa.int32(), "text": pa.string()})

@@ -52,6 +52,21 @@ def test_characters_raise_the_score_of_an_unseen_form(model):
     assert unseen > 10 * plain
 
 
+def test_rare_forms_of_an_insult_are_learned_despite_wrong_labels():
+    # A made-up language whose insults are many rare forms of one stem.
+    rng, syllables = random.Random(7), [first + second for first in "bdgklmnst" for second in "aeiou"]
+
+    def word() -> str:
+        return "".join(rng.choices(syllables, k=rng.randint(1, 2)))
+
+    truth = np.arange(1600) % 5 == 0
+    texts = [[word() for _ in range(rng.randint(20, 120))] + [f"zorb{word()}"] * int(is_toxic) for is_toxic in truth]
+    texts = pa.array([" ".join(rng.sample(words, len(words))) for words in texts])
+    labels = np.array([is_toxic ^ (rng.random() < 0.05) for is_toxic in truth[:600]], int)
+    scores = fit(texts[:600], labels, log_odds=-1.4, steps=300, seed=0).scores(texts[600:])
+    assert ((scores >= 0.5) != truth[600:]).sum() <= 10
+
+
 def test_odd_texts_have_defined_scores(table, model):
     texts = [None, "", " …!? ", "grumph", "grumph", "🙂" * 3000]
     scored = score_toxicity(table(list(enumerate(texts)), DOCS), model)
