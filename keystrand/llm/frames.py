@@ -16,6 +16,8 @@ from keystrand.session import overriding
 from keystrand.workspace import Intermediate
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Every task holds several copies of a batch outside the heap, and the operators work in smaller pieces anyway.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 _INTERMEDIATE: ContextVar[list[Intermediate]] = ContextVar("intermediate tables")
 
 
@@ -23,7 +25,7 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, and let Spark release the shuffle files behind it."""
     table = Intermediate(rows.sparkSession, purpose)
     _INTERMEDIATE.get([]).append(table)
-    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES | _SMALL_BATCHES):
         return table.store(rows)
 
 
