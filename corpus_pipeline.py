@@ -1,9 +1,10 @@
 """From raw documents to token ids: filter, de-duplicate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the session's shared folder and read
-again as the next stage's ``docs``, so a failure never repeats an earlier stage's work.
+again as the next stage's ``docs``, so a lost executor never repeats an earlier stage's work. With ``--stages``
+the results are kept in a folder of your own, and a job that is started again goes on after the last finished stage.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]
 """
 
 import argparse
@@ -22,6 +23,7 @@ from keystrand.llm.toxicity import score_toxicity, train_toxicity
 from keystrand.llm.words import WORD
 from keystrand.session import get_session
 from keystrand.sources.tables import spread
+from keystrand.workspace import Folder, publishing
 
 DOCUMENT_COLUMNS = columns_of("documents")
 
@@ -89,12 +91,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result under its name in ``folder``, and skip the stages that are there.
+
+    A result appears only once it is whole. Nothing is replaced, so other tables need another folder.
+    """
+    docs = load(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = Folder(spark, f"{folder}/{name}")
+        if not result.exists():
+            with publishing(spark, folder, name) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(result.path)
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--stages", help="a shared folder that keeps each stage's result, to resume from")
     args = parser.parse_args()
-    run(get_session("corpus pipeline"), args.tables).write.parquet(args.output)
+    spark = get_session("corpus pipeline")
+    encoded = resume(spark, args.tables, args.stages) if args.stages else run(spark, args.tables)
+    encoded.write.parquet(args.output)
 
 
 if __name__ == "__main__":
