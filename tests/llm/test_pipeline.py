@@ -62,3 +62,22 @@ def test_each_stage_takes_effect_on_odd_documents_with_clashing_columns(spark, w
 def test_no_documents_give_no_rows(spark, write_tables):
     encoded = corpus_pipeline.run(spark, write_tables([], []))
     assert encoded.isEmpty() and encoded.columns == ["doc_id", "lang", "source", "n_tokens", "ids", "decoded_sha256"]
+
+
+def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, write_tables, tmp_path, monkeypatch):
+    folder, kept, calls = write_tables([(n, "an be", "en", "src1", 5) for n in range(4)], []), tmp_path / "stages", []
+
+    def steady(_spark, docs, _folder):
+        calls.append("steady")
+        return docs.where("doc_id > 0")
+
+    def flaky(_spark, docs, _folder):
+        calls.append("flaky")
+        return docs.where("doc_id > 1" if calls.count("flaky") > 1 else "assert_true(doc_id < 3, 'lost') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("steady", steady), ("flaky", flaky)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, folder, str(kept))
+    assert [path.name for path in kept.iterdir()] == ["steady"]
+    assert sorted(row.doc_id for row in corpus_pipeline.resume(spark, folder, str(kept)).collect()) == [2, 3]
+    assert calls == ["steady", "flaky", "flaky"]
