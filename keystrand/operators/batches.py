@@ -55,7 +55,7 @@ def to_records(batch: pa.RecordBatch) -> list[dict]:
 
 def to_values(column: pa.Array) -> list:
     """A column as Python values. Plain types go through NumPy, which is several times faster."""
-    if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type) or pa.types.is_boolean(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
         values = column.fill_null(0).to_numpy().astype(object)

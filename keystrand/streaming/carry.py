@@ -8,7 +8,9 @@ stands for the key's earlier batches. A micro-batch is then its new rows plus th
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import to_values
 from keystrand.operators.keyed import Summand
+from keystrand.operators.processor_runs import KEY
 from keystrand.operators.scan import scan, sum_of_key, sum_so_far
-from keystrand.streaming.state import Entry, Item, as_items, read_entries, through_state
+from keystrand.streaming.state import Entries, Groups, ascending, read_entries, through_state
 
 IS_NEW = "is_new"
 
-# What a summary row does to its key's state. Of a key's rows, the one with the highest role is kept.
+# What a summary row does to its key's state. Of a key's new rows, the one with the highest role is kept.
 _RESTORES, _READS, _STORES = 0, 1, 2
 _EXACT_JSON = {
     "timeZone": "UTC",
@@ -60,14 +62,16 @@ def carry_latest(
         # As JSON, a stored row can be read back without Python.
         packed = F.to_json(F.struct(*keys, *values), _EXACT_JSON).cast("binary")
         ranks = [F.col(name).alias(f"by{i}") for i, name in enumerate(order)]
-        summary = rows.select(key_text(keys).alias("key"), packed.alias("row"), role.alias("role"), *ranks)
-        return as_items(summary.where(F.col("role").isNotNull()), _last_of_each_key)
+        summary = rows.select(key_text(keys).alias(KEY), packed.alias("row"), role.alias("role"), *ranks)
+        return summary.where(F.col("role").isNotNull()).withColumn(IS_NEW, F.col("role") != _RESTORES)
 
     role = F.when(F.lit(True) if stores is None else stores, _STORES)
     items = summaries(stream, role if reads is None else role.when(reads, _READS), order)
     if initial is not None:
-        items = items.union(summaries(initial, F.lit(_RESTORES), ()))
-    return _with_carried(stream, _unpack(through_state(items, _swap_row, "value binary"), remembered))
+        items = items.unionByName(summaries(initial, F.lit(_RESTORES), ()), allowMissingColumns=True)
+    ranks = items.drop(KEY, "row", IS_NEW).columns
+    carried = through_state(items, ranks, _swap_rows, "value binary", partial(_last_of_each, [KEY, IS_NEW], ranks))
+    return _with_carried(stream, _unpack(carried, remembered))
 
 
 def read_latest(spark: SparkSession, checkpoint: str, schema: StructType | str) -> DataFrame:
@@ -82,9 +86,10 @@ def carry_entries(stream: DataFrame, key: str, order: str, entries: str) -> Data
     that list is null it only reads. The carried row has the ``order`` of the last row that put anything.
     """
     puts = stream.select(key, order, F.posexplode_outer(entries).alias("pos", "entry")).select(
-        F.to_json(F.array(key, "entry.tag")).alias("key"), F.col("entry.val").alias("row"), order, F.zeroifnull("pos")
+        key_text([key]).alias(KEY), "entry.tag", "entry.val", F.col(order).alias("at"), F.zeroifnull("pos").alias("pos")
     )
-    carried = through_state(as_items(puts, _last_of_each_tag), _swap_entries, "value string")
+    ranks = ["at", "pos"]
+    carried = through_state(puts, ranks, _swap_entries, "value string", partial(_last_of_each, [KEY, "tag"], ranks))
     unpacked = _unpack(carried, stream.select(key, order, entries).toDF("key", "at", "entries").schema)
     return _with_carried(stream, unpacked.toDF(key, order, entries))
 
@@ -156,38 +161,34 @@ def _unpack(packed: DataFrame, schema: StructType | str) -> DataFrame:
     return packed.select(F.from_json(F.col("value").cast("string"), schema, _EXACT_JSON).alias("row")).select("row.*")
 
 
-def _last_of_each_key(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
-    ranks = block.drop_columns(["key", "row"])
-    in_order = pc.sort_indices(ranks, [(name, "ascending") for name in ranks.column_names])
-    keys = block["key"].combine_chunks().dictionary_encode().indices
-    places = pa.table({"key": keys.take(in_order), "at": in_order})
-    last = places.group_by("key", use_threads=False).aggregate([("at", "last")])
-    for batch in block.take(last["at_last"]).to_batches():
-        yield from ((key, [(tuple(rank), row)]) for key, row, *rank in zip(*map(to_values, batch.columns)))
-
-
-def _swap_row(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
-    """Hand out the stored row of a key that a micro-batch touches, and store that batch's last one."""
-    last_by_role = {rank[0]: row for rank, row in items}
-    restored = last_by_role.pop(_RESTORES, None)
-    before = entry.value or restored
-    entry.save(last_by_role.get(_STORES, before))
-    if before and last_by_role:
-        yield (before,)
-
-
-def _last_of_each_tag(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
-    for name, ((rank, value),) in _last_of_each_key(block):
-        key, tag = json.loads(name)
-        yield json.dumps(key), [(rank, {"tag": tag, "val": value})]
-
-
-def _swap_entries(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
-    """Hand out a key's stored entries, and store them with a micro-batch's puts applied."""
-    if entry.value:
-        yield (entry.value.decode(),)
-    if puts := [(rank, put) for rank, put in items if put["tag"] is not None]:
-        before = json.loads(entry.value)["entries"] if entry.value else []
-        latest = {put["tag"]: put for put in (*before, *(put for _, put in puts))}
-        (at, _), _ = puts[-1]
-        entry.save(json.dumps({"key": json.loads(entry.key), "at": at, "entries": [*latest.values()]}).encode())
+def _last_of_each(groups: Sequence[str], order: Sequence[str], block: pa.Table) -> pa.Table:
+    last_first = pc.sort_indices(block, ascending(order)).to_numpy()[::-1]
+    numbers = np.zeros(block.num_rows, np.int64)
+    for name in groups:
+        encoded = block[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers = numbers * len(encoded.dictionary) + encoded.indices.to_numpy()
+    return block.take(last_first[np.unique(numbers[last_first], return_index=True)[1]])
+
+
+def _swap_rows(entries: Entries, groups: Groups) -> Iterator[tuple]:
+    """Hand out the stored row of each key that a micro-batch touches, and store that batch's last one."""
+    for key, summaries in groups:
+        last_by_role = {role: row for _, row, role, *_ in summaries}
+        restored = last_by_role.pop(_RESTORES, None)
+        before = entries.get(key) or restored
+        if after := last_by_role.get(_STORES, before):
+            entries.put(key, after)
+        if before and last_by_role:
+            yield (before,)
+
+
+def _swap_entries(entries: Entries, groups: Groups) -> Iterator[tuple]:
+    """Hand out each key's stored entries, and store them with a micro-batch's puts applied."""
+    for key, rows in groups:
+        if saved := entries.get(key):
+            yield (saved.decode(),)
+        if puts := [(at, {"tag": tag, "val": value}) for _, tag, value, at, _ in rows if tag is not None]:
+            before = json.loads(saved)["entries"] if saved else []
+            latest = {put["tag"]: put for put in (*before, *(put for _, put in puts))}
+            at, _ = puts[-1]
+            entries.put(key, json.dumps({"key": json.loads(key)[0], "at": at, "entries": [*latest.values()]}).encode())

@@ -1,10 +1,12 @@
 """Running a caller's ``KeyedProcessor`` on a stream, with its maps in Spark's state store."""
 
 import itertools
+import operator
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +21,17 @@ from keystrand.operators.user_code import flat_map_records
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.snapshots import Snapshot
-from keystrand.streaming.state import Entry, Item, as_items, read_entries, through_state
+from keystrand.streaming.state import Condense, Entries, Groups, ascending, read_entries, through_state
 
 # A snapshot has a row for each key and map, with the map's declared type and its pickled entries.
 PROCESSOR_STATE = "key string, name string, type string, entries binary"
 
-_BLOCK_ROWS = 100_000
 _RESULTS_PER_PACK = 256
-_RESTORED = ()
+_RECORDS_AT_ONCE = 4096
+_KEYS_PER_CHECK = 256
+_FEW_RECORDS = 32
+# A row that is no record restores the named map to its ``STATE``.
+_IS_RECORD, _MAP = "_is_record", "_map"
 
 
 def start_processor(
@@ -56,13 +61,14 @@ def start_processor(
         stream, restored = restore.unread(stream, options.checkpoint), _restored_maps(restore, types, may_drop)
     keyed = stream.withColumn(KEY, key_text(keys))
     if not isinstance(processor, LookupProcessor):
-        packs = _through_maps(keyed, order, processor, restored, _all_records, _process_in_turn)
+        packs = _through_maps(keyed, order, processor, restored, _process_in_turn)
         return start_stream(_unpack(packs, schema), sink.write, options)
 
     def deliver(batch: DataFrame, label: str) -> None:
         sink.write(run_processor(batch, processor, order, schema), label)
 
-    opening = _through_maps(keyed, order, processor, restored, _last_puts, _apply_puts).toDF(KEY, STATE)
+    last_puts = partial(_last_puts, processor, stream.columns, order)
+    opening = _through_maps(keyed, order, processor, restored, _apply_puts, last_puts).toDF(KEY, STATE)
     return start_stream(keyed.unionByName(opening, allowMissingColumns=True), deliver, options, cache=True)
 
 
@@ -76,31 +82,36 @@ def saved_maps(spark: SparkSession, checkpoint: str) -> DataFrame:
     return flat_map_records(read_entries(spark, checkpoint), maps_of, PROCESSOR_STATE).drop("emit_idx")
 
 
-def _all_records(_ready: KeyedProcessor, _state: KeyState, records: list[Item]) -> list[Item]:
-    return records
-
-
 def _process_in_turn(ready: KeyedProcessor, _state: KeyState, records: Iterable[dict]) -> Iterator[tuple]:
     return itertools.batched((result for record in records for result in ready.process(record)), _RESULTS_PER_PACK)
 
 
-def _last_puts(ready: KeyedProcessor, state: KeyState, records: list[Item]) -> list[Item]:
-    """Only the last put of each entry has to be shuffled. A key without any still has to ask for its maps."""
-    puts = {}
-    for rank, record in records:
+def _last_puts(processor: LookupProcessor, fields: list[str], order: Sequence[str], block: pa.Table) -> pa.Table:
+    """Of a frequent key, only the last record to put each entry matters, and one that asks for the maps.
+
+    Passing on all records of the other keys is cheaper than asking the processor about each.
+    """
+    keys = block[KEY].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_asked = block[_IS_RECORD].to_numpy() & (np.bincount(keys)[keys] > _FEW_RECORDS)
+    if not is_asked.any():
+        return block
+    asked, (ready, state), last = block.filter(is_asked).sort_by(ascending(order)), set_up(processor), {}
+    batches = asked.to_batches(_RECORDS_AT_ONCE)
+    records = (pair for batch in batches for pair in zip(to_values(batch[KEY]), to_records(batch.select(fields))))
+    for at, (key, record) in enumerate(records):
         ready.store(record)
+        last[key] = at
         for name, entries in state.maps.items():
             while entries:
-                key, value = entries.popitem()
-                puts[name, key] = rank, (name, key, value)
-    return list(puts.values()) or [(records[0][0], None)]
+                last[key, name, entries.popitem()[0]] = at
+    return pa.concat_tables([block.filter(~is_asked), asked.take(sorted(set(last.values())))])
 
 
-def _apply_puts(_ready: KeyedProcessor, state: KeyState, puts: Iterable[tuple | None]) -> Iterator[dict]:
+def _apply_puts(ready: LookupProcessor, state: KeyState, records: Iterable[dict]) -> Iterator[dict]:
     """Hand out the maps as they were before the micro-batch, which is then processed like a table."""
     yield state.maps
-    for name, key, value in filter(None, puts):
-        state.maps[name][key] = value
+    for record in records:
+        ready.store(record)
 
 
 def _through_maps(
@@ -108,40 +119,38 @@ def _through_maps(
     order: Sequence[str],
     processor: KeyedProcessor,
     restored: DataFrame | None,
-    condense: Callable[[KeyedProcessor, KeyState, list[Item]], list[Item]],
-    advance: Callable[[KeyedProcessor, KeyState, Iterable], Iterable],
+    advance: Callable[[KeyedProcessor, KeyState, Iterable[dict]], Iterable],
+    condense: Condense = lambda block: block,
 ) -> DataFrame:
-    """Bring each key's records to its saved maps in two steps, both given a ready processor and its state.
+    """Bring each key's records, or those that ``condense`` leaves, to its saved maps.
 
-    ``condense`` runs before the shuffle on some of a key's records, sorted. ``advance`` gets what all those calls
-    left, in order and with the saved maps loaded, and what it yields is returned pickled as ``packed``.
+    ``advance`` gets them in order, with a ready processor whose state shows those maps. What it yields is returned
+    pickled as ``packed``.
     """
-    types = _map_types(processor)
+    types, fields = _map_types(processor), keyed.drop(KEY).columns
     _, arrow_type = declared(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
 
-    def before_shuffle(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
-        (ready, state), by_key = set_up(processor), defaultdict(list)
-        for batch in block.sort_by([(name, "ascending") for name in order]).to_batches():
-            items = zip(zip(*(to_values(batch[name]) for name in order)), to_records(batch.drop_columns(KEY)))
-            for key, item in zip(to_values(batch[KEY]), items):
-                by_key[key].append(item)
-        return ((key, condense(ready, state, records)) for key, records in by_key.items())
-
-    def with_maps(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
-        ready, state = set_up(processor)
-        if entry.value:
-            state.switch_to({name: entries for name, (_, entries) in pickle.loads(entry.value).items()})
-        for is_restored, group in itertools.groupby(items, lambda item: item[0] == _RESTORED):
-            payloads = (payload for _, payload in group)
-            if is_restored:
-                state.switch_to({name: pickle.loads(entries) for name, entries in payloads})
-            else:
-                yield from ((entry.key, pickle.dumps(result)) for result in advance(ready, state, payloads))
-        check_records([[list(entries.items()) for entries in state.maps.values()]], arrow_type)
-        entry.save(pickle.dumps({name: (types[name], entries) for name, entries in state.maps.items()}))
-
-    items = as_items(keyed, before_shuffle, _BLOCK_ROWS)
-    return through_state(items if restored is None else items.union(restored), with_maps, "key string, packed binary")
+    def with_maps(stored: Entries, groups: Groups) -> Iterator[tuple]:
+        (ready, state), unchecked = set_up(processor), []
+        for key, rows in groups:
+            saved = pickle.loads(value) if (value := stored.get(key)) else {}
+            state.switch_to({name: entries for name, (_, entries) in saved.items()})
+            for is_record, group in itertools.groupby(rows, operator.itemgetter(-1)):
+                if is_record:
+                    records = (dict(zip(fields, row)) for row in group)
+                    yield from ((key, pickle.dumps(result)) for result in advance(ready, state, records))
+                else:
+                    state.switch_to({name: pickle.loads(entries) for *_, name, entries, _ in group})
+            stored.put(key, pickle.dumps({name: (types[name], entries) for name, entries in state.maps.items()}))
+            unchecked.append(tuple(list(entries.items()) for entries in state.maps.values()))
+            if len(unchecked) == _KEYS_PER_CHECK:
+                check_records(unchecked, arrow_type)
+                unchecked = []
+        check_records(unchecked, arrow_type)
+
+    rows = keyed if restored is None else keyed.unionByName(restored, allowMissingColumns=True)
+    rows = rows.withColumn(_IS_RECORD, F.lit(True) if restored is None else F.col(_MAP).isNull())
+    return through_state(rows, [_IS_RECORD, *order], with_maps, "key string, packed binary", condense)
 
 
 def _map_types(processor: KeyedProcessor) -> dict[str, str]:
@@ -155,11 +164,7 @@ def _restored_maps(snapshot: Snapshot, types: dict[str, str], may_drop: Collecti
     kept = [name for name, kind in saved.items() if types.get(name) == kind]
     if lost := sorted(saved.keys() - {*kept, *may_drop}):
         raise ValueError(f"restoring {snapshot.name} would drop the saved maps {lost}; name them in may_drop to do so")
-
-    def as_restored(block: pa.Table) -> Iterator[tuple[str, list[Item]]]:
-        return ((row["key"], [(_RESTORED, (row["name"], row["entries"]))]) for row in block.to_pylist())
-
-    return as_items(snapshot.as_stream().where(F.col("name").isin(kept)), as_restored, _BLOCK_ROWS)
+    return snapshot.as_stream().where(F.col("name").isin(kept)).select("key", "name", "entries").toDF(KEY, _MAP, STATE)
 
 
 def _unpack(packs: DataFrame, schema: StructType | str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import itertools
 import json
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keystrand.functions.numbers import HOUR_MS, floor_to
-from keystrand.operators.batches import to_values
-from keystrand.streaming.state import Entry, Item, as_items, through_state
+from keystrand.operators.processor_runs import KEY
+from keystrand.streaming.state import BUCKET, Entries, Groups, through_state
 
 SILENCE_KEY = ("sensor_id", "from_ms")
 
@@ -28,28 +27,24 @@ def silence_changes(readings: DataFrame, longer_than_ms: int = 6 * HOUR_MS) -> D
     Both grow with the time that a sensor's clock has covered, by a span per period at most, not with its rows.
     """
 
-    def revise(entry: Entry, items: Iterator[Item]) -> Iterator[tuple]:
-        revision, saved = json.loads(entry.value) if entry.value else (0, [])
-        spans = _merge({*map(tuple, saved), *(span for span, _ in items)}, longer_than_ms)
-        entry.save(json.dumps([revision + 1, spans]).encode())
-        sensor, before, after = entry.key, _gaps(saved), _gaps(spans)
-        yield from ((sensor, start, end, revision, False) for start, end in after.items() if before.get(start) != end)
-        yield from ((sensor, start, end, revision, True) for start, end in before.items() if start not in after)
+    def revise(entries: Entries, groups: Groups) -> Iterator[tuple]:
+        for sensor, rows in groups:
+            revision, saved = json.loads(stored) if (stored := entries.get(sensor)) else (0, [])
+            spans = _merge({*map(tuple, saved), *((first, last) for *_, first, last in rows)}, longer_than_ms)
+            entries.put(sensor, json.dumps([revision + 1, spans]).encode())
+            old, new = _gaps(saved), _gaps(spans)
+            yield from ((sensor, start, end, revision, False) for start, end in new.items() if old.get(start) != end)
+            yield from ((sensor, start, end, revision, True) for start, end in old.items() if start not in new)
 
     timed = readings.where(F.col("sensor_id").isNotNull() & F.col("event_ms").isNotNull())
-    periods = timed.select("sensor_id", "event_ms", floor_to(F.col("event_ms"), longer_than_ms).alias("period"))
-    return through_state(as_items(periods, _spans_per_period), revise, _CHANGES)
+    points = timed.select("sensor_id", floor_to(F.col("event_ms"), longer_than_ms), "event_ms", "event_ms")
+    return through_state(points.toDF(KEY, "period", "first", "last"), (), revise, _CHANGES, _spans_per_period)
 
 
-def _spans_per_period(block: pa.Table) -> Iterable[tuple[str, list[Item]]]:
+def _spans_per_period(block: pa.Table) -> pa.Table:
     """No silence fits inside a period, so a sensor's first and last reading in it say all that matters."""
-    periods = block.group_by(["sensor_id", "period"], use_threads=False)
-    spans = periods.aggregate([("event_ms", "min"), ("event_ms", "max")])
-    by_sensor = defaultdict(list)
-    for batch in spans.select(["sensor_id", "event_ms_min", "event_ms_max"]).to_batches():
-        for sensor, first, last in zip(*map(to_values, batch.columns)):
-            by_sensor[sensor].append(((first, last), None))
-    return by_sensor.items()
+    spans = block.group_by([BUCKET, KEY, "period"], use_threads=False).aggregate([("first", "min"), ("last", "max")])
+    return spans.select([KEY, "period", "first_min", "last_max", BUCKET]).rename_columns(block.column_names)
 
 
 def _merge(spans: Iterable[Span], longer_than_ms: int) -> list[Span]:

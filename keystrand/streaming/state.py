@@ -1,14 +1,17 @@
-"""The one layout in which streams keep Python-made state: an entry per key, in a map per bucket of keys.
+"""The one layout in which streams keep Python-made state: an entry per key, in pages per bucket of keys.
 
-Python is called once for each bucket rather than for each key, yet a micro-batch reads and writes only the entries of
-the keys that it holds. Entries never expire.
+Each row handed to a stateful Python function, and each request that it makes to the state store, costs far more than
+the work on one key. So rows travel in Arrow packs per bucket, and entries are read and written a page at a time. A
+micro-batch touches only the pages of the keys that it holds. Entries never expire.
 """
 
 import itertools
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.shuffle import ExternalSorter
@@ -17,84 +20,186 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructType
 
-from keystrand.operators.batches import declared, in_blocks, to_batches
+from keystrand.operators.batches import declared, to_batches, to_values
+from keystrand.operators.keyed import last_per_key
+from keystrand.operators.processor_runs import KEY
 
 # Checkpoints depend on this number, and no more tasks than this can share the state.
 BUCKETS = 1024
+BUCKET = "_bucket"
 
 _ENTRIES = "entries"
+_HEAD = -1
+_HEAD_BYTES = 1 << 10
+_PAGE_BYTES = 64 << 10
+_BLOCK_BYTES = 8 << 20
 _SORT_MEMORY_MB = 512
-_RESULTS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 1024
 
-# An item is a rank, which orders it among its key's items, and anything that can be pickled.
-Item = tuple[tuple, object]
+# Each key of a bucket with its rows, as tuples and in order.
+Groups = Iterator[tuple[str, Iterator[tuple]]]
+Condense = Callable[[pa.Table], pa.Table]
 
 
-class Entry:
-    """What is stored for one key; ``value`` is None at first."""
+class Entries:
+    """What is stored for the keys of one bucket.
 
-    def __init__(self, entries: MapState, key: str):
-        found = entries.getValue((key,))
-        self._entries, self.key, self.value = entries, key, None if found is None else bytes(found[0])
+    Keys are hashed to pages, whose number grows with the entries. The latest changes wait in a small head, so that a
+    batch with few keys rewrites no page.
+    """
 
-    def save(self, value: bytes | None) -> None:
-        if value != self.value:
-            self._entries.updateValue((self.key,), (value,))
-            self.value = value
+    def __init__(self, stored: MapState):
+        self._stored, self._pages, self._is_changed = stored, {}, False
+        self._page_count, self._bytes, self._recent = self._read(_HEAD) or (1, 0, {})
+        if self._bytes == _size(self._recent):
+            # The head has every entry, so a small bucket needs no second request.
+            self._pages[0] = {}
 
+    def get(self, key: str) -> bytes | None:
+        return self._recent[key] if key in self._recent else self._page(self._place(key)).get(key)
 
-def as_items(
-    rows: DataFrame, condense: Callable[[pa.Table], Iterable[tuple[str, list[Item]]]], block_rows: int = 500_000
-) -> DataFrame:
-    """Reduce blocks of rows to keys and their items within each task, which ``groupBy`` cannot do without state.
+    def put(self, key: str, value: bytes) -> None:
+        if value != (before := self.get(key)):
+            self._bytes += len(value) + (len(key) if before is None else -len(before))
+            self._recent[key], self._is_changed = value, True
 
-    Items travel pickled, so that pandas neither merges null with NaN nor rounds large integers.
-    """
-    spark_type, arrow_type = declared("key string, items binary")
+    def save(self) -> None:
+        if self._is_changed:
+            if _size(self._recent) > _HEAD_BYTES:
+                self._move_to_pages()
+            self._write(_HEAD, (self._page_count, self._bytes, self._recent))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = itertools.chain.from_iterable(map(condense, in_blocks(batches, block_rows)))
-        return to_batches(((key, pickle.dumps(items)) for key, items in found), arrow_type)
+    def _move_to_pages(self) -> None:
+        moving, changed, self._recent = self._recent, set(), {}
+        if self._bytes > self._page_count * _PAGE_BYTES:
+            moving = dict(entry for number in range(self._page_count) for entry in self._page(number).items()) | moving
+            changed.update(range(self._page_count))
+            self._page_count = 2 * self._bytes // _PAGE_BYTES
+            self._pages = {number: {} for number in range(self._page_count)}
+        for key, value in moving.items():
+            changed.add(number := self._place(key))
+            self._page(number)[key] = value
+        for number in changed:
+            self._write(number, self._pages[number])
 
-    return rows.mapInArrow(run, spark_type)
+    def _place(self, key: str) -> int:
+        return zlib.crc32(key.encode()) % self._page_count
+
+    def _page(self, number: int) -> dict[str, bytes]:
+        if number not in self._pages:
+            self._pages[number] = self._read(number) or {}
+        return self._pages[number]
+
+    def _read(self, number: int) -> object:
+        found = self._stored.getValue((number,))
+        return None if found is None else pickle.loads(found[0])
+
+    def _write(self, number: int, content: object) -> None:
+        self._stored.updateValue((number,), (pickle.dumps(content),))
+
+
+Advance = Callable[[Entries, Groups], Iterable[tuple]]
 
 
 def through_state(
-    items: DataFrame, advance: Callable[[Entry, Iterator[Item]], Iterable[tuple]], schema: str
+    rows: DataFrame, order: Sequence[str], advance: Advance, schema: str, condense: Condense = lambda block: block
 ) -> DataFrame:
-    """The rows that ``advance`` yields for each key of a micro-batch, given its entry and its items in rank order.
+    """What ``advance`` yields for each bucket of a micro-batch, given its entries and its rows by ``KEY`` in ``order``.
 
-    The items are sorted with Spark's external sort, so those of a hot key need not fit in memory.
+    ``condense`` reduces any block of rows to those that matter, and keeps their columns and their ``BUCKET``. It runs
+    before the shuffle, which ``groupBy`` cannot do without state, and again after it. What is left goes through
+    Spark's external sort, so the rows of a hot key need not fit in memory.
     """
     result_type = StructType.fromDDL(schema)
-    bucketed = items.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS))).groupBy("bucket")
-    return bucketed.transformWithStateInPandas(_Bucket(advance, result_type.names), result_type, "Update", "None")
+    packs = _pack(rows.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("smallint")), condense)
+    processor = _Bucket(rows.columns, [KEY, *order], condense, advance, result_type.names)
+    return packs.groupBy("bucket").transformWithStateInPandas(processor, result_type, "Update", "None")
 
 
 def read_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The ``key`` and ``value`` of every entry in a stopped job's checkpoint, which is only read."""
+    spark_type, arrow_type = declared("key string, value binary, is_recent boolean")
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for number, page in zip(to_values(batch["page"]), batch["value"]):
+                content, is_head = pickle.loads(page.as_py()), number == _HEAD
+                yield from ((*entry, is_head) for entry in (content[-1] if is_head else content).items())
+
     state = spark.read.format("statestore").option("stateVarName", _ENTRIES).load(checkpoint)
-    return state.select("user_map_key.key", "user_map_value.value")
+    pages = state.select("user_map_key.page", "user_map_value.value")
+    found = pages.mapInArrow(lambda batches: to_batches(entries(batches), arrow_type), spark_type)
+    return last_per_key(found, ["key"], ["is_recent"]).drop("is_recent")
+
+
+def ascending(names: Sequence[str]) -> list[tuple[str, str]]:
+    """Columns as Arrow's sort keys."""
+    return [(name, "ascending") for name in names]
+
+
+def _size(entries: dict[str, bytes]) -> int:
+    return sum(map(len, entries)) + sum(map(len, entries.values()))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches as tables that are bounded in bytes, however many and however wide the rows are."""
+    block, size = [], 0
+    for batch in filter(len, batches):
+        block.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= _BLOCK_BYTES:
+            full, block, size = pa.Table.from_batches(block).combine_chunks(), [], 0
+            yield full
+    if block:
+        yield pa.Table.from_batches(block).combine_chunks()
+
+
+def _pack(rows: DataFrame, condense: Condense) -> DataFrame:
+    """Rows in Arrow's own format, so that pandas neither merges null with NaN nor rounds large integers."""
+    spark_type, arrow_type = declared("bucket bigint, schema binary, pack binary")
+
+    def packs(batch: pa.RecordBatch) -> Iterator[tuple]:
+        schema = batch.schema.serialize().to_pybytes()
+        buckets, starts = (found.tolist() for found in np.unique(batch[BUCKET].to_numpy(), return_index=True))
+        for bucket, start, end in zip(buckets, starts, [*starts[1:], batch.num_rows]):
+            for at in range(start, end, _ROWS_AT_ONCE):
+                yield bucket, schema, batch.slice(at, min(end - at, _ROWS_AT_ONCE)).serialize().to_pybytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(condense, _blocks(batches)):
+            for batch in block.sort_by(BUCKET).to_batches():
+                yield from to_batches(packs(batch), arrow_type)
+
+    return rows.mapInArrow(run, spark_type)
+
+
+def _unpack(chunks: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        schema = pa.ipc.read_schema(pa.py_buffer(chunk["schema"].iat[0]))
+        yield from (pa.ipc.read_record_batch(pa.py_buffer(pack), schema) for pack in chunk["pack"].tolist())
 
 
 class _Bucket(StatefulProcessor):
-    def __init__(self, advance: Callable[[Entry, Iterator[Item]], Iterable[tuple]], names: list[str]):
-        self._advance, self._names = advance, names
+    def __init__(self, columns: list[str], ranks: list[str], condense: Condense, advance: Advance, names: list[str]):
+        self._columns, self._ranks, self._names = columns, ranks, names
+        self._condense, self._advance = condense, advance
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        key_type, value_type = StructType().add("key", "string"), StructType().add("value", "binary")
-        self._entries = handle.getMapState(_ENTRIES, key_type, value_type)
+        key_type, value_type = StructType().add("page", "integer"), StructType().add("value", "binary")
+        self._stored = handle.getMapState(_ENTRIES, key_type, value_type)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        parts = (part for chunk in rows for part in zip(chunk["key"].tolist(), chunk["items"].tolist()))
-        keyed = ((own_key, *item) for own_key, packed in parts for item in pickle.loads(packed))
-        in_order = ExternalSorter(_SORT_MEMORY_MB).sorted(keyed, key=operator.itemgetter(0, 1))
-        results = (
-            result
-            for own_key, items in itertools.groupby(in_order, operator.itemgetter(0))
-            for result in self._advance(Entry(self._entries, own_key), map(operator.itemgetter(1, 2), items))
-        )
-        for some in itertools.batched(results, _RESULTS_AT_ONCE):
+        entries, ranks = Entries(self._stored), list(map(self._columns.index, self._ranks))
+        in_order = ExternalSorter(_SORT_MEMORY_MB).sorted(self._tuples(rows), key=operator.itemgetter(*ranks))
+        results = self._advance(entries, itertools.groupby(in_order, operator.itemgetter(ranks[0])))
+        for some in itertools.batched(results, _ROWS_AT_ONCE):
             yield pd.DataFrame(some, columns=self._names, dtype=object)
+        entries.save()
+
+    def _tuples(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        """Arrow sorts each block, which leaves Python only runs to merge."""
+        for block in map(self._condense, _blocks(_unpack(chunks))):
+            for batch in block.select(self._columns).sort_by(ascending(self._ranks)).to_batches():
+                yield from zip(*map(to_values, batch.columns))
