@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keystrand.operators.skew import MAX_SLICES, Order, with_range_number
+from keystrand.operators.skew import MAX_SLICES, Order, position, with_range_number
 from keystrand.sinks import Sink
 from keystrand.sources.tables import follow
 from keystrand.streaming.runner import StreamOptions
@@ -16,7 +16,9 @@ from keystrand.workspace import Folder, Scratch, new_folder, shared_folder
 
 BATCH_ROWS_PER_CORE = 500_000
 
-_PART = "replay_part"
+_PART, _TASK = "replay_part", "replay_task"
+# Less than this share of a core's rows in a full batch is not worth a file and a task.
+_LEAST_FILE_SHARE = 0.02
 
 
 class PlannedFailure(Exception):
@@ -42,9 +44,9 @@ class FailOnce:
 class Replay:
     """A table cut into consecutive ranges of ``order``, which arrive in the folder ``inbox`` one at a time.
 
-    Each range becomes one micro-batch of at most a file per core. There are at least ``min_batches`` if the rows
-    allow, and as many more as it takes to keep them near ``batch_rows``. ``stage`` may number the rows from 0, never
-    falling as the order rises, for a caller that has to stop at exact points.
+    Each range becomes one micro-batch, dealt evenly into at most a file per core. There are at least ``min_batches``
+    if the rows allow, and as many more as it takes to keep them near ``batch_rows``. ``stage`` may number the rows
+    from 0, never falling as the order rises, for a caller that has to stop at exact points.
     """
 
     def __init__(
@@ -60,13 +62,18 @@ class Replay:
         self.inbox = f"{self._scratch.path}/inbox"
         cores, row_count = self._spark.sparkContext.defaultParallelism, rows.count()
         self.options = StreamOptions(new_folder(self._spark, "checkpoint"), state_partitions=cores)
-        batches = min(max(min_batches, math.ceil(row_count / (batch_rows or cores * BATCH_ROWS_PER_CORE))), MAX_SLICES)
+        batch_rows = batch_rows or cores * BATCH_ROWS_PER_CORE
+        batches = min(max(min_batches, math.ceil(row_count / batch_rows)), MAX_SLICES)
+        files = min(math.ceil(row_count / batches / (_LEAST_FILE_SHARE * batch_rows / cores)), cores) or 1
         if order:
-            numbered = with_range_number(rows, order, batches, row_count, _PART)
+            numbered, lot = with_range_number(rows, order, batches, row_count, _PART), F.xxhash64(position(order))
         else:
             numbered = rows.withColumn(_PART, F.monotonically_increasing_id() % batches)
-        numbered = numbered.withColumn(_PART, F.col(_PART) + stage * MAX_SLICES)
-        self._pending = self._stage(numbered.repartition(_PART, F.spark_partition_id() % cores))
+            lot = F.xxhash64(F.monotonically_increasing_id())
+        # A table that is stored in order has a whole batch in one or two splits, so those must not decide the files.
+        task = (F.col(_PART) * files + F.pmod(lot, F.lit(files))).cast("int")
+        dealt = numbered.withColumn(_TASK, task).repartitionById(batches * files, _TASK).drop(_TASK)
+        self._pending = self._stage(dealt.withColumn(_PART, F.col(_PART) + stage * MAX_SLICES))
 
     def redeployed(self) -> StreamOptions:
         """Options with a new checkpoint and another parallelism than ``options``."""

@@ -1,7 +1,9 @@
 """What keeps stateful streams cheap as keys and rows grow. All sensors and readings are made up for these tests."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 
 from keystrand.examples import CountAndExtreme
 from keystrand.plans.common import new_table
@@ -64,3 +66,12 @@ def test_pages_keep_every_entry_and_stay_small_as_a_bucket_grows():
     entries = state.Entries(stored)
     assert entries.get("absent") is None and stored.requests == 2
     assert {key: entries.get(key) for key in expected} == expected
+
+
+def test_a_table_that_is_stored_in_order_is_replayed_on_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    replay = Replay(readings(spark, 3000 * cores), ["seq"], batch_rows=1000 * cores)
+    replay.release_rest()
+    batches = [[pq.read_metadata(f).num_rows for f in part.glob("*.parquet")] for part in Path(replay.inbox).iterdir()]
+    assert list(map(len, batches)) == [cores] * 3 and sum(map(sum, batches)) == 3000 * cores
+    assert all(max(files) < 1.5 * min(files) for files in batches)
