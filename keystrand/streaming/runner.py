@@ -15,6 +15,8 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Packs of rows are wide, and a Python worker holds several copies of the Arrow batch that it is handed.
+_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ def is_first_batch(label: str) -> bool:
 def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a configured writer of ``stream`` with ``options``."""
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
-    settings = {name: stream.sparkSession.conf.get(name, default) for name, default in _STATE_STORE.items()}
+    defaults = _STATE_STORE | _ARROW_BATCHES
+    settings = {name: stream.sparkSession.conf.get(name, default) for name, default in defaults.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     # A stream copies the session's settings as it starts.

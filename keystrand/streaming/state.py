@@ -32,7 +32,7 @@ _ENTRIES = "entries"
 _HEAD = -1
 _HEAD_BYTES = 1 << 10
 _PAGE_BYTES = 64 << 10
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _SORT_MEMORY_MB = 512
 _ROWS_AT_ONCE = 1024
 

@@ -4,10 +4,12 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from keystrand.examples import CountAndExtreme
+from keystrand.plans import alerts
 from keystrand.plans.common import new_table
-from keystrand.streaming import processors, state
+from keystrand.streaming import carry, processors, state
 from keystrand.streaming.replay import Replay
 from tests.support import assert_rows
 
@@ -75,3 +77,23 @@ def test_a_table_that_is_stored_in_order_is_replayed_on_all_cores(spark):
     batches = [[pq.read_metadata(f).num_rows for f in part.glob("*.parquet")] for part in Path(replay.inbox).iterdir()]
     assert list(map(len, batches)) == [cores] * 3 and sum(map(sum, batches)) == 3000 * cores
     assert all(max(files) < 1.5 * min(files) for files in batches)
+
+
+@pytest.fixture
+def small_blocks(tiny_slices, monkeypatch):
+    """Bound blocks to 2,000 bytes, and fail a stream that hands Python much more of its summaries at once."""
+    last_of_each = carry._last_of_each
+
+    def bounded(groups, order, block):
+        if block.nbytes > 6000:
+            raise MemoryError(f"a block of {block.nbytes} bytes")
+        return last_of_each(groups, order, block)
+
+    monkeypatch.setattr(state, "_BLOCK_BYTES", 2000)
+    monkeypatch.setattr(carry, "_last_of_each", bounded)
+
+
+def test_the_alert_stream_holds_a_bounded_block_of_readings(spark, tmp_path, small_blocks):
+    readings(spark, 900, sensors=3).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    found = alerts.sensor_alert_stream(spark, str(tmp_path)).where(F.col("emit_idx") == 0)
+    assert_rows(found.select("seq", "delta"), [(n, 3.0) for n in range(4, 900)])
