@@ -3,10 +3,11 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from keystrand.examples import CountAndExtreme
+from keystrand.examples import CountAndExtreme, LatestOfEachKind
 from keystrand.plans import alerts
 from keystrand.plans.common import new_table
 from keystrand.streaming import carry, processors, state
@@ -70,6 +71,21 @@ def test_pages_keep_every_entry_and_stay_small_as_a_bucket_grows():
     assert {key: entries.get(key) for key in expected} == expected
 
 
+def test_the_keys_of_a_lookup_processor_share_rows_of_the_state_store(spark):
+    rows = readings(spark, 2 * SENSORS).withColumn("kind", F.when(F.col("seq") < SENSORS, F.col("kind")))
+    found, stored = processed(rows, LatestOfEachKind())
+    assert_rows(found.select("seq", "humidity"), [(n, float(n % SENSORS)) for n in range(2 * SENSORS)])
+    assert stored <= 2 * state.BUCKETS
+
+
+def test_only_the_last_puts_of_a_frequent_key_are_shuffled():
+    rows = [("hot", "a"), ("hot", "b")] * 50 + [("hot", None)] * 3 + [("rare", "a")] * 2
+    records = [{"seq": n, "kind": kind, "reading": 1.0, "_key": key} for n, (key, kind) in enumerate(rows)]
+    block = pa.Table.from_pylist([record | {"_is_record": True} for record in reversed(records)])
+    kept = processors._last_puts(LatestOfEachKind(), ["seq", "kind", "reading"], ["seq"], block)
+    assert sorted(kept["seq"].to_pylist()) == [98, 99, 102, 103, 104]
+
+
 def test_a_table_that_is_stored_in_order_is_replayed_on_all_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     replay = Replay(readings(spark, 3000 * cores), ["seq"], batch_rows=1000 * cores)
