@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from keystrand.examples import CountAndExtreme, LatestOfEachKind
+from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.plans import alerts
 from keystrand.plans.common import new_table
 from keystrand.streaming import carry, processors, state
 from keystrand.streaming.replay import Replay
+from keystrand.streaming.snapshots import Snapshot
 from tests.support import assert_rows
 
 SENSORS = 5000
@@ -113,3 +115,14 @@ def test_the_alert_stream_holds_a_bounded_block_of_readings(spark, tmp_path, sma
     readings(spark, 900, sensors=3).write.parquet(f"{tmp_path}/sensor_readings.parquet")
     found = alerts.sensor_alert_stream(spark, str(tmp_path)).where(F.col("emit_idx") == 0)
     assert_rows(found.select("seq", "delta"), [(n, 3.0) for n in range(4, 900)])
+
+
+def test_a_snapshot_is_restored_into_pages_and_later_readings_replace_its_own(spark, tmp_path):
+    snapshot, series = Snapshot(spark, str(tmp_path), "large", ALERT_STATE), 6 * SENSORS
+    snapshot.save(readings(spark, series, series).select("sensor_id", "kind", F.lit(-5.0).alias("reading")))
+    replay, sink = Replay(readings(spark, 100), ["seq"]), new_table(spark, "alerts")
+    replay.run(lambda: start_alerts(replay.stream(), sink, replay.options, restore=snapshot, only_alerts=True))
+    assert_rows(sink.read().select("seq", "delta"), [(n, n + 5.0) for n in range(100)])
+    expected = [(str(n), "humidity", float(n) if n < 100 else -5.0) for n in range(series)]
+    assert_rows(saved_readings(spark, replay.options.checkpoint), expected)
+    assert state_rows(spark, replay.options.checkpoint) <= 2 * state.BUCKETS
