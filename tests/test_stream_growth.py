@@ -1,5 +1,6 @@
 """What keeps stateful streams cheap as keys and rows grow. All sensors and readings are made up for these tests."""
 
+import json
 import random
 from pathlib import Path
 
@@ -11,6 +12,8 @@ from keystrand.examples import CountAndExtreme, LatestOfEachKind
 from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
 from keystrand.plans import alerts
 from keystrand.plans.common import new_table
+from keystrand.sources.literals import from_rows
+from keystrand.sources.tables import SCHEMAS
 from keystrand.streaming import carry, processors, state
 from keystrand.streaming.replay import Replay
 from keystrand.streaming.snapshots import Snapshot
@@ -126,3 +129,12 @@ def test_a_snapshot_is_restored_into_pages_and_later_readings_replace_its_own(sp
     expected = [(str(n), "humidity", float(n) if n < 100 else -5.0) for n in range(series)]
     assert_rows(saved_readings(spark, replay.options.checkpoint), expected)
     assert state_rows(spark, replay.options.checkpoint) <= 2 * state.BUCKETS
+
+
+def test_the_file_alert_stream_holds_a_bounded_block_of_a_long_file(spark, tmp_path, small_blocks):
+    body = json.dumps([{"id": "s", "kind": "k", "value": 1 + n / 2, "timestamp": 0} for n in range(400)])
+    files = from_rows(spark, [(n, f"{n}.json", body) for n in range(2)], SCHEMAS["sensor_files"])
+    files.write.parquet(f"{tmp_path}/sensor_files.parquet")
+    lines = alerts.sensor_file_alert_stream(spark, str(tmp_path))
+    assert lines.count() == 801
+    assert_rows(lines.where(F.col("emit_idx") == 0).select("file_id", "pos"), [(1, 0)])
