@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from keystrand.examples import CountAndExtreme, LatestOfEachKind
 from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
-from keystrand.plans import alerts
+from keystrand.plans import alerts, shards
 from keystrand.plans.common import new_table
 from keystrand.sources.literals import from_rows
 from keystrand.sources.tables import SCHEMAS
@@ -138,3 +139,12 @@ def test_the_file_alert_stream_holds_a_bounded_block_of_a_long_file(spark, tmp_p
     lines = alerts.sensor_file_alert_stream(spark, str(tmp_path))
     assert lines.count() == 801
     assert_rows(lines.where(F.col("emit_idx") == 0).select("file_id", "pos"), [(1, 0)])
+
+
+def test_the_shard_alert_stream_holds_a_bounded_block_of_records(spark, tmp_path, small_blocks):
+    payloads = [json.dumps({"id": "s", "kind": "k", "value": 1 + 2 * n}).encode() for n in range(400)]
+    sent_at = datetime(2025, 3, 4, tzinfo=UTC)
+    records = [("shard", str(10**55 + n), "s", payload, sent_at) for n, payload in enumerate(payloads)]
+    from_rows(spark, records, SCHEMAS["shard_records"]).write.parquet(f"{tmp_path}/shard_records.parquet")
+    expected = [(f"id=s|value={1.0 + 2 * n}|message=Sensor offset alert!|delta=2.0",) for n in range(1, 400)]
+    assert_rows(shards.shard_alerts_to_topic(spark, str(tmp_path)).select("line"), expected)
