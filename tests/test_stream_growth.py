@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keystrand.examples import CountAndExtreme, LatestOfEachKind
 from keystrand.jobs.alerts import ALERT_STATE, saved_readings, start_alerts
+from keystrand.jobs.status import start_sensor_status
 from keystrand.plans import alerts, shards
 from keystrand.plans.common import new_table
 from keystrand.sources.literals import from_rows
@@ -148,3 +150,12 @@ def test_the_shard_alert_stream_holds_a_bounded_block_of_records(spark, tmp_path
     from_rows(spark, records, SCHEMAS["shard_records"]).write.parquet(f"{tmp_path}/shard_records.parquet")
     expected = [(f"id=s|value={1.0 + 2 * n}|message=Sensor offset alert!|delta=2.0",) for n in range(1, 400)]
     assert_rows(shards.shard_alerts_to_topic(spark, str(tmp_path)).select("line"), expected)
+
+
+def test_the_series_of_the_status_job_share_rows_of_the_state_store(spark):
+    replay, table = Replay(readings(spark, 2 * SENSORS), ["seq"]), new_table(spark, "status")
+    quarantine = new_table(spark, "quarantine")
+    replay.run(lambda: start_sensor_status(replay.stream(), table, quarantine, replay.options), restart=False)
+    final = table.read().where(F.col("last_seq") >= SENSORS)
+    assert_rows(final.select("last_seq", "alerts"), [(SENSORS + n, int(n > 0)) for n in range(SENSORS)])
+    assert state_rows(spark, f"{replay.options.checkpoint}/count") <= 2 * state.BUCKETS
