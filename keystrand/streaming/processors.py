@@ -3,7 +3,7 @@
 import itertools
 import operator
 import pickle
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from keystrand.functions.text import key_text
-from keystrand.operators.batches import check_records, declared, to_batches, to_records, to_values
+from keystrand.operators.batches import Record, check_records, declared, to_batches, to_records, to_values
 from keystrand.operators.processor_runs import KEY, STATE, run_processor
 from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor, set_up
+from keystrand.operators.skew import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 from keystrand.operators.user_code import flat_map_records
+from keystrand.session import shuffle_width
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.snapshots import Snapshot
@@ -26,12 +28,13 @@ from keystrand.streaming.state import Condense, Entries, Groups, ascending, read
 # A snapshot has a row for each key and map, with the map's declared type and its pickled entries.
 PROCESSOR_STATE = "key string, name string, type string, entries binary"
 
-_RESULTS_PER_PACK = 256
 _RECORDS_AT_ONCE = 4096
 _KEYS_PER_CHECK = 256
 _FEW_RECORDS = 32
-# A row that is no record restores the named map to its ``STATE``.
+# A row that is no record restores the named map to its ``STATE``. If it names none, it marks its key as thinned.
 _IS_RECORD, _MAP = "_is_record", "_map"
+# A key is thinned where it holds over this part of one task's fair share of the records.
+_HOT_PART = 0.25
 
 
 def start_processor(
@@ -61,15 +64,23 @@ def start_processor(
         stream, restored = restore.unread(stream, options.checkpoint), _restored_maps(restore, types, may_drop)
     keyed = stream.withColumn(KEY, key_text(keys))
     if not isinstance(processor, LookupProcessor):
-        packs = _through_maps(keyed, order, processor, restored, _process_in_turn)
+        packs = _through_maps(keyed, order, processor, schema, restored)
         return start_stream(_unpack(packs, schema), sink.write, options)
 
     def deliver(batch: DataFrame, label: str) -> None:
-        sink.write(run_processor(batch, processor, order, schema), label)
+        results = _unpack(batch.where(F.col(KEY).isNull()), schema)
+        if (hot := _of_thinned_keys(batch.where(F.col(KEY).isNotNull()))) is None:
+            sink.write(results, label)
+            return
+        try:
+            sink.write(results.union(run_processor(hot.persist(), processor, order, schema)), label)
+        finally:
+            hot.unpersist()
 
-    last_puts = partial(_last_puts, processor, stream.columns, order)
-    opening = _through_maps(keyed, order, processor, restored, _apply_puts, last_puts).toDF(KEY, STATE)
-    return start_stream(keyed.unionByName(opening, allowMissingColumns=True), deliver, options, cache=True)
+    share = _HOT_PART / (options.state_partitions or shuffle_width(stream.sparkSession))
+    last_puts = partial(_last_puts, processor, stream.columns, order, share=share)
+    packs = _through_maps(keyed, order, processor, schema, restored, partial(_marking_thinned, last_puts))
+    return start_stream(packs.unionByName(keyed, allowMissingColumns=True), deliver, options, cache=True)
 
 
 def saved_maps(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -82,17 +93,25 @@ def saved_maps(spark: SparkSession, checkpoint: str) -> DataFrame:
     return flat_map_records(read_entries(spark, checkpoint), maps_of, PROCESSOR_STATE).drop("emit_idx")
 
 
-def _process_in_turn(ready: KeyedProcessor, _state: KeyState, records: Iterable[dict]) -> Iterator[tuple]:
-    return itertools.batched((result for record in records for result in ready.process(record)), _RESULTS_PER_PACK)
+def _of_thinned_keys(rows: DataFrame) -> DataFrame | None:
+    """The records and opening maps of the keys that have such maps; None if no key has."""
+    keys = rows.where(F.col(STATE).isNotNull()).select(KEY)
+    count, size = keys.agg(F.count("*"), F.sum(F.octet_length(KEY))).first()
+    if not count:
+        return None
+    is_small = count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(keys) if is_small else keys, KEY, "semi")
 
 
-def _last_puts(processor: LookupProcessor, fields: list[str], order: Sequence[str], block: pa.Table) -> pa.Table:
-    """Of a frequent key, only the last record to put each entry matters, and one that asks for the maps.
+def _last_puts(
+    processor: LookupProcessor, fields: list[str], order: Sequence[str], block: pa.Table, share: float = 0.0
+) -> pa.Table:
+    """Thin each key that has over ``share`` of a block to the last record to put each entry, and its very last.
 
-    Passing on all records of the other keys is cheaper than asking the processor about each.
+    The other keys keep all their records, so that they can be processed where their maps are.
     """
     keys = block[KEY].combine_chunks().dictionary_encode().indices.to_numpy()
-    is_asked = block[_IS_RECORD].to_numpy() & (np.bincount(keys)[keys] > _FEW_RECORDS)
+    is_asked = block[_IS_RECORD].to_numpy() & (np.bincount(keys)[keys] > max(_FEW_RECORDS, share * len(keys)))
     if not is_asked.any():
         return block
     asked, (ready, state), last = block.filter(is_asked).sort_by(ascending(order)), set_up(processor), {}
@@ -107,50 +126,77 @@ def _last_puts(processor: LookupProcessor, fields: list[str], order: Sequence[st
     return pa.concat_tables([block.filter(~is_asked), asked.take(sorted(set(last.values())))])
 
 
-def _apply_puts(ready: LookupProcessor, state: KeyState, records: Iterable[dict]) -> Iterator[dict]:
-    """Hand out the maps as they were before the micro-batch, which is then processed like a table."""
-    yield state.maps
-    for record in records:
-        ready.store(record)
+def _marking_thinned(thin: Condense, block: pa.Table) -> pa.Table:
+    """What ``thin`` leaves of a block, and for each key that has lost records a row that says so."""
+    kept = thin(block)
+    if len(kept) == len(block):
+        return block
+    keys = pa.concat_arrays([*kept[KEY].chunks, *block[KEY].chunks]).dictionary_encode().indices.to_numpy()
+    left, given = keys[: len(kept)], keys[len(kept) :]
+    thinned = np.flatnonzero(kept[_IS_RECORD].to_numpy() & (np.bincount(left)[left] < np.bincount(given)[left]))
+    marks, at = kept.take(thinned[np.unique(left[thinned], return_index=True)[1]]), kept.column_names.index(_IS_RECORD)
+    marks = marks.set_column(at, kept.field(at), pa.repeat(False, len(marks)))
+    return pa.concat_tables([kept, marks]).combine_chunks()
 
 
 def _through_maps(
     keyed: DataFrame,
     order: Sequence[str],
     processor: KeyedProcessor,
+    schema: StructType | str,
     restored: DataFrame | None,
-    advance: Callable[[KeyedProcessor, KeyState, Iterable[dict]], Iterable],
     condense: Condense = lambda block: block,
 ) -> DataFrame:
-    """Bring each key's records, or those that ``condense`` leaves, to its saved maps.
+    """Bring each key's records to its saved maps, and return the processor's results as packs without a ``KEY``.
 
-    ``advance`` gets them in order, with a ready processor whose state shows those maps. What it yields is returned
-    pickled as ``packed``.
+    The records of a key that ``condense`` has thinned are only stored. In place of results, such a key gets a row
+    with its maps as they were before the micro-batch, from which ``run_processor`` can start.
     """
     types, fields = _map_types(processor), keyed.drop(KEY).columns
-    _, arrow_type = declared(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    _, maps_type = declared(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    _, result_type = declared(schema)
 
-    def with_maps(stored: Entries, groups: Groups) -> Iterator[tuple]:
+    def results_by_key(stored: Entries, groups: Groups, openings: list[tuple]) -> Iterator[Iterable[Record]]:
         (ready, state), unchecked = set_up(processor), []
         for key, rows in groups:
             saved = pickle.loads(value) if (value := stored.get(key)) else {}
             state.switch_to({name: entries for name, (_, entries) in saved.items()})
+            is_thinned = False
             for is_record, group in itertools.groupby(rows, operator.itemgetter(-1)):
-                if is_record:
-                    records = (dict(zip(fields, row)) for row in group)
-                    yield from ((key, pickle.dumps(result)) for result in advance(ready, state, records))
+                records = map(dict, map(zip, itertools.repeat(fields if is_record else columns), group))
+                if not is_record:
+                    is_thinned = _read_notes(records, state)
+                elif is_thinned:
+                    openings.append((key, pickle.dumps(state.maps)))
+                    for record in records:
+                        ready.store(record)
                 else:
-                    state.switch_to({name: pickle.loads(entries) for *_, name, entries, _ in group})
+                    yield itertools.chain.from_iterable(map(ready.process, records))
             stored.put(key, pickle.dumps({name: (types[name], entries) for name, entries in state.maps.items()}))
-            unchecked.append(tuple(list(entries.items()) for entries in state.maps.values()))
+            unchecked.append(tuple([list(entries.items()) for entries in state.maps.values()]))
             if len(unchecked) == _KEYS_PER_CHECK:
-                check_records(unchecked, arrow_type)
+                check_records(unchecked, maps_type)
                 unchecked = []
-        check_records(unchecked, arrow_type)
+        check_records(unchecked, maps_type)
+
+    def with_maps(stored: Entries, groups: Groups) -> Iterator[tuple]:
+        openings = []
+        results = itertools.chain.from_iterable(results_by_key(stored, groups, openings))
+        yield from ((None, batch.serialize().to_pybytes()) for batch in to_batches(results, result_type))
+        yield from openings
 
     rows = keyed if restored is None else keyed.unionByName(restored, allowMissingColumns=True)
     rows = rows.withColumn(_IS_RECORD, F.lit(True) if restored is None else F.col(_MAP).isNull())
-    return through_state(rows, [_IS_RECORD, *order], with_maps, "key string, packed binary", condense)
+    columns = rows.columns
+    return through_state(rows, [_IS_RECORD, *order], with_maps, f"{KEY} string, {STATE} binary", condense, again=False)
+
+
+def _read_notes(notes: Iterable[dict], state: KeyState) -> bool:
+    """Restore the maps that a key's rows other than records hold, and say whether one marks the key as thinned."""
+    maps = {note.get(_MAP): note.get(STATE) for note in notes}
+    if restored := {name: pickle.loads(entries) for name, entries in maps.items() if name is not None}:
+        state.switch_to(restored)
+    return None in maps
 
 
 def _map_types(processor: KeyedProcessor) -> dict[str, str]:
@@ -171,7 +217,6 @@ def _unpack(packs: DataFrame, schema: StructType | str) -> DataFrame:
     result_type, arrow_type = declared(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (pickle.loads(pack) for batch in batches for pack in to_values(batch["packed"]))
-        return to_batches(itertools.chain.from_iterable(results), arrow_type)
+        return (pa.ipc.read_record_batch(pack, arrow_type) for batch in batches for pack in to_values(batch[STATE]))
 
-    return packs.mapInArrow(unpack, result_type)
+    return packs.select(STATE).mapInArrow(unpack, result_type)

@@ -35,6 +35,7 @@ _PAGE_BYTES = 64 << 10
 _BLOCK_BYTES = 4 << 20
 _SORT_MEMORY_MB = 512
 _ROWS_AT_ONCE = 1024
+_TUPLES_AT_ONCE = 8192
 
 # Each key of a bucket with its rows, as tuples and in order.
 Groups = Iterator[tuple[str, Iterator[tuple]]]
@@ -102,17 +103,23 @@ Advance = Callable[[Entries, Groups], Iterable[tuple]]
 
 
 def through_state(
-    rows: DataFrame, order: Sequence[str], advance: Advance, schema: str, condense: Condense = lambda block: block
+    rows: DataFrame,
+    order: Sequence[str],
+    advance: Advance,
+    schema: str,
+    condense: Condense = lambda block: block,
+    again: bool = True,
 ) -> DataFrame:
     """What ``advance`` yields for each bucket of a micro-batch, given its entries and its rows by ``KEY`` in ``order``.
 
     ``condense`` reduces any block of rows to those that matter, and keeps their columns and their ``BUCKET``. It runs
-    before the shuffle, which ``groupBy`` cannot do without state, and again after it. What is left goes through
-    Spark's external sort, so the rows of a hot key need not fit in memory.
+    before the shuffle, which ``groupBy`` cannot do without state, and with ``again`` also after it. A bucket of several
+    blocks goes through Spark's external sort, so the rows of a hot key need not fit in memory.
     """
     result_type = StructType.fromDDL(schema)
     packs = _pack(rows.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("smallint")), condense)
-    processor = _Bucket(rows.columns, [KEY, *order], condense, advance, result_type.names)
+    after_shuffle = condense if again else lambda block: block
+    processor = _Bucket(rows.columns, [KEY, *order], after_shuffle, advance, result_type.names)
     return packs.groupBy("bucket").transformWithStateInPandas(processor, result_type, "Update", "None")
 
 
@@ -179,6 +186,19 @@ def _unpack(chunks: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         yield from (pa.ipc.read_record_batch(pa.py_buffer(pack), schema) for pack in chunk["pack"].tolist())
 
 
+def _portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Results a few at a time, and fewer where they end in large packs of bytes."""
+    some, size = [], 0
+    for result in results:
+        some.append(result)
+        size += len(result[-1]) if isinstance(result[-1], bytes) else 0
+        if len(some) == _ROWS_AT_ONCE or size >= _BLOCK_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 class _Bucket(StatefulProcessor):
     def __init__(self, columns: list[str], ranks: list[str], condense: Condense, advance: Advance, names: list[str]):
         self._columns, self._ranks, self._names = columns, ranks, names
@@ -191,15 +211,23 @@ class _Bucket(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        entries, ranks = Entries(self._stored), list(map(self._columns.index, self._ranks))
-        in_order = ExternalSorter(_SORT_MEMORY_MB).sorted(self._tuples(rows), key=operator.itemgetter(*ranks))
-        results = self._advance(entries, itertools.groupby(in_order, operator.itemgetter(ranks[0])))
-        for some in itertools.batched(results, _ROWS_AT_ONCE):
+        entries, key_of = Entries(self._stored), operator.itemgetter(self._columns.index(KEY))
+        results = self._advance(entries, itertools.groupby(self._in_order(rows), key_of))
+        for some in _portions(results):
             yield pd.DataFrame(some, columns=self._names, dtype=object)
         entries.save()
 
-    def _tuples(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        """Arrow sorts each block, which leaves Python only runs to merge."""
-        for block in map(self._condense, _blocks(_unpack(chunks))):
-            for batch in block.select(self._columns).sort_by(ascending(self._ranks)).to_batches():
-                yield from zip(*map(to_values, batch.columns))
+    def _in_order(self, chunks: Iterator[pd.DataFrame]) -> Iterable[tuple]:
+        """Arrow sorts each block, which leaves Python only runs to merge, if there are several."""
+        runs = map(self._sorted_run, _blocks(_unpack(chunks)))
+        first = list(itertools.islice(runs, 2))
+        rows = itertools.chain.from_iterable(itertools.chain(first, runs))
+        if len(first) < 2:
+            return rows
+        rank_of = operator.itemgetter(*map(self._columns.index, self._ranks))
+        return ExternalSorter(_SORT_MEMORY_MB).sorted(rows, key=rank_of)
+
+    def _sorted_run(self, block: pa.Table) -> Iterator[tuple]:
+        in_order = self._condense(block).select(self._columns).sort_by(ascending(self._ranks))
+        batches = in_order.to_batches(_TUPLES_AT_ONCE)
+        return itertools.chain.from_iterable(zip(*map(to_values, batch.columns)) for batch in batches)
