@@ -7,6 +7,7 @@ stands for the key's earlier batches. A micro-batch is then its new rows plus th
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructType
 
 from keystrand.functions.text import key_text
 from keystrand.operators.keyed import Summand
@@ -25,13 +26,14 @@ from keystrand.streaming.state import Entries, Groups, ascending, read_entries,
 
 IS_NEW = "is_new"
 
-# What a summary row does to its key's state. Of a key's new rows, the one with the highest role is kept.
+# What a summary row does to its key's state. Of a key's rows, the last one of each role is kept.
 _RESTORES, _READS, _STORES = 0, 1, 2
 _EXACT_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_KEY_PART = re.compile(r'"(?:[^"\\]++|\\.)*+"|null')
 
 
 def carried_first(order: Sequence[str]) -> list[str]:
@@ -57,20 +59,23 @@ def carry_latest(
     initial: a stream of one row per key to start from, all of which arrives in the first micro-batch.
     """
     remembered = stream.select(*keys, *values).schema
+    # Text keys are in ``KEY`` already, so they join a row only when it is stored.
+    implied = keys if all(isinstance(field.dataType, StringType) for field in remembered.fields[: len(keys)]) else ()
+    sent = [*keys, *values][len(implied) :]
 
     def summaries(rows: DataFrame, role: Column, order: Sequence[str]) -> DataFrame:
         # As JSON, a stored row can be read back without Python.
-        packed = F.to_json(F.struct(*keys, *values), _EXACT_JSON).cast("binary")
-        ranks = [F.col(name).alias(f"by{i}") for i, name in enumerate(order)]
-        summary = rows.select(key_text(keys).alias(KEY), packed.alias("row"), role.alias("role"), *ranks)
-        return summary.where(F.col("role").isNotNull()).withColumn(IS_NEW, F.col("role") != _RESTORES)
+        packed = F.to_json(F.struct(*sent), _EXACT_JSON).cast("binary")
+        ranks = [role.cast("tinyint").alias("role"), *(F.col(name).alias(f"by{i}") for i, name in enumerate(order))]
+        return rows.select(key_text(keys).alias(KEY), packed.alias("row"), *ranks).where(F.col("role").isNotNull())
 
     role = F.when(F.lit(True) if stores is None else stores, _STORES)
     items = summaries(stream, role if reads is None else role.when(reads, _READS), order)
     if initial is not None:
         items = items.unionByName(summaries(initial, F.lit(_RESTORES), ()), allowMissingColumns=True)
-    ranks = items.drop(KEY, "row", IS_NEW).columns
-    carried = through_state(items, ranks, _swap_rows, "value binary", partial(_last_of_each, [KEY, IS_NEW], ranks))
+    ranks = items.drop(KEY, "row").columns
+    last_of_each_role = partial(_last_of_each, [KEY, "role"], ranks[1:] or ranks)
+    carried = through_state(items, ranks, partial(_swap_rows, implied), "value binary", last_of_each_role)
     return _with_carried(stream, _unpack(carried, remembered))
 
 
@@ -170,13 +175,24 @@ def _last_of_each(groups: Sequence[str], order: Sequence[str], block: pa.Table)
     return block.take(last_first[np.unique(numbers[last_first], return_index=True)[1]])
 
 
-def _swap_rows(entries: Entries, groups: Groups) -> Iterator[tuple]:
-    """Hand out the stored row of each key that a micro-batch touches, and store that batch's last one."""
+def _swap_rows(implied: Sequence[str], entries: Entries, groups: Groups) -> Iterator[tuple]:
+    """Hand out the stored row of each key that a micro-batch touches, and store that batch's last one.
+
+    The fields named in ``implied`` are missing from the rows that arrive, and are filled in from their key.
+    """
+    labels = [f"{json.dumps(name)}:" for name in implied]
+
+    def whole(key: str, row: bytes | None) -> bytes | None:
+        if not (row and labels):
+            return row
+        fields = ",".join(map(str.__add__, labels, _KEY_PART.findall(key))).encode()
+        return b"{%b}" % fields if row == b"{}" else b"{%b,%b" % (fields, row[1:])
+
     for key, summaries in groups:
         last_by_role = {role: row for _, row, role, *_ in summaries}
         restored = last_by_role.pop(_RESTORES, None)
-        before = entries.get(key) or restored
-        if after := last_by_role.get(_STORES, before):
+        before = entries.get(key) or whole(key, restored)
+        if after := whole(key, last_by_role.get(_STORES)) or before:
             entries.put(key, after)
         if before and last_by_role:
             yield (before,)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keystrand.session import overriding
+from keystrand.session import overriding, shuffle_width
 
 # State never expires, so it is kept off the heap unless the session says otherwise.
 _STATE_STORE = {
@@ -59,7 +59,10 @@ def start_stream(
                 rows.persist().select().write.format("noop").mode("append").save()
             # Spark turns adaptive execution off for stateful streams. It is safe for what follows the state, and
             # without it all the work that leads up to a broadcast counts against that broadcast's timeout.
-            with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": True}):
+            # Nor is that work tied to the state's parallelism, which may be less than the cores.
+            width = shuffle_width(rows.sparkSession)
+            settings = {"spark.sql.adaptive.enabled": True, "spark.sql.shuffle.partitions": width}
+            with overriding(rows.sparkSession, settings):
                 deliver(rows, f"{job_id}-{batch_id}")
         finally:
             rows.unpersist()

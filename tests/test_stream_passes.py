@@ -1,11 +1,18 @@
 """How often and how widely streams handle their rows. All sensors and readings are made up for these tests."""
 
+from dataclasses import replace
+from types import SimpleNamespace
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from keystrand.examples import CountAndExtreme, LatestOfEachKind
+from keystrand.jobs.alerts import saved_readings, start_alerts
 from keystrand.plans.common import new_table
-from keystrand.streaming import processors, state
+from keystrand.session import overriding
+from keystrand.sources.literals import from_rows
+from keystrand.sources.tables import SCHEMAS
+from keystrand.streaming import carry, processors, state
 from keystrand.streaming.replay import Replay
 from keystrand.streaming.snapshots import Snapshot
 from tests.support import assert_rows
@@ -63,3 +70,30 @@ def test_a_key_of_many_blocks_is_merged_on_disk(spark, tiny_slices, monkeypatch)
     rows = readings(spark, 3000, sensors=1).orderBy(F.xxhash64("seq"))
     found, _ = processed(rows, CountAndExtreme("lowest", min))
     assert_rows(found.select("seq", "n_readings"), [(n, n + 1) for n in range(3000)])
+
+
+def test_alerts_are_found_on_all_cores_whatever_the_parallelism_of_the_state(spark):
+    replay, widths = Replay(readings(spark, 100), ["seq"], min_batches=1), []
+    sink = SimpleNamespace(write=lambda rows, batch: widths.append(rows.rdd.getNumPartitions()))
+    options = replace(replay.options, state_partitions=1)
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        replay.run(lambda: start_alerts(replay.stream(), sink, options), restart=False)
+    assert widths == [spark.sparkContext.defaultParallelism]
+
+
+def test_summaries_hold_text_keys_once_and_are_stored_whole(spark, monkeypatch):
+    last_of_each = carry._last_of_each
+
+    def narrow(groups, order, block):
+        if any(b"sensor_id" in row for row in block["row"].to_pylist()):
+            raise ValueError("a summary repeats its key")
+        return last_of_each(groups, order, block)
+
+    monkeypatch.setattr(carry, "_last_of_each", narrow)
+    texts = None, "", "null", 'a","b', "\\", '\\"', "\n\0", "%b{}", "\u00e9\U0001f321"
+    values = None, float("nan"), float("-inf"), 0.1
+    series = [(sensor, kind) for sensor in texts for kind in texts]
+    rows = [(n, *key, values[n % len(values)], 0) for n, key in enumerate(series)]
+    replay, sink = Replay(from_rows(spark, rows, SCHEMAS["sensor_readings"]), ["seq"], 1), new_table(spark, "alerts")
+    replay.run(lambda: start_alerts(replay.stream(), sink, replay.options), restart=False)
+    assert_rows(saved_readings(spark, replay.options.checkpoint), [row[1:4] for row in rows])
