@@ -10,6 +10,7 @@ import operator
 import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -161,6 +162,17 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block).combine_chunks()
 
 
+@contextmanager
+def _system_memory() -> Iterator[None]:
+    """Arrow's own allocator keeps many times a block's size after use, in every worker and also while it is idle."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+
+
 def _pack(rows: DataFrame, condense: Condense) -> DataFrame:
     """Rows in Arrow's own format, so that pandas neither merges null with NaN nor rounds large integers."""
     spark_type, arrow_type = declared("bucket bigint, schema binary, pack binary")
@@ -173,9 +185,10 @@ def _pack(rows: DataFrame, condense: Condense) -> DataFrame:
                 yield bucket, schema, batch.slice(at, min(end - at, _ROWS_AT_ONCE)).serialize().to_pybytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(condense, _blocks(batches)):
-            for batch in block.sort_by(BUCKET).to_batches():
-                yield from to_batches(packs(batch), arrow_type)
+        with _system_memory():
+            for block in map(condense, _blocks(batches)):
+                for batch in block.sort_by(BUCKET).to_batches():
+                    yield from to_batches(packs(batch), arrow_type)
 
     return rows.mapInArrow(run, spark_type)
 

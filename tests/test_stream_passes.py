@@ -97,3 +97,18 @@ def test_summaries_hold_text_keys_once_and_are_stored_whole(spark, monkeypatch):
     replay, sink = Replay(from_rows(spark, rows, SCHEMAS["sensor_readings"]), ["seq"], 1), new_table(spark, "alerts")
     replay.run(lambda: start_alerts(replay.stream(), sink, replay.options), restart=False)
     assert_rows(saved_readings(spark, replay.options.checkpoint), [row[1:4] for row in rows])
+
+
+def packed(batch_count):
+    """What a task sends on for so many batches of 10,000 rows, run in this process."""
+    task = state._pack(SimpleNamespace(mapInArrow=lambda function, _: function), lambda block: block)
+    numbers = range(10_000)
+    batch = pa.record_batch({"_key": [f"{n:090}" for n in numbers], state.BUCKET: [n % state.BUCKETS for n in numbers]})
+    return task(iter([batch] * batch_count))
+
+
+def test_packing_takes_its_blocks_from_the_system_and_gives_them_back(spark):
+    system, usual = pa.system_memory_pool(), pa.default_memory_pool().backend_name
+    before = system.bytes_allocated()
+    assert max(system.bytes_allocated() for _ in packed(10)) > before + state._BLOCK_BYTES / 2
+    assert system.bytes_allocated() == before and pa.default_memory_pool().backend_name == usual
