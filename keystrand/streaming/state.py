@@ -37,6 +37,7 @@ _BLOCK_BYTES = 4 << 20
 _SORT_MEMORY_MB = 512
 _ROWS_AT_ONCE = 1024
 _TUPLES_AT_ONCE = 8192
+_PORTION_BYTES = 256 << 10
 
 # Each key of a bucket with its rows, as tuples and in order.
 Groups = Iterator[tuple[str, Iterator[tuple]]]
@@ -152,14 +153,20 @@ def _size(entries: dict[str, bytes]) -> int:
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Consecutive batches as tables that are bounded in bytes, however many and however wide the rows are."""
     block, size = [], 0
+
+    def hand_over() -> pa.Table:
+        table = pa.Table.from_batches(block).combine_chunks()
+        block.clear()
+        return table
+
     for batch in filter(len, batches):
         block.append(batch)
         size += batch.get_total_buffer_size()
         if size >= _BLOCK_BYTES:
-            full, block, size = pa.Table.from_batches(block).combine_chunks(), [], 0
-            yield full
+            size = 0
+            yield hand_over()
     if block:
-        yield pa.Table.from_batches(block).combine_chunks()
+        yield hand_over()
 
 
 @contextmanager
@@ -177,18 +184,23 @@ def _pack(rows: DataFrame, condense: Condense) -> DataFrame:
     """Rows in Arrow's own format, so that pandas neither merges null with NaN nor rounds large integers."""
     spark_type, arrow_type = declared("bucket bigint, schema binary, pack binary")
 
-    def packs(batch: pa.RecordBatch) -> Iterator[tuple]:
-        schema = batch.schema.serialize().to_pybytes()
-        buckets, starts = (found.tolist() for found in np.unique(batch[BUCKET].to_numpy(), return_index=True))
-        for bucket, start, end in zip(buckets, starts, [*starts[1:], batch.num_rows]):
-            for at in range(start, end, _ROWS_AT_ONCE):
-                yield bucket, schema, batch.slice(at, min(end - at, _ROWS_AT_ONCE)).serialize().to_pybytes()
+    def by_bucket(block: pa.Table) -> pa.Table:
+        return block.sort_by(BUCKET)
+
+    def packs(block: pa.Table) -> Iterator[tuple]:
+        schema = block.schema.serialize().to_pybytes()
+        for batch in block.to_batches():
+            buckets, starts = (found.tolist() for found in np.unique(batch[BUCKET].to_numpy(), return_index=True))
+            for bucket, start, end in zip(buckets, starts, [*starts[1:], batch.num_rows]):
+                for at in range(start, end, _ROWS_AT_ONCE):
+                    yield bucket, schema, batch.slice(at, min(end - at, _ROWS_AT_ONCE)).serialize().to_pybytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Chained like this, each form of a block is freed as soon as the next one is made.
+        blocks = map(packs, map(by_bucket, map(condense, _blocks(batches))))
         with _system_memory():
-            for block in map(condense, _blocks(batches)):
-                for batch in block.sort_by(BUCKET).to_batches():
-                    yield from to_batches(packs(batch), arrow_type)
+            for some in _portions(itertools.chain.from_iterable(blocks)):
+                yield from to_batches(some, arrow_type)
 
     return rows.mapInArrow(run, spark_type)
 
@@ -205,7 +217,7 @@ def _portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
     for result in results:
         some.append(result)
         size += len(result[-1]) if isinstance(result[-1], bytes) else 0
-        if len(some) == _ROWS_AT_ONCE or size >= _BLOCK_BYTES:
+        if len(some) == _ROWS_AT_ONCE or size >= _PORTION_BYTES:
             yield some
             some, size = [], 0
     if some:

@@ -112,3 +112,11 @@ def test_packing_takes_its_blocks_from_the_system_and_gives_them_back(spark):
     before = system.bytes_allocated()
     assert max(system.bytes_allocated() for _ in packed(10)) > before + state._BLOCK_BYTES / 2
     assert system.bytes_allocated() == before and pa.default_memory_pool().backend_name == usual
+
+
+def test_packs_leave_in_small_batches_while_one_copy_of_their_block_is_held(spark):
+    system = pa.system_memory_pool()
+    before = system.bytes_allocated()
+    sent, held = zip(*((batch.nbytes, system.bytes_allocated() - before) for batch in packed(30)))
+    assert sum(sent) > 30 * 10_000 * 90
+    assert max(sent) < state._BLOCK_BYTES / 8 and max(held) < 1.5 * state._BLOCK_BYTES
