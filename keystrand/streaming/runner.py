@@ -17,6 +17,8 @@ _STATE_STORE = {
 }
 # Packs of rows are wide, and a Python worker holds several copies of the Arrow batch that it is handed.
 _ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
+# A micro-batch is cached too briefly for compression to pay.
+_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def is_first_batch(label: str) -> bool:
 def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a configured writer of ``stream`` with ``options``."""
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
-    defaults = _STATE_STORE | _ARROW_BATCHES
+    defaults = _STATE_STORE | _ARROW_BATCHES | _CACHE
     settings = {name: stream.sparkSession.conf.get(name, default) for name, default in defaults.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions

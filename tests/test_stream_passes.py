@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keystrand.examples import CountAndExtreme, LatestOfEachKind
 from keystrand.jobs.alerts import saved_readings, start_alerts
+from keystrand.jobs.status import start_sensor_status
 from keystrand.plans.common import new_table
 from keystrand.session import overriding
 from keystrand.sources.literals import from_rows
@@ -120,3 +121,12 @@ def test_packs_leave_in_small_batches_while_one_copy_of_their_block_is_held(spar
     sent, held = zip(*((batch.nbytes, system.bytes_allocated() - before) for batch in packed(30)))
     assert sum(sent) > 30 * 10_000 * 90
     assert max(sent) < state._BLOCK_BYTES / 8 and max(held) < 1.5 * state._BLOCK_BYTES
+
+
+def test_the_status_job_caches_its_batches_uncompressed_and_leaves_the_session_alone(spark):
+    setting, seen = "spark.sql.inMemoryColumnarStorage.compressed", []
+    quarantine = SimpleNamespace(write=lambda rows, batch: seen.append(rows.sparkSession.conf.get(setting)))
+    replay, table = Replay(readings(spark, 6, sensors=2), ["seq"], min_batches=1), new_table(spark, "status")
+    replay.run(lambda: start_sensor_status(replay.stream(), table, quarantine, replay.options), restart=False)
+    assert_rows(table.read(), [("0", "humidity", 4, 4.0, 1), ("1", "humidity", 5, 5.0, 2)])
+    assert seen == ["false"] and spark.conf.get(setting) == "true"
