Read a lookup processor's stream once per micro-batch

Symptom: user_map_state_stream read every micro-batch twice and cached all its rows, only to pick out those of the hot keys.
Evidence: on 4 million readings the job read 8 million source rows, and each batch's cache of 123 to 155 MB was read four times: a count, a broadcast, a semi join and the write.
Fix: the records that thinning takes from a hot key now travel through the state's shuffle, dealt to all tasks, so the second scan, the cached copy of all rows and the join are gone. The saved state keeps its layout; a repeated task must get its rows in the same order, as folders and topics give them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1316 s, shuffle 2.33 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 18.85 -> 5.63 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 6851 -> 6290 s, shuffle 14.41 -> 15.10 GB, spill 0.00 -> 0.00 GB, read 114.00 -> 34.31 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1551 -> 1476 s, shuffle 2.40 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 7.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,13 +17,12 @@ from keystrand.functions.text import key_text
 from keystrand.operators.batches import Record, check_records, declared, to_batches, to_records, to_values
 from keystrand.operators.processor_runs import KEY, STATE, run_processor
 from keystrand.operators.processors import KeyedProcessor, KeyState, LookupProcessor, set_up
-from keystrand.operators.skew import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 from keystrand.operators.user_code import flat_map_records
 from keystrand.session import shuffle_width
 from keystrand.sinks import Sink
 from keystrand.streaming.runner import StreamOptions, start_stream
 from keystrand.streaming.snapshots import Snapshot
-from keystrand.streaming.state import Condense, Entries, Groups, ascending, read_entries, through_state
+from keystrand.streaming.state import Condense, Entries, Groups, ascending, bypassing, read_entries, through_state
 
 # A snapshot has a row for each key and map, with the map's declared type and its pickled entries.
 PROCESSOR_STATE = "key string, name string, type string, entries binary"
@@ -33,6 +32,9 @@ _KEYS_PER_CHECK = 256
 _FEW_RECORDS = 32
 # A row that is no record restores the named map to its ``STATE``. If it names none, it marks its key as thinned.
 _IS_RECORD, _MAP = "_is_record", "_map"
+# A pack holds either results or the input that a thinned key has for ``run_processor``.
+_IS_RESULT, _PACK = "_is_result", "_pack"
+_ROW = "_row_in_block"
 # A key is thinned where it holds over this part of one task's fair share of the records.
 _HOT_PART = 0.25
 
@@ -52,8 +54,8 @@ def start_processor(
 
     What it yields goes to ``sink``, typed as ``schema``. Its state survives restarts and never expires.
 
-    A ``LookupProcessor`` shares hot keys among tasks. Any other must see a key's records one after another, in one
-    task, which sorts them on disk if need be.
+    A ``LookupProcessor`` shares hot keys among tasks, for which ``stream`` must give a repeated task its rows in the
+    same order. Any other must see a key's records one after another, in one task, which sorts them on disk if need be.
 
     With ``restore``, a new checkpoint starts from a snapshot of ``saved_maps``, which other code may have made. Maps
     are matched by name, and new ones start empty. A saved map that the processor lacks or declares with another type
@@ -68,10 +70,11 @@ def start_processor(
         return start_stream(_unpack(packs, schema), sink.write, options)
 
     def deliver(batch: DataFrame, label: str) -> None:
-        results = _unpack(batch.where(F.col(KEY).isNull()), schema)
-        if (hot := _of_thinned_keys(batch.where(F.col(KEY).isNotNull()))) is None:
+        results, handed_on = _unpack(batch.where(_IS_RESULT), schema), batch.where(~F.col(_IS_RESULT))
+        if not handed_on.drop(_PACK).take(1):
             sink.write(results, label)
             return
+        hot = _unpack(handed_on, _with_state(keyed.schema))
         try:
             sink.write(results.union(run_processor(hot.persist(), processor, order, schema)), label)
         finally:
@@ -79,8 +82,9 @@ def start_processor(
 
     share = _HOT_PART / (options.state_partitions or shuffle_width(stream.sparkSession))
     last_puts = partial(_last_puts, processor, stream.columns, order, share=share)
-    packs = _through_maps(keyed, order, processor, schema, restored, partial(_marking_thinned, last_puts))
-    return start_stream(packs.unionByName(keyed, allowMissingColumns=True), deliver, options, cache=True)
+    condense = partial(_bypassing_rest, partial(_marking_thinned, last_puts))
+    packs = _through_maps(keyed, order, processor, schema, restored, condense)
+    return start_stream(packs, deliver, options, cache=True)
 
 
 def saved_maps(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -93,14 +97,9 @@ def saved_maps(spark: SparkSession, checkpoint: str) -> DataFrame:
     return flat_map_records(read_entries(spark, checkpoint), maps_of, PROCESSOR_STATE).drop("emit_idx")
 
 
-def _of_thinned_keys(rows: DataFrame) -> DataFrame | None:
-    """The records and opening maps of the keys that have such maps; None if no key has."""
-    keys = rows.where(F.col(STATE).isNotNull()).select(KEY)
-    count, size = keys.agg(F.count("*"), F.sum(F.octet_length(KEY))).first()
-    if not count:
-        return None
-    is_small = count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
-    return rows.join(F.broadcast(keys) if is_small else keys, KEY, "semi")
+def _with_state(keyed: StructType) -> StructType:
+    """The type of rows that are either a record or the maps that its key starts from."""
+    return StructType([*keyed]).add(STATE, "binary").toNullable()
 
 
 def _last_puts(
@@ -139,6 +138,16 @@ def _marking_thinned(thin: Condense, block: pa.Table) -> pa.Table:
     return pa.concat_tables([kept, marks]).combine_chunks()
 
 
+def _bypassing_rest(thin: Condense, block: pa.Table) -> pa.Table:
+    """What ``thin`` leaves of a block for the maps, and all other rows on their way past them."""
+    kept = thin(block.append_column(_ROW, pa.array(np.arange(len(block), dtype=np.int32))))
+    is_rest = np.ones(len(block), bool)
+    is_rest[kept[_ROW].to_numpy()] = False
+    if not is_rest.any():
+        return block
+    return pa.concat_tables([kept.drop_columns(_ROW), bypassing(block.filter(is_rest))])
+
+
 def _through_maps(
     keyed: DataFrame,
     order: Sequence[str],
@@ -147,16 +156,23 @@ def _through_maps(
     restored: DataFrame | None,
     condense: Condense = lambda block: block,
 ) -> DataFrame:
-    """Bring each key's records to its saved maps, and return the processor's results as packs without a ``KEY``.
+    """Bring each key's records to its saved maps, and return the processor's results in packs.
 
-    The records of a key that ``condense`` has thinned are only stored. In place of results, such a key gets a row
-    with its maps as they were before the micro-batch, from which ``run_processor`` can start.
+    The records of a key that ``condense`` has thinned are only stored. In place of results, such a key hands on its
+    maps as they were before the micro-batch and all its records, so ``run_processor`` need not read the source again.
     """
     types, fields = _map_types(processor), keyed.drop(KEY).columns
     _, maps_type = declared(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
     _, result_type = declared(schema)
+    _, input_type = declared(_with_state(keyed.schema))
 
-    def results_by_key(stored: Entries, groups: Groups, openings: list[tuple]) -> Iterator[Iterable[Record]]:
+    def storing(ready: LookupProcessor, state: KeyState, key: str, rows: Iterable[tuple]) -> Iterator[Record]:
+        yield *[None] * len(fields), key, pickle.dumps(state.maps)
+        for row in rows:
+            yield *row[: len(fields)], key, None
+            ready.store(dict(zip(fields, row)))
+
+    def output_by_key(stored: Entries, groups: Groups) -> Iterator[tuple[bool, Iterable[Record]]]:
         (ready, state), unchecked = set_up(processor), []
         for key, rows in groups:
             saved = pickle.loads(value) if (value := stored.get(key)) else {}
@@ -167,11 +183,9 @@ def _through_maps(
                 if not is_record:
                     is_thinned = _read_notes(records, state)
                 elif is_thinned:
-                    openings.append((key, pickle.dumps(state.maps)))
-                    for record in records:
-                        ready.store(record)
+                    yield False, storing(ready, state, key, group)
                 else:
-                    yield itertools.chain.from_iterable(map(ready.process, records))
+                    yield True, itertools.chain.from_iterable(map(ready.process, records))
             stored.put(key, pickle.dumps({name: (types[name], entries) for name, entries in state.maps.items()}))
             unchecked.append(tuple([list(entries.items()) for entries in state.maps.values()]))
             if len(unchecked) == _KEYS_PER_CHECK:
@@ -180,15 +194,19 @@ def _through_maps(
         check_records(unchecked, maps_type)
 
     def with_maps(stored: Entries, groups: Groups) -> Iterator[tuple]:
-        openings = []
-        results = itertools.chain.from_iterable(results_by_key(stored, groups, openings))
-        yield from ((None, batch.serialize().to_pybytes()) for batch in to_batches(results, result_type))
-        yield from openings
+        for is_result, of_keys in itertools.groupby(output_by_key(stored, groups), operator.itemgetter(0)):
+            output = itertools.chain.from_iterable(of_key for _, of_key in of_keys)
+            for batch in to_batches(output, result_type if is_result else input_type):
+                yield is_result, batch.serialize().to_pybytes()
+
+    def past_maps(batch: pa.RecordBatch) -> tuple:
+        values = [*batch.select([*fields, KEY]).columns, pa.nulls(len(batch), pa.binary())]
+        return False, pa.record_batch(values, schema=input_type).serialize().to_pybytes()
 
     rows = keyed if restored is None else keyed.unionByName(restored, allowMissingColumns=True)
     rows = rows.withColumn(_IS_RECORD, F.lit(True) if restored is None else F.col(_MAP).isNull())
-    columns = rows.columns
-    return through_state(rows, [_IS_RECORD, *order], with_maps, f"{KEY} string, {STATE} binary", condense, again=False)
+    columns, pack_type = rows.columns, f"{_IS_RESULT} boolean, {_PACK} binary"
+    return through_state(rows, [_IS_RECORD, *order], with_maps, pack_type, condense, again=False, hand_on=past_maps)
 
 
 def _read_notes(notes: Iterable[dict], state: KeyState) -> bool:
@@ -217,6 +235,6 @@ def _unpack(packs: DataFrame, schema: StructType | str) -> DataFrame:
     result_type, arrow_type = declared(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.ipc.read_record_batch(pack, arrow_type) for batch in batches for pack in to_values(batch[STATE]))
+        return (pa.ipc.read_record_batch(pack, arrow_type) for batch in batches for pack in to_values(batch[_PACK]))
 
-    return packs.select(STATE).mapInArrow(unpack, result_type)
+    return packs.select(_PACK).mapInArrow(unpack, result_type)

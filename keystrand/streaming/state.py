@@ -15,6 +15,7 @@ from contextlib import contextmanager
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.shuffle import ExternalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from keystrand.operators.processor_runs import KEY
 BUCKETS = 1024
 BUCKET = "_bucket"
 
+_BYPASS = -1
 _ENTRIES = "entries"
 _HEAD = -1
 _HEAD_BYTES = 1 << 10
@@ -36,12 +38,14 @@ _PAGE_BYTES = 64 << 10
 _BLOCK_BYTES = 4 << 20
 _SORT_MEMORY_MB = 512
 _ROWS_AT_ONCE = 1024
+_PACKS_PER_SPARE_BUCKET = 8
 _TUPLES_AT_ONCE = 8192
 _PORTION_BYTES = 256 << 10
 
 # Each key of a bucket with its rows, as tuples and in order.
 Groups = Iterator[tuple[str, Iterator[tuple]]]
 Condense = Callable[[pa.Table], pa.Table]
+HandOn = Callable[[pa.RecordBatch], tuple]
 
 
 class Entries:
@@ -111,20 +115,30 @@ def through_state(
     schema: str,
     condense: Condense = lambda block: block,
     again: bool = True,
+    hand_on: HandOn | None = None,
 ) -> DataFrame:
     """What ``advance`` yields for each bucket of a micro-batch, given its entries and its rows by ``KEY`` in ``order``.
 
     ``condense`` reduces any block of rows to those that matter, and keeps their columns and their ``BUCKET``. It runs
     before the shuffle, which ``groupBy`` cannot do without state, and with ``again`` also after it. A bucket of several
     blocks goes through Spark's external sort, so the rows of a hot key need not fit in memory.
+
+    Rows that ``condense`` returns as ``bypassing`` meet no state. They are dealt to all tasks, where ``hand_on`` makes
+    one result of each pack of them.
     """
     result_type = StructType.fromDDL(schema)
     packs = _pack(rows.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("smallint")), condense)
     after_shuffle = condense if again else lambda block: block
-    processor = _Bucket(rows.columns, [KEY, *order], after_shuffle, advance, result_type.names)
+    processor = _Bucket(rows.columns, [KEY, *order], after_shuffle, advance, hand_on, result_type.names)
     return packs.groupBy("bucket").transformWithStateInPandas(processor, result_type, "Update", "None")
 
 
+def bypassing(rows: pa.Table) -> pa.Table:
+    """Rows of a block, taken out of their keys' buckets."""
+    at = rows.column_names.index(BUCKET)
+    return rows.set_column(at, rows.field(at), pa.repeat(pa.scalar(_BYPASS, rows.field(at).type), len(rows)))
+
+
 def read_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The ``key`` and ``value`` of every entry in a stopped job's checkpoint, which is only read."""
     spark_type, arrow_type = declared("key string, value binary, is_recent boolean")
@@ -187,17 +201,18 @@ def _pack(rows: DataFrame, condense: Condense) -> DataFrame:
     def by_bucket(block: pa.Table) -> pa.Table:
         return block.sort_by(BUCKET)
 
-    def packs(block: pa.Table) -> Iterator[tuple]:
+    def packs(block: pa.Table, spare_buckets: Iterator[int]) -> Iterator[tuple]:
         schema = block.schema.serialize().to_pybytes()
         for batch in block.to_batches():
             buckets, starts = (found.tolist() for found in np.unique(batch[BUCKET].to_numpy(), return_index=True))
             for bucket, start, end in zip(buckets, starts, [*starts[1:], batch.num_rows]):
                 for at in range(start, end, _ROWS_AT_ONCE):
-                    yield bucket, schema, batch.slice(at, min(end - at, _ROWS_AT_ONCE)).serialize().to_pybytes()
+                    pack = batch.slice(at, min(end - at, _ROWS_AT_ONCE)).serialize().to_pybytes()
+                    yield next(spare_buckets) if bucket == _BYPASS else bucket, schema, pack
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Chained like this, each form of a block is freed as soon as the next one is made.
-        blocks = map(packs, map(by_bucket, map(condense, _blocks(batches))))
+        blocks = map(packs, map(by_bucket, map(condense, _blocks(batches))), itertools.repeat(_spare_buckets()))
         with _system_memory():
             for some in _portions(itertools.chain.from_iterable(blocks)):
                 yield from to_batches(some, arrow_type)
@@ -205,6 +220,12 @@ def _pack(rows: DataFrame, condense: Condense) -> DataFrame:
     return rows.mapInArrow(run, spark_type)
 
 
+def _spare_buckets() -> Iterator[int]:
+    """A negative bucket for every few packs, which no other task uses and which is the same if this one is repeated."""
+    for bucket in itertools.count(-1 - (TaskContext.get().partitionId() << 32), -1):
+        yield from itertools.repeat(bucket, _PACKS_PER_SPARE_BUCKET)
+
+
 def _unpack(chunks: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         schema = pa.ipc.read_schema(pa.py_buffer(chunk["schema"].iat[0]))
@@ -225,9 +246,17 @@ def _portions(results: Iterable[tuple]) -> Iterator[list[tuple]]:
 
 
 class _Bucket(StatefulProcessor):
-    def __init__(self, columns: list[str], ranks: list[str], condense: Condense, advance: Advance, names: list[str]):
+    def __init__(
+        self,
+        columns: list[str],
+        ranks: list[str],
+        condense: Condense,
+        advance: Advance,
+        hand_on: HandOn | None,
+        names: list[str],
+    ):
         self._columns, self._ranks, self._names = columns, ranks, names
-        self._condense, self._advance = condense, advance
+        self._condense, self._advance, self._hand_on = condense, advance, hand_on
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         key_type, value_type = StructType().add("page", "integer"), StructType().add("value", "binary")
@@ -236,12 +265,17 @@ class _Bucket(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
+        (bucket,) = key
+        if bucket < 0:
+            yield from self._frames(map(self._hand_on, _unpack(rows)))
+            return
         entries, key_of = Entries(self._stored), operator.itemgetter(self._columns.index(KEY))
-        results = self._advance(entries, itertools.groupby(self._in_order(rows), key_of))
-        for some in _portions(results):
-            yield pd.DataFrame(some, columns=self._names, dtype=object)
+        yield from self._frames(self._advance(entries, itertools.groupby(self._in_order(rows), key_of)))
         entries.save()
 
+    def _frames(self, results: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(some, columns=self._names, dtype=object) for some in _portions(results))
+
     def _in_order(self, chunks: Iterator[pd.DataFrame]) -> Iterable[tuple]:
         """Arrow sorts each block, which leaves Python only runs to merge, if there are several."""
         runs = map(self._sorted_run, _blocks(_unpack(chunks)))
