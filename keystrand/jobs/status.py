@@ -2,22 +2,25 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystrand.functions.numbers import is_finite
 from keystrand.operators.alerts import ARRIVAL, SERIES, JumpRule, with_previous
+from keystrand.operators.scan import previous
 from keystrand.sinks import Sink
 from keystrand.sinks.fan_out import write_all
 from keystrand.sinks.folders import AppendTable
 from keystrand.sources.tables import follow
 from keystrand.streaming.carry import IS_NEW, carried_first, carry_latest
 from keystrand.streaming.intake import FedQuery
-from keystrand.streaming.runner import StreamOptions, start_stream
+from keystrand.streaming.runner import StreamOptions, batch_number, start_stream
 from keystrand.workspace import Folder
 
 STATUS = "sensor_id string, kind string, last_seq bigint, last_reading double, alerts bigint"
 
+_BATCH, _HAS_PREVIOUS = "_batch", "_has_previous"
+
 
 def start_sensor_status(
     readings: DataFrame, table: Sink, quarantine: Sink, options: StreamOptions, rule: JumpRule = JumpRule()
@@ -27,26 +30,56 @@ def start_sensor_status(
     Counts are written whole, never as increments, so a batch may be repeated. NaN and infinities are written as null,
     and readings without a sensor or kind go to ``quarantine``.
 
-    Whether a reading alerts depends on state, and so does the count, so there are two streams in a row. The first
-    reduces each batch to a row per series, and the second adds those up.
+    There are three streams in a row. The first reduces each batch to a row per series, its *span*. That takes no state,
+    so the source is read once. Whether a span's first reading alerts does depend on state, and so does the count: the
+    second stream judges that reading, and the third adds up the spans.
     """
     spark, has_key = readings.sparkSession, F.col("sensor_id").isNotNull() & F.col("kind").isNotNull()
+    spans = AppendTable(spark, f"{options.checkpoint}/spans")
     changes = AppendTable(spark, f"{options.checkpoint}/changes", STATUS)
-    counting = replace(options, checkpoint=f"{options.checkpoint}/count", drain=False)
-    adding = replace(counting, checkpoint=f"{options.checkpoint}/add")
+    reducing = replace(options, checkpoint=f"{options.checkpoint}/reduce", drain=False)
+    counting = replace(reducing, checkpoint=f"{options.checkpoint}/count", interval="0 seconds")
+    adding = replace(reducing, checkpoint=f"{options.checkpoint}/add")
+    if Folder(spark, counting.checkpoint).exists() and not Folder(spark, reducing.checkpoint).exists():
+        raise ValueError(f"{options.checkpoint} has an older layout and would count readings twice; use a new one")
+
+    def reduce(batch: DataFrame, label: str) -> None:
+        compared = with_previous(batch.where(has_key), ARRIVAL, {_HAS_PREVIOUS: previous(F.lit(True))})
+        write_all([(spans, _spans(compared, rule, batch_number(label))), (quarantine, batch.where(~has_key))], label)
 
     def count(batch: DataFrame, label: str) -> None:
-        compared = with_previous(batch.where(has_key), carried_first(ARRIVAL)).where(IS_NEW)
-        finite = F.when(is_finite(F.col("reading")), F.col("reading"))
-        alerts = rule.fires().cast("int")
-        single = compared.withColumns({"last_seq": F.col("seq"), "last_reading": finite, "alerts": alerts})
-        write_all([(changes, _combine(single)), (quarantine, batch.where(~has_key).drop(IS_NEW))], label)
+        # A series has one span per batch, so none is hot here.
+        in_series = Window.partitionBy(*SERIES).orderBy(*carried_first([_BATCH]))
+        compared = batch.withColumn("prev_reading", F.lag("last_reading").over(in_series)).where(IS_NEW)
+        finite = F.when(is_finite(F.col("last_reading")), F.col("last_reading"))
+        alerts = F.col("alerts") + F.when(rule.fires(), 1).otherwise(0)
+        changes.write(compared.select(*SERIES, "last_seq", finite.alias("last_reading"), alerts.alias("alerts")), label)
 
+    Folder(spark, spans.path).create()
     Folder(spark, changes.path).create()
-    carried = carry_latest(readings, SERIES, ARRIVAL, ["reading"], stores=has_key)
-    first = start_stream(carried, count, counting, cache=True)
-    second = start_stream(_combine(follow(spark, changes.path, STATUS)), table.write, adding)
-    return FedQuery(second, lambda: [first.processAllAvailable()], options, upstream=first)
+    uncompared = readings.withColumns({"prev_reading": F.lit(None), _HAS_PREVIOUS: F.lit(None)})
+    arriving = follow(spark, spans.path, _spans(uncompared, rule, 0).schema)
+    carried = carry_latest(arriving, SERIES, [_BATCH], ["last_reading"])
+    first = start_stream(readings, reduce, reducing, cache=True)
+    second = FedQuery(start_stream(carried, count, counting), lambda: [first.processAllAvailable()], options, first)
+    third = start_stream(_combine(follow(spark, changes.path, STATUS)), table.write, adding)
+    return FedQuery(third, lambda: [second.processAllAvailable()], options, upstream=second)
+
+
+def _spans(compared: DataFrame, rule: JumpRule, batch: int) -> DataFrame:
+    """Each series' first ``reading`` in a batch, its last one, and the ``alerts`` of all but the first."""
+    is_first = F.col(_HAS_PREVIOUS).isNull()
+    # A threshold that is an expression may read any column of the reading that it judges.
+    others = compared.drop(*SERIES, "reading", "prev_reading", _HAS_PREVIOUS).columns
+    kept = [] if isinstance(rule.threshold, (int, float)) else others
+    return compared.groupBy(*SERIES).agg(
+        F.max(F.when(is_first, F.col("reading"))).alias("reading"),
+        *[F.first(F.when(is_first, F.col(name)), ignorenulls=True).alias(name) for name in kept],
+        F.max("seq").alias("last_seq"),
+        F.max_by("reading", "seq").alias("last_reading"),
+        F.sum(rule.fires().cast("int")).alias("alerts"),
+        F.lit(batch).cast("bigint").alias(_BATCH),
+    )
 
 
 def _combine(statuses: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ kind in arrival order, by default the column ``seq``; the device's clock plays n
 the next one's predecessor, even if it is null or alerts itself.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keystrand.functions.numbers import exceeds
 from keystrand.functions.text import record_line
-from keystrand.operators.scan import previous, scan
+from keystrand.operators.scan import Running, previous, scan
 from keystrand.operators.skew import Order, lookup_join
 
 SERIES = ("sensor_id", "kind")
@@ -46,9 +47,9 @@ def step(before: str = "prev_reading", after: str = "reading") -> Column:
     return F.abs(F.col(before) - F.col(after))
 
 
-def with_previous(readings: DataFrame, order: Order = ARRIVAL) -> DataFrame:
-    """Add ``prev_reading``, the reading just before in the series."""
-    return scan(readings, SERIES, order, {"prev_reading": previous(F.col("reading"))})
+def with_previous(readings: DataFrame, order: Order = ARRIVAL, also: Mapping[str, Running] | None = None) -> DataFrame:
+    """Add ``prev_reading``, the reading just before in the series, and in the same pass the columns in ``also``."""
+    return scan(readings, SERIES, order, {"prev_reading": previous(F.col("reading")), **(also or {})})
 
 
 def with_baseline(readings: DataFrame) -> DataFrame:

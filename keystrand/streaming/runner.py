@@ -76,6 +76,10 @@ def is_first_batch(label: str) -> bool:
     return label.endswith("-0")
 
 
+def batch_number(label: str) -> int:
+    return int(label.rpartition("-")[2])
+
+
 def start_writer(stream: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a configured writer of ``stream`` with ``options``."""
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}

@@ -1,16 +1,22 @@
 """How often streams read a micro-batch. All sensors and readings are made up for these tests."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from keystrand.examples import LatestOfEachKind
+from keystrand.jobs import status
+from keystrand.operators.alerts import SERIES, JumpRule
 from keystrand.operators.processors import LookupProcessor
-from keystrand.operators.user_code import process_keyed
+from keystrand.operators.user_code import map_records, process_keyed
 from keystrand.plans.common import new_table
+from keystrand.sinks.folders import UpsertTable
 from keystrand.sources.literals import from_rows
 from keystrand.sources.tables import SCHEMAS, follow
 from keystrand.streaming import processors
+from keystrand.streaming.replay import FailOnce, Replay
 from keystrand.streaming.runner import StreamOptions
 from keystrand.workspace import new_folder
 from tests.support import assert_rows, tuples
@@ -99,3 +105,93 @@ def test_the_records_of_a_hot_key_reach_the_processor_unchanged(spark):
     sink = new_table(spark, "results")
     feed(by_sensor(Echo(), sink), rows)
     assert_rows(sink.read(), tuples(process_keyed(rows, ["sensor_id"], ["seq"], Echo(), Echo.result)))
+
+
+def status_table(spark):
+    return UpsertTable(spark, new_folder(spark, "status"), SERIES, ["last_seq", "alerts"], unique_batches=True)
+
+
+def statuses(spark, *batches, rule=JumpRule()):
+    """The status table and the quarantine after the batches, with a restart between any two."""
+    table, quarantine = status_table(spark), new_table(spark, "quarantine")
+    frames = [from_rows(spark, batch, SCHEMAS["sensor_readings"]) for batch in batches]
+    feed(lambda stream, options: status.start_sensor_status(stream, table, quarantine, options, rule), *frames)
+    return table.read(), quarantine.read()
+
+
+def test_the_status_job_reads_each_reading_once(spark, tiny_slices):
+    read, table, quarantine = spark.sparkContext.accumulator(0), status_table(spark), new_table(spark, "quarantine")
+
+    def start(stream, options):
+        counted = map_records(stream, lambda record: read.add(1) or record, stream.schema)
+        return status.start_sensor_status(counted, table, quarantine, options)
+
+    feed(start, readings(spark, 100, sensors=2))
+    assert_rows(table.read(), [("0", "humidity", 98, 98.0, 48), ("1", "humidity", 99, 99.0, 49)])
+    assert read.value == 100
+
+
+def test_the_status_job_judges_odd_and_repeated_readings_at_the_edges_of_batches(spark):
+    # For each sensor: its readings in an earlier and in a later batch, and then its status.
+    cases = {
+        "jump": ([(1, 1.0), (2, 5.0)], [(3, 9.0), (4, 9.5)], (4, 9.5, 2)),
+        "zero": ([(1, 5.0), (2, -0.0)], [(3, 9.0)], (3, 9.0, 1)),
+        "null last": ([(1, 5.0), (2, None)], [(3, 9.0)], (3, 9.0, 0)),
+        "null first": ([(1, 5.0)], [(2, None), (3, 9.0)], (3, 9.0, 0)),
+        "nan": ([(1, NAN)], [(2, 9.0), (3, NAN)], (3, None, 0)),
+        "infinite": ([(1, INFINITY)], [(2, 9.0), (3, -INFINITY)], (3, None, 2)),
+        "twice": ([(1, 1.0), (1, 1.0)], [(2, 5.0), (2, 5.0)], (2, 5.0, 1)),
+        "resent": ([(1, 1.0), (1, 5.0)], [(2, 5.0), (2, 9.0)], (2, 9.0, 2)),
+        "resent after null": ([(1, 1.0)], [(2, None), (2, 9.0)], (2, 9.0, 0)),
+        "late": ([(8, 1.0), (9, 5.0)], [(1, 5.5), (2, 20.0)], (9, 5.0, 2)),
+        "": ([(1, 1.0)], [], (1, 1.0, 0)),
+    }
+    early, late = ([(seq, name, "k", value, 0) for name in cases for seq, value in cases[name][i]] for i in (0, 1))
+    keyless = [(5, None, "k", 1.0, 0), (6, "jump", None, 99.0, None), (6, None, None, None, None)]
+    table, quarantine = statuses(spark, early, [], keyless, late + keyless)
+    assert_rows(table, [(name, "k", *expected) for name, (_, _, expected) in cases.items()])
+    assert_rows(quarantine, keyless * 2)
+
+
+def test_a_threshold_may_read_any_column_of_the_first_reading_of_a_batch(spark):
+    early = [(1, name, "k", 10.0, 1) for name in "abc"]
+    firsts = [(2, "a", "k", 25.0, 1), (2, "b", "k", 25.0, 2), (2, "c", "k", 25.0, None)]
+    lasts = [(3, name, "k", 26.0, 0) for name in "abc"]
+    table, _ = statuses(spark, early, firsts + lasts, rule=JumpRule(F.col("prev_reading") * F.col("event_ms")))
+    assert_rows(table.select("sensor_id", "alerts"), [("a", 2), ("b", 1), ("c", 1)])
+
+
+def test_batches_that_wait_for_the_state_together_keep_their_order(spark, tmp_path, monkeypatch):
+    start_stream, table, quarantine = status.start_stream, status_table(spark), new_table(spark, "quarantine")
+
+    def stalled(stream, deliver, options, **settings):
+        if options.checkpoint.endswith("/reduce"):
+            return start_stream(stream, deliver, options, **settings)
+        return SimpleNamespace(processAllAvailable=lambda: None, stop=lambda: None, isActive=True)
+
+    def run():
+        stream = follow(spark, f"{tmp_path}/in", SCHEMAS["sensor_readings"])
+        status.start_sensor_status(stream, table, quarantine, StreamOptions(f"{tmp_path}/job", True)).awaitTermination()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(status, "start_stream", stalled)
+        for seq, value in (3, 1.0), (1, 1.5), (2, 9.0):
+            rows = from_rows(spark, [(seq, "s", "k", value, 0)], SCHEMAS["sensor_readings"])
+            rows.write.mode("append").parquet(f"{tmp_path}/in")
+            run()
+    run()
+    assert_rows(table.read(), [("s", "k", 3, 1.0, 1)])
+
+
+def test_the_status_job_counts_a_repeated_batch_once(spark):
+    replay, table = Replay(readings(spark, 90, sensors=2), ["seq"], min_batches=3), status_table(spark)
+    sinks = FailOnce(table, after_write=True), FailOnce(new_table(spark, "quarantine"), after_write=True)
+    assert replay.run(lambda: status.start_sensor_status(replay.stream(), *sinks, replay.options), restart=False) == 2
+    assert_rows(table.read(), [("0", "humidity", 88, 88.0, 43), ("1", "humidity", 89, 89.0, 44)])
+
+
+def test_the_status_job_refuses_a_checkpoint_whose_readings_it_would_count_again(spark, tmp_path):
+    Path(tmp_path, "count").mkdir()
+    stream, table = follow(spark, str(tmp_path), SCHEMAS["sensor_readings"]), status_table(spark)
+    with pytest.raises(ValueError, match="older layout"):
+        status.start_sensor_status(stream, table, new_table(spark, "quarantine"), StreamOptions(str(tmp_path)))
